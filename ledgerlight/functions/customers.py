@@ -8,8 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOST_LETTER = "?"
-AGE_GROUPS = [f"{decade}s" for decade in range(10, 100, 10)] + ["100+"]
-UNKNOWN_AGE_GROUP = ""
 NOTABLE_BALANCE = 2000
 LONG_TENURE_YEARS = 5
 
@@ -19,10 +17,10 @@ def clean_surname(surname: Column | str = "surname") -> Column:
     return F.replace(surname, F.lit(LOST_LETTER))
 
 
-def age_group(age: Column | str = "age") -> Column:
-    """The age's decade. All ages below 20 share the first group, and all from 100 the last."""
-    decade = (F.least(F.greatest(age, F.lit(10)), F.lit(100)) / 10).cast("int")
-    return F.when(F.isnull(age), UNKNOWN_AGE_GROUP).otherwise(F.element_at(F.lit(AGE_GROUPS), decade))
+def age_group() -> Column:
+    """The age's decade. All ages below 20 are ``10s``, all from 100 ``100+``, and a missing age is empty."""
+    decades = " ".join(f"WHEN age < {decade + 10} THEN '{decade}s'" for decade in range(10, 100, 10))
+    return F.expr(f"CASE WHEN age IS NULL THEN '' {decades} ELSE '100+' END")
 
 
 def has_card() -> Column:

@@ -1 +1 @@
-"""Models of customer behaviour, trained with Spark ML on whole tables."""
+"""Models of customer behaviour, learnt from whole tables in a few scans each."""

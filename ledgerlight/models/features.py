@@ -1,18 +1,10 @@
 """Numeric attributes as model inputs."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.bands import value_band
-from ledgerlight.sources.tables import sql_identifier
-
-KNOT_SHARES = (0.005, 0.1, 0.3, 0.5, 0.7, 0.85, 0.95, 0.995)
-
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Each column centred on its mean over the rows and divided by its population standard deviation.
@@ -26,44 +18,3 @@ def standard_scores(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
         F.coalesce((F.col(name) - mean) / spread, F.lit(0.0)) if varies else F.lit(0.0)
         for name, (mean, spread, varies) in zip(columns, moments)
     ]
-
-
-@dataclass(frozen=True)
-class Ramps:
-    """A column as ramps that each rise from 0 to 1 between two neighbouring knots.
-
-    Weighted ramps form a piecewise linear curve, so a linear model can learn that, say, exits peak
-    in middle age. Values beyond the outer knots count as these knots, and nulls as the median.
-    """
-
-    column: str
-    knots: tuple[float, ...]
-    median: float
-
-    def sql(self) -> list[str]:
-        value = f"coalesce({sql_identifier(self.column)}, {self.median!r}D)"
-        return [
-            f"greatest(0D, least(1D, ({value} - {low!r}D) / {high - low!r}D))" for low, high in pairwise(self.knots)
-        ]
-
-
-def fit_ramps(rows: DataFrame, columns: Sequence[str]) -> list[Ramps]:
-    """Ramps for each column that has values, with knots near fixed quantiles.
-
-    The quantiles are read off histograms of bounded size. Unlike a sketch, these are the same
-    whatever the order of the rows, and so is the model.
-    """
-    values = rows.select(*(F.col(name).cast("double") for name in columns)).unpivot([], None, "column", "value")
-    bands = values.dropna().groupBy("column", value_band("value")).agg(F.min("value"), F.count("*"))
-    histograms = defaultdict(dict)
-    for column, _, lowest, count in sorted(bands.collect()):
-        histograms[column][lowest] = count
-    return [
-        Ramps(column, tuple(sorted({_quantile(counts, share) for share in KNOT_SHARES})), _quantile(counts, 0.5))
-        for column, counts in histograms.items()
-    ]
-
-
-def _quantile(counts: dict[float, int], share: float) -> float:
-    wanted = share * sum(counts.values())
-    return next(value for value, through in zip(counts, accumulate(counts.values())) if through >= wanted)

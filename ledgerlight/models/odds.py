@@ -2,17 +2,18 @@
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight import schema
 from ledgerlight.functions.customers import is_yes_or_no
 from ledgerlight.models.features import standard_scores
+from ledgerlight.models.regression import fit_logistic, log_odds
+from ledgerlight.sources.figures import figures_frame
 
 FEATURES = (*schema.QUANTITIES, "hascrcard", "isactivemember")
 ODDS_COLUMNS = "term string, odds_ratio double, rows_used bigint"
+WEIGHT_TOLERANCE = 1e-5
 
 
 def exit_odds_ratios(bronze: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -27,15 +28,9 @@ def exit_odds_ratios(bronze: DataFrame, penalty: float = 0.0005) -> DataFrame:
         used = used.where(is_yes_or_no(flag))
     rows, exits = used.agg(F.count("*"), F.sum("exited")).first()
     if not exits or exits == rows:
-        return bronze.sparkSession.createDataFrame([], ODDS_COLUMNS)
-
-    points = used.select(array_to_vector(F.array(*standard_scores(used, FEATURES))).alias("features"), "exited")
-    # Spark's penalty is half of regParam times the sum of squares.
-    regression = LogisticRegression(
-        labelCol="exited", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500
-    )
-    model = regression.fit(points)
-    weights = {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients.toArray()))}
-    return bronze.sparkSession.createDataFrame(
-        [(term, math.exp(weight), rows) for term, weight in weights.items()], ODDS_COLUMNS
-    )
+        return figures_frame(bronze.sparkSession, [], ODDS_COLUMNS)
+
+    no_effects = [log_odds(exits / rows)] + [0.0] * len(FEATURES)
+    weights = fit_logistic(used, "exited", standard_scores(used, FEATURES), no_effects, penalty, WEIGHT_TOLERANCE)
+    odds = [(term, math.exp(weight), rows) for term, weight in zip(("intercept", *FEATURES), weights)]
+    return figures_frame(bronze.sparkSession, odds, ODDS_COLUMNS)

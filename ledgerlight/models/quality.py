@@ -1,7 +1,6 @@
 """How well scores tell yes from no."""
 
-from dataclasses import dataclass
-from typing import ClassVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +9,12 @@ from ledgerlight.functions.customers import is_yes_or_no
 
 # Scores are counted in this many steps from 0 to 1, and those within one step count as tied.
 SCORE_STEPS = 2000
+QUALITY_COLUMNS = "rows bigint, positives bigint, area_under_roc double, brier_score double"
 
 
-@dataclass(frozen=True)
-class Quality:
+class Quality(NamedTuple):
     """Figures are ``None`` where the rows cannot tell, such as the area when only one answer occurs."""
 
-    SQL_TYPES: ClassVar[dict[str, str]] = {
-        "rows": "bigint",
-        "positives": "bigint",
-        "area_under_roc": "double",
-        "brier_score": "double",
-    }
-
     rows: int
     positives: int
     area_under_roc: float | None

@@ -1,31 +1,22 @@
 """Scoring each customer's chance of a yes in one flag: of leaving the bank, or of holding a card."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight import schema
-from ledgerlight.functions.customers import is_yes_or_no
-from ledgerlight.models.features import fit_ramps
-from ledgerlight.models.quality import Quality, measure_quality
-from ledgerlight.sources import folders
+from ledgerlight.models.quality import QUALITY_COLUMNS, Quality, measure_quality
+from ledgerlight.models.scorecard import Scorecard
+from ledgerlight.sources.figures import figures_frame
 from ledgerlight.sources.scratch import pin
-from ledgerlight.sources.tables import Warehouse
+from ledgerlight.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 # One customer in five is held out of training, by customer number so that all their records are.
 HOLD_OUT_EVERY = 5
-# Hashing needs no list of the values, so the model's size is fixed and unseen values do no harm.
-CATEGORY_SLOTS = 2048
-# The ridge penalty is this divided by the number of rows: firm on small tables, slight on large ones.
-PRIOR_STRENGTH = 3.0
 
 
 @dataclass(frozen=True)
@@ -34,91 +25,46 @@ class Target:
 
     flag: str
     score: str
-    categories: tuple[str, ...]
-    quantities: tuple[str, ...] = schema.QUANTITIES
+    attributes: tuple[str, ...]
 
+    def scorecard_table(self, warehouse: Warehouse) -> Table:
+        return warehouse.table(f"{self.score}_scorecard")
 
-EXIT_RISK = Target("exited", "exit_risk", ("geography", "gender", "hascrcard", "isactivemember"))
-CARD_PROPENSITY = Target("hascrcard", "propensity", ("geography", "isactivemember"))
+    def quality_table(self, warehouse: Warehouse) -> Table:
+        return warehouse.table(f"{self.score}_quality")
+
+
+EXIT_RISK = Target("exited", "exit_risk", (*schema.QUANTITIES, "geography", "gender", "hascrcard", "isactivemember"))
+CARD_PROPENSITY = Target("hascrcard", "propensity", (*schema.QUANTITIES, "geography", "isactivemember"))
 
 
 @dataclass(frozen=True)
 class Training:
     scored: DataFrame
+    scorecard: Scorecard
     quality: Quality
-    model_folder: str
 
 
 def train_and_score(bronze: DataFrame, target: Target, warehouse: Warehouse) -> Training:
     """Learn the target from an extract, and score each of its records, held out or not.
 
-    The model is stored for later extracts, and its quality on the held-out records becomes the
-    table ``<score>_quality``.
+    The scorecard is stored for later extracts, and beside it its quality on the held-out records.
     """
-    used = dict.fromkeys(["rownumber", "customerid", *schema.FLAGS, *target.categories, *target.quantities])
+    spark = bronze.sparkSession
+    used = dict.fromkeys(["rownumber", "customerid", *schema.FLAGS, *target.attributes])
     held_out = (F.col("customerid") % HOLD_OUT_EVERY).eqNullSafe(0)
     records = pin(bronze.select(*used).distinct().withColumn("held_out", held_out))
-    model = train(records.where(~F.col("held_out")), target)
-    folder = model_folder(target, warehouse)
-    model.write().overwrite().save(folder)
-
-    scored = score(records, model, target)
+    scorecard = Scorecard.fit(records.where(~F.col("held_out")), target.flag, target.attributes)
+    scored = records.withColumn(target.score, scorecard.probability())
     quality = measure_quality(scored.where("held_out"), target.flag, target.score)
-    figures = (F.lit(value).cast(Quality.SQL_TYPES[name]).alias(name) for name, value in asdict(quality).items())
-    warehouse.table(f"{target.score}_quality").overwrite(bronze.sparkSession.range(0, 1, 1, 1).select(*figures))
-    log.info("%s on held-out records: %s", target.score, quality)
-    return Training(scored, quality, folder)
-
 
-def train(records: DataFrame, target: Target) -> PipelineModel:
-    """Fit a logistic regression on ramps and hashed categories to the records with a clear flag.
-
-    Unless both answers occur there is nothing to tell apart, and everyone gets the same score.
-    """
-    labelled = records.where(is_yes_or_no(target.flag))
-    rows, share = labelled.agg(F.count("*"), F.avg(target.flag)).first()
-    if share in (None, 0, 1):
-        constant = 0.5 if share is None else share
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant}D AS {target.score} FROM __THIS__")])
-
-    ramps = [ramp for column in fit_ramps(labelled, target.quantities) for ramp in column.sql()]
-    names = [f"_ramp_{place}" for place in range(len(ramps))]
-    selected = ", ".join(["*", *(f"{ramp} AS {name}" for ramp, name in zip(ramps, names))])
-    stages = [
-        SQLTransformer(statement=f"SELECT {selected} FROM __THIS__"),
-        FeatureHasher(
-            inputCols=target.categories,
-            categoricalCols=target.categories,
-            numFeatures=CATEGORY_SLOTS,
-            outputCol="_categories",
-        ),
-        VectorAssembler(inputCols=[*names, "_categories"], outputCol="_features"),
-        LogisticRegression(
-            featuresCol="_features",
-            labelCol=target.flag,
-            probabilityCol="_chances",
-            rawPredictionCol="",
-            predictionCol="",
-            regParam=PRIOR_STRENGTH / rows,
-            standardization=False,
-            tol=1e-4,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
-
-
-def score(records: DataFrame, model: PipelineModel, target: Target) -> DataFrame:
-    """The records with the target's score, a probability that is never null."""
-    scored = model.transform(records)
-    if "_chances" in scored.columns:
-        scored = scored.withColumn(target.score, vector_to_array("_chances")[1])
-    return scored.select(*records.columns, target.score)
+    target.scorecard_table(warehouse).overwrite(scorecard.to_frame(spark))
+    target.quality_table(warehouse).overwrite(figures_frame(spark, [quality], QUALITY_COLUMNS))
+    log.info("%s on held-out records: %s", target.score, quality)
+    return Training(scored, scorecard, quality)
 
 
 def score_with_stored_model(records: DataFrame, target: Target, warehouse: Warehouse) -> DataFrame:
-    """Score a later extract with the model that :func:`train_and_score` left in the warehouse."""
-    return score(records, PipelineModel.load(model_folder(target, warehouse)), target)
-
-
-def model_folder(target: Target, warehouse: Warehouse) -> str:
-    return folders.join(warehouse.folder, "models", target.score)
+    """Score a later extract, or a stream, with the scorecard that :func:`train_and_score` stored."""
+    scorecard = Scorecard.from_frame(target.scorecard_table(warehouse).attach().read())
+    return records.withColumn(target.score, scorecard.probability())

@@ -1,47 +1,92 @@
-"""Segments of customers who are alike in age, score, tenure, products, balance and salary."""
+"""Segments of customers who are alike in age, score, tenure, products, balance and salary.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+This is k-means on standard scores, each step being one aggregation of all records. From good
+starting centres a few steps are enough. Spark ML's k-means takes none, and needs dozens of passes
+and a cached copy of the table for every start.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.models.features import standard_scores
+from ledgerlight.models.seeding import starting_centres
 from ledgerlight.schema import QUANTITIES
-from ledgerlight.session import run_concurrently
 from ledgerlight.sources.scratch import pin
 
 SEGMENTS = 6
-STARTS = 3
-# A run ends when no centre moves further than this many standard deviations.
-SETTLED_DISTANCE = 0.02
+# Segments have settled when at most this share of the records lies nearer to another segment's mean.
+SETTLED_SHARE = 0.025
+MAX_STEPS = 100
+AXES = tuple(f"z_{name}" for name in QUANTITIES)
 
+Centres = list[Sequence[float]]
 
-def segment_customers(bronze: DataFrame, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
-    """One row per record, with its ``QUANTITIES`` and a ``segment`` from k-means on their standard scores.
 
-    K-means can settle in a poor arrangement, so it is run from several starts side by side, and
-    the tightest result is kept.
+def segment_customers(bronze: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """One row per record, with its ``QUANTITIES`` and its ``segment``, counted from 0.
+
+    All segments occur if the records hold that many different combinations of values.
     """
     records = pin(bronze.select("rownumber", "customerid", *QUANTITIES).distinct())
-    if records.isEmpty():
+    points = records.withColumns(dict(zip(AXES, standard_scores(records, QUANTITIES))))
+    centres = starting_centres(points, AXES, segments)
+    if not centres:
         return records.withColumn("segment", F.lit(0))
-    points = records.withColumn("features", array_to_vector(F.array(*standard_scores(records, QUANTITIES))))
-
-    def fit(seed: int, seeding_passes: int = 2) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, initSteps=seeding_passes, tol=SETTLED_DISTANCE, maxIter=100)
-        return kmeans.setPredictionCol("segment").fit(points)
-
-    def spread(model: KMeansModel) -> float:
-        return model.summary.trainingCost
-
-    best = min(run_concurrently(bronze.sparkSession, fit, range(starts)), key=spread)
-    if len(best.clusterCenters()) < segments:
-        # Among very few different points, two passes can miss some. Each pass finds at least another.
-        best = min(best, fit(starts, seeding_passes=2 * segments), key=spread)
-    return best.transform(points).drop("features")
+    return _with_nearest(points, _settled(points, centres, segments)).drop(*AXES)
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean attributes."""
     means = (F.avg(name).alias(f"mean_{name}") for name in QUANTITIES)
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means)
+
+
+def _settled(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Move the centres until their segments have settled, and split segments while there are too few."""
+    means, _ = _step(points, centres, centres)
+    for _ in range(MAX_STEPS):
+        if len(means) < segments:
+            more = _with_one_split(points, centres, means)
+            if more is None:
+                return means
+            centres, (means, _) = more, _step(points, more, more)
+            continue
+        next_means, moved_share = _step(points, means, centres)
+        if moved_share <= SETTLED_SHARE:
+            return centres
+        centres, means = means, next_means
+    raise RuntimeError(f"the segments did not settle in {MAX_STEPS} steps")
+
+
+def _step(points: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
+    """The mean of each segment that has records, and the share that the earlier centres placed elsewhere."""
+    moved = F.col("segment") != F.col("earlier")
+    found = sorted(
+        _with_nearest(_with_nearest(points, centres), earlier, "earlier")
+        .groupBy("segment")
+        .agg(F.count("*").alias("rows"), F.count_if(moved).alias("moved"), F.array(*map(F.avg, AXES)).alias("mean"))
+        .collect()
+    )
+    return [each.mean for each in found], sum(each.moved for each in found) / sum(each.rows for each in found)
+
+
+def _with_one_split(points: DataFrame, centres: Centres, means: Centres) -> Centres | None:
+    """The means, with one replaced by two points of its segment; ``None`` if no segment has two."""
+    point = F.array(*AXES)
+    ends = sorted(_with_nearest(points, centres).groupBy("segment").agg(F.min(point), F.max(point)).collect())
+    for place, (_, low, high) in enumerate(ends):
+        if low != high:
+            return [*means[:place], low, high, *means[place + 1 :]]
+    return None
+
+
+def _with_nearest(points: DataFrame, centres: Centres, name: str = "segment") -> DataFrame:
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return points.withColumn("distances", _distances(centres)).withColumn(name, nearest.cast("int")).drop("distances")
+
+
+def _distances(centres: Centres) -> Column:
+    squared = (" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(AXES, centre)) for centre in centres)
+    return F.expr(f"array({', '.join(squared)})")

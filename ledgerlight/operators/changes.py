@@ -34,7 +34,7 @@ def extract_records(extract: DataFrame) -> DataFrame:
 
 def update_records(updates: DataFrame) -> DataFrame:
     """The updates with cleaned surnames, in ``RECORD_COLUMNS``."""
-    return updates.withColumn("surname", clean_surname()).select(*RECORD_COLUMNS)
+    return updates.withColumn("surname", clean_surname()).selectExpr(*RECORD_COLUMNS)
 
 
 def deciding_records(records: DataFrame, *per: str) -> DataFrame:

@@ -58,26 +58,22 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     inference by widening, that does not depend on the order of lines.
     """
     names = schema.EXTRACT.names
-    fitting = _with_fields(lines).select(
-        "file_name", *(_fitting_types(F.col("fields")[name]).alias(name) for name in names)
+    cells = F.posexplode(F.array(*(f"fields.{name}" for name in names))).alias("place", "text")
+    per_file = (
+        _with_fields(lines)
+        .select("file_name", cells)
+        .groupBy("place", "file_name")
+        .agg(F.bit_and(_fitting_types(F.col("text"))).alias("types"), F.count("text").alias("values"))
     )
-    described = (F.struct(F.bit_and(name).alias("types"), F.count(name).alias("values")) for name in names)
-    per_file = fitting.groupBy("file_name").agg(F.array(*described).alias("columns"))
 
     # Each file counts for itself and for the whole, which is also reported when there is no file.
-    whole = F.lit(None).cast("string")
-    scopes = per_file.withColumn("file_name", F.explode(F.array("file_name", whole))).unionByName(
-        lines.sparkSession.range(0, 1, numPartitions=1).select(whole.alias("file_name")), allowMissingColumns=True
-    )
-    column = F.col("columns")[F.col("place")]
-    narrowest = (F.when(F.bit_and(column["types"]).bitwiseAND(bit) != 0, name) for name, bit in TYPE_BITS.items())
+    scopes = per_file.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
+    whole = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS place", "0L AS values")
+    narrowest = (F.when(F.bit_and("types").bitwiseAND(bit) != 0, name) for name, bit in TYPE_BITS.items())
     return (
-        scopes.select("*", F.posexplode(F.lit(names)).alias("place", "column_name"))
-        .groupBy("file_name", "column_name")
-        .agg(
-            F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
-            F.coalesce(F.sum(column["values"]), F.lit(0)).alias("value_count"),
-        )
+        scopes.unionByName(whole, allowMissingColumns=True)
+        .groupBy("file_name", F.lit(names)[F.col("place")].alias("column_name"))
+        .agg(F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"), F.sum("values").alias("value_count"))
     )
 
 

@@ -1,4 +1,4 @@
-"""How salaries and balances are spread over customers. Exact, and without sorting the table."""
+"""Exact quantiles without sorting the table, and customers compared across them."""
 
 from bisect import bisect_left
 from itertools import accumulate
@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.bands import value_band
 from ledgerlight.functions.money import Tally
 from ledgerlight.operators.reports import head_counts
-from ledgerlight.sources.scratch import pin
-
-# A tier is pinned once it is this many times smaller than what is being scanned for it.
-NARROWING_FACTOR = 8
-WORTH_NARROWING_ROWS = 10_000_000
-
-TIER_COLUMNS = "tier int, customers bigint, min_balance double, mean_balance double, total_balance double"
 
 
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
@@ -67,35 +60,3 @@ def salary_decile_comparison(silver: DataFrame) -> DataFrame:
             *head_counts("card_holders", "exited_customers"),
         )
     )
-
-
-def balance_tiers(silver: DataFrame, worth_narrowing_rows: int = WORTH_NARROWING_ROWS) -> DataFrame:
-    """Nested wealth tiers: all balances, those above their mean, those above that mean, and so on.
-
-    The last tier holds only the highest balance. Each tier takes one aggregation of one column,
-    and no balance is shuffled. Tiers shrink fast, and later ones scan a pinned copy of an earlier
-    one, so the whole series costs a few scans of the column however long it is.
-    """
-    balance, tally = F.col("balance"), Tally.of("balance")
-    figures = [
-        tally.count.alias("customers"),
-        F.min(balance).alias("lowest"),
-        F.max(balance).alias("highest"),
-        tally.mean().alias("mean"),
-        tally.total().alias("total"),
-        tally.mean_cutoff().alias("cutoff"),
-    ]
-    scanned = silver.select(balance)
-    tier = scanned.agg(*figures).first()
-    scanned_rows = tier.customers
-    tiers = []
-    while tier.customers:
-        tiers.append((len(tiers), tier.customers, tier.lowest, tier.mean, tier.total))
-        if tier.lowest == tier.highest:
-            break
-        members = scanned.where(balance > max(tier.cutoff, tier.lowest))
-        if scanned_rows >= max(worth_narrowing_rows, NARROWING_FACTOR * tier.customers):
-            members = scanned = pin(members)
-            scanned_rows = tier.customers
-        tier = members.agg(*figures).first()
-    return silver.sparkSession.createDataFrame(tiers, TIER_COLUMNS)

@@ -82,6 +82,10 @@ class KeyedRows:
         """
         return self._map(lambda light: step(light.repartition(self.key)), step)
 
+    def thin_heavy(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All rows, after a step that leaves few rows per key has been applied to the heavy keys alone."""
+        return self._map(lambda light: light, step).rows()
+
     def where(self, condition: Column) -> KeyedRows:
         return self._map(lambda light: light.where(condition), lambda heavy: heavy.where(condition))
 

@@ -32,7 +32,7 @@ class AgeGroupRefresh:
     def __init__(self, extract: DataFrame, table: Table, buckets: int) -> None:
         """Start from the extract, or carry on where an earlier run on this table ended."""
         self.table = table
-        self._customers = CustomerTable.start(extract, table.part("customers"), buckets)
+        self._customers = CustomerTable.start(extract, table.part("customers"), buckets, INPUTS)
         self._figures = AppendTable(table.part("figures"), StructType.fromDDL(STORED))
         table.register_view(f"SELECT {', '.join(PUBLISHED)} FROM {self._figures.table.sql_name} WHERE customers > 0")
         self._last_month = None

@@ -12,14 +12,13 @@ from ledgerlight import schema
 from ledgerlight.functions.customers import age_group
 from ledgerlight.functions.dates import in_utc_month, utc_month
 from ledgerlight.operators import changes
+from ledgerlight.operators.skew import KeyedRows
 from ledgerlight.sources import folders
 from ledgerlight.sources.increments import STEP, AppendTable, SnapshotTable
 from ledgerlight.sources.tables import Table
 
-STORED = StructType(
-    [*(schema.UPDATES[name] for name in changes.RECORD_COLUMNS), StructField("age_group", StringType())]
-)
-SHOWN = ("customerid", *schema.ATTRIBUTES, "age_group", "changed_at")
+SILVER_COLUMNS = (*schema.ATTRIBUTES, "age_group")
+BOOKKEEPING = ("customerid", *changes.UPDATE_ORDER, "is_deleted")
 
 # Pending changes are folded into the base once they reach this share of its size.
 FOLD_SHARE = 0.3
@@ -53,30 +52,41 @@ class CustomerTable:
     repeated or come in any order, and a late update brings no deleted customer back.
     """
 
-    def __init__(self, table: Table, fold_share: float = FOLD_SHARE) -> None:
-        """Open a table that :meth:`start` has stored."""
+    def __init__(self, table: Table, columns: Sequence[str] = SILVER_COLUMNS, fold_share: float = FOLD_SHARE) -> None:
+        """Open a table that :meth:`start` has stored with these columns."""
         self.table = table
         self._fold_share = fold_share
         self._buckets = _stored_bucket_count(table)
-        self._base = None if self._buckets is None else _open_base(table, self._buckets)
+        self._base = None if self._buckets is None else _open_base(table, columns, self._buckets)
         if self._base is None or self._base.last_step is None:
             raise FileNotFoundError(f"{table.folder} holds no customer table")
-        self._changes = AppendTable(table.part("changes"), STORED, first_step=self._base.last_step + 1)
+        self._changes = AppendTable(table.part("changes"), self._base.columns, first_step=self._base.last_step + 1)
         self._base_bytes = self._base.bytes_of(self._base.last_step)
         self._pending_bytes = sum(map(self._changes.bytes_of, self._changes.steps))
-        table.register_view(f"SELECT {', '.join(SHOWN)} FROM ({self._records_sql()}) WHERE NOT is_deleted")
+        table.register_view(
+            f"SELECT customerid, {', '.join(columns)}, changed_at FROM ({self._records_sql()}) WHERE NOT is_deleted"
+        )
 
     @classmethod
     def start(
-        cls, extract: DataFrame, table: Table, buckets: int, fold_share: float = FOLD_SHARE
+        cls,
+        extract: DataFrame,
+        table: Table,
+        buckets: int,
+        columns: Sequence[str] = SILVER_COLUMNS,
+        fold_share: float = FOLD_SHARE,
     ) -> "CustomerTable":
-        """Store each customer's last row of the extract, or open the table if that was done before."""
+        """Store each customer's last row of the extract, or open the table if that was done before.
+
+        The one shuffle that forms the buckets also brings each customer's rows together.
+        """
         buckets = _stored_bucket_count(table) or buckets
-        records = changes.deciding_records(changes.extract_records(extract))
-        base = _open_base(table, buckets)
+        base = _open_base(table, columns, buckets)
         if base.last_step is None:
-            base.publish(0, records.repartition(buckets, "customerid").withColumn("age_group", age_group()))
-        return cls(table, fold_share)
+            rows = KeyedRows.split(changes.extract_records(extract), "customerid")
+            bucketed = rows.thin_heavy(changes.deciding_records).repartition(buckets, "customerid")
+            base.publish(0, changes.deciding_records(bucketed).withColumn("age_group", age_group()))
+        return cls(table, columns, fold_share)
 
     @property
     def last_step(self) -> int:
@@ -124,7 +134,7 @@ class CustomerTable:
         change_wins = "b.changed_at IS NULL OR (c.changed_at, c.update_id) > (b.changed_at, b.update_id)"
         merged = (
             f"if(c.customerid IS NOT NULL AND ({change_wins}), c.{name}, b.{name}) AS {name}"
-            for name in STORED.names
+            for name in self._base.columns.names
         )
         return f"""
             SELECT {", ".join(merged)}
@@ -140,9 +150,11 @@ class CustomerTable:
         """
 
 
-def _open_base(table: Table, buckets: int) -> SnapshotTable:
+def _open_base(table: Table, columns: Sequence[str], buckets: int) -> SnapshotTable:
     """The base's folder is named after its bucket count, which the files alone do not tell."""
-    return SnapshotTable(table.part(f"{BASE_PREFIX}{buckets}"), STORED, (buckets, "customerid"))
+    known = StructType([*schema.UPDATES, StructField("age_group", StringType())])
+    stored = StructType([known[name] for name in (*BOOKKEEPING, *columns)])
+    return SnapshotTable(table.part(f"{BASE_PREFIX}{buckets}"), stored, (buckets, "customerid"))
 
 
 def _stored_bucket_count(table: Table) -> int | None:

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 from ledgerlight.operators.kpis import KPI_NUMBERS
 from ledgerlight.session import run_concurrently
 from ledgerlight.sources import folders
-from ledgerlight.sources.compaction import sized_for_writing
+from ledgerlight.sources.file_sizes import sized_for_writing
 from ledgerlight.sources.scans import scanned_bytes
-from ledgerlight.sources.tables import TARGET_FILE_BYTES, kpi_folder_name
+from ledgerlight.sources.tables import kpi_folder_name
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def export_gold(
     gold_folder: str,
     export_folder: str,
     file_format: str = "parquet",
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    target_file_bytes: int | None = None,
 ) -> Export:
     """Make the export folder hold exactly one copy of each gold table, and nothing else.
 
@@ -46,7 +46,7 @@ def export_gold(
 
     def copy(name: str) -> str:
         rows = spark.read.format(file_format).load(folders.join(gold_folder, name))
-        rows = sized_for_writing(rows, scanned_bytes(rows), 1.0, target_file_bytes)
+        rows = sized_for_writing(rows, scanned_bytes(rows), target_file_bytes=target_file_bytes)
         target = folders.join(export_folder, name)
         rows.write.format(file_format).mode("overwrite").save(target)
         return target

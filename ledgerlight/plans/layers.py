@@ -13,7 +13,8 @@ from ledgerlight.operators.silver import to_silver
 from ledgerlight.operators.yardsticks import Yardsticks
 from ledgerlight.session import run_concurrently
 from ledgerlight.sources import csv_files, folders
-from ledgerlight.sources.compaction import Compaction, sized_for_writing, store
+from ledgerlight.sources.compaction import Compaction, store
+from ledgerlight.sources.file_sizes import sized_for_writing
 from ledgerlight.sources.scans import scanned_bytes
 from ledgerlight.sources.tables import Warehouse
 
@@ -36,7 +37,7 @@ def ingest_bronze(csv_path: str, warehouse: Warehouse, infer_schema: bool = Fals
 def build_silver(warehouse: Warehouse) -> Compaction:
     """Store the bronze table, with cleaned surnames and age groups, as the silver table."""
     bronze = warehouse.bronze.read()
-    rows = sized_for_writing(to_silver(bronze), scanned_bytes(bronze), 1.0, warehouse.target_file_bytes)
+    rows = sized_for_writing(to_silver(bronze), scanned_bytes(bronze), target_file_bytes=warehouse.target_file_bytes)
     return store(rows, warehouse.silver)
 
 
@@ -47,7 +48,7 @@ def publish_gold(warehouse: Warehouse, numbers: Iterable[int] = kpis.KPI_NUMBERS
     customer lists so that each is written straight into files of the right size. A stored table
     has no row order, so the lists are not sorted.
     """
-    silver = warehouse.silver.read()
+    silver = warehouse.silver.attach().read()
     silver_bytes = scanned_bytes(silver)
     lists = kpis.numbered_lists(Yardsticks.measured(silver))
     all_rows, *listed = silver.agg(F.count("*"), *(F.count_if(rule.holds()) for rule in lists.values())).first()

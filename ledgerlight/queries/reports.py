@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight import schema
-from ledgerlight.operators import correlations, distribution, peers, reports
+from ledgerlight.operators import correlations, distribution, peers, reports, tiers
 from ledgerlight.queries.inputs import above_mean_sql, cents_sql, over_silver, read_silver, rounded_mean_sql
 
 
@@ -131,7 +131,7 @@ SALARY_DECILE_COMPARISON_SQL = """
 
 def balance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deposits concentrate: the above-average-balance cut, repeated until it ends."""
-    return distribution.balance_tiers(read_silver(spark, data_dir))
+    return tiers.balance_tiers(read_silver(spark, data_dir))
 
 
 BALANCE_TIERS_SQL = f"""

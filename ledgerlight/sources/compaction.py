@@ -1,14 +1,14 @@
-"""Keeping data files near a target size, when a table is written and afterwards."""
+"""Rewriting a table of many small files into few large ones."""
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.sources import folders
+from ledgerlight.sources.file_sizes import file_bytes_for, wanted_files
 from ledgerlight.sources.scans import file_count, scanned_bytes
-from ledgerlight.sources.tables import FILE_FORMATS, TARGET_FILE_BYTES, Table, describe, relocate
+from ledgerlight.sources.tables import FILE_FORMATS, Table, describe, relocate
 
 log = logging.getLogger(__name__)
 
@@ -31,21 +31,8 @@ def store(rows: DataFrame, table: Table) -> Compaction:
     return compact_table(table.spark, table.sql_name, table.target_file_bytes)
 
 
-def sized_for_writing(rows: DataFrame, input_bytes: int, share: float, target_file_bytes: int) -> DataFrame:
-    """Partition a shuffle-free plan so that it writes full files and needs no compaction later.
-
-    The output is expected to be ``share`` of the ``input_bytes`` that the plan scans. Tasks are
-    merged as long as each then scans a moderate amount. A very selective plan keeps its wide scan
-    and shuffles the few rows that are left.
-    """
-    files = max(1, math.ceil(input_bytes * share / target_file_bytes))
-    if input_bytes / files <= SMALL_FILE_FACTOR * target_file_bytes:
-        return rows.coalesce(files)
-    return rows.repartition(files)
-
-
-def compact_table(spark: SparkSession, name: str, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite a registered table of small files into files near the target size.
+def compact_table(spark: SparkSession, name: str, target_file_bytes: int | None = None) -> Compaction:
+    """Rewrite a registered table of small files into files near the target size, or one that suits it.
 
     The rows go to a new folder inside the table's own, and the name is switched over only when
     that is complete, so a stop loses nothing. The old files stay for readers that are under way,
@@ -53,8 +40,8 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = TARGE
     """
     rows = _current_rows(spark, name)
     before, size = file_count(rows), scanned_bytes(rows)
-    wanted = max(1, math.ceil(size / target_file_bytes))
-    if before <= wanted or size * SMALL_FILE_FACTOR >= before * target_file_bytes:
+    wanted = wanted_files(size, target_file_bytes)
+    if before <= wanted or size * SMALL_FILE_FACTOR >= before * file_bytes_for(size, target_file_bytes):
         return Compaction(name, before, before)
 
     entry = describe(spark, name)

@@ -19,7 +19,7 @@ STEP = "step"
 class _SteppedTable:
     def __init__(self, table: Table, columns: StructType) -> None:
         self.table = table
-        self.columns = columns
+        self.columns = columns.toNullable()
         names = folders.children(table.spark, table.folder)
         begun = (int(name.partition("=")[2]) for name in names if name.startswith(f"{STEP}="))
         self.steps = {step for step in begun if folders.is_finished(table.spark, self.folder_of(step))}
@@ -34,9 +34,6 @@ class _SteppedTable:
     def bytes_of(self, step: int) -> int:
         return folders.total_bytes(self.table.spark, folders.literal_pattern(self.folder_of(step)))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.columns))
-
 
 class AppendTable(_SteppedTable):
     """Holds the rows of all steps, partitioned by the column ``step``."""
@@ -51,7 +48,7 @@ class AppendTable(_SteppedTable):
 
     def append(self, step: int, rows: DataFrame) -> None:
         if step not in self.steps:
-            self.table.writer(self._conformed(rows)).save(self.folder_of(step))
+            self.table.writer(rows.to(self.columns)).save(self.folder_of(step))
             self._show({step})
             self.steps.add(step)
 
@@ -90,7 +87,7 @@ class SnapshotTable(_SteppedTable):
         """Replace the table's rows. The new ones may be computed from the table itself."""
         if step in self.steps:
             return
-        writer = self.table.writer(self._conformed(rows))
+        writer = self.table.writer(rows.to(self.columns))
         if self._buckets is None:
             writer.save(self.folder_of(step))
         else:

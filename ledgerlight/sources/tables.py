@@ -13,7 +13,6 @@ from ledgerlight.sources import folders
 from ledgerlight.sources.scratch import scratch_folder
 
 FILE_FORMATS = ("parquet", "orc")
-TARGET_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,7 @@ class Table:
     name: str
     folder: str
     file_format: str = "parquet"
-    target_file_bytes: int = TARGET_FILE_BYTES
+    target_file_bytes: int | None = None
 
     @property
     def sql_name(self) -> str:
@@ -58,6 +57,14 @@ class Table:
         self.unregister()
         self.spark.sql(f"CREATE TABLE {self.sql_name} ({listed}) USING {self.file_format} {layout} LOCATION {where}")
 
+    def attach(self) -> Table:
+        """Register the files of an earlier :meth:`overwrite`, unless this session's catalog has them."""
+        if not self.spark.catalog.tableExists(self.sql_name):
+            if not folders.is_finished(self.spark, self.folder):
+                raise FileNotFoundError(f"{self.folder} holds no complete table")
+            self.register(self.spark.read.load(self.folder, self.file_format).schema)
+        return self
+
     def register_view(self, query: str) -> None:
         """Let the name stand for a query over the table's parts."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
@@ -75,13 +82,16 @@ class Table:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A working folder and the database in which its tables are registered."""
+    """A working folder and the database in which its tables are registered.
+
+    Without ``target_file_bytes``, each table gets files of a size that suits it.
+    """
 
     spark: SparkSession
     folder: str
     database: str = "default"
     file_format: str = "parquet"
-    target_file_bytes: int = TARGET_FILE_BYTES
+    target_file_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
