@@ -19,6 +19,12 @@ EXACT_AMOUNT_LIMIT = 1e13
 LOW_BITS = 20
 
 
+def difference(after: Column, before: Column) -> Column:
+    """One amount minus another, to the cent. A missing amount counts as 0."""
+    after_cents, before_cents = (F.coalesce(F.rint(amount * 100), F.lit(0)) for amount in (after, before))
+    return (after_cents - before_cents) / 100
+
+
 @dataclass(frozen=True)
 class Tally:
     """Aggregate expressions for a group's non-null amounts.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.customers import clean_surname
 from ledgerlight.functions.dates import utc_month
-from ledgerlight.functions.money import Tally
+from ledgerlight.functions.money import Tally, difference
 from ledgerlight.operators.reports import head_counts, sums
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows, last_per_key
 from ledgerlight.operators.windows import Next, Previous, RunningCount
@@ -55,7 +55,6 @@ def customer_change_report(extract: DataFrame, updates: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(ATTRIBUTES)]
-    cents_before, cents_after = (F.coalesce(F.rint(side["balance"] * 100), F.lit(0)) for side in (before, after))
     return (
         before_and_after(extract, updates)
         .where(~before.eqNullSafe(after))
@@ -63,7 +62,7 @@ def customer_change_report(extract: DataFrame, updates: DataFrame) -> DataFrame:
             "customerid",
             change_type.alias("change_type"),
             F.when(change_type == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
-            ((cents_after - cents_before) / 100).alias("balance_change"),
+            difference(after["balance"], before["balance"]).alias("balance_change"),
         )
     )
 
@@ -120,3 +119,44 @@ def month_end_country_trend(extract: DataFrame, updates: DataFrame) -> DataFrame
         .groupBy("month_start", "geography")
         .agg(*sums(*counts), Tally.merge("balances").total().alias("total_balance"))
     )
+
+
+def monthly_balance_bridge(extract: DataFrame, updates: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Why total deposits moved in each UTC month in which anything changed.
+
+    From the opening balance, the money of customers who ``joined`` or were ``removed``, and the
+    ``inflow`` and ``outflow`` of those who were there throughout, lead to the closing balance. A
+    customer counts with their net movement over the month.
+    """
+    held = F.when(~F.col("is_deleted"), F.coalesce("balance", F.lit(0.0)))
+    before = F.col("held_before")
+
+    def month_ends(rows: DataFrame) -> DataFrame:
+        by_month = Window.partitionBy("customerid").orderBy("month_start")
+        return deciding_records(rows, "month_start").withColumn("held_before", F.lag(held).over(by_month))
+
+    records = extract_records(extract).unionByName(update_records(updates))
+    moved = difference(held, before)
+    stayed = held.isNotNull() & before.isNotNull()
+    causes = {
+        "joined": before.isNull(),
+        "removed": held.isNull(),
+        "inflow": stayed & (moved > 0),
+        "outflow": stayed & (moved < 0),
+    }
+    per_month = (
+        KeyedRows.split(records.withColumn("month_start", utc_month("changed_at")), "customerid", heavy_rows)
+        .aggregate(month_ends)
+        .rows()
+        .groupBy("month_start")
+        .agg(*(Tally.of(F.when(applies, moved)).total().alias(cause) for cause, applies in causes.items()))
+    )
+    # One row per month is left. The extract's has no month, and so opens the running total.
+    net = sum(map(F.col, causes))
+    closing = F.sum(net).over(Window.orderBy("month_start"))
+    return per_month.select(
+        "month_start",
+        difference(closing, net).alias("opening_balance"),
+        *causes,
+        F.round(closing, 2).alias("closing_balance"),
+    ).dropna(subset="month_start")

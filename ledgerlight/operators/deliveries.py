@@ -15,6 +15,8 @@ from ledgerlight.functions import csv_text
 
 # The types that inference tries, narrowest first, each with its bit in a set of types.
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
+VERDICTS = ("skipped", "accepted", "rejected")
+REASONS = ("field_count", "unreadable_value", "missing_rownumber", "missing_age", "bad_flag", "zero_salary")
 
 
 def to_bronze(lines: DataFrame) -> DataFrame:
@@ -51,6 +53,20 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_summary(lines: DataFrame) -> DataFrame:
+    """For each file, how many of its lines a strict load skips, accepts and rejects for each reason."""
+    outcomes = judge_lines(lines).groupBy("file_name", "verdict", "reason").count()
+
+    def lines_with(column: str, value: str) -> Column:
+        return F.sum(F.when(F.col(column) == value, F.col("count")).otherwise(0)).alias(value)
+
+    return outcomes.groupBy("file_name").agg(
+        F.sum("count").alias("lines"),
+        *(lines_with("verdict", verdict) for verdict in VERDICTS),
+        *(lines_with("reason", reason) for reason in REASONS),
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all of a column's values, per file and, with a null name, overall.
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,7 +14,9 @@ from ledgerlight.functions.dates import in_utc_month, utc_month
 from ledgerlight.operators import changes
 from ledgerlight.operators.skew import KeyedRows
 from ledgerlight.sources import folders
+from ledgerlight.sources.file_sizes import wanted_files
 from ledgerlight.sources.increments import STEP, AppendTable, SnapshotTable
+from ledgerlight.sources.scans import UNKNOWN_BYTES, scanned_bytes
 from ledgerlight.sources.tables import Table
 
 SILVER_COLUMNS = (*schema.ATTRIBUTES, "age_group")
@@ -28,12 +30,6 @@ MAX_BUCKETS = 100_000
 BASE_PREFIX = "base_"
 
 
-def bucket_count(spark: SparkSession, extract_bytes: int) -> int:
-    """A number of buckets that suits an extract of this size and keeps the cluster busy."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(extract_bytes / BYTES_PER_BUCKET))
-    return min(wanted, MAX_BUCKETS)
-
-
 def monthly_loads(updates: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """The updates by the UTC month in which they were received, oldest first."""
     for (month,) in sorted(updates.select(utc_month("received_at")).distinct().collect()):
@@ -72,15 +68,16 @@ class CustomerTable:
         cls,
         extract: DataFrame,
         table: Table,
-        buckets: int,
+        buckets: int | None = None,
         columns: Sequence[str] = SILVER_COLUMNS,
         fold_share: float = FOLD_SHARE,
     ) -> "CustomerTable":
         """Store each customer's last row of the extract, or open the table if that was done before.
 
-        The one shuffle that forms the buckets also brings each customer's rows together.
+        The one shuffle that forms the buckets also brings each customer's rows together. Their number
+        follows from the extract's size, and needs stating only if the extract is not read from files.
         """
-        buckets = _stored_bucket_count(table) or buckets
+        buckets = _stored_bucket_count(table) or buckets or _suitable_bucket_count(extract)
         base = _open_base(table, columns, buckets)
         if base.last_step is None:
             rows = KeyedRows.split(changes.extract_records(extract), "customerid")
@@ -157,6 +154,14 @@ def _open_base(table: Table, columns: Sequence[str], buckets: int) -> SnapshotTa
     return SnapshotTable(table.part(f"{BASE_PREFIX}{buckets}"), stored, (buckets, "customerid"))
 
 
+def _suitable_bucket_count(extract: DataFrame) -> int:
+    size = scanned_bytes(extract)
+    if size >= UNKNOWN_BYTES:
+        raise ValueError("the extract's size is unknown, so the number of buckets has to be stated")
+    cores = min(extract.sparkSession.sparkContext.defaultParallelism, wanted_files(size))
+    return min(max(cores, math.ceil(size / BYTES_PER_BUCKET)), MAX_BUCKETS)
+
+
 def _stored_bucket_count(table: Table) -> int | None:
     names = folders.children(table.spark, table.folder)
     return next((int(name.removeprefix(BASE_PREFIX)) for name in names if name.startswith(BASE_PREFIX)), None)

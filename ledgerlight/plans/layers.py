@@ -4,6 +4,7 @@ Each layer is built from the stored layer before it, and replaces whatever an ea
 """
 
 from collections.abc import Iterable
+from enum import StrEnum
 
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from ledgerlight.operators import kpis
 from ledgerlight.operators.deliveries import to_bronze
 from ledgerlight.operators.silver import to_silver
 from ledgerlight.operators.yardsticks import Yardsticks
+from ledgerlight.plans.quarantine import load_with_quarantine
 from ledgerlight.session import run_concurrently
 from ledgerlight.sources import csv_files, folders
-from ledgerlight.sources.compaction import Compaction, store
+from ledgerlight.sources.compaction import Compaction, compact_table, store
 from ledgerlight.sources.file_sizes import sized_for_writing
 from ledgerlight.sources.scans import scanned_bytes
 from ledgerlight.sources.tables import Warehouse
@@ -22,11 +24,26 @@ from ledgerlight.sources.tables import Warehouse
 COLUMNAR_SHARE_OF_CSV = 0.4
 
 
-def ingest_bronze(csv_path: str, warehouse: Warehouse, infer_schema: bool = False) -> Compaction:
-    """Store every record of the CSV files, typed but not cleaned, as the bronze table."""
+class CsvMode(StrEnum):
+    """How CSV files are read.
+
+    ``LENIENT`` keeps every line and turns what cannot be read into null. ``STRICT`` sets unsound lines
+    aside in a quarantine table. ``INFERRED`` takes the columns from the header of clean files.
+    """
+
+    LENIENT = "lenient"
+    STRICT = "strict"
+    INFERRED = "inferred"
+
+
+def ingest_bronze(csv_path: str, warehouse: Warehouse, mode: CsvMode = CsvMode.LENIENT) -> Compaction:
+    """Store the records of the CSV files, typed but not cleaned, as the bronze table."""
     spark, bronze = warehouse.spark, warehouse.bronze
     folders.require_apart(spark, csv_path, bronze.folder)
-    if infer_schema:
+    if mode == CsvMode.STRICT:
+        load_with_quarantine(csv_files.read_lines(spark, csv_path), warehouse)
+        return compact_table(spark, bronze.sql_name, bronze.target_file_bytes)
+    if mode == CsvMode.INFERRED:
         rows = csv_files.read_with_inferred_types(spark, csv_path)
     else:
         rows = to_bronze(csv_files.read_lines(spark, csv_path))

@@ -23,7 +23,9 @@ class RunReport:
         return f"run succeeded: {len(self.tables)} tables stored, {len(self.export.folders)} exported"
 
 
-def run_medallion(csv_path: str, warehouse: Warehouse, export_folder: str, infer_schema: bool = False) -> RunReport:
+def run_medallion(
+    csv_path: str, warehouse: Warehouse, export_folder: str, mode: layers.CsvMode = layers.CsvMode.LENIENT
+) -> RunReport:
     """Rebuild every layer from the CSV files, then export gold.
 
     Every table is replaced whole, so after a stop at any point the job is simply started again.
@@ -36,7 +38,7 @@ def run_medallion(csv_path: str, warehouse: Warehouse, export_folder: str, infer
         folders.require_apart(spark, layer, export_folder)
 
     tables = [
-        layers.ingest_bronze(csv_path, warehouse.create(), infer_schema),
+        layers.ingest_bronze(csv_path, warehouse.create(), mode),
         layers.build_silver(warehouse),
         *layers.publish_gold(warehouse),
     ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators import changes
 from ledgerlight.plans.age_group_refresh import AgeGroupRefresh
-from ledgerlight.plans.customer_table import CustomerTable, bucket_count, monthly_loads
+from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
 from ledgerlight.queries.inputs import ATTRIBUTE_LIST, RECORDS_SQL, cents_sql, rounded_mean_sql
 from ledgerlight.schema import ATTRIBUTES
 from ledgerlight.sources.datasets import CUSTOMERS, UPDATES
@@ -27,9 +27,8 @@ def _month_ends_sql(clock: str) -> str:
 
 def starting_table(spark: SparkSession, data_dir: str) -> CustomerTable:
     """The extract as a customer table in a scratch warehouse, before any update."""
-    buckets = bucket_count(spark, CUSTOMERS.stored_bytes(spark, data_dir))
     table = Warehouse.scratch(spark).table("current_customers")
-    return CustomerTable.start(CUSTOMERS.read(spark, data_dir), table, buckets)
+    return CustomerTable.start(CUSTOMERS.read(spark, data_dir), table)
 
 
 def merged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +48,7 @@ MERGED_SILVER_SQL = f"""
 
 def refreshed_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age-group figures as they were published after each monthly load of updates."""
-    buckets = bucket_count(spark, CUSTOMERS.stored_bytes(spark, data_dir))
-    job = AgeGroupRefresh(CUSTOMERS.read(spark, data_dir), Warehouse.scratch(spark).table("age_groups"), buckets)
+    job = AgeGroupRefresh(CUSTOMERS.read(spark, data_dir), Warehouse.scratch(spark).table("age_groups"))
     for month, load in monthly_loads(UPDATES.read(spark, data_dir)):
         job.refresh(month, load)
     return job.table.read()
@@ -116,3 +114,30 @@ CUSTOMER_CHANGE_REPORT_SQL = f"""
            round(coalesce(after.balance, 0) - coalesce(before.balance, 0), 2) AS balance_change
     FROM ({_BEFORE_AND_AFTER_SQL}) WHERE before IS DISTINCT FROM after
 """
+
+
+def monthly_balance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From each month's opening to its closing deposits: joiners, removals, inflow and outflow."""
+    return changes.monthly_balance_bridge(CUSTOMERS.read(spark, data_dir), UPDATES.read(spark, data_dir))
+
+
+MONTHLY_BALANCE_BRIDGE_SQL = f"""
+    WITH records AS (
+        SELECT *, CASE WHEN NOT is_deleted THEN coalesce({cents_sql("balance")}, 0) END AS held FROM ({RECORDS_SQL})
+    ), months AS (
+        SELECT DISTINCT CAST(date_trunc('month', changed_at) AS DATE) AS month_start
+        FROM records WHERE isfinite(changed_at)
+    ), moves AS (
+        SELECT month_start, first(held {_LAST_FIRST}) AS after,
+               first(held {_LAST_FIRST}) FILTER (changed_at < month_start) AS before
+        FROM months JOIN records ON changed_at < month_start + INTERVAL 1 MONTH
+        GROUP BY month_start, customerid
+    )
+    SELECT month_start, coalesce(sum(before), 0) / 100 AS opening_balance,
+           coalesce(sum(after) FILTER (before IS NULL), 0) / 100 AS joined,
+           coalesce(sum(-before) FILTER (after IS NULL), 0) / 100 AS removed,
+           coalesce(sum(after - before) FILTER (after > before), 0) / 100 AS inflow,
+           coalesce(sum(after - before) FILTER (after < before), 0) / 100 AS outflow,
+           coalesce(sum(after), 0) / 100 AS closing_balance
+    FROM moves GROUP BY month_start
+"""

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from ledgerlight import schema
-from ledgerlight.operators import deliveries
+from ledgerlight.operators import deliveries, drift
+from ledgerlight.operators.silver import to_silver
 from ledgerlight.plans.layers import ingest_bronze
 from ledgerlight.plans.quarantine import load_with_quarantine
+from ledgerlight.queries.inputs import read_silver, silver_sql
 from ledgerlight.sources.csv_files import restore_files
 from ledgerlight.sources.datasets import CSV_LINES
 from ledgerlight.sources.tables import Warehouse
@@ -69,6 +71,54 @@ QUARANTINED_LINES_SQL = f"""
 """
 
 
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's skipped, accepted and rejected lines, to tell its sender what went wrong."""
+    return deliveries.delivery_summary(CSV_LINES.read(spark, data_dir))
+
+
+DELIVERY_SUMMARY_SQL = f"""
+    SELECT file_name, count(*) AS lines, count(*) - count(fields) AS skipped,
+           count(fields) - count(reason) AS accepted, count(reason) AS rejected,
+           {", ".join(f"count(*) FILTER (reason = '{reason}') AS {reason}" for reason in deliveries.REASONS)}
+    FROM ({_JUDGED_LINES_SQL}) GROUP BY file_name
+"""
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the customers in the CSV files differ from those of the stored extract, by attribute."""
+    delivered = to_silver(deliveries.to_bronze(CSV_LINES.read(spark, data_dir)))
+    return drift.attribute_drift(read_silver(spark, data_dir), delivered)
+
+
+_BANDS = {
+    **{name: name for name in drift.COMPARED_AS_IS},
+    "creditscore": "floor(creditscore / 50)::INT",
+    **{name: f"floor(2 * sign({name}) * ln(1 + abs({name})))::INT" for name in ("balance", "estimatedsalary")},
+}
+_BOTH_EXTRACTS_SQL = silver_sql(
+    f"(SELECT *, false AS is_new FROM bank_customers UNION ALL SELECT *, true FROM ({BRONZE_FROM_CSV_SQL}))"
+)
+DELIVERY_DRIFT_SQL = f"""
+    WITH cells AS (
+        SELECT is_new, unnest({list(_BANDS)}) AS attribute,
+               unnest([{", ".join(f"{band}::VARCHAR" for band in _BANDS.values())}]) AS band
+        FROM ({_BOTH_EXTRACTS_SQL})
+    ), shares AS (
+        SELECT attribute, count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows,
+               (old_rows + 0.5) / sum(old_rows + 0.5) OVER (PARTITION BY attribute) AS old_share,
+               (new_rows + 0.5) / sum(new_rows + 0.5) OVER (PARTITION BY attribute) AS new_share
+        FROM cells GROUP BY attribute, band
+    )
+    SELECT attribute, sum(old_rows)::BIGINT AS baseline_rows, sum(new_rows)::BIGINT AS delivery_rows,
+           count(*) FILTER (old_rows = 0) AS new_bands,
+           CASE WHEN baseline_rows > 0 AND delivery_rows > 0
+                THEN sum((new_share - old_share) * ln(new_share / old_share)) END AS stability_index,
+           CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'watch'
+                WHEN stability_index >= 0.25 THEN 'shifted' END AS verdict
+    FROM shares GROUP BY attribute
+"""
+
+
 def inferred_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type as its text suggests, per file and overall, to spot deliveries that differ."""
     return deliveries.infer_column_types(CSV_LINES.read(spark, data_dir))

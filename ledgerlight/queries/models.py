@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions import customers
 from ledgerlight.models import odds, scoring, segments
-from ledgerlight.sources.datasets import CUSTOMERS
+from ledgerlight.operators.deliveries import to_bronze
+from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS
 from ledgerlight.sources.tables import Warehouse
 
 
@@ -19,6 +20,14 @@ def exit_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.scored.select("rownumber", "customerid", "held_out", "exited", "exit_risk")
 
 
+def delivery_exit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exit risk of every row in the CSV files, by the scorecard that was stored from the extract."""
+    warehouse = Warehouse.scratch(spark)
+    scoring.train_and_score(CUSTOMERS.read(spark, data_dir), scoring.EXIT_RISK, warehouse)
+    scored = scoring.score_with_stored_model(to_bronze(CSV_LINES.read(spark, data_dir)), scoring.EXIT_RISK, warehouse)
+    return scored.select("rownumber", "customerid", "exited", "exit_risk")
+
+
 def card_offer_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every record resembles a card holder. Prospects are those who stay and have no card."""
     extract = CUSTOMERS.read(spark, data_dir)

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight import schema
-from ledgerlight.operators import correlations, distribution, peers, reports, tiers
+from ledgerlight.operators import correlations, distribution, peers, reports, retention, tiers
 from ledgerlight.queries.inputs import above_mean_sql, cents_sql, over_silver, read_silver, rounded_mean_sql
 
 
@@ -200,3 +200,19 @@ SAME_SURNAME_CUSTOMERS_SQL = over_silver(f"""
     FROM (SELECT DISTINCT * FROM silver WHERE surname <> '') WINDOW name AS (PARTITION BY surname)
     QUALIFY namesakes > 1
 """)
+
+
+def retention_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country, the share of customers who outlast each year of tenure."""
+    return retention.retention_by_tenure(read_silver(spark, data_dir))
+
+
+RETENTION_BY_TENURE_SQL = """
+    SELECT *, exits / at_risk AS hazard,
+           product(1 - exits / at_risk) OVER (PARTITION BY geography ORDER BY tenure) AS retention
+    FROM (
+        SELECT DISTINCT geography, tenure, count(*) OVER (PARTITION BY geography ORDER BY tenure DESC) AS at_risk,
+               count(*) FILTER (exited = 1) OVER (PARTITION BY geography, tenure) AS exits
+        FROM bank_customers WHERE exited IN (0, 1) AND tenure >= 0
+    )
+"""

@@ -58,7 +58,7 @@ LIVE_SCORE_EXTREMES_SQL = over_silver(
 def upserted_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer table after a stream of changes and deletions, late and repeated ones included."""
     customers = starting_table(spark, data_dir)
-    upserts.start_upserts(feeds.replay(spark, UPDATES, data_dir), customers).awaitTermination()
+    upserts.start_upserts(feeds.replay(spark, UPDATES, data_dir), customers.table).awaitTermination()
     return customers.read()
 
 

@@ -21,9 +21,6 @@ class Dataset:
         """The table with its declared schema, so that no job runs to find it out."""
         return spark.read.schema(self.columns).parquet(self.path(data_dir))
 
-    def stored_bytes(self, spark: SparkSession, data_dir: str) -> int:
-        return folders.total_bytes(spark, self.path(data_dir))
-
 
 CUSTOMERS = Dataset("bank_customers", schema.EXTRACT)
 CSV_LINES = Dataset("customer_csv_lines", schema.CSV_LINES)

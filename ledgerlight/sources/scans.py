@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Where Spark knows no size, it assumes one far beyond this.
+UNKNOWN_BYTES = 2**56
+
 
 def scanned_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

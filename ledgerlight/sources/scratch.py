@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from ledgerlight.sources.scans import scanned_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch_folders_made_in_block")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder below ``spark.checkpoint.dir`` that goes when the application ends."""
@@ -17,9 +22,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folders.make(spark, folder)
     system, location = folders.locate(spark, folder)
     system.deleteOnExit(location)
+    _made_in_block.get([]).append(folder)
     return folders.qualified(spark, folder)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block itself makes when it ends, for jobs that run for months."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            system, location = folders.locate(spark, folder)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Compute the frame once and return it as a scan of the written result."""
     spark = frame.sparkSession

@@ -10,6 +10,7 @@ from ledgerlight.operators.changes import UPDATE_ORDER
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows
 from ledgerlight.operators.windows import Previous
 from ledgerlight.sources.increments import STEP, AppendTable
+from ledgerlight.sources.scratch import short_lived_scratch
 from ledgerlight.sources.tables import Table
 from ledgerlight.streaming import running
 
@@ -62,6 +63,10 @@ class AttritionAlerts:
 
     def take_in(self, updates: DataFrame, batch_id: int) -> None:
         self._seen.append(batch_id, updates)
+        with short_lived_scratch(updates.sparkSession):
+            self._findings.append(batch_id, self._new_findings(batch_id))
+
+    def _new_findings(self, batch_id: int) -> DataFrame:
         current, previous = F.struct(*WATCHED, "is_new"), F.col("previous")
         compared = (
             self._recent_updates(batch_id)
@@ -71,7 +76,7 @@ class AttritionAlerts:
             .withColumn("alerts", alerts_between(previous, current))
         )
         is_news = F.when(F.col("is_new"), F.size("alerts") > 0).otherwise(previous["is_new"])
-        self._findings.append(batch_id, compared.where(is_news))
+        return compared.where(is_news)
 
     def _recent_updates(self, batch_id: int) -> KeyedRows:
         """For each customer in the batch, their updates from its earliest on and the last one before.

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlight.plans.customer_table import CustomerTable
+from ledgerlight.sources.tables import Table
 from ledgerlight.streaming import running
 
 
-def start_upserts(updates: DataFrame, customers: CustomerTable, interval: str | None = None) -> StreamingQuery:
-    """Merge each batch into the table.
+def start_upserts(updates: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Merge each batch into the table that :meth:`CustomerTable.start` has stored.
 
     The table itself remembers which update decided each customer. The stream therefore needs no
     state and no watermark: no update is too late, and a repeated batch changes nothing.
     """
+    customers = CustomerTable(table)
     writer = updates.writeStream.foreachBatch(lambda batch, _: customers.merge(batch))
-    return running.start(writer, customers.table, interval)
+    return running.start(writer, table, interval)

@@ -1,7 +1,7 @@
 """Comparing Spark results with each other and with SQL run by DuckDB."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -54,13 +54,14 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = (
-        [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in values.to_pylist()]
-        for values in table.columns
-    )
+    columns = (map(_naive_utc, values.to_pylist()) for values in table.columns)
     return sorted(zip(*columns), key=lambda row: [(value is not None, value) for value in row])
 
 
+def _naive_utc(value: object) -> object:
+    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
+
+
 def _alike(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-11, abs_tol=1e-11)
