@@ -29,7 +29,7 @@ class AgeGroupRefresh:
     Balances are tallied in whole cents, so this never drifts from a full recount.
     """
 
-    def __init__(self, extract: DataFrame, table: Table, buckets: int) -> None:
+    def __init__(self, extract: DataFrame, table: Table, buckets: int | None = None) -> None:
         """Start from the extract, or carry on where an earlier run on this table ended."""
         self.table = table
         self._customers = CustomerTable.start(extract, table.part("customers"), buckets, INPUTS)

@@ -9,6 +9,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+STREAM_LOG = "_spark_metadata"
 FINISHED_MARKER = "_SUCCESS"
 # Write option that asks for the marker even where the cluster has turned it off.
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -55,6 +56,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, FINISHED_MARKER))
 
 
+def is_streamed_to(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has a stream's log, through which readers see complete batches only."""
+    return exists(spark, join(folder, STREAM_LOG))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders directly in the folder; none if it does not exist."""
     system, location = locate(spark, folder)

@@ -58,9 +58,9 @@ class Table:
         self.spark.sql(f"CREATE TABLE {self.sql_name} ({listed}) USING {self.file_format} {layout} LOCATION {where}")
 
     def attach(self) -> Table:
-        """Register the files of an earlier :meth:`overwrite`, unless this session's catalog has them."""
+        """Register what an earlier application wrote or streamed to the folder, unless the catalog has it."""
         if not self.spark.catalog.tableExists(self.sql_name):
-            if not folders.is_finished(self.spark, self.folder):
+            if not (folders.is_finished(self.spark, self.folder) or folders.is_streamed_to(self.spark, self.folder)):
                 raise FileNotFoundError(f"{self.folder} holds no complete table")
             self.register(self.spark.read.load(self.folder, self.file_format).schema)
         return self
