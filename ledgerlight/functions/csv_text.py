@@ -41,7 +41,8 @@ def typed_value(text: Column, field: StructField) -> Column:
         return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(amount) < float("inf")), amount)
     number = F.when(text.rlike(WHOLE_NUMBER), text.try_cast(field.dataType))
     if field.name in schema.FLAGS:
-        return number.when(text.rlike(TRUTH_WORD), text.try_cast("boolean").cast("int"))
+        word = F.lower(text)
+        return F.when(word.isin("1", "true"), 1).when(word.isin("0", "false"), 0).otherwise(number)
     return number
 
 

@@ -74,22 +74,20 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     inference by widening, that does not depend on the order of lines.
     """
     names = schema.EXTRACT.names
-    cells = F.posexplode(F.array(*(f"fields.{name}" for name in names))).alias("place", "text")
-    per_file = (
-        _with_fields(lines)
-        .select("file_name", cells)
-        .groupBy("place", "file_name")
-        .agg(F.bit_and(_fitting_types(F.col("text"))).alias("types"), F.count("text").alias("values"))
-    )
+    fitting = F.transform(F.array(*(f"fields.{name}" for name in names)), _fitting_types)
+    patterns = _with_fields(lines).groupBy("file_name", fitting.alias("fitting")).count()
+    # For a plain explode, Spark would add a filter on the array and parse every line again for it.
+    per_file = patterns.select("file_name", "count", F.posexplode_outer("fitting").alias("place", "types"))
 
     # Each file counts for itself and for the whole, which is also reported when there is no file.
     scopes = per_file.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
-    whole = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS place", "0L AS values")
+    whole = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS place")
     narrowest = (F.when(F.bit_and("types").bitwiseAND(bit) != 0, name) for name, bit in TYPE_BITS.items())
+    values = F.sum(F.when(F.col("types").isNotNull(), F.col("count")).otherwise(0))
     return (
         scopes.unionByName(whole, allowMissingColumns=True)
         .groupBy("file_name", F.lit(names)[F.col("place")].alias("column_name"))
-        .agg(F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"), F.sum("values").alias("value_count"))
+        .agg(F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"), values.alias("value_count"))
     )
 
 

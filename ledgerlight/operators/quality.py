@@ -1,37 +1,39 @@
 """Checks on the bronze table, to make before trusting the KPIs."""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from ledgerlight import schema
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows
 
-# A profiled value keeps its own kind, so that large ids stay exact and no number is formatted.
-VALUE_SLOTS = {"whole": "bigint", "fraction": "double", "text": "string"}
-
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, exact distinct count and range of every column. The range of text is that of its length.
 
-    One scan counts the rows per column and value, and the figures follow from these counts.
+    Columns of one kind are stacked and grouped by value together, so each column is read once and
+    repeated values are merged before the shuffle.
     """
-    cells = F.array(*(_cell(place, field) for place, field in enumerate(table.schema)))
-    per_value = table.select(F.inline(cells)).groupBy("place", *VALUE_SLOTS).count()
-    every_column = table.sparkSession.range(0, len(table.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("place"), F.lit(0).alias("count")
-    )
-    size = F.coalesce(F.col("whole").cast("double"), "fraction", F.length("text").cast("double"))
-    return (
-        per_value.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.lit(table.columns)[F.col("place")].alias("column_name"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(size.isNull(), F.col("count")).otherwise(0)).alias("null_count"),
-            F.count(size).alias("distinct_count"),
-            F.min(size).alias("min_value"),
-            F.max(size).alias("max_value"),
-        )
+    kinds = defaultdict(list)
+    for place, field in enumerate(table.schema):
+        sql_type, group_values = _kind_of(field.dataType)
+        cell = F.struct(F.lit(place).alias("place"), F.col(field.name).cast(sql_type).alias("value"))
+        kinds[group_values].append(cell)
+
+    # An empty group for each column keeps it in the result when the table has no rows.
+    groups = table.sparkSession.range(0, len(table.columns), numPartitions=1)
+    groups = groups.selectExpr("int(id) AS place", "0L AS rows", "0 AS different")
+    for group_values, cells in kinds.items():
+        groups = groups.unionByName(group_values(table.select(F.inline(F.array(*cells)))), allowMissingColumns=True)
+    return groups.groupBy(F.lit(table.columns)[F.col("place")].alias("column_name")).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(F.col("different") == 0, F.col("rows"))).alias("null_count"),
+        F.sum("different").alias("distinct_count"),
+        F.min("lowest").cast("double").alias("min_value"),
+        F.max("highest").cast("double").alias("max_value"),
     )
 
 
@@ -41,31 +43,48 @@ def duplicate_customers(silver: DataFrame, heavy_rows: int = HEAVY_ROWS) -> Data
     More rows than records means rows were delivered again. More than one record means the customer
     is listed under several row numbers, and more than one version means these records disagree.
     """
+    identified = KeyedRows.split(silver.where(F.col("customerid").isNotNull()), "customerid", heavy_rows)
+    return identified.without_single_rows().aggregate(_count_rows_records_and_versions).rows()
 
-    def count_levels(rows: DataFrame) -> DataFrame:
-        versions = rows.groupBy("customerid", *schema.ATTRIBUTES).agg(
-            F.count("*").alias("rows"),
-            F.count_distinct("rownumber").alias("records"),
-            F.max("rownumber").alias("latest"),
-        )
-        return versions.groupBy("customerid").agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("records").alias("record_count"),
-            F.count("*").alias("version_count"),
-            F.max("latest").alias("latest_rownumber"),
-        )
 
-    identified = KeyedRows.split(silver.where(F.col("customerid").isNotNull()), "customerid", heavy_rows)
-    return identified.aggregate(count_levels).rows().where(F.col("row_count") > 1)
+def _count_rows_records_and_versions(rows: DataFrame) -> DataFrame:
+    versions = rows.groupBy("customerid", *schema.ATTRIBUTES).agg(
+        F.count("*").alias("rows"), F.count_distinct("rownumber").alias("records"), F.max("rownumber").alias("latest")
+    )
+    return versions.groupBy("customerid").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("records").alias("record_count"),
+        F.count("*").alias("version_count"),
+        F.max("latest").alias("latest_rownumber"),
+    )
+
+
+def _kind_of(data_type: DataType) -> tuple[str, Callable[[DataFrame], DataFrame]]:
+    if isinstance(data_type, IntegralType):
+        return "bigint", _whole_number_groups
+    return ("double", _fraction_groups) if isinstance(data_type, FractionalType) else ("string", _text_groups)
+
+
+def _whole_number_groups(cells: DataFrame) -> DataFrame:
+    """64 neighbouring numbers share one bitmap, which shrinks the shuffle of running numbers by that factor."""
+    return cells.groupBy("place", F.shiftright("value", 6).alias("block")).agg(
+        F.count("*").alias("rows"),
+        F.expr("zeroifnull(bit_count(bit_or(shiftleft(1L, int(value & 63)))))").alias("different"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+
+
+def _fraction_groups(cells: DataFrame) -> DataFrame:
+    return _single_value_groups(cells, size="value")
+
+
+def _text_groups(cells: DataFrame) -> DataFrame:
+    return _single_value_groups(cells, size="length(value)")
 
 
-def _cell(place: int, field: StructField) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        own_slot = "whole"
-    else:
-        own_slot = "fraction" if isinstance(field.dataType, FractionalType) else "text"
-    slots = (
-        (F.col(field.name) if slot == own_slot else F.lit(None)).cast(kind).alias(slot)
-        for slot, kind in VALUE_SLOTS.items()
+def _single_value_groups(cells: DataFrame, size: str) -> DataFrame:
+    counted = cells.groupBy("place", "value").agg(F.count("*").alias("rows"))
+    return counted.selectExpr(
+        "place", "rows", "int(value IS NOT NULL) AS different", f"{size} AS lowest", f"{size} AS highest"
     )
-    return F.struct(F.lit(place).alias("place"), *slots)

@@ -50,14 +50,14 @@ class KeyedRows:
 
     @classmethod
     def split(cls, rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> KeyedRows:
-        """Set apart the keys with about ``heavy_rows`` rows or more. Scans the key column once."""
+        """Set apart the keys with more than about ``heavy_rows`` rows. Scans the key column once."""
         fraction = min(1.0, SAMPLED_ROWS_PER_HEAVY_KEY / heavy_rows)
         heaviest = (
             rows.select(key)
             .sample(fraction, seed=0)
             .groupBy(F.xxhash64(key).alias("key_hash"))
             .agg((F.count("*") / fraction).alias("rows"))
-            .where(F.col("rows") >= heavy_rows)
+            .where(F.col("rows") > heavy_rows)
             .orderBy(F.desc("rows"))
             .take(MAX_HEAVY_KEYS)
         )
@@ -82,6 +82,11 @@ class KeyedRows:
         """
         return self._map(lambda light: step(light.repartition(self.key)), step)
 
+    def without_single_rows(self) -> KeyedRows:
+        """Leave out the keys that have only one row, which no heavy key has."""
+        counted = self.light.withColumn("_rows", F.count("*").over(Window.partitionBy(self.key)))
+        return replace(self, light=counted.where(F.col("_rows") > 1).drop("_rows"))
+
     def thin_heavy(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """All rows, after a step that leaves few rows per key has been applied to the heavy keys alone."""
         return self._map(lambda light: light, step).rows()

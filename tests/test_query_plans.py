@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ledgerlight.operators.changes import deciding_records, update_records
-from ledgerlight.operators.deliveries import judge_lines, to_bronze
+from ledgerlight.operators.deliveries import delivery_summary, infer_column_types, judge_lines, to_bronze
 from ledgerlight.operators.kpis import KPI_NUMBERS, kpi
 from ledgerlight.plans.customer_table import CustomerTable
 from ledgerlight.queries import reports
@@ -48,6 +48,11 @@ def test_a_csv_line_is_split_once_and_never_shuffled(spark, sample_dir, plan_of,
     assert plan.count("from_csv(") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("summarise", [infer_column_types, delivery_summary])
+def test_summaries_of_csv_lines_split_each_line_once(spark, sample_dir, plan_of, summarise):
+    assert plan_of(summarise(CSV_LINES.read(spark, sample_dir))).count("from_csv(") == 1
+
+
 def test_superseded_updates_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     _, before_shuffle = plan_of(deciding_records(update_records(UPDATES.read(spark, sample_dir)))).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
