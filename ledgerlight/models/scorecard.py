@@ -48,7 +48,7 @@ class Scorecard:
             return cls(base)
         rate = positives / rows
         weighted = [
-            [each._replace(points=_weight_of_evidence(each, rate)) for each in bins]
+            [_worth(each, _weight_of_evidence(each, rate)) for each in bins]
             for bins in fit_bins(labelled, flag, attributes, rows)
             if _beats_chance(bins, rate)
         ]
@@ -56,8 +56,8 @@ class Scorecard:
             return cls(base)
         features, unscaled = [points_for(bins) for bins in weighted], [base.points] + [1.0] * len(weighted)
         intercept, *scales = fit_logistic(labelled, flag, features, unscaled, 0.5 / rows, SCALE_TOLERANCE)
-        scaled = (each._replace(points=each.points * scale) for bins, scale in zip(weighted, scales) for each in bins)
-        return cls(base._replace(points=intercept), tuple(scaled))
+        scaled = (_worth(each, each.points * scale) for bins, scale in zip(weighted, scales) for each in bins)
+        return cls(_worth(base, intercept), tuple(scaled))
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> Scorecard:
@@ -75,6 +75,11 @@ class Scorecard:
         return 1 / (1 + F.exp(-points))
 
 
+def _worth(counted: Bin, points: float) -> Bin:
+    """Rounded, so that the order in which tasks add up their rows leaves no trace in the scorecard."""
+    return counted._replace(points=round(points, 6))
+
+
 def _weight_of_evidence(counted: Bin, rate: float) -> float:
     return log_odds((counted.positives + PRIOR_ROWS * rate) / (counted.rows + PRIOR_ROWS)) - log_odds(rate)
 

@@ -114,7 +114,8 @@ def month_end_country_trend(extract: DataFrame, updates: DataFrame) -> DataFrame
     since, until, month_start = F.col("since"), F.col("until"), F.col("month_start")
     return (
         per_span.withColumn("months", updates.agg(F.collect_set(month)).scalar())
-        .withColumn("month_start", F.explode("months"))
+        .withColumn("month_start", F.explode_outer("months"))
+        .dropna(subset="month_start")
         .where((since.isNull() | (since <= month_start)) & (until.isNull() | (month_start < until)))
         .groupBy("month_start", "geography")
         .agg(*sums(*counts), Tally.merge("balances").total().alias("total_balance"))

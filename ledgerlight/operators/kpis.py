@@ -13,7 +13,7 @@ from ledgerlight.operators.yardsticks import Yardsticks
 
 KPI_NUMBERS = range(1, 35)
 
-SUMMARIES: dict[int, Callable[[DataFrame], DataFrame]] = {
+SUMMARIES: dict[int, Callable[[], summaries.Summary]] = {
     3: summaries.customers_per_gender,
     4: summaries.customers_per_surname,
     5: summaries.customers_per_country,
@@ -62,7 +62,7 @@ def kpi(silver: DataFrame, number: int) -> DataFrame:
     if number not in KPI_NUMBERS:
         raise ValueError(f"there is no KPI {number}")
     if number in SUMMARIES:
-        return SUMMARIES[number](silver)
+        return SUMMARIES[number]().rows(silver)
     return numbered_lists(Yardsticks(silver))[number].rows(silver)
 
 

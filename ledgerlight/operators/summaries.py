@@ -1,9 +1,16 @@
 """The eighteen KPIs that count or average silver rows.
 
+Each is stated as a rule, so that it can be computed alone or together with others of the same key::
+
+    balance_per_age_group().rows(silver)
+
 Repeated rows count each time. Text keys are compared exactly, and null is a group of its own.
-Every one is a single aggregation that is combined before the shuffle, so no key is too common.
+Rows are combined before the shuffle, so no key is too common.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,85 +18,115 @@ from ledgerlight.functions import customers
 from ledgerlight.functions.money import Tally
 
 
-def customers_per_gender(silver: DataFrame) -> DataFrame:
-    return _count_per(silver, "gender", "number_of_fm_cust")
+@dataclass(frozen=True)
+class Summary:
+    """Named aggregates for each value of the keys; without keys, one row even for an empty table."""
+
+    keys: tuple[str, ...]
+    figures: Mapping[str, Column]
+
+    def aggregates(self) -> list[Column]:
+        return [figure.alias(name) for name, figure in self.figures.items()]
+
+    def rows(self, silver: DataFrame) -> DataFrame:
+        groups = silver.groupBy(*self.keys).agg(*self.aggregates())
+        # There are eleven age groups at most, so one task orders them without a second shuffle.
+        return groups.coalesce(1).orderBy("age_group") if self.keys == ("age_group",) else groups
+
+    def rows_among(self, groups: DataFrame, column: str) -> DataFrame:
+        """The same rows, from a shared aggregation that holds :meth:`aggregates` as a struct column."""
+        return groups.select(*self.keys, f"{column}.*")
+
+
+@dataclass(frozen=True)
+class HeadCount(Summary):
+    """The number of rows that meet a condition, for each group that has any."""
+
+    condition: Column
+
+    def rows(self, silver: DataFrame) -> DataFrame:
+        return super().rows(silver.where(self.condition))
+
+    def rows_among(self, groups: DataFrame, column: str) -> DataFrame:
+        (name,) = self.figures
+        return super().rows_among(groups, column).where(F.col(name) > 0)
+
+
+def customers_per_gender() -> Summary:
+    return _count_per("gender", name="number_of_fm_cust")
 
 
-def customers_per_surname(silver: DataFrame) -> DataFrame:
+def customers_per_surname() -> Summary:
     """Includes the names that only one customer bears."""
-    return _count_per(silver, "surname", "no_of_cust_same_surname")
+    return _count_per("surname", name="no_of_cust_same_surname")
 
 
-def customers_per_country(silver: DataFrame) -> DataFrame:
-    return _count_per(silver, "geography", "number_of_customers")
+def customers_per_country() -> Summary:
+    return _count_per("geography", name="number_of_customers")
 
 
-def overall_averages(silver: DataFrame) -> DataFrame:
-    """One row with the unrounded mean age, balance and salary."""
-    return silver.agg(
-        F.avg("age").alias("avg"),
-        Tally.of("balance").mean().alias("bal"),
-        Tally.of("estimatedsalary").mean().alias("estsal"),
-    )
+def overall_averages() -> Summary:
+    """The unrounded mean age, balance and salary."""
+    return _overall(avg=F.avg("age"), bal=Tally.of("balance").mean(), estsal=Tally.of("estimatedsalary").mean())
 
 
-def balance_over_per_gender(silver: DataFrame, amount: float = customers.NOTABLE_BALANCE) -> DataFrame:
-    return _count_per(silver.where(customers.has_balance_over(amount)), "gender", "count_having_bal_gt_2k")
+def balance_over_per_gender(amount: float = customers.NOTABLE_BALANCE) -> Summary:
+    return _count_per("gender", customers.has_balance_over(amount), "count_having_bal_gt_2k")
 
 
-def tenure_range(silver: DataFrame) -> DataFrame:
-    return _range_of(silver, "tenure", "minten", "maxten")
+def tenure_range() -> Summary:
+    return _overall(minten=F.min("tenure"), maxten=F.max("tenure"))
 
 
-def product_count_range(silver: DataFrame) -> DataFrame:
-    return _range_of(silver, "numofproducts", "cust_lowest_prodct", "cust_highest_prodct")
+def product_count_range() -> Summary:
+    return _overall(cust_lowest_prodct=F.min("numofproducts"), cust_highest_prodct=F.max("numofproducts"))
 
 
-def zero_balance_count(silver: DataFrame) -> DataFrame:
+def zero_balance_count() -> Summary:
     """One row, or none if no account is empty."""
-    return _count_per(silver.where(customers.has_zero_balance()), "balance", "number_of_custs_with_bal_0")
+    return _count_per("balance", customers.has_zero_balance(), "number_of_custs_with_bal_0")
 
 
-def credit_score_per_age_group(silver: DataFrame) -> DataFrame:
-    return _per_age_group(silver, F.round(F.avg("creditscore"), 2).alias("average_credit_score"))
+def credit_score_per_age_group() -> Summary:
+    return _per_age_group(average_credit_score=F.round(F.avg("creditscore"), 2))
 
 
-def card_holders_per_age_group(silver: DataFrame) -> DataFrame:
-    return _per_age_group(silver.where(customers.has_card()), F.count("*").alias("count"))
+def card_holders_per_age_group() -> Summary:
+    return _count_per("age_group", customers.has_card())
 
 
-def active_members_per_age_group(silver: DataFrame) -> DataFrame:
-    return _per_age_group(silver.where(customers.is_active()), F.count("*").alias("count"))
+def active_members_per_age_group() -> Summary:
+    return _count_per("age_group", customers.is_active())
 
 
-def balance_per_age_group(silver: DataFrame) -> DataFrame:
-    return _per_age_group(silver, Tally.of("balance").rounded_mean().alias("average_balance"))
+def balance_per_age_group() -> Summary:
+    return _per_age_group(average_balance=Tally.of("balance").rounded_mean())
 
 
-def tenure_per_age_group(silver: DataFrame) -> DataFrame:
-    return _per_age_group(silver, F.round(F.avg("tenure"), 2).alias("average_tenure"))
+def tenure_per_age_group() -> Summary:
+    return _per_age_group(average_tenure=F.round(F.avg("tenure"), 2))
 
 
-def salary_per_age_group(silver: DataFrame) -> DataFrame:
-    return _per_age_group(silver, Tally.of("estimatedsalary").rounded_mean().alias("avg_est_salary"))
+def salary_per_age_group() -> Summary:
+    return _per_age_group(avg_est_salary=Tally.of("estimatedsalary").rounded_mean())
 
 
-def active_men_and_women(silver: DataFrame) -> DataFrame:
+def active_men_and_women() -> Summary:
     """Counts only the genders spelled exactly ``Male`` and ``Female``."""
-    return _count_per(silver.where(customers.is_active() & F.col("gender").isin("Male", "Female")), "gender")
+    return _count_per("gender", customers.is_active() & F.col("gender").isin("Male", "Female"))
 
 
-def long_tenure_per_country(silver: DataFrame, years: int = customers.LONG_TENURE_YEARS) -> DataFrame:
-    return _count_per(silver.where(customers.has_tenure_over(years)), "geography")
+def long_tenure_per_country(years: int = customers.LONG_TENURE_YEARS) -> Summary:
+    return _count_per("geography", customers.has_tenure_over(years))
 
 
-def zero_balance_per_country(silver: DataFrame) -> DataFrame:
-    return _count_per(silver.where(customers.has_zero_balance()), "geography")
+def zero_balance_per_country() -> Summary:
+    return _count_per("geography", customers.has_zero_balance())
 
 
-def salary_ratio(silver: DataFrame) -> DataFrame:
-    """One row with the ratio as a 32-bit float."""
-    return silver.agg(highest_to_lowest_salary().cast("float").alias("value"))
+def salary_ratio() -> Summary:
+    """The highest salary divided by the lowest, as a 32-bit float."""
+    return _overall(value=highest_to_lowest_salary().cast("float"))
 
 
 def highest_to_lowest_salary() -> Column:
@@ -97,14 +134,15 @@ def highest_to_lowest_salary() -> Column:
     return F.try_divide(F.max("estimatedsalary"), F.min("estimatedsalary"))
 
 
-def _count_per(rows: DataFrame, key: str, name: str = "count") -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias(name))
+def _count_per(key: str, condition: Column | None = None, name: str = "count") -> Summary:
+    if condition is None:
+        return Summary((key,), {name: F.count("*")})
+    return HeadCount((key,), {name: F.count_if(condition)}, condition)
 
 
-def _range_of(rows: DataFrame, column: str, lowest: str, highest: str) -> DataFrame:
-    return rows.agg(F.min(column).alias(lowest), F.max(column).alias(highest))
+def _overall(**figures: Column) -> Summary:
+    return Summary((), figures)
 
 
-def _per_age_group(rows: DataFrame, figure: Column) -> DataFrame:
-    """There are eleven groups at most, so one task orders them without a second shuffle."""
-    return rows.groupBy("age_group").agg(figure).coalesce(1).orderBy("age_group")
+def _per_age_group(**figures: Column) -> Summary:
+    return Summary(("age_group",), figures)

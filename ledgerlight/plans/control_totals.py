@@ -41,17 +41,17 @@ def gold_totals(warehouse: Warehouse) -> DataFrame:
 def folder_totals(spark: SparkSession, parent: str, file_format: str = "parquet") -> DataFrame:
     """Whatever tables lie directly in a folder, by ``folder`` name."""
     names = folders.children(spark, parent)
-    tables = _read_folders(spark, parent, names, file_format)
+    tables = run_concurrently(spark, lambda name: spark.read.load(folders.join(parent, name), file_format), names)
     return control_totals(dict(zip(names, tables))).withColumnRenamed("label", "folder")
 
 
 def layer_totals(warehouse: Warehouse, export_folder: str) -> DataFrame:
     """Every table of a full run, by ``layer`` and ``kpi``; bronze and silver have ``kpi`` 0."""
-    names = [kpi_folder_name(number) for number in KPI_NUMBERS]
-    exported = _read_folders(warehouse.spark, export_folder, names, warehouse.file_format)
     tables = {"bronze 0": warehouse.bronze.read(), "silver 0": warehouse.silver.read()}
-    for number, copy in zip(KPI_NUMBERS, exported):
-        tables |= {f"gold {number}": warehouse.gold(number).read(), f"export {number}": copy}
+    for number in KPI_NUMBERS:
+        gold = tables[f"gold {number}"] = warehouse.gold(number).read()
+        copy = folders.join(export_folder, kpi_folder_name(number))
+        tables[f"export {number}"] = warehouse.spark.read.load(copy, warehouse.file_format, gold.schema)
     label = F.split("label", " ")
     return control_totals(tables).select(
         label[0].alias("layer"), label[1].cast("int").alias("kpi"), "row_count", "control_total"
@@ -67,10 +67,6 @@ def _amount(rows: DataFrame) -> Column:
     return reduce(operator.add, (F.coalesce(F.col(name).cast("double"), zero) for name in added), zero)
 
 
-def _read_folders(spark: SparkSession, parent: str, names: Sequence[str], file_format: str) -> list[DataFrame]:
-    return run_concurrently(spark, lambda name: spark.read.load(folders.join(parent, name), file_format), names)
-
-
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Unite by halves; a chain of unions would be analysed again at every link."""
     if len(frames) == 1:

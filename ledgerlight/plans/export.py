@@ -46,7 +46,8 @@ def export_gold(
 
     def copy(name: str) -> str:
         rows = spark.read.format(file_format).load(folders.join(gold_folder, name))
-        rows = sized_for_writing(rows, scanned_bytes(rows), target_file_bytes=target_file_bytes)
+        size = scanned_bytes(rows)
+        rows = sized_for_writing(rows, size, size, target_file_bytes)
         target = folders.join(export_folder, name)
         rows.write.format(file_format).mode("overwrite").save(target)
         return target

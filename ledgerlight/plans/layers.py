@@ -1,19 +1,10 @@
-"""The three stored layers: bronze as delivered, silver cleaned, gold with one table per KPI.
+"""The first two stored layers: bronze as delivered, and silver cleaned. Each replaces what an earlier run left."""
 
-Each layer is built from the stored layer before it, and replaces whatever an earlier run left.
-"""
-
-from collections.abc import Iterable
 from enum import StrEnum
 
-from pyspark.sql import functions as F
-
-from ledgerlight.operators import kpis
 from ledgerlight.operators.deliveries import to_bronze
 from ledgerlight.operators.silver import to_silver
-from ledgerlight.operators.yardsticks import Yardsticks
 from ledgerlight.plans.quarantine import load_with_quarantine
-from ledgerlight.session import run_concurrently
 from ledgerlight.sources import csv_files, folders
 from ledgerlight.sources.compaction import Compaction, compact_table, store
 from ledgerlight.sources.file_sizes import sized_for_writing
@@ -47,36 +38,12 @@ def ingest_bronze(csv_path: str, warehouse: Warehouse, mode: CsvMode = CsvMode.L
         rows = csv_files.read_with_inferred_types(spark, csv_path)
     else:
         rows = to_bronze(csv_files.read_lines(spark, csv_path))
-    csv_bytes = folders.total_bytes(spark, csv_path)
-    return store(sized_for_writing(rows, csv_bytes, COLUMNAR_SHARE_OF_CSV, bronze.target_file_bytes), bronze)
+    size = folders.total_bytes(spark, csv_path)
+    return store(sized_for_writing(rows, size, size * COLUMNAR_SHARE_OF_CSV, bronze.target_file_bytes), bronze)
 
 
 def build_silver(warehouse: Warehouse) -> Compaction:
     """Store the bronze table, with cleaned surnames and age groups, as the silver table."""
     bronze = warehouse.bronze.read()
-    rows = sized_for_writing(to_silver(bronze), scanned_bytes(bronze), target_file_bytes=warehouse.target_file_bytes)
-    return store(rows, warehouse.silver)
-
-
-def publish_gold(warehouse: Warehouse, numbers: Iterable[int] = kpis.KPI_NUMBERS) -> list[Compaction]:
-    """Store each KPI over the silver table as a gold table, even if it has no rows.
-
-    Two narrow scans serve all KPIs: one measures the averages and extremes, and one counts the
-    customer lists so that each is written straight into files of the right size. A stored table
-    has no row order, so the lists are not sorted.
-    """
-    silver = warehouse.silver.attach().read()
-    silver_bytes = scanned_bytes(silver)
-    lists = kpis.numbered_lists(Yardsticks.measured(silver))
-    all_rows, *listed = silver.agg(F.count("*"), *(F.count_if(rule.holds()) for rule in lists.values())).first()
-    shares = {number: rows / max(all_rows, 1) for number, rows in zip(lists, listed)}
-
-    def publish(number: int) -> Compaction:
-        if number in lists:
-            rows = lists[number].unordered_rows(silver)
-            rows = sized_for_writing(rows, silver_bytes, shares[number], warehouse.target_file_bytes)
-        else:
-            rows = kpis.kpi(silver, number)
-        return store(rows, warehouse.gold(number))
-
-    return run_concurrently(warehouse.spark, publish, numbers)
+    size = scanned_bytes(bronze)
+    return store(sized_for_writing(to_silver(bronze), size, size, warehouse.target_file_bytes), warehouse.silver)

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from ledgerlight.plans import layers
+from ledgerlight.plans import gold, layers
 from ledgerlight.plans.export import Export, export_gold
 from ledgerlight.sources import folders
 from ledgerlight.sources.compaction import Compaction
@@ -40,7 +40,7 @@ def run_medallion(
     tables = [
         layers.ingest_bronze(csv_path, warehouse.create(), mode),
         layers.build_silver(warehouse),
-        *layers.publish_gold(warehouse),
+        *gold.publish_gold(warehouse),
     ]
     export = export_gold(
         spark, warehouse.gold_folder, export_folder, warehouse.file_format, warehouse.target_file_bytes

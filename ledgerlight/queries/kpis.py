@@ -55,7 +55,7 @@ CUSTOMERS_AGED_20_TO_60_SQL = _rows_sql("age BETWEEN 20 AND 60")
 
 def customers_per_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers for each spelling of gender."""
-    return summaries.customers_per_gender(read_silver(spark, data_dir))
+    return summaries.customers_per_gender().rows(read_silver(spark, data_dir))
 
 
 CUSTOMERS_PER_GENDER_SQL = _count_sql("gender", "number_of_fm_cust")
@@ -63,7 +63,7 @@ CUSTOMERS_PER_GENDER_SQL = _count_sql("gender", "number_of_fm_cust")
 
 def customers_per_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers who bear each cleaned surname."""
-    return summaries.customers_per_surname(read_silver(spark, data_dir))
+    return summaries.customers_per_surname().rows(read_silver(spark, data_dir))
 
 
 CUSTOMERS_PER_SURNAME_SQL = _count_sql("surname", "no_of_cust_same_surname")
@@ -71,7 +71,7 @@ CUSTOMERS_PER_SURNAME_SQL = _count_sql("surname", "no_of_cust_same_surname")
 
 def customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers from each country."""
-    return summaries.customers_per_country(read_silver(spark, data_dir))
+    return summaries.customers_per_country().rows(read_silver(spark, data_dir))
 
 
 CUSTOMERS_PER_COUNTRY_SQL = _count_sql("geography", "number_of_customers")
@@ -79,7 +79,7 @@ CUSTOMERS_PER_COUNTRY_SQL = _count_sql("geography", "number_of_customers")
 
 def overall_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age, balance and estimated salary of all customers."""
-    return summaries.overall_averages(read_silver(spark, data_dir))
+    return summaries.overall_averages().rows(read_silver(spark, data_dir))
 
 
 OVERALL_AVERAGES_SQL = over_silver(
@@ -89,7 +89,7 @@ OVERALL_AVERAGES_SQL = over_silver(
 
 def balance_over_2000_per_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers of each gender whose balance is above 2000."""
-    return summaries.balance_over_per_gender(read_silver(spark, data_dir))
+    return summaries.balance_over_per_gender().rows(read_silver(spark, data_dir))
 
 
 BALANCE_OVER_2000_PER_GENDER_SQL = _count_sql("gender", "count_having_bal_gt_2k", "balance > 2000")
@@ -131,7 +131,7 @@ ABOVE_AVERAGE_CREDIT_SCORE_SQL = over_silver(f"SELECT * FROM silver QUALIFY {abo
 
 def tenure_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest and the longest tenure with the bank."""
-    return summaries.tenure_range(read_silver(spark, data_dir))
+    return summaries.tenure_range().rows(read_silver(spark, data_dir))
 
 
 TENURE_RANGE_SQL = over_silver("SELECT min(tenure) AS minten, max(tenure) AS maxten FROM silver")
@@ -139,7 +139,7 @@ TENURE_RANGE_SQL = over_silver("SELECT min(tenure) AS minten, max(tenure) AS max
 
 def product_count_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest and the highest number of products that a customer holds."""
-    return summaries.product_count_range(read_silver(spark, data_dir))
+    return summaries.product_count_range().rows(read_silver(spark, data_dir))
 
 
 PRODUCT_COUNT_RANGE_SQL = over_silver(
@@ -157,7 +157,7 @@ EXITED_WITH_CARD_OR_ACTIVE_SQL = _rows_sql("exited = 1 AND (hascrcard = 1 OR isa
 
 def zero_balance_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers with an empty account."""
-    return summaries.zero_balance_count(read_silver(spark, data_dir))
+    return summaries.zero_balance_count().rows(read_silver(spark, data_dir))
 
 
 ZERO_BALANCE_COUNT_SQL = _count_sql("balance", "number_of_custs_with_bal_0", "balance = 0")
@@ -186,7 +186,7 @@ ABOVE_AVERAGES_WITHOUT_CARD_SQL = over_silver(f"""
 
 def credit_score_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean credit score of each age group."""
-    return summaries.credit_score_per_age_group(read_silver(spark, data_dir))
+    return summaries.credit_score_per_age_group().rows(read_silver(spark, data_dir))
 
 
 CREDIT_SCORE_PER_AGE_GROUP_SQL = _mean_per_age_group_sql("creditscore", "average_credit_score")
@@ -202,7 +202,7 @@ EXITED_CUSTOMERS_BY_AGE_GROUP_SQL = _rows_sql("exited = 1")
 
 def card_holders_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of card holders in each age group."""
-    return summaries.card_holders_per_age_group(read_silver(spark, data_dir))
+    return summaries.card_holders_per_age_group().rows(read_silver(spark, data_dir))
 
 
 CARD_HOLDERS_PER_AGE_GROUP_SQL = _count_sql("age_group", condition="hascrcard = 1")
@@ -210,7 +210,7 @@ CARD_HOLDERS_PER_AGE_GROUP_SQL = _count_sql("age_group", condition="hascrcard =
 
 def active_members_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of active members in each age group."""
-    return summaries.active_members_per_age_group(read_silver(spark, data_dir))
+    return summaries.active_members_per_age_group().rows(read_silver(spark, data_dir))
 
 
 ACTIVE_MEMBERS_PER_AGE_GROUP_SQL = _count_sql("age_group", condition="isactivemember = 1")
@@ -218,7 +218,7 @@ ACTIVE_MEMBERS_PER_AGE_GROUP_SQL = _count_sql("age_group", condition="isactiveme
 
 def balance_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean balance of each age group."""
-    return summaries.balance_per_age_group(read_silver(spark, data_dir))
+    return summaries.balance_per_age_group().rows(read_silver(spark, data_dir))
 
 
 BALANCE_PER_AGE_GROUP_SQL = _mean_per_age_group_sql("balance", "average_balance")
@@ -226,7 +226,7 @@ BALANCE_PER_AGE_GROUP_SQL = _mean_per_age_group_sql("balance", "average_balance"
 
 def tenure_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tenure of each age group."""
-    return summaries.tenure_per_age_group(read_silver(spark, data_dir))
+    return summaries.tenure_per_age_group().rows(read_silver(spark, data_dir))
 
 
 TENURE_PER_AGE_GROUP_SQL = _mean_per_age_group_sql("tenure", "average_tenure")
@@ -234,7 +234,7 @@ TENURE_PER_AGE_GROUP_SQL = _mean_per_age_group_sql("tenure", "average_tenure")
 
 def salary_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean estimated salary of each age group."""
-    return summaries.salary_per_age_group(read_silver(spark, data_dir))
+    return summaries.salary_per_age_group().rows(read_silver(spark, data_dir))
 
 
 SALARY_PER_AGE_GROUP_SQL = _mean_per_age_group_sql("estimatedsalary", "avg_est_salary")
@@ -250,7 +250,7 @@ MORE_THAN_TWO_PRODUCTS_SQL = _rows_sql("numofproducts > 2")
 
 def active_male_and_female(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of male and of female active members."""
-    return summaries.active_men_and_women(read_silver(spark, data_dir))
+    return summaries.active_men_and_women().rows(read_silver(spark, data_dir))
 
 
 ACTIVE_MALE_AND_FEMALE_SQL = _count_sql("gender", condition="isactivemember = 1 AND gender IN ('Male', 'Female')")
@@ -258,7 +258,7 @@ ACTIVE_MALE_AND_FEMALE_SQL = _count_sql("gender", condition="isactivemember = 1
 
 def long_tenure_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers in each country with more than five years of tenure."""
-    return summaries.long_tenure_per_country(read_silver(spark, data_dir))
+    return summaries.long_tenure_per_country().rows(read_silver(spark, data_dir))
 
 
 LONG_TENURE_PER_COUNTRY_SQL = _count_sql("geography", condition="tenure > 5")
@@ -274,7 +274,7 @@ ACTIVE_CUSTOMERS_UNDER_40_SQL = _rows_sql("age < 40 AND isactivemember = 1")
 
 def zero_balance_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers in each country with an empty account."""
-    return summaries.zero_balance_per_country(read_silver(spark, data_dir))
+    return summaries.zero_balance_per_country().rows(read_silver(spark, data_dir))
 
 
 ZERO_BALANCE_PER_COUNTRY_SQL = _count_sql("geography", condition="balance = 0")
@@ -291,7 +291,7 @@ BALANCE_EXTREMES_SQL = _extremes_sql("balance")
 
 def salary_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest estimated salary divided by the lowest."""
-    return summaries.salary_ratio(read_silver(spark, data_dir))
+    return summaries.salary_ratio().rows(read_silver(spark, data_dir))
 
 
 SALARY_RATIO_SQL = over_silver(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators.kpis import SUMMARIES
-from ledgerlight.plans import control_totals, layers
+from ledgerlight.plans import control_totals, gold, layers
 from ledgerlight.plans.medallion import run_medallion
 from ledgerlight.queries.deliveries import BRONZE_FROM_CSV_SQL
 from ledgerlight.queries.inputs import silver_sql, warehouse_on_extract
@@ -28,7 +28,7 @@ def published_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and control total of each of the 34 gold tables, after publishing them."""
     warehouse = warehouse_on_extract(spark, data_dir)
     layers.build_silver(warehouse)
-    layers.publish_gold(warehouse)
+    gold.publish_gold(warehouse)
     return control_totals.gold_totals(warehouse)
 
 

@@ -25,15 +25,15 @@ def wanted_files(table_bytes: float, target_file_bytes: int | None = None) -> in
 
 
 def sized_for_writing(
-    rows: DataFrame, input_bytes: int, share: float = 1.0, target_file_bytes: int | None = None
+    rows: DataFrame, input_bytes: int, output_bytes: float, target_file_bytes: int | None = None
 ) -> DataFrame:
     """Partition a shuffle-free plan so that its files need no compaction later.
 
-    The output is expected to be ``share`` of the ``input_bytes`` that the plan scans. Tasks are
-    merged as long as each then scans a moderate amount. A very selective plan keeps its wide scan
-    and shuffles the few rows that are left.
+    The plan scans ``input_bytes`` and is expected to write ``output_bytes``. Tasks are merged as long
+    as each then scans a moderate amount. A very selective plan keeps its wide scan and shuffles the
+    few rows that are left.
     """
-    files = wanted_files(input_bytes * share, target_file_bytes)
+    files = wanted_files(output_bytes, target_file_bytes)
     if wanted_files(input_bytes, target_file_bytes) <= SCAN_FACTOR * files:
         return rows.coalesce(files)
     return rows.repartition(files)

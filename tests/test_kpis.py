@@ -86,7 +86,7 @@ def test_summary_figures(spark, number, columns, rows):
     assert tuples(kpi(silver_with(spark, **columns), number)) == rows
 
 
-@pytest.mark.parametrize(("number", "key"), [(18, "age_group"), (19, "age_group"), (20, "age_group"), (28, "rownumber")])
+@pytest.mark.parametrize(("number", "key"), [*((number, "age_group") for number in range(18, 25)), (28, "rownumber")])
 def test_ordered_kpis_come_in_order(spark, number, key):
     keys = column(kpi(to_silver(extract_frame(spark, awkward_customers())), number), key)
     assert len(keys) > 1 and keys == sorted(keys)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerlight.plans import control_totals, layers
+from ledgerlight.plans import control_totals, gold, layers
 from ledgerlight.plans.export import export_gold
 from ledgerlight.plans.medallion import run_medallion
 from ledgerlight.queries.layers import FULL_RUN_SQL
@@ -17,7 +17,7 @@ def test_a_restart_leaves_nothing_of_a_stopped_run_or_an_earlier_export(spark, w
     export = tmp_path / "export"
     for leftover in ("kpi1/old.csv", "archive/last_year/old.csv"):
         write_csv(export / leftover, [])
-    with stopped_at(layers.kpis, "kpi"):
+    with stopped_at(gold, "store", once_done=True):
         run_medallion(write_csv(tmp_path / "first.csv", [csv_line()] * 9), warehouse, str(export))
     assert warehouse.gold(1).read().count() == 18
     assert sorted(path.name for path in export.iterdir()) == ["archive", "kpi1"]
@@ -44,7 +44,7 @@ def test_a_further_column_reaches_the_gold_lists(reopen, tmp_path):
     path.write_text(f"Branch,{HEADER}\nnorth,{csv_line()}\n")
     layers.ingest_bronze(str(path), warehouse, layers.CsvMode.INFERRED)
     layers.build_silver(warehouse)
-    layers.publish_gold(warehouse, [2, 8])
+    gold.publish_gold(warehouse, [2, 8])
     assert column(warehouse.gold(2).read(), "branch") == ["north"]
     assert column(warehouse.gold(8).read(), "branch") == []
 
@@ -57,7 +57,8 @@ def test_incomplete_gold_is_not_exported(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("csv", "export"), [("in/a.csv", "store"), ("in/a.csv", "in"), ("store/silver/a.csv", "out"), ("a.csv", "store/gold/x")]
+    ("csv", "export"),
+    [("in/a.csv", "store"), ("in/a.csv", "in"), ("store/silver/a.csv", "out"), ("a.csv", "store/gold/x")],
 )
 def test_locations_that_would_harm_each_other_are_refused(warehouse, tmp_path, csv, export):
     path = write_csv(tmp_path / csv, [csv_line()])

@@ -57,7 +57,7 @@ def test_files_grow_in_size_and_number_with_the_table():
 
 def test_a_selective_plan_keeps_its_wide_scan(spark):
     rows = spark.range(0, 1000, numPartitions=32).select(F.spark_partition_id().alias("task"))
-    sized = sized_for_writing(rows, 2**30, share=1e-6)
+    sized = sized_for_writing(rows, input_bytes=2**30, output_bytes=1000)
     assert (sized.rdd.getNumPartitions(), len(set(column(sized, "task")))) == (1, 32)
 
 
