@@ -12,7 +12,6 @@ from ledgerlight import schema
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-TRUTH_WORD = r"\A(?i:true|false)\z"
 BLANK_OR_HEADER = r"\A(?: *+\z|(?i:rownumber),)"
 
 MISSHAPEN_LINE = "misshapen_line"

@@ -98,14 +98,19 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _fitting_types(text: Column) -> Column:
+    """The set of types that the text fits. Words and short numbers, nearly all fields, are told cheaply."""
     as_double = TYPE_BITS["double"]
     as_bigint = TYPE_BITS["bigint"] | as_double
     as_int = TYPE_BITS["int"] | as_bigint
-    number = text.try_cast("bigint")
-    whole = F.when(number.between(-(2**31), 2**31 - 1), as_int).when(number.isNotNull(), as_bigint)
+    word = F.when(text == "NaN", as_double).when(F.lower(text).isin("true", "false"), TYPE_BITS["boolean"])
+    whole = (
+        F.when((F.octet_length(text) < 10) | text.try_cast("int").isNotNull(), as_int)
+        .when(text.try_cast("bigint").isNotNull(), as_bigint)
+        .otherwise(as_double)
+    )
     return (
-        F.when(text.rlike(csv_text.WHOLE_NUMBER), whole.otherwise(as_double))
-        .when(text.rlike(csv_text.DECIMAL_NUMBER) | (text == "NaN"), as_double)
-        .when(text.rlike(csv_text.TRUTH_WORD), TYPE_BITS["boolean"])
+        F.when(text >= "A", word.otherwise(0))
+        .when(text.rlike(csv_text.WHOLE_NUMBER), whole)
+        .when(text.rlike(csv_text.DECIMAL_NUMBER), as_double)
         .when(text.isNotNull(), 0)
     )
