@@ -5,7 +5,7 @@ rows are grouped by which columns they lack. Each such group yields one set of c
 and a pair pools the groups that have both of its columns (Chan, Golub and LeVeque, 1979).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,22 +49,23 @@ def attribute_correlations(
 
 def _moments_per_group(rows: DataFrame, names: list[str]) -> DataFrame:
     """Per pattern of nulls: the row count, each column's mean and range, and a triangle of products."""
-    pattern = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(names))
-    values = rows.select(pattern.alias("pattern"), *(F.col(name).cast("double") for name in names))
-    means = values.groupBy("pattern").agg(*(F.avg(name).alias(f"mean_{name}") for name in names))
-    centred = [F.col(name) - F.col(f"mean_{name}") for name in names]
-    described = [
-        F.struct(F.max(f"mean_{name}").alias("mean"), F.min(name).alias("low"), F.max(name).alias("high"))
-        for name in names
-    ]
-    triangle = [F.array(*(F.sum(x * y) for y in centred[: place + 1])) for place, x in enumerate(centred)]
+    pattern = " + ".join(f"if({name} IS NULL, {2**place}, 0)" for place, name in enumerate(names))
+    values = rows.selectExpr(f"{pattern} AS pattern", *(f"double({name}) AS {name}" for name in names))
+    means = values.groupBy("pattern").agg(*(F.expr(f"avg({name}) AS mean_{name}") for name in names))
+    centred = [f"({name} - mean_{name})" for name in names]
+    described = _array(f"struct(max(mean_{name}) AS mean, min({name}) AS low, max({name}) AS high)" for name in names)
+    triangle = _array(_array(f"sum({x} * {y})" for y in centred[: place + 1]) for place, x in enumerate(centred))
     return (
         values.join(F.broadcast(means), "pattern")
         .groupBy("pattern")
-        .agg(F.count("*").alias("rows"), F.array(*described).alias("columns"), F.array(*triangle).alias("products"))
+        .agg(F.count("*").alias("rows"), F.expr(described).alias("columns"), F.expr(triangle).alias("products"))
     )
 
 
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def _pool(parts: DataFrame) -> DataFrame:
     pair = ["column_a", "column_b"]
     whole_pair, rows = Window.partitionBy(*pair), F.col("rows")

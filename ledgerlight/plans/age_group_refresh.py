@@ -1,8 +1,9 @@
 """Age-group figures that are refreshed after each load of updates and kept as they were published."""
 
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,18 +49,8 @@ class AgeGroupRefresh:
         if self._last_month is not None and load_month <= self._last_month:
             return
         self._customers.append(updates)
-        sign = F.col("sign")
-        balances = Tally.merge("balances", sign)
-        figures = (
-            self._contributions()
-            .groupBy(F.lit(load_month).alias("load_month"), "age_group")
-            .agg(
-                *(F.sum(F.col(name) * sign).alias(name) for name in COUNTS),
-                balances.rounded_mean().alias("average_balance"),
-                balances.pack().alias("balances"),
-            )
-        )
-        self._figures.append(self._customers.last_step, figures)
+        figures = self._contributions().groupBy("age_group").agg(*self._signed_sums)
+        self._figures.append(self._customers.last_step, figures.withColumn("load_month", F.lit(load_month)))
         self._last_month = load_month
         self._customers.fold_if_due()
 
@@ -67,12 +58,29 @@ class AgeGroupRefresh:
         """Partial figures whose sum, each taken with its ``sign``, is the current state."""
         published = self._figures.last_step
         if published is None:
-            return _figures_per_sign(self._customers.read().withColumn("sign", F.lit(1)))
-        out_and_in = F.stack(F.lit(2), F.lit(-1), "before", F.lit(1), "after").alias("sign", "state")
-        moved = self._customers.moves_since(published, INPUTS).select(out_and_in).dropna(subset="state")
-        previous = self._figures.read_step(published).select("age_group", *COUNTS, "balances")
-        return _figures_per_sign(moved.select("sign", "state.*")).unionByName(previous.withColumn("sign", F.lit(1)))
+            return self._figures_per_sign(self._customers.read().selectExpr("1 AS sign", *INPUTS))
+        moved = (
+            self._customers.moves_since(published, INPUTS)
+            .selectExpr("stack(2, -1, before, 1, after) AS (sign, state)")
+            .where("state IS NOT NULL")
+            .selectExpr("sign", "state.*")
+        )
+        previous = self._figures.read_step(published).selectExpr("age_group", "1 AS sign", *COUNTS, "balances")
+        return self._figures_per_sign(moved).unionByName(previous)
 
+    def _figures_per_sign(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("age_group", "sign").agg(*self._partial_figures)
 
-def _figures_per_sign(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("age_group", "sign").agg(*head_counts(*COUNTS), Tally.of("balance").pack().alias("balances"))
+    @cached_property
+    def _partial_figures(self) -> list[Column]:
+        return [*head_counts(*COUNTS), Tally.of("balance").pack().alias("balances")]
+
+    @cached_property
+    def _signed_sums(self) -> list[Column]:
+        sign = F.col("sign")
+        balances = Tally.merge("balances", sign)
+        return [
+            *(F.sum(F.col(name) * sign).alias(name) for name in COUNTS),
+            balances.rounded_mean().alias("average_balance"),
+            balances.pack().alias("balances"),
+        ]

@@ -1,10 +1,8 @@
 """Row counts and control totals of stored tables, to reconcile one layer or copy with another."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -12,7 +10,8 @@ from ledgerlight.functions.money import Tally
 from ledgerlight.operators.kpis import KPI_NUMBERS
 from ledgerlight.session import run_concurrently
 from ledgerlight.sources import folders
-from ledgerlight.sources.tables import Warehouse, kpi_folder_name
+from ledgerlight.sources.figures import figures_frame
+from ledgerlight.sources.tables import Warehouse, kpi_folder_name, sql_identifier, sql_text
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,9 +20,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     The total adds up the balances of a table of customer rows, and all numbers of any other table.
     """
     amounts = _union_all(
-        [rows.select(F.lit(label).alias("label"), _amount(rows).alias("amount")) for label, rows in tables.items()]
+        [rows.selectExpr(f"{sql_text(label)} AS label", _amount_sql(rows)) for label, rows in tables.items()]
     )
-    labels = amounts.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("label"))
+    labels = figures_frame(amounts.sparkSession, [[label] for label in tables], "label string")
     tally = Tally.of("amount")
     return (
         amounts.unionByName(labels, allowMissingColumns=True)
@@ -58,13 +57,12 @@ def layer_totals(warehouse: Warehouse, export_folder: str) -> DataFrame:
     )
 
 
-def _amount(rows: DataFrame) -> Column:
+def _amount_sql(rows: DataFrame) -> str:
     if {"rownumber", "balance"} <= set(rows.columns):
         added = ["balance"]
     else:
         added = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    zero = F.lit(0.0)
-    return reduce(operator.add, (F.coalesce(F.col(name).cast("double"), zero) for name in added), zero)
+    return " + ".join(["0D", *(f"coalesce({sql_identifier(name)}, 0D)" for name in added)]) + " AS amount"
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -1,6 +1,5 @@
 """A stored silver table with one row per customer, kept current by loads of updates."""
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import date
 
@@ -14,9 +13,8 @@ from ledgerlight.functions.dates import in_utc_month, utc_month
 from ledgerlight.operators import changes
 from ledgerlight.operators.skew import KeyedRows
 from ledgerlight.sources import folders
-from ledgerlight.sources.file_sizes import wanted_files
+from ledgerlight.sources.file_sizes import lasting_partitions
 from ledgerlight.sources.increments import STEP, AppendTable, SnapshotTable
-from ledgerlight.sources.scans import UNKNOWN_BYTES, scanned_bytes
 from ledgerlight.sources.tables import Table
 
 SILVER_COLUMNS = (*schema.ATTRIBUTES, "age_group")
@@ -24,9 +22,6 @@ BOOKKEEPING = ("customerid", *changes.UPDATE_ORDER, "is_deleted")
 
 # Pending changes are folded into the base once they reach this share of its size.
 FOLD_SHARE = 0.3
-BYTES_PER_BUCKET = 512 * 2**20
-# Spark's default limit.
-MAX_BUCKETS = 100_000
 BASE_PREFIX = "base_"
 
 
@@ -77,7 +72,7 @@ class CustomerTable:
         The one shuffle that forms the buckets also brings each customer's rows together. Their number
         follows from the extract's size, and needs stating only if the extract is not read from files.
         """
-        buckets = _stored_bucket_count(table) or buckets or _suitable_bucket_count(extract)
+        buckets = _stored_bucket_count(table) or buckets or lasting_partitions(extract)
         base = _open_base(table, columns, buckets)
         if base.last_step is None:
             rows = KeyedRows.split(changes.extract_records(extract), "customerid")
@@ -117,14 +112,14 @@ class CustomerTable:
         """For each customer in a later load, the columns ``before`` and ``after``; null while absent."""
         if step < self._base.last_step:
             raise ValueError(f"the state after load {step} has been folded away")
-        pending = self._changes.table.read().where(F.col(STEP) <= self.last_step)
-        touched = pending.where(F.col(STEP) > step).select("customerid")
+        pending = self._changes.table.read().where(f"{STEP} <= {self.last_step}")
+        touched = pending.where(f"{STEP} > {step}").select("customerid")
         base = self._base.table.read().withColumn(STEP, F.lit(self._base.last_step))
         records = base.join(touched, "customerid", "semi").unionByName(pending.join(touched, "customerid", "semi"))
-        state, order = F.when(~F.col("is_deleted"), F.struct(*columns)), F.struct(*changes.UPDATE_ORDER)
+        state, order = f"if(is_deleted, NULL, struct({', '.join(columns)}))", "struct(changed_at, update_id)"
         return records.groupBy("customerid").agg(
-            F.max_by(state, F.when(F.col(STEP) <= step, order)).alias("before"),
-            F.max_by(state, order).alias("after"),
+            F.expr(f"max_by({state}, {order}) FILTER (WHERE {STEP} <= {step}) AS before"),
+            F.expr(f"max_by({state}, {order}) AS after"),
         )
 
     def _records_sql(self) -> str:
@@ -154,14 +149,6 @@ def _open_base(table: Table, columns: Sequence[str], buckets: int) -> SnapshotTa
     return SnapshotTable(table.part(f"{BASE_PREFIX}{buckets}"), stored, (buckets, "customerid"))
 
 
-def _suitable_bucket_count(extract: DataFrame) -> int:
-    size = scanned_bytes(extract)
-    if size >= UNKNOWN_BYTES:
-        raise ValueError("the extract's size is unknown, so the number of buckets has to be stated")
-    cores = min(extract.sparkSession.sparkContext.defaultParallelism, wanted_files(size))
-    return min(max(cores, math.ceil(size / BYTES_PER_BUCKET)), MAX_BUCKETS)
-
-
 def _stored_bucket_count(table: Table) -> int | None:
     names = folders.children(table.spark, table.folder)
     return next((int(name.removeprefix(BASE_PREFIX)) for name in names if name.startswith(BASE_PREFIX)), None)

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlight import schema
 from ledgerlight.operators.deliveries import judge_lines
 from ledgerlight.sources import folders
-from ledgerlight.sources.tables import Table, Warehouse
+from ledgerlight.sources.tables import Table, Warehouse, sql_identifier
 
 
 @dataclass(frozen=True)
@@ -28,11 +28,11 @@ def load_with_quarantine(lines: DataFrame, warehouse: Warehouse) -> ValidatedLoa
     tables = {"accepted": warehouse.bronze, "rejected": warehouse.table("quarantined_lines")}
     columns = {"accepted": schema.EXTRACT.names, "rejected": [*lines.columns, "reason"]}
     own_cells = (
-        F.when(F.col("verdict") == verdict, F.col(name)).alias(name)
+        f"if(verdict = '{verdict}', {name}, NULL) AS {name}"
         for verdict, names in columns.items()
-        for name in names
+        for name in map(sql_identifier, names)
     )
-    rows = judge_lines(lines).select("verdict", *own_cells)
+    rows = judge_lines(lines).selectExpr("verdict", *own_cells)
 
     for table in tables.values():
         table.unregister()
@@ -40,5 +40,5 @@ def load_with_quarantine(lines: DataFrame, warehouse: Warehouse) -> ValidatedLoa
     for verdict, table in tables.items():
         location = folders.join(judged.folder, f"verdict={verdict}")
         folders.make(warehouse.spark, location)
-        table.register(rows.select(columns[verdict]).schema, location)
+        table.register(StructType([rows.schema[name] for name in columns[verdict]]), location)
     return ValidatedLoad(tables["accepted"], tables["rejected"])

@@ -7,6 +7,7 @@ from ledgerlight.queries.deliveries import BRONZE_FROM_CSV_SQL
 from ledgerlight.queries.inputs import over_silver, silver_sql
 from ledgerlight.queries.reports import AGE_GROUP_REPORT_SQL
 from ledgerlight.sources.datasets import CUSTOMERS, UPDATES
+from ledgerlight.sources.file_sizes import lasting_partitions
 from ledgerlight.sources.tables import Warehouse
 from ledgerlight.streaming import alerts, daily_counts, feeds, ingest, live_kpis, upserts
 
@@ -68,7 +69,9 @@ UPSERTED_SILVER_SQL = MERGED_SILVER_SQL
 def daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates, deletions, exits, empty accounts and late arrivals of the change feed, by day and country."""
     table = Warehouse.scratch(spark).table("daily_update_counts")
-    daily_counts.start_daily_counts(feeds.replay(spark, UPDATES, data_dir), table).awaitTermination()
+    partitions = lasting_partitions(UPDATES.read(spark, data_dir))
+    updates = feeds.replay(spark, UPDATES, data_dir)
+    daily_counts.start_daily_counts(updates, table, state_partitions=partitions).awaitTermination()
     return table.read()
 
 

@@ -4,10 +4,14 @@ import math
 
 from pyspark.sql import DataFrame
 
+from ledgerlight.sources.scans import UNKNOWN_BYTES, scanned_bytes
+
 FULL_FILE_BYTES = 128 * 2**20
 ONE_FILE_TABLE_BYTES = 2**20
 # A task that feeds one output file may scan this many files' worth of input.
 SCAN_FACTOR = 4
+# Spark's default limit for buckets.
+MAX_LASTING_PARTITIONS = 100_000
 
 
 def file_bytes_for(table_bytes: float, target_file_bytes: int | None = None) -> float:
@@ -24,6 +28,15 @@ def wanted_files(table_bytes: float, target_file_bytes: int | None = None) -> in
     return max(1, math.ceil(table_bytes / file_bytes_for(table_bytes, target_file_bytes)))
 
 
+def lasting_partitions(scan: DataFrame) -> int:
+    """A number of buckets or state partitions for the scanned rows, since Spark cannot adapt these later."""
+    size = scanned_bytes(scan)
+    if size >= UNKNOWN_BYTES:
+        raise ValueError("the size of the rows is unknown, so the number of partitions has to be stated")
+    busy_cores = min(scan.sparkSession.sparkContext.defaultParallelism, wanted_files(size))
+    return min(max(busy_cores, wanted_files(size, SCAN_FACTOR * FULL_FILE_BYTES)), MAX_LASTING_PARTITIONS)
+
+
 def sized_for_writing(
     rows: DataFrame, input_bytes: int, output_bytes: float, target_file_bytes: int | None = None
 ) -> DataFrame:

@@ -15,11 +15,14 @@ KEYS = ("change_date", "geography")
 COUNTS = ("updates", "deletions", "exited_updates", "zero_balance_updates", "late_updates")
 
 
-def start_daily_counts(updates: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def start_daily_counts(
+    updates: DataFrame, table: Table, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep counts of updates, deletions, exits, empty accounts and late arrivals per UTC day and country.
 
     Each update counts once, however far apart its repeats arrive, and a late one corrects the day
-    on which it took effect. That rules out a watermark, so the updates seen are kept on disk.
+    on which it took effect. That rules out a watermark, so the updates seen are kept on disk. The
+    first start fixes in how many partitions; by default, in as many as a shuffle has.
     """
     marked = _marked(updates)
     stored = SnapshotTable(table, _counted(marked).schema)
@@ -29,7 +32,7 @@ def start_daily_counts(updates: DataFrame, table: Table, interval: str | None =
         running.publish_stateful_batch(stored, batch_id, totals)
 
     writer = first_deliveries(marked).writeStream.outputMode("update").foreachBatch(add_batch)
-    return running.start(writer, table, interval, running.STATE_ON_DISK)
+    return running.start(writer, table, interval, state_partitions, state_on_disk=True)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def start_age_group_report(bronze: DataFrame, table: Table, interval: str | None
         lambda figures, batch_id: running.publish_stateful_batch(stored, batch_id, figures)
     )
     # Rows are combined where they are read, and the state is one row for each of eleven groups.
-    return running.start(writer, table, interval, {running.STATE_PARTITIONS: "1"})
+    return running.start(writer, table, interval, state_partitions=1)
 
 
 def start_score_extremes(bronze: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:

@@ -22,18 +22,25 @@ STATE_ON_DISK = {
 
 
 def start(
-    writer: DataStreamWriter, table: Table, interval: str | None, settings: Mapping[str, str] | None = None
+    writer: DataStreamWriter,
+    table: Table,
+    interval: str | None,
+    state_partitions: int | None = None,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     """Start the job that feeds a table, or resume it where it stopped.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without one it takes in what
     has arrived and ends. The checkpoint lies in the table's folder, because batch numbers mean
-    something only together with the rows that were stored under them. ``settings`` apply to this
-    job alone.
+    something only together with the rows that were stored under them. The choices about state
+    apply to this job alone.
     """
+    settings = dict(STATE_ON_DISK) if state_on_disk else {}
+    if state_partitions:
+        settings[STATE_PARTITIONS] = str(state_partitions)
     writer = writer.option("checkpointLocation", folders.join(table.folder, "_checkpoint"))
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    with _set_for_now(table.spark, settings or {}):
+    with _set_for_now(table.spark, settings):
         return writer.start()
 
 
