@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Cells are one standard deviation wide, and the grid has this many along each axis.
-GRID_SIDE = 7
+GRID_SIDE = 5
 STARTS = 12
 STEPS_PER_START = 25
 
@@ -28,7 +28,7 @@ def starting_centres(points: DataFrame, axes: Sequence[str], count: int) -> list
 
 
 def _grid_cells(points: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Each cell's size and mean point: for six axes fewer than 120,000 rows, whatever the table.
+    """Each cell's size and mean point: for six axes fewer than 16,000 rows, whatever the table.
 
     Points off the grid are grouped by the direction in which they lie furthest out, and by how far.
     """

@@ -1,5 +1,6 @@
 """Age-group figures that are refreshed after each load of updates and kept as they were published."""
 
+import logging
 from datetime import date
 from functools import cached_property
 
@@ -13,6 +14,8 @@ from ledgerlight.plans.customer_table import CustomerTable
 from ledgerlight.sources.increments import AppendTable
 from ledgerlight.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 COUNTS = ("customers", "card_holders", "active_members")
 INPUTS = ("age_group", "hascrcard", "isactivemember", "balance")
 PUBLISHED = ("load_month", "age_group", *COUNTS, "average_balance")
@@ -47,6 +50,7 @@ class AgeGroupRefresh:
         taking in a load and publishing it is made good by the next call.
         """
         if self._last_month is not None and load_month <= self._last_month:
+            log.info("skipped the load of %s: figures are published up to %s", load_month, self._last_month)
             return
         self._customers.append(updates)
         figures = self._contributions().groupBy("age_group").agg(*self._signed_sums)

@@ -31,7 +31,8 @@ CSV_TO_SILVER_SQL = silver_sql(f"({BRONZE_FROM_CSV_SQL})")
 def live_age_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age-group report, kept current while customer records stream in."""
     table = Warehouse.scratch(spark).table("age_group_report")
-    live_kpis.start_age_group_report(feeds.replay(spark, CUSTOMERS, data_dir), table).awaitTermination()
+    bronze = feeds.replay(spark, CUSTOMERS, data_dir, live_kpis.REPORT_INPUTS)
+    live_kpis.start_age_group_report(bronze, table).awaitTermination()
     return table.read()
 
 
@@ -41,7 +42,8 @@ LIVE_AGE_GROUP_REPORT_SQL = AGE_GROUP_REPORT_SQL
 def live_score_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest- and lowest-scored customers of a stream, without those who were overtaken."""
     table = Warehouse.scratch(spark).table("score_extremes")
-    live_kpis.start_score_extremes(feeds.replay(spark, CUSTOMERS, data_dir), table).awaitTermination()
+    bronze = feeds.replay(spark, CUSTOMERS, data_dir, live_kpis.EXTREME_INPUTS)
+    live_kpis.start_score_extremes(bronze, table).awaitTermination()
     return table.read()
 
 
@@ -70,7 +72,7 @@ def daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates, deletions, exits, empty accounts and late arrivals of the change feed, by day and country."""
     table = Warehouse.scratch(spark).table("daily_update_counts")
     partitions = lasting_partitions(UPDATES.read(spark, data_dir))
-    updates = feeds.replay(spark, UPDATES, data_dir)
+    updates = feeds.replay(spark, UPDATES, data_dir, daily_counts.INPUTS)
     daily_counts.start_daily_counts(updates, table, state_partitions=partitions).awaitTermination()
     return table.read()
 
@@ -88,7 +90,8 @@ DAILY_UPDATE_COUNTS_SQL = f"""
 def attrition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a customer exits, turns inactive, gives up the card or empties the account."""
     table = Warehouse.scratch(spark).table("attrition_alerts")
-    alerts.start_attrition_alerts(feeds.replay(spark, UPDATES, data_dir), table).awaitTermination()
+    updates = feeds.replay(spark, UPDATES, data_dir, alerts.INPUTS)
+    alerts.start_attrition_alerts(updates, table).awaitTermination()
     return table.read()
 
 

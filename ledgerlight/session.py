@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for one machine. On a cluster, pass the library any session: it needs no settings."""
+    """A session for one machine. On a cluster, the library works with the session that it is given."""
     defaults = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",

@@ -47,6 +47,8 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int | None
     entry = describe(spark, name)
     if entry.get("provider") not in FILE_FORMATS or {"partition_columns", "num_buckets"} & entry.keys():
         raise ValueError(f"{name} is not a plain table of Parquet or ORC files")
+    if folders.is_streamed_to(spark, entry["location"]):
+        raise ValueError(f"{name} is fed by a stream, whose later files a compacted table would miss")
     folder = folders.join(_home_folder(entry["location"]), COMPACTED_FOLDER, folders.unique_name("files"))
     packed = rows.coalesce(wanted) if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted)
     packed.write.format(entry["provider"]).save(folder)

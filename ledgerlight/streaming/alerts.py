@@ -16,7 +16,8 @@ from ledgerlight.streaming import running
 
 IDENTITY = ("update_id", "customerid", "changed_at")
 WATCHED = ("is_deleted", "exited", "isactivemember", "hascrcard", "balance")
-SEEN = StructType([schema.UPDATES[name] for name in IDENTITY + WATCHED])
+INPUTS = IDENTITY + WATCHED
+SEEN = StructType([schema.UPDATES[name] for name in INPUTS])
 FINDINGS = StructType([*(schema.UPDATES[name] for name in IDENTITY), StructField("alerts", ArrayType(StringType()))])
 
 

@@ -11,6 +11,7 @@ from ledgerlight.sources.increments import SnapshotTable
 from ledgerlight.sources.tables import Table
 from ledgerlight.streaming import running
 
+INPUTS = ("update_id", "changed_at", "received_at", "is_deleted", "geography", "balance", "exited")
 KEYS = ("change_date", "geography")
 COUNTS = ("updates", "deletions", "exited_updates", "zero_balance_updates", "late_updates")
 

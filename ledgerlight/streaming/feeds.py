@@ -1,6 +1,7 @@
 """Streams of arriving files, and replays of stored tables for backfills."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,26 +28,26 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = FILE
     return spark.readStream.schema(LINE_COLUMN).option("maxFilesPerTrigger", files_per_batch).text(folder)
 
 
-def replay(spark: SparkSession, dataset: Dataset, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches. It is copied only if it has too few files."""
-    rows, folder = dataset.read(spark, data_dir), dataset.path(data_dir)
-    if file_count(rows) < batches:
-        folder = _spread_over_files(rows, "parquet", batches)
-    files = file_count(spark.read.schema(dataset.columns).parquet(folder))
-    return arriving_rows(spark, folder, dataset.columns, _files_per_batch(files, batches))
+def replay(spark: SparkSession, dataset: Dataset, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A stored table as a stream of several batches. The columns are copied only if it has too few files."""
+    rows, folder = dataset.read(spark, data_dir).selectExpr(*columns), dataset.path(data_dir)
+    if file_count(rows) < REPLAY_BATCHES:
+        folder = _spread_over_files(rows, "parquet")
+    return arriving_rows(spark, folder, rows.schema, _files_per_batch(spark.read.schema(rows.schema).parquet(folder)))
 
 
-def replay_csv_lines(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV lines as a stream of text files, in several batches."""
-    folder = _spread_over_files(CSV_LINES.read(spark, data_dir).select("line_text"), "text", batches)
-    return arriving_lines(spark, folder, _files_per_batch(file_count(spark.read.text(folder)), batches))
+    folder = _spread_over_files(CSV_LINES.read(spark, data_dir).select("line_text"), "text")
+    return arriving_lines(spark, folder, _files_per_batch(spark.read.text(folder)))
 
 
-def _spread_over_files(rows: DataFrame, file_format: str, files: int) -> str:
+def _spread_over_files(rows: DataFrame, file_format: str) -> str:
     folder = folders.join(scratch_folder(rows.sparkSession, "replay"), "files")
-    rows.write.format(file_format).option("maxRecordsPerFile", math.ceil(rows.count() / files)).save(folder)
+    rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+    rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(folder)
     return folder
 
 
-def _files_per_batch(files: int, batches: int) -> int:
-    return max(1, files // batches)
+def _files_per_batch(scan: DataFrame) -> int:
+    return max(1, round(file_count(scan) / REPLAY_BATCHES))

@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerlight.functions.customers import age_group, clean_surname
 from ledgerlight.operators.peers import at_score_extremes
 from ledgerlight.operators.reports import age_group_report
-from ledgerlight.operators.silver import to_silver
+from ledgerlight.schema import FLAGS
 from ledgerlight.sources.increments import AppendTable, SnapshotTable
 from ledgerlight.sources.tables import Table
 from ledgerlight.streaming import running
 
+REPORT_INPUTS = ("age", "creditscore", "balance", "tenure", "estimatedsalary", *FLAGS)
+EXTREME_INPUTS = ("rownumber", "customerid", "surname", "creditscore")
 EXTREME_COLUMNS = "side string, rownumber bigint, customerid bigint, surname string, creditscore int"
 
 
 def start_age_group_report(bronze: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Refresh the stored age-group report after each batch."""
-    report = age_group_report(to_silver(bronze))
+    report = age_group_report(bronze.withColumn("age_group", age_group()))
     stored = SnapshotTable(table, report.schema)
     writer = report.writeStream.outputMode("complete").foreachBatch(
         lambda figures, batch_id: running.publish_stateful_batch(stored, batch_id, figures)
@@ -28,7 +31,8 @@ def start_age_group_report(bronze: DataFrame, table: Table, interval: str | None
 
 def start_score_extremes(bronze: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Keep the list of the customers with the highest and the lowest credit score so far."""
-    return running.start(to_silver(bronze).writeStream.foreachBatch(ScoreExtremes(table).take_in), table, interval)
+    cleaned = bronze.withColumn("surname", clean_surname())
+    return running.start(cleaned.writeStream.foreachBatch(ScoreExtremes(table).take_in), table, interval)
 
 
 class ScoreExtremes:

@@ -5,6 +5,7 @@ import pytest
 from ledgerlight import schema
 from ledgerlight.plans.customer_table import CustomerTable
 from ledgerlight.queries import streams
+from ledgerlight.sources.compaction import compact_table
 from ledgerlight.sources.datasets import CUSTOMERS, UPDATES
 from ledgerlight.sources.increments import AppendTable, SnapshotTable
 from ledgerlight.streaming import feeds, ingest
@@ -56,6 +57,8 @@ def test_each_csv_line_reaches_bronze_and_silver_once(spark, awkward_dir, wareho
         ingest.catch_up(feeds.arriving_lines(spark, str(inbox)), warehouse.bronze, warehouse.silver)
         assert warehouse.bronze.read().count() == warehouse.silver.read().count() > 0
     assert_matches_sql(warehouse.silver.read(), streams.CSV_TO_SILVER_SQL, awkward_dir)
+    with pytest.raises(ValueError, match="fed by a stream"):
+        compact_table(spark, warehouse.silver.sql_name)
 
 
 def test_a_running_job_refreshes_its_table_after_each_batch(spark, warehouse, tmp_path):
