@@ -12,6 +12,7 @@ from ledgerlight import schema
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+TRUTH_WORD = r"\A(?i:true|false)\z"
 BLANK_OR_HEADER = r"\A(?: *+\z|(?i:rownumber),)"
 
 MISSHAPEN_LINE = "misshapen_line"
@@ -38,11 +39,11 @@ def typed_value(text: Column, field: StructField) -> Column:
     if field.dataType == DoubleType():
         amount = text.try_cast("double")
         return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(amount) < float("inf")), amount)
-    number = F.when(text.rlike(WHOLE_NUMBER), text.try_cast(field.dataType))
+    number = text.try_cast(field.dataType)
     if field.name in schema.FLAGS:
-        word = F.lower(text)
-        return F.when(word.isin("1", "true"), 1).when(word.isin("0", "false"), 0).otherwise(number)
-    return number
+        is_number = text.isin("0", "1") | text.rlike(WHOLE_NUMBER)
+        return F.when(is_number, number).when(text.rlike(TRUTH_WORD), text.try_cast("boolean").cast("int"))
+    return F.when(text.rlike(WHOLE_NUMBER), number)
 
 
 def typed_columns(fields: Column) -> list[Column]:

@@ -67,7 +67,7 @@ class Scorecard:
         return cls(base, tuple(each for each in bins if each.attribute != BASE))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return figures_frame(spark, [self.base, *self.bins], COLUMNS)
+        return figures_frame(spark, [self.base, *self.bins], COLUMNS).coalesce(1)
 
     def probability(self) -> Column:
         """The chance of a yes. It is never null: values unseen in training add no points."""

@@ -102,7 +102,7 @@ def _fitting_types(text: Column) -> Column:
     as_double = TYPE_BITS["double"]
     as_bigint = TYPE_BITS["bigint"] | as_double
     as_int = TYPE_BITS["int"] | as_bigint
-    word = F.when(text == "NaN", as_double).when(F.lower(text).isin("true", "false"), TYPE_BITS["boolean"])
+    word = F.when(text == "NaN", as_double).when(text.rlike(csv_text.TRUTH_WORD), TYPE_BITS["boolean"])
     whole = (
         F.when((F.octet_length(text) < 10) | text.try_cast("int").isNotNull(), as_int)
         .when(text.try_cast("bigint").isNotNull(), as_bigint)

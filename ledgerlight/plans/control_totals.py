@@ -19,6 +19,8 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The total adds up the balances of a table of customer rows, and all numbers of any other table.
     """
+    if not tables:
+        raise ValueError("there are no tables to measure")
     amounts = _union_all(
         [rows.selectExpr(f"{sql_text(label)} AS label", _amount_sql(rows)) for label, rows in tables.items()]
     )

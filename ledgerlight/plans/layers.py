@@ -8,11 +8,13 @@ from ledgerlight.plans.quarantine import load_with_quarantine
 from ledgerlight.sources import csv_files, folders
 from ledgerlight.sources.compaction import Compaction, compact_table, store
 from ledgerlight.sources.file_sizes import sized_for_writing
-from ledgerlight.sources.scans import scanned_bytes
+from ledgerlight.sources.scans import file_count, scanned_bytes
 from ledgerlight.sources.tables import Warehouse
 
 # Columnar files of customer records take about this share of the CSV text's size.
 COLUMNAR_SHARE_OF_CSV = 0.4
+# Spark plans as many tasks for opening a file as for reading this much, which counts where files are tiny.
+FILE_OPENING_BYTES = 4 * 2**20
 
 
 class CsvMode(StrEnum):
@@ -39,7 +41,8 @@ def ingest_bronze(csv_path: str, warehouse: Warehouse, mode: CsvMode = CsvMode.L
     else:
         rows = to_bronze(csv_files.read_lines(spark, csv_path))
     size = folders.total_bytes(spark, csv_path)
-    return store(sized_for_writing(rows, size, size * COLUMNAR_SHARE_OF_CSV, bronze.target_file_bytes), bronze)
+    effort = size + FILE_OPENING_BYTES * file_count(rows)
+    return store(sized_for_writing(rows, effort, size * COLUMNAR_SHARE_OF_CSV, bronze.target_file_bytes), bronze)
 
 
 def build_silver(warehouse: Warehouse) -> Compaction:

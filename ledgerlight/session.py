@@ -26,6 +26,17 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return SparkSession.builder.master(f"local[{cores}]").appName("ledgerlight").config(conf=conf).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one with some settings changed, so that other jobs are not affected."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item, several at a time, so that short jobs leave no executor idle.
 

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlight.session import session_with
 from ledgerlight.sources import folders
-from ledgerlight.sources.file_sizes import file_bytes_for, wanted_files
+from ledgerlight.sources.file_sizes import file_bytes_for
 from ledgerlight.sources.scans import file_count, scanned_bytes
 from ledgerlight.sources.tables import FILE_FORMATS, Table, describe, relocate
 
@@ -40,8 +41,8 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int | None
     """
     rows = _current_rows(spark, name)
     before, size = file_count(rows), scanned_bytes(rows)
-    wanted = wanted_files(size, target_file_bytes)
-    if before <= wanted or size * SMALL_FILE_FACTOR >= before * file_bytes_for(size, target_file_bytes):
+    file_bytes = file_bytes_for(size, target_file_bytes)
+    if before <= 1 or size / before * SMALL_FILE_FACTOR >= file_bytes:
         return Compaction(name, before, before)
 
     entry = describe(spark, name)
@@ -50,7 +51,7 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int | None
     if folders.is_streamed_to(spark, entry["location"]):
         raise ValueError(f"{name} is fed by a stream, whose later files a compacted table would miss")
     folder = folders.join(_home_folder(entry["location"]), COMPACTED_FOLDER, folders.unique_name("files"))
-    packed = rows.coalesce(wanted) if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted)
+    packed = _packing_session(spark, file_bytes).table(name)
     packed.write.format(entry["provider"]).save(folder)
 
     unchanged = _current_rows(spark, name)
@@ -62,6 +63,15 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int | None
     return result
 
 
+def _packing_session(spark: SparkSession, task_bytes: int) -> SparkSession:
+    """A session whose scans give every task the same amount of data, however uneven the files.
+
+    Each task then writes one file of the right size, without a shuffle.
+    """
+    packing = {"maxPartitionBytes": task_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
+    return session_with(spark, {f"spark.sql.files.{name}": str(value) for name, value in packing.items()})
+
+
 def _current_rows(spark: SparkSession, name: str) -> DataFrame:
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -14,14 +14,14 @@ SCAN_FACTOR = 4
 MAX_LASTING_PARTITIONS = 100_000
 
 
-def file_bytes_for(table_bytes: float, target_file_bytes: int | None = None) -> float:
+def file_bytes_for(table_bytes: float, target_file_bytes: int | None = None) -> int:
     """The target, if there is one. Otherwise the size and the number of files grow together.
 
     A table of 100 MB gets ten files and one of 1 GB thirty-two, so that neither is written or read
     by a single task. From 16 GB on, files have the full size.
     """
     balanced = math.sqrt(max(table_bytes, ONE_FILE_TABLE_BYTES) * ONE_FILE_TABLE_BYTES)
-    return target_file_bytes or min(balanced, FULL_FILE_BYTES)
+    return target_file_bytes or min(math.ceil(balanced), FULL_FILE_BYTES)
 
 
 def wanted_files(table_bytes: float, target_file_bytes: int | None = None) -> int:

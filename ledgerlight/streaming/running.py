@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies its session's settings as it starts, so two must not start at once.
+_starting = Lock()
+
 
 def start(
     writer: DataStreamWriter,
@@ -40,7 +44,7 @@ def start(
         settings[STATE_PARTITIONS] = str(state_partitions)
     writer = writer.option("checkpointLocation", folders.join(table.folder, "_checkpoint"))
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    with _set_for_now(table.spark, settings):
+    with _starting, _set_for_now(table.spark, settings):
         return writer.start()
 
 

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.session import run_concurrently
+from ledgerlight.session import run_concurrently, session_with
 from ledgerlight.sources import compaction, folders, scratch
 from ledgerlight.sources.compaction import compact_table
 from ledgerlight.sources.file_sizes import sized_for_writing, wanted_files
@@ -69,6 +70,14 @@ def test_compaction_follows_the_target_size_and_settles(spark, scattered):
     assert tuples(scattered.read()) == tuples(spark.read.parquet(scattered.folder)) == before
 
 
+def test_compaction_gives_even_files_where_a_few_hold_most_rows(spark, warehouse):
+    table = warehouse.table("uneven")
+    table.overwrite(spark.range(0, 80_000, 1, 4).union(spark.range(0, 60, 1, 60)).select(F.xxhash64("id").alias("id")))
+    compact_table(spark, table.sql_name, target_file_bytes=170_000)
+    rows_per_file = column(table.read().groupBy("_metadata.file_name").count(), "count")
+    assert sum(rows_per_file) == 80_060 and len(rows_per_file) <= 5 and max(rows_per_file) < 21_000
+
+
 def test_a_stopped_compaction_loses_nothing(spark, scattered):
     before = tuples(scattered.read())
     with stopped_at(compaction, "relocate"):
@@ -124,6 +133,14 @@ def test_a_folder_does_not_contain_its_namesake(spark, tmp_path: Path):
     assert not folders.contains(spark, str(tmp_path / "gold"), str(tmp_path / "gold_export"))
 
 
+def test_changed_settings_stay_in_their_own_session(spark):
+    spark.conf.set("ledgerlight.test.inherited", "yes")
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "77"})
+    assert session.conf.get("ledgerlight.test.inherited") == "yes"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "77" != spark.conf.get("spark.sql.shuffle.partitions")
+    assert SparkSession.builder.getOrCreate().conf.get("spark.sql.shuffle.partitions") != "77"
+
+
 def test_concurrent_jobs_keep_their_order_and_pass_on_failures(spark):
     assert run_concurrently(spark, lambda size: spark.range(size).count(), [30, 2, 11]) == [30, 2, 11]
 
