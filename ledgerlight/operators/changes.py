@@ -14,6 +14,7 @@ from ledgerlight.operators.reports import head_counts, sums
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows, last_per_key
 from ledgerlight.operators.windows import Next, Previous, RunningCount
 from ledgerlight.schema import ATTRIBUTES
+from ledgerlight.sources.scratch import pin, thin_out
 
 UPDATE_ORDER = ("changed_at", "update_id")
 RECORD_COLUMNS = ("customerid", *UPDATE_ORDER, "is_deleted", *ATTRIBUTES)
@@ -45,7 +46,8 @@ def deciding_records(records: DataFrame, *per: str) -> DataFrame:
 def before_and_after(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """Each updated customer's attributes in the extract and now, as structs that are null if absent."""
     attributes = F.when(~F.col("is_deleted"), F.struct(*ATTRIBUTES))
-    before = deciding_records(extract_records(extract)).select("customerid", attributes.alias("before"))
+    originals = thin_out(extract_records(extract), pin(updates.select("customerid").distinct()), "customerid")
+    before = deciding_records(originals).select("customerid", attributes.alias("before"))
     after = deciding_records(update_records(updates)).select("customerid", attributes.alias("after"))
     return after.join(before, "customerid", "left")
 

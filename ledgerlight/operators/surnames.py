@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.customers import LOST_LETTER, clean_surname
-from ledgerlight.sources.scratch import broadcast_if_small, pin
+from ledgerlight.sources.scratch import broadcast_if_small, pin, thin_out
 
 ANCHOR = ["length", "start", "width", "anchor"]
 
@@ -42,16 +42,20 @@ def surname_repair(bronze: DataFrame) -> DataFrame:
     stretches = blanks.groupBy("length").agg(F.collect_set(F.struct("start", "width")).alias("stretches"))
 
     blanked = F.aggregate("positions", "surname", lambda name, at: F.overlay(name, F.lit(LOST_LETTER), at))
-    most_common_first = F.struct(-F.col("row_count"), "surname")
-    fits = (
+    tried = (
         _spellings(bronze.where(~is_damaged))
         .withColumn("length", F.length("surname"))
         .join(broadcast_if_small(stretches), "length")
         .select("surname", "row_count", "length", F.inline("stretches"))
         .withColumn("anchor", _stretch(F.col("start")))
         .join(blanks, ANCHOR)
-        .groupBy(blanked.alias("surname"))
-        .agg(F.count("*").alias("candidates"), F.min(most_common_first)["surname"].alias("repaired"))
+        .select(blanked.alias("surname"), F.col("surname").alias("intact"), "row_count")
+    )
+    most_common = F.min(F.struct(-F.col("row_count"), "intact"))["intact"]
+    fits = (
+        thin_out(tried, damaged, "surname")
+        .groupBy("surname")
+        .agg(F.count("*").alias("candidates"), most_common.alias("repaired"))
     )
     return damaged.join(fits, "surname", "left").fillna({"candidates": 0})
 

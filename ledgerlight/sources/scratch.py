@@ -60,6 +60,14 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(pinned) if scanned_bytes(pinned) <= limit_bytes else pinned
 
 
+def thin_out(rows: DataFrame, pinned: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Spare a later shuffle the rows whose key is not in a pinned frame, if that is small enough to broadcast.
+
+    Beyond the limit all rows stay, so the caller's result must not depend on the others being gone.
+    """
+    return rows.join(F.broadcast(pinned), key, "semi") if scanned_bytes(pinned) <= limit_bytes else rows
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:

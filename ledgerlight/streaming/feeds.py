@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgerlight.sources import folders
@@ -14,18 +15,20 @@ from ledgerlight.sources.scratch import scratch_folder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+# By default, Spark silently skips a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "100000d"
 
 
 def arriving_rows(
     spark: SparkSession, folder: str, columns: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of Parquet files as they land in a folder."""
-    return spark.readStream.schema(columns).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _file_reader(spark, files_per_batch).schema(columns).parquet(folder)
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of CSV files as they land in a folder."""
-    return spark.readStream.schema(LINE_COLUMN).option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return _file_reader(spark, files_per_batch).schema(LINE_COLUMN).text(folder)
 
 
 def replay(spark: SparkSession, dataset: Dataset, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -42,6 +45,10 @@ def replay_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return arriving_lines(spark, folder, _files_per_batch(spark.read.text(folder)))
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+
+
 def _spread_over_files(rows: DataFrame, file_format: str) -> str:
     folder = folders.join(scratch_folder(rows.sparkSession, "replay"), "files")
     rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)

@@ -12,7 +12,7 @@ from ledgerlight.plans.customer_table import CustomerTable
 from ledgerlight.queries import reports
 from ledgerlight.queries.inputs import read_silver
 from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS, UPDATES
-from ledgerlight.sources.scratch import broadcast_if_small
+from ledgerlight.sources.scratch import broadcast_if_small, pin, thin_out
 
 
 @pytest.fixture
@@ -73,6 +73,12 @@ def test_a_side_beyond_the_limit_is_not_broadcast(spark, plan_of):
     assert joined.count() == 100
 
 
+def test_rows_are_thinned_out_only_by_a_small_set_of_keys(spark):
+    rows, keys = spark.range(100), pin(spark.range(10))
+    assert thin_out(rows, keys, "id").count() == 10
+    assert thin_out(rows, keys, "id", limit_bytes=1) is rows
+
+
 def test_reading_current_customers_shuffles_only_the_pending_changes(spark, sample_dir, warehouse, plan_of):
     table = CustomerTable.start(CUSTOMERS.read(spark, sample_dir), warehouse.table("current"), buckets=3)
     table.append(UPDATES.read(spark, sample_dir))

@@ -1,5 +1,9 @@
 """Streaming jobs that are stopped between storing a batch and committing it, then resumed."""
 
+import os
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 
 from ledgerlight import schema
@@ -11,7 +15,7 @@ from ledgerlight.sources.increments import AppendTable, SnapshotTable
 from ledgerlight.streaming import feeds, ingest
 from ledgerlight.streaming.alerts import AttritionAlerts, start_attrition_alerts
 from ledgerlight.streaming.daily_counts import start_daily_counts
-from ledgerlight.streaming.live_kpis import ScoreExtremes, start_age_group_report, start_score_extremes
+from ledgerlight.streaming.live_kpis import EXTREME_INPUTS, ScoreExtremes, start_age_group_report, start_score_extremes
 from ledgerlight.streaming.upserts import start_upserts
 from tests import made_up
 from tests.comparing import assert_matches_sql, tuples
@@ -61,6 +65,26 @@ def test_each_csv_line_reaches_bronze_and_silver_once(spark, awkward_dir, wareho
         compact_table(spark, warehouse.silver.sql_name)
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_ignored(spark, warehouse, tmp_path):
+    for name, modified in (("recent.csv", None), ("old.csv", (1, 1))):
+        os.utime(made_up.write_csv(tmp_path / "inbox" / name, [made_up.csv_line()]), modified)
+        ingest.catch_up(feeds.arriving_lines(spark, str(tmp_path / "inbox")), warehouse.bronze, warehouse.silver)
+    assert warehouse.silver.read().count() == 2
+
+
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, warehouse, tmp_path):
+    for score in range(5):
+        path = Path(CUSTOMERS.path(str(tmp_path)), f"{score}.parquet")
+        made_up.write_parquet(path, customers_with(creditscore=[score]), schema.EXTRACT)
+    with patch.object(feeds, "scratch_folder", side_effect=AssertionError("the table was copied")):
+        bronze = feeds.replay(spark, CUSTOMERS, str(tmp_path), EXTREME_INPUTS)
+    table = warehouse.table("extremes")
+    job = start_score_extremes(bronze, table)
+    job.awaitTermination()
+    assert len(job.recentProgress) == feeds.REPLAY_BATCHES
+    assert tuples(table.read().select("side", "creditscore")) == [("max", 4), ("min", 0)]
+
+
 def test_a_running_job_refreshes_its_table_after_each_batch(spark, warehouse, tmp_path):
     inbox, table = tmp_path / "inbox", warehouse.table("live")
     inbox.mkdir()
