@@ -16,6 +16,9 @@ TRUTH_WORD = r"\A(?i:true|false)\z"
 BLANK_OR_HEADER = r"\A(?: *+\z|(?i:rownumber),)"
 
 MISSHAPEN_LINE = "misshapen_line"
+# A quote is escaped by doubling it and by nothing else. At Spark's own limit on the number of
+# fields, one line of stray commas could fail the job.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": "1000000"}
 
 
 def is_data_line(line: Column) -> Column:
@@ -29,7 +32,7 @@ def split_fields(line: Column) -> Column:
     Its extra field ``MISSHAPEN_LINE`` is null unless the line has too few or too many fields.
     """
     as_text = ", ".join(f"{name} string" for name in [*schema.EXTRACT.names, MISSHAPEN_LINE])
-    return F.from_csv(line, as_text, {"escape": '"', "columnNameOfCorruptRecord": MISSHAPEN_LINE})
+    return F.from_csv(line, as_text, {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN_LINE})
 
 
 def typed_value(text: Column, field: StructField) -> Column:

@@ -1,6 +1,7 @@
 """UTC days and months of instants, whatever the session's time zone."""
 
-from datetime import UTC, date, datetime, timedelta
+import calendar
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,6 @@ def utc_month(instant: Column | str) -> Column:
 
 def in_utc_month(instant: str, month: date) -> Column:
     """Whether the instant falls in the month, as a plain range that a file scan can prune by."""
-    start = datetime(month.year, month.month, 1, tzinfo=UTC)
-    end = (start + timedelta(days=31)).replace(day=1)
-    return (F.col(instant) >= start) & (F.col(instant) < end)
+    start = calendar.timegm(month.replace(day=1).timetuple())
+    end = start + calendar.monthrange(month.year, month.month)[1] * SECONDS_PER_DAY
+    return F.expr(f"{instant} >= timestamp_seconds({start}) AND {instant} < timestamp_seconds({end})")

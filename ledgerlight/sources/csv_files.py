@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight import schema
+from ledgerlight.functions.csv_text import DIALECT
 from ledgerlight.sources import folders
 from ledgerlight.sources.scratch import scratch_folder
 
@@ -26,7 +27,7 @@ def read_with_inferred_types(spark: SparkSession, path: str) -> DataFrame:
     known columns are then cast to their usual types, which turns true and false into 1 and 0, and
     a value that cannot be cast into null.
     """
-    rows = spark.read.csv(path, header=True, inferSchema=True, escape='"', enforceSchema=False)
+    rows = spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, **DIALECT)
     rows = rows.toDF(*(name.lower() for name in rows.columns))
     usual = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema.EXTRACT}
     for flag in schema.FLAGS:

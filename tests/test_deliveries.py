@@ -30,7 +30,7 @@ def test_fields_are_typed_strictly(spark, name, values):
 
 
 def test_any_quoted_text_survives_a_round_trip(spark):
-    names = ["".join(marks) for size in (1, 2, 3, 4) for marks in itertools.product('a," \\#', repeat=size)]
+    names = ["".join(marks) for size in (1, 2, 3, 4) for marks in itertools.product('a," \\#\0', repeat=size)]
     bronze = deliveries.to_bronze(lines_frame(spark, [csv_line(surname=csv_field(name)) for name in names]))
     assert bronze.select("surname", "exited").collect() == [(name, 0) for name in names]
 
@@ -42,6 +42,7 @@ def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
         csv_line(surname="", balance="", exited="", creditscore="-5"): ("accepted", None),
         csv_line(age="x") + ",": ("rejected", "field_count"),
         "1,2,3": ("rejected", "field_count"),
+        csv_line() + "," * 30_000: ("rejected", "field_count"),
         csv_line(rownumber="", balance="NaN"): ("rejected", "unreadable_value"),
         csv_line(rownumber="", age=""): ("rejected", "missing_rownumber"),
         csv_line(age="", exited="2"): ("rejected", "missing_age"),

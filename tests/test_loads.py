@@ -22,9 +22,15 @@ def balances(table: CustomerTable) -> dict:
 
 
 def test_loads_are_cut_at_utc_month_ends(spark):
-    rows = [update(1, 1, "2024-01-01", "2024-01-31 23:59:59.999999"), update(2, 1, "2024-01-01", "2024-02-01")]
+    months = {
+        "1969-12-31 23:59:59.5": date(1969, 12, 1),
+        "2024-01-31 23:59:59.999999": date(2024, 1, 1),
+        "2024-02-01": date(2024, 2, 1),
+        "9999-12-31": date(9999, 12, 1),
+    }
+    rows = [update(number, 1, "2024-01-01", received) for number, received in enumerate(months)]
     loads = [(month, tuples(load.select("update_id"))) for month, load in monthly_loads(updates_frame(spark, rows))]
-    assert loads == [(date(2024, 1, 1), [(1,)]), (date(2024, 2, 1), [(2,)])]
+    assert loads == [(month, [(number,)]) for number, month in enumerate(months.values())]
 
 
 @pytest.mark.parametrize("fold_share", [0, 1000], ids=["always folding", "never folding"])

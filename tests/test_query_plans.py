@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerlight.operators.changes import deciding_records, update_records
 from ledgerlight.operators.deliveries import delivery_summary, infer_column_types, judge_lines, to_bronze
 from ledgerlight.operators.kpis import KPI_NUMBERS, kpi
-from ledgerlight.plans.customer_table import CustomerTable
+from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
 from ledgerlight.queries import reports
 from ledgerlight.queries.inputs import read_silver
 from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS, UPDATES
@@ -42,6 +42,11 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<geography:string,tenure:int>" in plan
 
 
+def test_a_monthly_load_lets_the_scan_skip_other_months(spark, sample_dir, plan_of):
+    _, load = next(monthly_loads(UPDATES.read(spark, sample_dir)))
+    assert "GreaterThanOrEqual(received_at" in plan_of(load)
+
+
 @pytest.mark.parametrize("read", [to_bronze, judge_lines])
 def test_a_csv_line_is_split_once_and_never_shuffled(spark, sample_dir, plan_of, read):
     plan = plan_of(read(CSV_LINES.read(spark, sample_dir)))
