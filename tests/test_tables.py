@@ -135,6 +135,8 @@ def test_a_folder_does_not_contain_its_namesake(spark, tmp_path: Path):
 
 def test_changed_settings_stay_in_their_own_session(spark):
     spark.conf.set("ledgerlight.test.inherited", "yes")
+    # A second builder leaves options in the session that no session can be given later.
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
     session = session_with(spark, {"spark.sql.shuffle.partitions": "77"})
     assert session.conf.get("ledgerlight.test.inherited") == "yes"
     assert session.conf.get("spark.sql.shuffle.partitions") == "77" != spark.conf.get("spark.sql.shuffle.partitions")
