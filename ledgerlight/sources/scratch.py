@@ -5,13 +5,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ledgerlight.sources import folders
 from ledgerlight.sources.scans import scanned_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
+FIELD_BYTES = 8
 
 _made_in_block: ContextVar[list[str]] = ContextVar("scratch_folders_made_in_block")
 
@@ -41,10 +43,10 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def pin(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and return it as a scan of the written result."""
+def pin(frame: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute the frame once and return it as a scan of the result, written to a new or a given scratch folder."""
     spark = frame.sparkSession
-    folder = folders.join(scratch_folder(spark, "pinned"), "rows")
+    folder = folders.join(scratch or scratch_folder(spark, "pinned"), "rows")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -56,8 +58,12 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     out. Beyond the limit, both sides are shuffled straight from their files, which is the form of
     join whose hot keys adaptive execution splits.
     """
-    pinned = pin(frame)
-    return F.broadcast(pinned) if scanned_bytes(pinned) <= limit_bytes else pinned
+    return hint_if_small(pin(frame), limit_bytes)
+
+
+def hint_if_small(pinned: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``broadcast_if_small`` for rows that are stored already."""
+    return F.broadcast(pinned) if fits_in_memory(pinned, limit_bytes) else pinned
 
 
 def thin_out(rows: DataFrame, pinned: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -65,7 +71,32 @@ def thin_out(rows: DataFrame, pinned: DataFrame, key: str, limit_bytes: int = BR
 
     Beyond the limit all rows stay, so the caller's result must not depend on the others being gone.
     """
-    return rows.join(F.broadcast(pinned), key, "semi") if scanned_bytes(pinned) <= limit_bytes else rows
+    return rows.join(F.broadcast(pinned), key, "semi") if fits_in_memory(pinned, limit_bytes) else rows
+
+
+def fits_in_memory(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether stored rows take at most so many bytes once decoded. Their files can be a hundred times smaller."""
+    if scanned_bytes(stored) > limit_bytes:
+        return False
+    decoded = stored.agg(F.sum(_decoded_bytes(F.struct("*"), stored.schema))).first()[0]
+    return (decoded or 0) <= limit_bytes
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            parts = [F.octet_length(value)]
+        case StructType():
+            parts = [_decoded_bytes(value[field.name], field.dataType) for field in kind]
+        case ArrayType():
+            sizes = F.transform(value, lambda element: _decoded_bytes(element, kind.elementType))
+            parts = [F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)]
+        case MapType():
+            halves = (F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)
+            parts = [_decoded_bytes(half, ArrayType(element)) for half, element in halves]
+        case _:
+            parts = []
+    return sum((F.coalesce(part, F.lit(0)) for part in parts), F.lit(FIELD_BYTES).cast("long"))
 
 
 def _shared_folder(spark: SparkSession) -> str:

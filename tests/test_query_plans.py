@@ -78,6 +78,13 @@ def test_a_side_beyond_the_limit_is_not_broadcast(spark, plan_of):
     assert joined.count() == 100
 
 
+@pytest.mark.parametrize("wide", ["{}", "array(struct({}))", "map(1, {})"])
+def test_a_side_is_measured_decoded_and_not_by_its_files(spark, plan_of, wide):
+    side = spark.range(200).selectExpr("id", wide.format("repeat('x', 10000)") + " AS wide")
+    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(side, limit_bytes=10**6), "id"))
+    assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(side, limit_bytes=3 * 10**6), "id"))
+
+
 def test_rows_are_thinned_out_only_by_a_small_set_of_keys(spark):
     rows, keys = spark.range(100), pin(spark.range(10))
     assert thin_out(rows, keys, "id").count() == 10
