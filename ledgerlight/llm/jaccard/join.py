@@ -21,7 +21,7 @@ from ledgerlight.llm.documents import one_row_per_id, spread, whole_text
 from ledgerlight.llm.jaccard.candidates import Candidates, could_link
 from ledgerlight.llm.jaccard.components import connected_components
 from ledgerlight.llm.jaccard.sharing import shared_shingles
-from ledgerlight.llm.jaccard.shingles import Similarity
+from ledgerlight.llm.jaccard.shingles import Similarity, verified
 from ledgerlight.sources.scratch import broadcast_if_small, hint_if_small, pin
 
 
@@ -71,13 +71,15 @@ class _Join:
             F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),
         )
-        return self.members.join(pin(per_text), "text_id").drop("text_id")
+        return self.members.join(pin(per_text), "text_id").selectExpr(
+            "doc_id", "n_shingles", "if(n_shingles = 0, doc_id, component_id) AS component_id"
+        )
 
     def links(self) -> DataFrame:
         pairs, remaining = self.candidates.first_pairs(), self.candidates.remaining_pairs()
         ends = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
         pairs = pairs if remaining is None else pairs.union(remaining)
-        return self.rule.verified(pairs.select(*ends).distinct(), self.texts)
+        return verified(pairs.select(*ends).distinct(), self.texts, self.rule)
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
-        return pin(self.rule.verified(pairs, self.texts).drop("similarity"))
+        return pin(verified(pairs, self.texts, self.rule).drop("similarity"))

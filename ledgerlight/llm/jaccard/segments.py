@@ -24,7 +24,7 @@ POSTINGS = "signature long, doc_id long, size long, shared long"
 BATCH_BYTES = 2**19
 
 
-class _Partitions:
+class Partitions:
     """The sets of a batch, each split into the segments of its own band, or of all bands that it has to probe.
 
     A placement is one set in one band. The segments of all placements are numbered through, and step
@@ -85,7 +85,7 @@ def index_entries(texts: DataFrame, rule: Similarity) -> DataFrame:
     """Postings under which each of the texts (doc_id, text, size, shared) can be found."""
 
     def indexed(batch: pa.RecordBatch) -> Iterator[Arrays]:
-        yield _postings(batch, *_Partitions(batch["text"], rule, probing=False).entries())
+        yield _postings(batch, *Partitions(batch["text"], rule, probing=False).entries())
 
     return map_batches(texts, indexed, POSTINGS, ["text"], BATCH_BYTES)
 
@@ -94,7 +94,7 @@ def possible_lookups(texts: DataFrame, rule: Similarity) -> DataFrame:
     """Every ``signature`` that a text could look up, with the ``step`` that would take it to."""
 
     def listed(batch: pa.RecordBatch) -> Iterator[Arrays]:
-        partitions = _Partitions(batch["text"], rule, probing=True)
+        partitions = Partitions(batch["text"], rule, probing=True)
         signatures, steps = partitions.lookups()
         rows = partitions.row_of_segment[steps // 2]
         yield signatures, batch["doc_id"].take(rows), steps - partitions.first_step_of_row[rows]
@@ -106,7 +106,7 @@ def allocated_probes(priced: DataFrame, rule: Similarity, short_list: int) -> Da
     """Postings that each text does look up. Its ``costs`` (step, length) name the long lists that it could meet."""
 
     def probing(batch: pa.RecordBatch) -> Iterator[Arrays]:
-        partitions = _Partitions(batch["text"], rule, probing=True)
+        partitions = Partitions(batch["text"], rule, probing=True)
         costs, rows = batch["costs"].flatten(), rows_of(offsets_of(batch["costs"].value_lengths().fill_null(0)))
         steps = partitions.first_step_of_row[rows] + costs.field("step").to_numpy()
         measured = np.bincount(steps, costs.field("length").to_numpy(), 2 * len(partitions.subsets))

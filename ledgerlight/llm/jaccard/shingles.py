@@ -52,21 +52,22 @@ class Similarity:
     def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
         return 100 * common >= self.percent * (size + other_size - common)
 
-    def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs (doc_id, other_id) that link, with their ``similarity``, by the words themselves."""
-
-        def overlaps(batch: pa.RecordBatch) -> Iterator[Arrays]:
-            set_of = lru_cache(maxsize=64)(self.exact_set)
-            sides = (map(set_of, batch[name].cast(pa.large_binary()).to_pylist()) for name in ("text", "other_text"))
-            counts = np.array([(len(own & other), len(own), len(other)) for own, other in zip(*sides)])
-            yield batch["doc_id"], batch["other_id"], *counts.T
-
-        others = texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
-        both = pairs.join(texts.select("doc_id", "text"), "doc_id").join(others, "other_id")
-        declared = "doc_id long, other_id long, common long, size long, other_size long"
-        common, size, other_size = map(F.col, ("common", "size", "other_size"))
-        return (
-            map_batches(both, overlaps, declared, ["text", "other_text"])
-            .where(self.is_reached(common, size, other_size))
-            .select("doc_id", "other_id", (common / (size + other_size - common)).alias("similarity"))
-        )
+
+def verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs (doc_id, other_id) that link, with their ``similarity``, by the words themselves."""
+
+    def overlaps(batch: pa.RecordBatch) -> Iterator[Arrays]:
+        set_of = lru_cache(maxsize=64)(rule.exact_set)
+        sides = (map(set_of, batch[name].cast(pa.large_binary()).to_pylist()) for name in ("text", "other_text"))
+        counts = np.array([(len(own & other), len(own), len(other)) for own, other in zip(*sides)])
+        yield batch["doc_id"], batch["other_id"], *counts.T
+
+    others = texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
+    both = pairs.join(texts.select("doc_id", "text"), "doc_id").join(others, "other_id")
+    declared = "doc_id long, other_id long, common long, size long, other_size long"
+    common, size, other_size = map(F.col, ("common", "size", "other_size"))
+    return (
+        map_batches(both, overlaps, declared, ["text", "other_text"])
+        .where(rule.is_reached(common, size, other_size))
+        .select("doc_id", "other_id", (common / (size + other_size - common)).alias("similarity"))
+    )
