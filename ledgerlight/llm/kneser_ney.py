@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model over UTF-8 bytes (Chen and Goodman, 1998).
 
 Bytes need no vocabulary and no word segmentation, so one model serves every script. Spark counts the
-n-grams of all texts and smooths them, and nothing is pruned. Scoring tasks hold the most frequent
+n-grams of all texts and stores every one of them, smoothed. Scoring tasks hold the most frequent
 n-grams in sorted hash arrays of a fixed largest size. All others are looked up by a join with the
 stored model, so the size of the arrays changes the plan and never the score.
 
@@ -76,19 +76,24 @@ class KneserNey:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 5) -> "KneserNey":
-        """Count every text. Without any text, all bytes are equally likely."""
+    def fit(cls, docs: DataFrame, order: int = 5, min_count: int = 2) -> "KneserNey":
+        """Count every text. Without any text, all bytes are equally likely.
+
+        An n-gram seen less than ``min_count`` times gives its whole count to the shorter context.
+        Otherwise gibberish would vouch for itself when the counted texts are scored.
+        """
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
         counts = pin(_adjusted_counts(docs, order))
         discounts = F.lit(_discounts(counts, order))
         n, ngram = F.col("n"), F.col("ngram")
+        discount = discounts[n - 1][F.least("adjusted", F.lit(3)) - 1]
         entries = counts.select(
             "count",
             "adjusted",
             _share_key(ngram, n).alias("key"),
             _context_key(ngram, n).alias("context"),
-            discounts[n - 1][F.least("adjusted", F.lit(3)) - 1].alias("discount"),
+            F.when(F.col("count") < min_count, F.col("adjusted")).otherwise(discount).alias("discount"),
         )
         # A context has at most 256 continuations. Their fixed order makes the sums repeatable.
         context = Window.partitionBy("context").orderBy("key")
