@@ -38,14 +38,17 @@ class JsonTokenizer:
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.added = self.tokenizer.get_added_tokens_decoder().values()
+        # The text begins anew after an added token, so no stretch may begin there.
+        self.restarts_after = {each.content.encode()[-1] for each in self.added}
 
     def lengths(self, strings: list[str]) -> list[int]:
         return [len(each) for each in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
     def breaks_before(self, space: str) -> bool:
         """Whether a token always ends where this white space follows another kind of character."""
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if self.tokenizer.pre_tokenizer is None or any(each.rstrip or space in each.content.lstrip() for each in added):
+        is_swallowed = any(each.rstrip or space in each.content.lstrip() for each in self.added)
+        if is_swallowed or self.tokenizer.pre_tokenizer is None:
             return False
         return all(
             self._first_part(left + space + right) == self._first_part(left)
@@ -63,6 +66,7 @@ class PieceTokenizer:
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
+        self.restarts_after = set()
 
     def lengths(self, strings: list[str]) -> list[int]:
         return [len(ids) for ids in self.processor.encode(strings, num_threads=1)]
@@ -131,7 +135,9 @@ class _Counter:
         is_cut = np.zeros(len(data) + 1, bool)
         for separator in self.separators:
             is_cut[:-1] |= data == separator
-        is_cut[1:] &= (data > ord(" ")) & (data != 0x7F)
+        is_cut[1:] &= data > ord(" ")
+        for byte in self.tokenizer.restarts_after:
+            is_cut[1:] &= data != byte
         doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
         last_bytes = sum(data.take(doubtful - 1 - back, mode="clip").astype(np.int64) << 8 * back for back in range(3))
         spaces = [int.from_bytes(space.encode()) for space in WIDE_SPACES]
