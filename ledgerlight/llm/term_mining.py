@@ -78,7 +78,7 @@ class TermMining:
         continued = self._by_stem(words).where("word != stem")
         branches = continued.groupBy("stem", F.substring("word", F.col("length") + 1, 1)).agg(*sums)
         term = F.concat("stem", F.lit("*")).alias("term")
-        return branches.groupBy(term).agg(*sums, F.max("marked").alias("support"))
+        return branches.groupBy(term).agg(*sums, (F.sum("marked") - F.max("marked")).alias("support"))
 
 
 def with_votes(labelled: DataFrame) -> DataFrame:
