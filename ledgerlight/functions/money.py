@@ -12,11 +12,11 @@ from typing import ClassVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Below this size a double tells every cent from the next.
-EXACT_AMOUNT_LIMIT = 1e13
-# Cents are added in a high and a low part. Both sums fit 64 bits for trillions of rows,
-# and two integer sums take less than half the time of one decimal sum.
-LOW_BITS = 20
+# Below this size, a hundred times a double rounds to its cents. Larger amounts go by their decimal digits.
+PLAIN_AMOUNT_LIMIT = 1e13
+# Cents are added in three parts of this many bits. Each sum fits 64 bits for trillions of rows,
+# and integer sums take far less time than a decimal one.
+PART_BITS = 21
 
 
 def difference(after: Column, before: Column) -> Column:
@@ -29,8 +29,8 @@ def difference(after: Column, before: Column) -> Column:
 class Tally:
     """Aggregate expressions for a group's non-null amounts.
 
-    ``rest`` holds what whole cents cannot: fractions of a cent and astronomical amounts. Where it
-    is not zero, results are as good as floating point; otherwise they are exact.
+    ``rest`` holds what 64 bits of whole cents cannot: fractions of a cent, and single amounts beyond
+    9e16. Where it is not zero, results are as good as floating point; otherwise they are exact.
     """
 
     PACKED_TYPE: ClassVar[str] = "struct<cents: decimal(30,0), rest: double, count: bigint>"
@@ -38,14 +38,19 @@ class Tally:
     cents: Column
     rest: Column
     count: Column
+    lowest: Column | None = None
 
     @classmethod
     def of(cls, amount: Column | str) -> Tally:
         amount = F.col(amount) if isinstance(amount, str) else amount
-        cents = F.when(F.abs(amount) >= EXACT_AMOUNT_LIMIT, 0).otherwise(F.rint(amount * 100).cast("long"))
-        high = F.sum(F.shiftright(cents, LOW_BITS)).cast("decimal(20,0)")
-        low = F.sum(cents.bitwiseAND(2**LOW_BITS - 1))
-        return cls(high * 2**LOW_BITS + low, F.sum(amount - cents / 100), F.count(amount))
+        is_plain = F.abs(amount) < PLAIN_AMOUNT_LIMIT
+        by_digits = (amount.try_cast("decimal(19,2)") * 100).try_cast("long")
+        cents = F.when(is_plain, F.rint(amount * 100).cast("long")).otherwise(by_digits)
+        rest = F.when(is_plain, amount - cents / 100).when(cents.isNull(), amount).otherwise(0.0)
+        low, middle = (F.sum(F.shiftright(cents, shift).bitwiseAND(2**PART_BITS - 1)) for shift in (0, PART_BITS))
+        high = F.sum(F.shiftright(cents, 2 * PART_BITS)).cast("decimal(20,0)")
+        total = ((high * 2**PART_BITS + middle) * 2**PART_BITS + low).cast("decimal(30,0)")
+        return cls(F.zeroifnull(total), F.sum(rest), F.count(amount), F.min(amount))
 
     @classmethod
     def merge(cls, column: str, weight: Column | int = 1) -> Tally:
@@ -72,8 +77,9 @@ class Tally:
 
     def mean_cutoff(self) -> Column:
         """A value that an amount exceeds exactly when it exceeds the mean: the mean's whole cents."""
-        exact = F.call_function("div", self.cents - F.pmod(self.cents, self.count), self.count) / 100
-        return F.when(self._is_exact(), exact).otherwise(self.mean())
+        whole_cents = F.call_function("div", self.cents - F.pmod(self.cents, self.count), self.count)
+        exact = (whole_cents.cast("decimal(20,0)") / 100).cast("double")
+        return F.when(self._is_exact(), exact).otherwise(F.greatest(self.mean(), F.lit(self.lowest)))
 
     def _is_exact(self) -> Column:
         return (self.rest == 0) & (self.count > 0)

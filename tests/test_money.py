@@ -9,8 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import Tally
+from ledgerlight.operators.kpis import kpi
+from ledgerlight.operators.silver import to_silver
 from ledgerlight.sources.figures import figures_frame
 from tests.comparing import tuples
+from tests.made_up import customers_with, extract_frame
 
 CENTS = st.integers(-5, 5) | st.integers(-(10**13), 10**13)
 
@@ -44,3 +47,13 @@ def test_amounts_that_are_not_whole_cents_still_count(spark):
     tally = Tally.of("amount")
     means = tuples(amounts_frame(spark, [[1e300, 3e300], [0.001, 0.002], [None]]).groupBy("key").agg(tally.mean()))
     assert means == [(0, pytest.approx(2e300)), (1, pytest.approx(0.0015)), (2, None)]
+
+
+@pytest.mark.parametrize("balance", [10000000000000.01, -70000000000000.03, 1.1e16, 1.1e300])
+def test_nobody_is_above_the_mean_of_equal_huge_balances(spark, balance):
+    assert kpi(to_silver(extract_frame(spark, customers_with(balance=[balance] * 22))), 10).collect() == []
+
+
+def test_a_huge_amount_does_not_cost_its_group_a_cent(spark):
+    amounts = amounts_frame(spark, [[8e16, 0.01, 10000000000000.01, -8e16, -1e13]])
+    assert tuples(amounts.agg(Tally.of("amount").total())) == [(0.02,)]
