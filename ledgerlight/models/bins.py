@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.bands import value_band
 
-MIN_RANGES, MAX_RANGES = 4, 12
-# A text value gets a bin only if it is on this share of the rows, so an attribute has at most 200.
+RANGES = 10
+# A text value gets a bin of its own from this share of the rows on. All rarer ones share one.
 MIN_CATEGORY_SHARE = 0.005
 
 
 class Bin(NamedTuple):
     """The rows whose attribute is a ``category``, or lies above the bin before and at most at ``up_to``.
 
-    A bin with neither holds the rows in which the attribute is missing.
+    A bin with neither holds the rows in which the attribute is missing or, if it ``is_pooled``, those
+    of every category without a bin of its own.
     """
 
     attribute: str
@@ -26,36 +27,40 @@ class Bin(NamedTuple):
     category: str | None
     rows: int
     positives: int
+    is_pooled: bool = False
     points: float = 0.0
 
     def admits(self, value: Column) -> Column:
         if self.up_to is not None:
             return value <= self.up_to
-        return value.isNull() if self.category is None else value == self.category
+        if self.category is not None:
+            return value == self.category
+        return value.isNotNull() if self.is_pooled else value.isNull()
 
 
-def fit_bins(labelled: DataFrame, flag: str, attributes: Sequence[str], rows: int) -> list[list[Bin]]:
+def fit_bins(labelled: DataFrame, flag: str, attributes: Sequence[str], rows: int, ranges: int) -> list[list[Bin]]:
     """The bins of each attribute, from one scan of the ``rows`` rows, whose flag is 0 or 1.
 
-    Numbers are cut into ranges of about equal size, more of them the more rows there are. The cuts
+    Numbers are cut into so many ``ranges`` of about equal size, fewer where values tie. The cuts
     are read off histograms of bounded size, so they do not depend on the order of the rows.
     """
     types = dict(labelled.dtypes)
     cells = F.array(*(_cell(place, name, types[name] == "string") for place, name in enumerate(attributes)))
+    is_rare = F.col("category").isNotNull() & (F.col("rows") < rows * MIN_CATEGORY_SHARE)
     histogram = (
         labelled.select(flag, F.inline(cells))
         .groupBy("place", "category", value_band("number"))
         .agg(F.max("number").alias("up_to"), F.count("*").alias("rows"), F.sum(flag).alias("positives"))
-        .where(F.col("category").isNull() | (F.col("rows") >= rows * MIN_CATEGORY_SHARE))
+        .groupBy("place", is_rare, "up_to", F.when(~is_rare, F.col("category")))
+        .agg(F.sum("rows"), F.sum("positives"))
     )
-    fine = [Bin(attributes[row.place], row.up_to, row.category, row.rows, row.positives) for row in histogram.collect()]
-    ranges = min(max(round(rows**0.25), MIN_RANGES), MAX_RANGES)
+    fine = [Bin(attributes[place], *counted, is_pooled) for place, is_pooled, *counted in histogram.collect()]
     return [_widened(bins, ranges) for bins in by_attribute(fine)]
 
 
 def by_attribute(bins: Sequence[Bin]) -> list[list[Bin]]:
-    """One list per attribute, with its ranges in ascending order."""
-    ordered = sorted(bins, key=lambda each: (each.attribute, each.up_to or 0.0, each.category or ""))
+    """One list per attribute, with its ranges in ascending order and the pooled bin last."""
+    ordered = sorted(bins, key=lambda each: (each.attribute, each.is_pooled, each.up_to or 0.0, each.category or ""))
     return [list(group) for _, group in groupby(ordered, key=lambda each: each.attribute)]
 
 

@@ -1,14 +1,15 @@
 """How well scores tell yes from no."""
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.customers import is_yes_or_no
 
-# Scores are counted in this many steps from 0 to 1, and those within one step count as tied.
-SCORE_STEPS = 2000
+# Scores are ordered within bands of their log odds, which only spreads the work. There are 8,001 at most.
+BANDS_PER_LOG_ODDS, LARGEST_LOG_ODDS = 100, 40
 QUALITY_COLUMNS = "rows bigint, positives bigint, area_under_roc double, brier_score double"
 
 
@@ -22,22 +23,26 @@ class Quality(NamedTuple):
 
 
 def measure_quality(scored: DataFrame, flag: str, score: str) -> Quality:
-    """Measure probabilities against the rows with a clear flag, from one histogram and with no sort."""
-    steps = (
+    """Measure probabilities exactly against the rows with a clear flag. Only equal scores count as tied."""
+    chance, yes, no = F.col(score), F.col("yes"), F.col("no")
+    least = math.exp(-LARGEST_LOG_ODDS)
+    band = F.floor((F.log(chance + least) - F.log(1 - chance + least)) * BANDS_PER_LOG_ODDS)
+    no_below = F.sum(no).over(Window.partitionBy("band").orderBy(score)) - no / 2
+    bands = (
         scored.where(is_yes_or_no(flag))
-        .groupBy(F.floor(F.col(score) * SCORE_STEPS))
-        .agg(
-            F.count_if(F.col(flag) == 1).alias("yes"),
-            F.count_if(F.col(flag) == 0).alias("no"),
-            F.sum((F.col(score) - F.col(flag)) ** 2).alias("squared_error"),
-        )
+        .groupBy(score)
+        .agg(F.count_if(F.col(flag) == 1).alias("yes"), F.count_if(F.col(flag) == 0).alias("no"))
+        .withColumn("band", band)
+        .withColumn("ordered_within", yes * no_below)
+        .groupBy("band")
+        .agg(F.sum(yes), F.sum(no), F.sum("ordered_within"), F.sum(yes * (1 - chance) ** 2 + no * chance**2))
     )
     positives = negatives = 0
     rightly_ordered = squared_error = 0.0
-    for step in sorted(steps.collect()):
-        rightly_ordered += step.yes * (negatives + step.no / 2)
-        positives, negatives = positives + step.yes, negatives + step.no
-        squared_error += step.squared_error
+    for _, own_positives, own_negatives, ordered_within, own_error in sorted(bands.collect()):
+        rightly_ordered += own_positives * negatives + ordered_within
+        positives, negatives = positives + own_positives, negatives + own_negatives
+        squared_error += own_error
     rows, pairs = positives + negatives, positives * negatives
     return Quality(
         rows, positives, rightly_ordered / pairs if pairs else None, squared_error / rows if rows else None

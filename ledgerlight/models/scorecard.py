@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.customers import is_yes_or_no
-from ledgerlight.models.bins import Bin, by_attribute, fit_bins, points_for
+from ledgerlight.models.bins import RANGES, Bin, by_attribute, fit_bins, points_for
 from ledgerlight.models.regression import fit_logistic, log_odds
 from ledgerlight.sources.figures import figures_frame
 
-COLUMNS = "attribute string, up_to double, category string, rows bigint, positives bigint, points double"
+COLUMNS = """
+    attribute string, up_to double, category string, rows bigint, positives bigint, is_pooled boolean, points double
+"""
 # The attribute name of the row with the points that everyone starts from.
 BASE = "(base)"
 # Every bin is given this many further rows at the overall rate, so that a small bin says little.
@@ -34,8 +36,8 @@ class Scorecard:
     bins: tuple[Bin, ...] = ()
 
     @classmethod
-    def fit(cls, records: DataFrame, flag: str, attributes: Sequence[str]) -> Scorecard:
-        """Learn from all records with a clear flag.
+    def fit(cls, records: DataFrame, flag: str, attributes: Sequence[str], ranges: int = RANGES) -> Scorecard:
+        """Learn from all records with a clear flag, cutting each number into so many ``ranges``.
 
         Each bin gets its weight of evidence, the log odds that it adds when seen alone. A logistic
         regression then scales each attribute's weights, to allow for what the others already say.
@@ -43,13 +45,13 @@ class Scorecard:
         labelled = records.where(is_yes_or_no(flag))
         rows, positives = labelled.agg(F.count("*"), F.count_if(F.col(flag) == 1)).first()
         # The trifle keeps the odds finite where only one answer occurs, or none.
-        base = Bin(BASE, None, None, rows, positives, log_odds((positives + 1e-3) / (rows + 2e-3)))
+        base = Bin(BASE, None, None, rows, positives, points=log_odds((positives + 1e-3) / (rows + 2e-3)))
         if positives in (0, rows):
             return cls(base)
         rate = positives / rows
         weighted = [
             [_worth(each, _weight_of_evidence(each, rate)) for each in bins]
-            for bins in fit_bins(labelled, flag, attributes, rows)
+            for bins in fit_bins(labelled, flag, attributes, rows, ranges)
             if _beats_chance(bins, rate)
         ]
         if not weighted:
@@ -70,7 +72,7 @@ class Scorecard:
         return figures_frame(spark, [self.base, *self.bins], COLUMNS).coalesce(1)
 
     def probability(self) -> Column:
-        """The chance of a yes. It is never null: values unseen in training add no points."""
+        """The chance of a yes. It is never null: an unseen category counts as a rare one."""
         points = sum(map(points_for, by_attribute(self.bins)), F.lit(self.base.points))
         return 1 / (1 + F.exp(-points))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight import schema
+from ledgerlight.models.bins import RANGES
 from ledgerlight.models.quality import QUALITY_COLUMNS, Quality, measure_quality
 from ledgerlight.models.scorecard import Scorecard
 from ledgerlight.sources.figures import figures_frame
@@ -21,11 +22,12 @@ HOLD_OUT_EVERY = 5
 
 @dataclass(frozen=True)
 class Target:
-    """The flag to predict, the name of its score, and the attributes that a model may look at."""
+    """The flag to predict, its score's name, the attributes to look at, and into how many ranges numbers are cut."""
 
     flag: str
     score: str
     attributes: tuple[str, ...]
+    ranges: int = RANGES
 
     def scorecard_table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(f"{self.score}_scorecard")
@@ -54,7 +56,7 @@ def train_and_score(bronze: DataFrame, target: Target, warehouse: Warehouse) ->
     used = dict.fromkeys(["rownumber", "customerid", *schema.FLAGS, *target.attributes])
     held_out = (F.col("customerid") % HOLD_OUT_EVERY).eqNullSafe(0)
     records = pin(bronze.select(*used).distinct().withColumn("held_out", held_out))
-    scorecard = Scorecard.fit(records.where(~F.col("held_out")), target.flag, target.attributes)
+    scorecard = Scorecard.fit(records.where(~F.col("held_out")), target.flag, target.attributes, target.ranges)
     scored = records.withColumn(target.score, scorecard.probability())
     quality = measure_quality(scored.where("held_out"), target.flag, target.score)
 

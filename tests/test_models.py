@@ -11,9 +11,10 @@ from ledgerlight.models import odds, scoring, segments
 from ledgerlight.models.quality import measure_quality
 from ledgerlight.models.regression import fit_logistic
 from ledgerlight.models.scorecard import Scorecard
+from ledgerlight.operators.deliveries import to_bronze
 from ledgerlight.queries import models
 from ledgerlight.schema import FLAGS, QUANTITIES
-from ledgerlight.sources.datasets import CUSTOMERS
+from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS
 from ledgerlight.sources.figures import figures_frame
 from tests.comparing import assert_same_rows, column, tuples
 from tests.made_up import awkward_customers, customers_with, extract_frame
@@ -80,7 +81,7 @@ def test_scores_are_calibrated_and_beat_every_single_attribute(spark, sample_dir
     area = area_under_roc(answers, held_out[target.score])
     assert area > max(max(single), 1 - min(single))
     stored = target.quality_table(warehouse).read().first()
-    assert (stored.rows, stored.area_under_roc) == (len(held_out), pytest.approx(area, abs=0.001))
+    assert (stored.rows, stored.area_under_roc) == (len(held_out), pytest.approx(area))
 
 
 def test_held_out_answers_influence_no_score(spark, sample_dir, warehouse):
@@ -101,6 +102,21 @@ def test_a_stored_scorecard_scores_unseen_values_in_a_later_application(spark, s
 def test_the_scorecard_carries_over_to_the_csv_delivery(spark, sample_dir):
     scored = models.delivery_exit_risk(spark, sample_dir).toPandas()
     assert area_under_roc(scored.exited, scored.exit_risk) > 0.7
+    assert len(scored) == to_bronze(CSV_LINES.read(spark, sample_dir)).count() and scored.exit_risk.notna().all()
+
+
+def test_rare_categories_share_a_learnt_bin_and_the_ranges_are_as_many_as_asked(spark):
+    countries = ["France"] * 900 + [f"rare {number}" for number in range(100)]
+    rows = extract_frame(spark, customers_with(geography=countries, age=range(1000), exited=[0] * 890 + [1] * 110))
+    unseen = extract_frame(spark, customers_with(geography=["France", "never seen"]))
+    risks = unseen.select(Scorecard.fit(rows, "exited", ["geography"]).probability().alias("risk"))
+    assert [round(risk) for risk in column(risks, "risk")] == [0, 1]
+    assert [len(Scorecard.fit(rows, "exited", ["age"], ranges).bins) for ranges in (3, 20)] == [3, 20]
+
+
+def test_tiny_scores_are_told_apart(spark):
+    rows = [(1, 0.00045), (1, 0.000200001), *[(0, 0.0002)] * 50]
+    assert measure_quality(figures_frame(spark, rows, "flag int, score double"), "flag", "score").area_under_roc == 1
 
 
 @pytest.mark.parametrize(("exits", "risk"), [([1, 1, None], 1.0), ([0, 9], 0.0), ([None], 0.5), ([0, 0, 0, 1], 0.25)])
