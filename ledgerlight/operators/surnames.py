@@ -1,12 +1,16 @@
 """What lost letters do to surnames, and what the names probably were. Both work on raw bronze names."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.customers import LOST_LETTER, clean_surname
 from ledgerlight.sources.scratch import broadcast_if_small, pin, thin_out
 
-ANCHOR = ["length", "start", "width", "anchor"]
+ANCHOR = ["length", "stretches", "anchor"]
+# A name is cut into this many parts. An intact name is tried once for each choice of them that occurs.
+PARTS = 8
 
 
 def surname_cleaning_audit(bronze: DataFrame) -> DataFrame:
@@ -34,23 +38,11 @@ def surname_repair(bronze: DataFrame) -> DataFrame:
 
     Names are never compared in pairs. An intact name has the letters at some positions blanked and
     is then looked up among the damaged names, where it can match only one. The positions to try
-    come from the damaged names with which it shares a clean stretch, the anchor.
+    come from the damaged names with which it shares the anchor: all parts that lost no letter.
     """
     is_damaged = F.col("surname").contains(LOST_LETTER)
     damaged = pin(_spellings(bronze.where(is_damaged)))
-    blanks = _anchored_blanks(damaged)
-    stretches = blanks.groupBy("length").agg(F.collect_set(F.struct("start", "width")).alias("stretches"))
-
-    blanked = F.aggregate("positions", "surname", lambda name, at: F.overlay(name, F.lit(LOST_LETTER), at))
-    tried = (
-        _spellings(bronze.where(~is_damaged))
-        .withColumn("length", F.length("surname"))
-        .join(broadcast_if_small(stretches), "length")
-        .select("surname", "row_count", "length", F.inline("stretches"))
-        .withColumn("anchor", _stretch(F.col("start")))
-        .join(blanks, ANCHOR)
-        .select(blanked.alias("surname"), F.col("surname").alias("intact"), "row_count")
-    )
+    tried = blanked_names(_spellings(bronze.where(~is_damaged)), damaged)
     most_common = F.min(F.struct(-F.col("row_count"), "intact"))["intact"]
     fits = (
         thin_out(tried, damaged, "surname")
@@ -60,6 +52,21 @@ def surname_repair(bronze: DataFrame) -> DataFrame:
     return damaged.join(fits, "surname", "left").fillna({"candidates": 0})
 
 
+def blanked_names(intact: DataFrame, damaged: DataFrame) -> DataFrame:
+    """Each ``intact`` name with letters blanked, once for every way in which a damaged one might fit it."""
+    blanks = broadcast_if_small(_anchored_blanks(damaged))
+    choices = blanks.groupBy("length").agg(F.collect_set("stretches").alias("choices"))
+    blanked = F.aggregate("positions", "surname", lambda name, at: F.overlay(name, F.lit(LOST_LETTER), at))
+    return (
+        intact.withColumn("length", F.length("surname"))
+        .join(broadcast_if_small(choices), "length")
+        .select("surname", "row_count", "length", F.explode("choices").alias("stretches"))
+        .withColumn("anchor", _anchor())
+        .join(blanks, ANCHOR)
+        .select(blanked.alias("surname"), F.col("surname").alias("intact"), "row_count")
+    )
+
+
 def _spellings(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("surname").isNotNull()).groupBy("surname").agg(F.count("*").alias("row_count"))
 
@@ -67,24 +74,27 @@ def _spellings(bronze: DataFrame) -> DataFrame:
 def _anchored_blanks(damaged: DataFrame) -> DataFrame:
     """The distinct combinations of an anchor and the positions of the lost letters.
 
-    A name cut into more stretches than it has lost letters has a clean one, and the first such is
-    its anchor. The number of stretches is a power of two, so few ways of cutting occur per length.
-    Where the anchor lies depends on the positions alone, so no fit is found twice.
+    A name that has lost a letter in every part is anchored at its first remaining letter. Where the
+    anchor lies depends on the positions alone, so no fit is found twice.
     """
-    length, width = F.col("length"), F.col("width")
     lost_at = F.transform(F.split("surname", ""), lambda letter, at: F.when(letter == LOST_LETTER, at + 1))
-    stretch_count = F.pow(F.lit(2), F.length(F.bin(F.size("positions"))))
-    starts = F.sequence(F.lit(1), length - width + 1, width)
+    cuts = [f"int(length * {part} DIV {PARTS})" for part in range(PARTS + 1)]
+    parts = F.array(*(F.expr(f"struct({low} + 1 AS start, {high} - {low} AS width)") for low, high in pairwise(cuts)))
+    clean = F.filter(parts, lambda part: (part.width > 0) & ~_letters(part).contains(LOST_LETTER))
+    first_letter = F.expr(f"struct(regexp_instr(surname, '[^{LOST_LETTER}]') AS start, 1 AS width)")
     return (
         damaged.where(clean_surname() != "")
         .withColumns({"length": F.length("surname"), "positions": F.array_compact(lost_at)})
-        .withColumn("width", F.greatest(F.lit(1), (length / stretch_count).cast("int")))
-        .withColumn("start", F.get(F.filter(starts, lambda at: ~_stretch(at).contains(LOST_LETTER)), 0))
-        .withColumn("anchor", _stretch(F.col("start")))
+        .withColumn("stretches", F.when(F.size(clean) > 0, clean).otherwise(F.array(first_letter)))
+        .withColumn("anchor", _anchor())
         .select(*ANCHOR, "positions")
         .distinct()
     )
 
 
-def _stretch(start: Column) -> Column:
-    return F.col("surname").substr(start, F.col("width"))
+def _anchor() -> Column:
+    return F.array_join(F.transform("stretches", _letters), "")
+
+
+def _letters(stretch: Column) -> Column:
+    return F.col("surname").substr(stretch.start, stretch.width)
