@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -46,7 +47,7 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     try:
         # Wrapped once per item: each job needs its own copy of the caller's job group and properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,66 +1,95 @@
-"""Rewriting a table of many small files into few large ones."""
+"""Rewriting the small files of a table into few large ones."""
 
 import logging
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerlight.session import session_with
-from ledgerlight.sources import folders
+from ledgerlight.session import run_concurrently, session_with
+from ledgerlight.sources import commits, folders
 from ledgerlight.sources.file_sizes import file_bytes_for
-from ledgerlight.sources.scans import file_count, scanned_bytes
-from ledgerlight.sources.tables import FILE_FORMATS, Table, describe, relocate
+from ledgerlight.sources.tables import FILE_FORMATS, Table, describe
 
 log = logging.getLogger(__name__)
 
-# Files are worth rewriting when on average they are this many times smaller than the target.
+# A file is worth rewriting when it is this many times smaller than the target.
 SMALL_FILE_FACTOR = 4
-# The underscore hides the compacted files from anyone who reads the table's folder by its path.
-COMPACTED_FOLDER = "_compacted"
 
 
 @dataclass(frozen=True)
 class Compaction:
+    """File counts of a table, and of each partition before and after; without partitions, of the one named ``''``."""
+
     table: str
     files_before: int
     files_after: int
+    partitions: dict[str, tuple[int, int]] = field(repr=False)
 
 
 def store(rows: DataFrame, table: Table) -> Compaction:
     """Write the rows as the table, register it and compact it."""
     table.overwrite(rows)
-    return compact_table(table.spark, table.sql_name, table.target_file_bytes)
+    return _compact(table, table.sql_name, rows.schema)
 
 
-def compact_table(spark: SparkSession, name: str, target_file_bytes: int | None = None) -> Compaction:
-    """Rewrite a registered table of small files into files near the target size, or one that suits it.
+def compact_table(
+    spark: SparkSession, name: str, target_file_bytes: int | None = None, retention_seconds: float = 0
+) -> Compaction:
+    """In each partition of a registered table, merge the files that are far below the target size.
 
-    The rows go to a new folder inside the table's own, and the name is switched over only when
-    that is complete, so a stop loses nothing. The old files stay for readers that are under way,
-    until the table is next overwritten. A table whose files are large enough is left alone.
+    Without a target, a size that suits the table is taken. Other files are neither read nor moved.
+    The merged files take the place of the small ones in the table's own folder, so readers by name
+    and by path see the same, in this application and in later ones. A stop loses nothing.
     """
-    rows = _current_rows(spark, name)
-    before, size = file_count(rows), scanned_bytes(rows)
-    file_bytes = file_bytes_for(size, target_file_bytes)
-    if before <= 1 or size / before * SMALL_FILE_FACTOR >= file_bytes:
-        return Compaction(name, before, before)
-
     entry = describe(spark, name)
-    if entry.get("provider") not in FILE_FORMATS or {"partition_columns", "num_buckets"} & entry.keys():
-        raise ValueError(f"{name} is not a plain table of Parquet or ORC files")
-    if folders.is_streamed_to(spark, entry["location"]):
-        raise ValueError(f"{name} is fed by a stream, whose later files a compacted table would miss")
-    folder = folders.join(_home_folder(entry["location"]), COMPACTED_FOLDER, folders.unique_name("files"))
-    packed = _packing_session(spark, file_bytes).table(name)
-    packed.write.format(entry["provider"]).save(folder)
-
-    unchanged = _current_rows(spark, name)
-    if (file_count(unchanged), scanned_bytes(unchanged)) != (before, size):
-        raise RuntimeError(f"{name} was written to during compaction, and keeps its present files")
-    relocate(spark, name, folder)
-    result = Compaction(name, before, file_count(_current_rows(spark, name)))
-    log.info("compacted %s from %d to %d files", name, result.files_before, result.files_after)
-    return result
+    if entry.get("provider") not in FILE_FORMATS or "num_buckets" in entry:
+        raise ValueError(f"{name} is not a table of Parquet or ORC files without buckets")
+    folders.refuse_stream_log(spark, entry["location"])
+    stored = spark.table(name).drop(*entry.get("partition_columns", [])).schema
+    place = entry["namespace"][-1], entry["table_name"], entry["location"], entry["provider"]
+    return _compact(Table(spark, *place, target_file_bytes, retention_seconds), name, stored)
+
+
+def files_per_partition(table: Table) -> Counter[str]:
+    return Counter(map(_partition_of, folders.data_files(table.spark, table.folder)))
+
+
+def _compact(table: Table, name: str, stored: StructType) -> Compaction:
+    spark = table.spark
+    commits.finish(spark, table.folder, table.retention_seconds)
+    sizes = folders.data_files(spark, table.folder)
+    file_bytes = file_bytes_for(sum(sizes.values()), table.target_file_bytes)
+    small = defaultdict(list)
+    for path, size in sizes.items():
+        if size * SMALL_FILE_FACTOR < file_bytes:
+            small[_partition_of(path)].append(path)
+    merged = {partition: paths for partition, paths in small.items() if len(paths) > 1}
+
+    def rewrite(staged: str) -> None:
+        session = _packing_session(spark, file_bytes)
+
+        def rewrite_partition(partition: str) -> None:
+            paths = [folders.literal_pattern(folders.join(table.folder, path)) for path in merged[partition]]
+            rows = session.read.load(paths, table.file_format, stored)
+            rows.write.format(table.file_format).save(folders.join(staged, partition))
+
+        run_concurrently(spark, rewrite_partition, merged)
+
+    before = after = Counter(map(_partition_of, sizes))
+    if merged:
+        replaced = [path for paths in merged.values() for path in paths]
+        change = folders.unique_name("compaction")
+        commits.add_files(spark, table.folder, change, rewrite, table.retention_seconds, replaced)
+        after = files_per_partition(table)
+        log.info("compacted %s from %d to %d files", name, before.total(), after.total())
+    spark.catalog.refreshTable(name)
+    return Compaction(name, before.total(), after.total(), {each: (before[each], after[each]) for each in before})
+
+
+def _partition_of(path: str) -> str:
+    return path.rpartition("/")[0]
 
 
 def _packing_session(spark: SparkSession, task_bytes: int) -> SparkSession:
@@ -70,13 +99,3 @@ def _packing_session(spark: SparkSession, task_bytes: int) -> SparkSession:
     """
     packing = {"maxPartitionBytes": task_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
     return session_with(spark, {f"spark.sql.files.{name}": str(value) for name, value in packing.items()})
-
-
-def _current_rows(spark: SparkSession, name: str) -> DataFrame:
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def _home_folder(location: str) -> str:
-    """The table's own folder, also when it has been compacted before."""
-    return location.partition(f"/{COMPACTED_FOLDER}/")[0]

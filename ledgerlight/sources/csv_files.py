@@ -1,10 +1,7 @@
 """Customer extracts that are delivered as CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlight import schema
-from ledgerlight.functions.csv_text import DIALECT
 from ledgerlight.sources import folders
 from ledgerlight.sources.scratch import scratch_folder
 
@@ -20,21 +17,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_COLUMN).text(path).select("_metadata.file_name", "line_text")
 
 
-def read_with_inferred_types(spark: SparkSession, path: str) -> DataFrame:
-    """Read clean files whose columns are in another order, or which have further columns.
-
-    Names come from the header, in lower case, and types from an extra pass over the files. The
-    known columns are then cast to their usual types, which turns true and false into 1 and 0, and
-    a value that cannot be cast into null.
-    """
-    rows = spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, **DIALECT)
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
-    usual = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema.EXTRACT}
-    for flag in schema.FLAGS:
-        usual[flag] = F.coalesce(usual[flag], F.col(flag).try_cast("boolean").cast("int"))
-    return rows.withColumns({name: value for name, value in usual.items() if name in rows.columns})
-
-
 def restore_files(lines: DataFrame) -> str:
     """Write an archive of lines back out as CSV files in a scratch folder, and return the folder.
 

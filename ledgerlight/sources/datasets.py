@@ -1,4 +1,4 @@
-"""The three input tables, each stored as ``<data_dir>/<name>.parquet``."""
+"""The input tables, each stored as ``<data_dir>/<name>.parquet``."""
 
 from dataclasses import dataclass
 
@@ -23,5 +23,6 @@ class Dataset:
 
 
 CUSTOMERS = Dataset("bank_customers", schema.EXTRACT)
+NEXT_CUSTOMERS = Dataset("bank_customers_next", schema.EXTRACT)
 CSV_LINES = Dataset("customer_csv_lines", schema.CSV_LINES)
 UPDATES = Dataset("customer_updates", schema.UPDATES)

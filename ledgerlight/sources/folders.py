@@ -4,9 +4,12 @@ Credentials and mounts are the business of the cluster's Hadoop configuration.
 """
 
 import re
+from contextlib import closing
+from functools import cache
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 STREAM_LOG = "_spark_metadata"
@@ -19,14 +22,24 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def name_of(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
 def unique_name(label: str) -> str:
     return f"{label}_{uuid4().hex[:16]}"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path as that file system wants it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    as_path, configuration = _hadoop(spark.sparkContext)
+    location = as_path(str(path))
+    return location.getFileSystem(configuration), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -56,9 +69,10 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, FINISHED_MARKER))
 
 
-def is_streamed_to(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder has a stream's log, through which readers see complete batches only."""
-    return exists(spark, join(folder, STREAM_LOG))
+def refuse_stream_log(spark: SparkSession, folder: str) -> None:
+    """Where Spark's file sink keeps a log, readers see only the files in that log."""
+    if exists(spark, join(folder, STREAM_LOG)):
+        raise ValueError(f"{folder} is fed by a stream's file sink, whose log would hide any other file")
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -69,6 +83,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file that a reader of the folder would read, by its path below the folder."""
+    system, location = locate(spark, folder)
+    sizes = {}
+    for status in system.listStatus(location) if system.exists(location) else ():
+        if is_hidden(name := status.getPath().getName()):
+            continue
+        if status.isFile():
+            sizes[name] = status.getLen()
+        else:
+            sizes |= {join(name, path): size for path, size in data_files(spark, join(folder, name)).items()}
+    return sizes
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """Size of everything at or below the paths that match a path or glob pattern."""
     system, location = locate(spark, pattern)
@@ -91,6 +119,26 @@ def make(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = locate(spark, source)
-    if not system.rename(location, locate(spark, target)[1]):
+    """Rename to a path that does not exist yet, making its parents."""
+    (system, location), (_, destination) = locate(spark, source), locate(spark, target)
+    if not system.exists(parent := destination.getParent()):
+        system.mkdirs(parent)
+    if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+@cache
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

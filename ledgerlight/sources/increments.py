@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.sources import folders
+from ledgerlight.sources import folders, retention
 from ledgerlight.sources.tables import Table, relocate
 
 STEP = "step"
+# A superseded step stays in place for at least so long, for the readers that are under way.
+READING_SECONDS = 600
 
 
 class _SteppedTable:
@@ -34,6 +36,11 @@ class _SteppedTable:
     def bytes_of(self, step: int) -> int:
         return folders.total_bytes(self.table.spark, folders.literal_pattern(self.folder_of(step)))
 
+    def _retire(self, steps: set[int]) -> None:
+        for step in steps:
+            retention.retire(self.table.spark, self.folder_of(step), max(self.table.retention_seconds, READING_SECONDS))
+        self.steps -= steps
+
 
 class AppendTable(_SteppedTable):
     """Holds the rows of all steps, partitioned by the column ``step``."""
@@ -49,6 +56,7 @@ class AppendTable(_SteppedTable):
     def append(self, step: int, rows: DataFrame) -> None:
         if step not in self.steps:
             self.table.writer(rows.to(self.columns)).save(self.folder_of(step))
+            retention.claim(self.table.spark, self.folder_of(step))
             self._show({step})
             self.steps.add(step)
 
@@ -56,12 +64,12 @@ class AppendTable(_SteppedTable):
         return self.table.read().where(F.col(STEP) == step)
 
     def retire_before(self, first_step: int) -> None:
-        """Take earlier steps out of the table. Their files stay."""
+        """Take earlier steps out of the table."""
         retired = {step for step in self.steps if step < first_step}
         if retired:
             partitions = ", ".join(f"PARTITION ({STEP}={step})" for step in retired)
             self.table.spark.sql(f"ALTER TABLE {self.table.sql_name} DROP IF EXISTS {partitions}")
-            self.steps -= retired
+            self._retire(retired)
 
     def _show(self, steps: set[int]) -> None:
         if steps:
@@ -96,5 +104,7 @@ class SnapshotTable(_SteppedTable):
             location = folders.qualified(self.table.spark, self.folder_of(step))
             writer.bucketBy(*self._buckets).saveAsTable(draft.sql_name, path=location)
             draft.unregister()
+        retention.claim(self.table.spark, self.folder_of(step))
         relocate(self.table.spark, self.table.sql_name, self.folder_of(step))
         self.steps.add(step)
+        self._retire(self.steps - {step})

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlight.sources import folders
+from ledgerlight.session import run_concurrently
+from ledgerlight.sources import commits, folders
+from ledgerlight.sources.figures import figures_frame
 from ledgerlight.sources.scratch import scratch_folder
 
 FILE_FORMATS = ("parquet", "orc")
@@ -17,7 +20,11 @@ FILE_FORMATS = ("parquet", "orc")
 
 @dataclass(frozen=True)
 class Table:
-    """An external table. Dropping or replacing its catalog entry never touches its files."""
+    """An external table. Dropping or replacing its catalog entry never touches its files.
+
+    Its folder is a plain table that can also be read by path. Files that this application wrote and
+    then superseded are freed after ``retention_seconds``.
+    """
 
     spark: SparkSession
     database: str
@@ -25,6 +32,7 @@ class Table:
     folder: str
     file_format: str = "parquet"
     target_file_bytes: int | None = None
+    retention_seconds: float = 0
 
     @property
     def sql_name(self) -> str:
@@ -42,10 +50,25 @@ class Table:
         return rows.write.format(self.file_format).mode("overwrite").options(**folders.MARK_WHEN_FINISHED)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's files and entry. The name is gone meanwhile, so it never shows half a table."""
-        self.unregister()
-        self.writer(rows).save(self.folder)
-        self.register(rows.schema)
+        """Replace the table's rows. The old ones stay readable until the new ones are complete, and may feed them."""
+        commits.replace_folder(self.spark, self.folder, self.writer(rows).save, self.retention_seconds)
+        if self.is_registered() and self.read().dtypes == rows.dtypes and not self._partition_columns():
+            self.spark.catalog.refreshTable(self.sql_name)
+        else:
+            self.register(rows.schema)
+
+    def append(self, load: str, rows: DataFrame) -> None:
+        """Add rows to the registered table, all or none. A load that it has taken before adds nothing."""
+        folders.refuse_stream_log(self.spark, self.folder)
+        partitions = self._partition_columns()
+        writer = self.writer(rows.to(self.read().schema)).partitionBy(*partitions)
+        commits.add_files(self.spark, self.folder, load, writer.save, self.retention_seconds)
+        if partitions:
+            self.spark.catalog.recoverPartitions(self.sql_name)
+        self.spark.catalog.refreshTable(self.sql_name)
+
+    def has_load(self, load: str) -> bool:
+        return commits.has_change(self.spark, self.folder, load)
 
     def register(self, columns: StructType, location: str | None = None, layout: str = "") -> None:
         """Enter the table in the catalog, in place of any earlier entry.
@@ -58,11 +81,29 @@ class Table:
         self.spark.sql(f"CREATE TABLE {self.sql_name} ({listed}) USING {self.file_format} {layout} LOCATION {where}")
 
     def attach(self) -> Table:
-        """Register what an earlier application wrote or streamed to the folder, unless the catalog has it."""
+        """Open what an earlier application left in the folder, and register it unless the catalog has it."""
+        commits.finish(self.spark, self.folder, self.retention_seconds)
         if not self.spark.catalog.tableExists(self.sql_name):
-            if not (folders.is_finished(self.spark, self.folder) or folders.is_streamed_to(self.spark, self.folder)):
+            some_file = next(iter(folders.data_files(self.spark, self.folder)), None)
+            if some_file is None or not folders.is_finished(self.spark, self.folder):
                 raise FileNotFoundError(f"{self.folder} holds no complete table")
-            self.register(self.spark.read.load(self.folder, self.file_format).schema)
+            partitions = [level.partition("=")[0] for level in some_file.split("/")[:-1]]
+            self.register(self.spark.read.load(self.folder, self.file_format).schema, layout=_partitioned(partitions))
+        if self._partition_columns():
+            self.spark.catalog.recoverPartitions(self.sql_name)
+        self.spark.catalog.refreshTable(self.sql_name)
+        return self
+
+    def attach_or_create(self, columns: StructType, partitions: Sequence[str] = ()) -> Table:
+        """Like :meth:`attach`, but where there is no table yet, begin an empty one."""
+        try:
+            return self.attach()
+        except FileNotFoundError:
+            if folders.data_files(self.spark, self.folder):
+                raise
+        folders.make(self.spark, self.folder)
+        self.register(columns, layout=_partitioned(partitions))
+        self.append("empty", figures_frame(self.spark, [], columns.toNullable().toDDL()))
         return self
 
     def register_view(self, query: str) -> None:
@@ -79,6 +120,9 @@ class Table:
         location = describe(self.spark, self.sql_name).get("location")
         return location is not None and folders.contains(self.spark, self.folder, location)
 
+    def _partition_columns(self) -> list[str]:
+        return describe(self.spark, self.sql_name).get("partition_columns", [])
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -92,6 +136,7 @@ class Warehouse:
     database: str = "default"
     file_format: str = "parquet"
     target_file_bytes: int | None = None
+    retention_seconds: float = 0
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -108,9 +153,15 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_identifier(self.database)} LOCATION {home}")
         return self
 
+    def attach(self) -> Warehouse:
+        """Open the layers that an earlier application stored."""
+        run_concurrently(self.spark, Table.attach, self.create().layers())
+        return self
+
     def table(self, name: str, subfolder: str | None = None) -> Table:
         folder = folders.join(self.folder, subfolder or name)
-        return Table(self.spark, self.database, name, folder, self.file_format, self.target_file_bytes)
+        files = self.file_format, self.target_file_bytes, self.retention_seconds
+        return Table(self.spark, self.database, name, folder, *files)
 
     @property
     def bronze(self) -> Table:
@@ -127,6 +178,11 @@ class Warehouse:
     def gold(self, number: int) -> Table:
         return self.table(f"gold_kpi_{number}", folders.join("gold", kpi_folder_name(number)))
 
+    def layers(self) -> list[Table]:
+        """Bronze, silver, and the gold tables that have a folder."""
+        names = (name for name in folders.children(self.spark, self.gold_folder) if not folders.is_hidden(name))
+        return [self.bronze, self.silver, *(self.gold(int(name.removeprefix("kpi"))) for name in names)]
+
 
 def kpi_folder_name(number: int) -> str:
     return f"kpi{number}"
@@ -148,3 +204,7 @@ def sql_identifier(name: str) -> str:
 
 def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partitioned(columns: Sequence[str]) -> str:
+    return f"PARTITIONED BY ({', '.join(map(sql_identifier, columns))})" if columns else ""

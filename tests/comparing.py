@@ -14,7 +14,7 @@ from ledgerlight.sources import datasets
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for dataset in (datasets.CUSTOMERS, datasets.CSV_LINES, datasets.UPDATES):
+    for dataset in (datasets.CUSTOMERS, datasets.NEXT_CUSTOMERS, datasets.CSV_LINES, datasets.UPDATES):
         path = Path(dataset.path(data_dir))
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {dataset.name} AS FROM '{files}'")

@@ -154,9 +154,11 @@ def write_csv(path: Path, lines: Sequence[str]) -> str:
 def write_tables(
     folder: Path, extract: Sequence[dict] = (), updates: Sequence[dict] = (), lines: Sequence[str] = ()
 ) -> str:
-    """Store the three input tables in the folder, and return it."""
+    """Store the input tables in the folder, and return it. The next extract lacks some rows and has some updates."""
+    following = [row for row in extract if row["rownumber"] % 7]
+    following += [{**row, "rownumber": 10**6 + number} for number, row in enumerate(updates[::4])]
     tables = (datasets.CUSTOMERS, extract), (datasets.UPDATES, updates), (datasets.CSV_LINES, numbered_lines(lines))
-    for dataset, rows in tables:
+    for dataset, rows in (*tables, (datasets.NEXT_CUSTOMERS, following)):
         write_parquet(Path(dataset.path(str(folder))), rows, dataset.columns)
     return str(folder)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -20,11 +21,13 @@ def failing_halfway(rows: DataFrame, at: Column) -> DataFrame:
 
 
 @contextmanager
-def stopped_at(owner: object, name: str, once_done: bool = False) -> Iterator[None]:
-    """Expect the block to stop when it calls the named function, or just after that call."""
-    real = getattr(owner, name)
+def stopped_at(owner: object, name: str, once_done: bool = False, passing: int = 0) -> Iterator[None]:
+    """Expect the block to stop when it calls the named function, or just after that call. Some calls may pass."""
+    real, calls = getattr(owner, name), count()
 
     def stop(*arguments, **options):
+        if next(calls) < passing:
+            return real(*arguments, **options)
         if once_done:
             real(*arguments, **options)
         raise Stop("stopped by the test")

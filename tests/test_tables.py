@@ -1,5 +1,6 @@
 """Stored tables, their file sizes, and scratch space."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.session import run_concurrently, session_with
-from ledgerlight.sources import compaction, folders, scratch
+from ledgerlight.sources import commits, folders, increments, retention, scratch
 from ledgerlight.sources.compaction import compact_table
 from ledgerlight.sources.file_sizes import sized_for_writing, wanted_files
 from ledgerlight.sources.increments import AppendTable, SnapshotTable
@@ -51,6 +52,39 @@ def test_half_a_table_is_never_shown(spark, warehouse):
         warehouse.silver.attach()
 
 
+def test_a_failed_overwrite_leaves_the_old_rows_readable_in_every_way(spark, warehouse, reopen):
+    table = warehouse.silver
+    table.overwrite(spark.range(2))
+    with pytest.raises(PySparkException):
+        table.overwrite(failing_halfway(spark.range(100), F.col("id") == 99))
+    for rows in (table.read(), spark.read.parquet(table.folder), reopen().silver.attach().read()):
+        assert tuples(rows) == [(0,), (1,)]
+    table.overwrite(table.read().withColumn("id", F.col("id") + 10))
+    assert tuples(table.read()) == [(10,), (11,)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_an_overwrite_that_stops_between_its_renames_leaves_one_whole_table(spark, reopen, renames):
+    reopen().silver.overwrite(spark.range(2))
+    with stopped_at(folders, "move", passing=renames):
+        reopen().silver.overwrite(spark.range(5, 6))
+    assert tuples(reopen().silver.attach().read()) == ([(5,)] if renames else [(0,), (1,)])
+
+
+def test_only_the_applications_own_files_are_freed_and_only_after_their_retention(spark, reopen, monkeypatch):
+    def left():
+        return sorted(spark.read.parquet(folder).count() for folder in commits.leftovers(spark, table.folder))
+
+    table = reopen(retention_seconds=60).silver
+    spark.range(1).write.parquet(table.folder)
+    for rows in (2, 3):
+        table.overwrite(spark.range(rows))
+    assert left() == [1, 2]
+    monkeypatch.setattr(retention, "time", SimpleNamespace(monotonic=lambda: time.monotonic() + 61))
+    table.attach()
+    assert left() == [1]
+
+
 def test_files_grow_in_size_and_number_with_the_table():
     sizes = [0, 2**20, 100 * 2**20, 2**30, 2**40]
     assert [wanted_files(size) for size in sizes] == [1, 1, 10, 32, 8192]
@@ -78,12 +112,35 @@ def test_compaction_gives_even_files_where_a_few_hold_most_rows(spark, warehouse
     assert sum(rows_per_file) == 80_060 and len(rows_per_file) <= 5 and max(rows_per_file) < 21_000
 
 
-def test_a_stopped_compaction_loses_nothing(spark, scattered):
+def test_large_files_do_not_hide_small_ones_and_stay_untouched(spark, warehouse):
+    table = warehouse.table("mixed")
+    table.overwrite(spark.range(0, 120_000, 1, 6).union(spark.range(0, 8, 1, 8)).select(F.xxhash64("id").alias("id")))
+    large = {path for path, size in folders.data_files(spark, table.folder).items() if size >= 150_000}
+    assert (len(large), compact_table(spark, table.sql_name, 150_000).files_after) == (6, 7)
+    assert large < folders.data_files(spark, table.folder).keys()
+
+
+def test_compaction_and_later_inserts_outlast_the_catalog(spark, scattered, reopen):
+    compact_table(spark, scattered.sql_name)
+    spark.range(0, 10, 1, 1).write.insertInto(scattered.sql_name)
+    for rows in (reopen().table("scattered").attach().read(), spark.read.parquet(scattered.folder)):
+        assert (len(rows.inputFiles()), rows.count()) == (2, 64_010)
+
+
+def test_each_partition_is_compacted_on_its_own(spark, warehouse):
+    name = warehouse.table("by_kind").sql_name
+    rows = spark.range(0, 90, 1, 5).selectExpr("id", "array('a b', 'x/[y]', NULL)[int(id % 3)] AS kind")
+    rows.write.partitionBy("kind").saveAsTable(name)
+    assert list(compact_table(spark, name).partitions.values()) == [(5, 1)] * 3
+    assert_same_rows(spark.table(name), rows)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 9])
+def test_a_stopped_compaction_loses_nothing(spark, scattered, renames):
     before = tuples(scattered.read())
-    with stopped_at(compaction, "relocate"):
+    with stopped_at(folders, "move", passing=renames):
         compact_table(spark, scattered.sql_name)
-    spark.catalog.refreshTable(scattered.sql_name)
-    assert tuples(scattered.read()) == before
+    assert tuples(scattered.attach().read()) == before
     assert compact_table(spark, scattered.sql_name).files_after == 1
     assert tuples(scattered.read()) == before
 
@@ -109,6 +166,16 @@ def test_a_snapshot_can_be_computed_from_the_one_before(spark, reopen):
     assert tuples(SnapshotTable(reopen().table("latest"), table.columns).table.read()) == [(10,), (11,)]
 
 
+def test_a_superseded_snapshot_outlasts_its_readers_and_is_then_freed(spark, warehouse, monkeypatch):
+    table = SnapshotTable(warehouse.table("latest"), spark.range(0).schema)
+    for step in (0, 1):
+        table.publish(step, spark.range(step + 1))
+    assert spark.read.parquet(table.folder_of(0)).count() == 1
+    monkeypatch.setattr(increments, "READING_SECONDS", 0)
+    table.publish(2, spark.range(3))
+    assert not folders.exists(spark, table.folder_of(1)) and table.table.read().count() == 3
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     folder = scratch.scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
