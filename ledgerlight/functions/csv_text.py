@@ -4,9 +4,11 @@ Spark's CSV parser splits the line. Typing is stricter than Spark's casts, which
 padded numbers, ``NaN``, ``1d`` or ``yes``: a field has to look like its type, or it becomes null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from ledgerlight import schema
 
@@ -14,6 +16,9 @@ WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 TRUTH_WORD = r"\A(?i:true|false)\z"
 BLANK_OR_HEADER = r"\A(?: *+\z|(?i:rownumber),)"
+# A header of any layout: a line in which two fields are names of the extract's columns.
+_KNOWN_NAME = f'"?(?i:{"|".join(schema.EXTRACT.names)})"?'
+ANY_HEADER = rf"(?:\A|,){_KNOWN_NAME},(?:.*,)?{_KNOWN_NAME}(?:,|\z)"
 
 MISSHAPEN_LINE = "misshapen_line"
 # A quote is escaped by doubling it and by nothing else. At Spark's own limit on the number of
@@ -26,12 +31,12 @@ def is_data_line(line: Column) -> Column:
     return ~line.rlike(BLANK_OR_HEADER)
 
 
-def split_fields(line: Column) -> Column:
-    """A struct with the text of each extract column; empty and missing fields are null.
+def split_fields(line: Column, names: Sequence[str] = schema.EXTRACT.names) -> Column:
+    """A struct with the text of each column; empty and missing fields are null.
 
     Its extra field ``MISSHAPEN_LINE`` is null unless the line has too few or too many fields.
     """
-    as_text = ", ".join(f"{name} string" for name in [*schema.EXTRACT.names, MISSHAPEN_LINE])
+    as_text = ", ".join(f"`{name.replace('`', '``')}` string" for name in [*names, MISSHAPEN_LINE])
     return F.from_csv(line, as_text, {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN_LINE})
 
 
@@ -39,6 +44,8 @@ def typed_value(text: Column, field: StructField) -> Column:
     """The text as a value of the field's type, or null if it cannot be read as one."""
     if field.dataType == StringType():
         return text
+    if field.dataType == BooleanType():
+        return F.when(text.rlike(TRUTH_WORD), text.try_cast("boolean"))
     if field.dataType == DoubleType():
         amount = text.try_cast("double")
         return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(amount) < float("inf")), amount)

@@ -4,11 +4,13 @@ The input has one row per line, with the text in ``line_text``. Apart from the s
 this is row by row, so it needs no shuffle and works on a stream too.
 """
 
+import csv
 import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField
 
 from ledgerlight import schema
 from ledgerlight.functions import csv_text
@@ -26,6 +28,28 @@ def to_bronze(lines: DataFrame) -> DataFrame:
     return fields.select(*csv_text.typed_columns(F.col("fields")))
 
 
+def to_bronze_by_header(lines: DataFrame) -> DataFrame:
+    """Like :func:`to_bronze`, for files whose columns are in another order or which have further ones.
+
+    Names come from the header, in lower case, and all headers must agree. Known columns are typed as
+    always. Each further one gets the narrowest type that fits all its values, which takes another pass.
+    """
+    line = F.col("line_text")
+    headers = lines.where(line.rlike(csv_text.ANY_HEADER)).select(F.lower(line)).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"the files have different headers: {headers[0][0]} and {headers[1][0]}")
+    names = next(csv.reader(headers[0])) if headers else schema.EXTRACT.names
+    data = lines.where(~line.rlike(csv_text.ANY_HEADER) & (F.trim(line) != ""))
+    split, fields = data.select(csv_text.split_fields(line, names).alias("fields")), F.col("fields")
+
+    types = {field.name: field.dataType for field in schema.EXTRACT}
+    if further := [name for name in names if name not in types]:
+        found = split.agg(*(_narrowest_type(_fitting_types(fields[name])) for name in further)).first()
+        types |= dict(zip(further, map(DataType.fromDDL, found)))
+    columns = (StructField(name, types[name]) for name in names)
+    return split.select(*(csv_text.typed_value(fields[each.name], each).alias(each.name) for each in columns))
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed columns, its ``verdict`` and, if rejected, the first ``reason``.
 
@@ -82,12 +106,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     # Each file counts for itself and for the whole, which is also reported when there is no file.
     scopes = per_file.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
     whole = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS place")
-    narrowest = (F.when(F.bit_and("types").bitwiseAND(bit) != 0, name) for name, bit in TYPE_BITS.items())
     values = F.sum(F.when(F.col("types").isNotNull(), F.col("count")).otherwise(0))
     return (
         scopes.unionByName(whole, allowMissingColumns=True)
         .groupBy("file_name", F.lit(names)[F.col("place")].alias("column_name"))
-        .agg(F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"), values.alias("value_count"))
+        .agg(_narrowest_type(F.col("types")).alias("inferred_type"), values.alias("value_count"))
     )
 
 
@@ -97,6 +120,12 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.when(csv_text.is_data_line(line), csv_text.split_fields(line)))
 
 
+def _narrowest_type(fitting: Column) -> Column:
+    """An aggregate: the name of the first type that is in every set."""
+    common = (F.when(F.bit_and(fitting).bitwiseAND(bit) != 0, name) for name, bit in TYPE_BITS.items())
+    return F.coalesce(*common, F.lit("string"))
+
+
 def _fitting_types(text: Column) -> Column:
     """The set of types that the text fits. Words and short numbers, nearly all fields, are told cheaply."""
     as_double = TYPE_BITS["double"]

@@ -2,7 +2,7 @@
 
 from enum import StrEnum
 
-from ledgerlight.operators.deliveries import to_bronze
+from ledgerlight.operators.deliveries import to_bronze, to_bronze_by_header
 from ledgerlight.operators.silver import to_silver
 from ledgerlight.plans.quarantine import load_with_quarantine
 from ledgerlight.sources import csv_files, folders
@@ -21,7 +21,7 @@ class CsvMode(StrEnum):
     """How CSV files are read.
 
     ``LENIENT`` keeps every line and turns what cannot be read into null. ``STRICT`` sets unsound lines
-    aside in a quarantine table. ``INFERRED`` takes the columns from the header of clean files.
+    aside in a quarantine table. ``INFERRED`` is lenient, and takes the columns from the header.
     """
 
     LENIENT = "lenient"
@@ -33,13 +33,11 @@ def ingest_bronze(csv_path: str, warehouse: Warehouse, mode: CsvMode = CsvMode.L
     """Store the records of the CSV files, typed but not cleaned, as the bronze table."""
     spark, bronze = warehouse.spark, warehouse.bronze
     folders.require_apart(spark, csv_path, bronze.folder)
+    lines = csv_files.read_lines(spark, csv_path)
     if mode == CsvMode.STRICT:
-        load_with_quarantine(csv_files.read_lines(spark, csv_path), warehouse)
-        return compact_table(spark, bronze.sql_name, bronze.target_file_bytes)
-    if mode == CsvMode.INFERRED:
-        rows = csv_files.read_with_inferred_types(spark, csv_path)
-    else:
-        rows = to_bronze(csv_files.read_lines(spark, csv_path))
+        load_with_quarantine(lines, warehouse)
+        return compact_table(spark, bronze.sql_name, bronze.target_file_bytes, bronze.retention_seconds)
+    rows = to_bronze_by_header(lines) if mode == CsvMode.INFERRED else to_bronze(lines)
     size = folders.total_bytes(spark, csv_path)
     effort = size + FILE_OPENING_BYTES * file_count(rows)
     return store(sized_for_writing(rows, effort, size * COLUMNAR_SHARE_OF_CSV, bronze.target_file_bytes), bronze)
@@ -47,6 +45,6 @@ def ingest_bronze(csv_path: str, warehouse: Warehouse, mode: CsvMode = CsvMode.L
 
 def build_silver(warehouse: Warehouse) -> Compaction:
     """Store the bronze table, with cleaned surnames and age groups, as the silver table."""
-    bronze = warehouse.bronze.read()
+    bronze = warehouse.bronze.attach().read()
     size = scanned_bytes(bronze)
     return store(sized_for_writing(to_silver(bronze), size, size, warehouse.target_file_bytes), warehouse.silver)

@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from ledgerlight import schema
 from ledgerlight.operators.deliveries import judge_lines
-from ledgerlight.sources import folders
+from ledgerlight.sources.scratch import pin, short_lived_scratch
 from ledgerlight.sources.tables import Table, Warehouse, sql_identifier
 
 
@@ -21,24 +20,17 @@ def load_with_quarantine(lines: DataFrame, warehouse: Warehouse) -> ValidatedLoa
     """Replace the bronze table by the accepted rows, and the quarantine by the rejected lines.
 
     The quarantine keeps every column of ``lines``, so whatever these say about a line's origin.
-    Each line is parsed once: a single write sorts the lines into a folder per verdict, and each
-    table is registered on its folder with its own columns.
+    Each line is parsed once, and only the cells that its verdict needs are kept for the two writes.
     """
-    judged = warehouse.table("judged_lines")
-    tables = {"accepted": warehouse.bronze, "rejected": warehouse.table("quarantined_lines")}
-    columns = {"accepted": schema.EXTRACT.names, "rejected": [*lines.columns, "reason"]}
+    tables = {"rejected": warehouse.table("quarantined_lines"), "accepted": warehouse.bronze}
+    columns = {"rejected": [*lines.columns, "reason"], "accepted": schema.EXTRACT.names}
     own_cells = (
         f"if(verdict = '{verdict}', {name}, NULL) AS {name}"
         for verdict, names in columns.items()
         for name in map(sql_identifier, names)
     )
-    rows = judge_lines(lines).selectExpr("verdict", *own_cells)
-
-    for table in tables.values():
-        table.unregister()
-    judged.writer(rows).option("partitionOverwriteMode", "static").partitionBy("verdict").save(judged.folder)
-    for verdict, table in tables.items():
-        location = folders.join(judged.folder, f"verdict={verdict}")
-        folders.make(warehouse.spark, location)
-        table.register(StructType([rows.schema[name] for name in columns[verdict]]), location)
+    with short_lived_scratch(warehouse.spark):
+        judged = pin(judge_lines(lines).selectExpr("verdict", *own_cells))
+        for verdict, table in tables.items():
+            table.overwrite(judged.where(judged.verdict == verdict).select(*map(sql_identifier, columns[verdict])))
     return ValidatedLoad(tables["accepted"], tables["rejected"])

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from ledgerlight import schema
 from ledgerlight.operators import deliveries, drift
 from ledgerlight.operators.silver import to_silver
-from ledgerlight.plans.layers import ingest_bronze
+from ledgerlight.plans.layers import CsvMode, ingest_bronze
 from ledgerlight.plans.quarantine import load_with_quarantine
 from ledgerlight.queries.inputs import read_silver, silver_sql
 from ledgerlight.sources.csv_files import restore_files
@@ -50,6 +50,16 @@ def bronze_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_FROM_CSV_SQL = f"SELECT {_TYPED} FROM ({_SPLIT_LINES_SQL}) WHERE fields IS NOT NULL"
 
 
+def bronze_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze table after ingesting the CSV files as they are, with whatever columns their header names."""
+    warehouse = Warehouse.scratch(spark)
+    ingest_bronze(restore_files(CSV_LINES.read(spark, data_dir)), warehouse, CsvMode.INFERRED)
+    return warehouse.bronze.read()
+
+
+BRONZE_BY_HEADER_SQL = BRONZE_FROM_CSV_SQL
+
+
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a strict load sets aside, each with its origin and the reason."""
     return load_with_quarantine(CSV_LINES.read(spark, data_dir), Warehouse.scratch(spark)).quarantine.read()

@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from ledgerlight.operators import deliveries
+from ledgerlight.plans.layers import CsvMode, ingest_bronze
 from ledgerlight.plans.quarantine import load_with_quarantine
 from ledgerlight.sources import csv_files
 from tests.comparing import column, tuples
@@ -86,9 +87,21 @@ def test_files_with_a_byte_order_mark_and_windows_line_ends_are_read(spark, tmp_
     assert column(deliveries.to_bronze(csv_files.read_lines(spark, str(path))), "exited") == [1]
 
 
-def test_inference_takes_columns_from_the_header(spark, tmp_path):
-    path = tmp_path / "other_layout.csv"
-    path.write_text("Branch,Age,HasCrCard,Surname,Balance\n12,,true,O'Hill,0\n13,40,false,A?h,7\n")
-    rows = csv_files.read_with_inferred_types(spark, str(path))
-    assert [kind for _, kind in rows.dtypes] == ["int", "int", "int", "string", "double"]
-    assert tuples(rows) == [(12, None, 1, "O'Hill", 0.0), (13, 40, 0, "A?h", 7.0)]
+def test_a_strict_load_after_a_lenient_one_outlasts_the_catalog(warehouse, reopen, tmp_path):
+    ingest_bronze(write_csv(tmp_path / "old.csv", [csv_line(surname="Old")]), warehouse)
+    ingest_bronze(write_csv(tmp_path / "new.csv", [csv_line(surname="New"), "broken"]), warehouse, CsvMode.STRICT)
+    assert column(reopen().bronze.attach().read(), "surname") == ["New"]
+    assert tuples(reopen().table("quarantined_lines").attach().read()) == [("new.csv", "broken", "field_count")]
+
+
+def test_known_columns_are_typed_strictly_and_only_further_ones_are_inferred(spark):
+    header = "Branch,Age,HasCrCard,Surname,Balance,Fee Rate,Vip"
+    texts = [header, "12,42.7,true,O'Hill,NaN,1,TRUE", "", header.lower(), "13,40,Y,A?h,7,0.5,"]
+    rows = deliveries.to_bronze_by_header(lines_frame(spark, texts))
+    assert [kind for _, kind in rows.dtypes] == ["int", "int", "int", "string", "double", "double", "boolean"]
+    assert tuples(rows) == [(12, None, 1, "O'Hill", None, 1.0, True), (13, 40, None, "A?h", 7.0, 0.5, None)]
+
+
+def test_files_of_different_layouts_are_refused(spark):
+    with pytest.raises(ValueError, match="different headers"):
+        deliveries.to_bronze_by_header(lines_frame(spark, [HEADER, "Age,Surname"]))
