@@ -4,10 +4,12 @@ An update carries a customer's whole new record or deletes it. Updates take effe
 ``changed_at``, then ``update_id``; when and how often they arrived plays no part.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.customers import clean_surname
+from ledgerlight.functions.customers import age_group, clean_surname
 from ledgerlight.functions.dates import utc_month
 from ledgerlight.functions.money import Tally, difference
 from ledgerlight.operators.reports import head_counts, sums
@@ -33,9 +35,9 @@ def extract_records(extract: DataFrame) -> DataFrame:
     return update_records(extract.where(F.col("customerid").isNotNull()).withColumns(as_updates))
 
 
-def update_records(updates: DataFrame) -> DataFrame:
-    """The updates with cleaned surnames, in ``RECORD_COLUMNS``."""
-    return updates.withColumn("surname", clean_surname()).selectExpr(*RECORD_COLUMNS)
+def update_records(updates: DataFrame, *further: str) -> DataFrame:
+    """The updates with cleaned surnames, in ``RECORD_COLUMNS`` and any further columns."""
+    return updates.withColumn("surname", clean_surname()).selectExpr(*RECORD_COLUMNS, *further)
 
 
 def deciding_records(records: DataFrame, *per: str) -> DataFrame:
@@ -43,12 +45,44 @@ def deciding_records(records: DataFrame, *per: str) -> DataFrame:
     return last_per_key(records, ["customerid", *per], UPDATE_ORDER)
 
 
+def state() -> Column:
+    """A record's attributes as a struct; null for a deletion."""
+    return F.when(~F.col("is_deleted"), F.struct(*ATTRIBUTES))
+
+
+def differing_attributes(one: Column, other: Column) -> Column:
+    """The names of the attributes in which two states differ, in alphabetical order and joined by commas."""
+    return F.concat_ws(",", *(F.when(~one[name].eqNullSafe(other[name]), name) for name in sorted(ATTRIBUTES)))
+
+
+def customers_as_of(
+    extract: DataFrame, updates: DataFrame, instant: datetime, heavy_rows: int = HEAVY_ROWS
+) -> DataFrame:
+    """The customers at an instant, once on the ``basis`` of what was ``actual`` and once of what was ``known``.
+
+    An update is actual once it has taken effect, and known once it has also been received. An instant
+    without a time zone is UTC. Both tables come from one shuffle.
+    """
+    at = F.lit(instant.replace(tzinfo=instant.tzinfo or UTC).isoformat()).cast("timestamp")
+    counted = updates.where(F.col("changed_at") <= at).withColumn("is_known", F.col("received_at") <= at)
+    records = extract_records(extract).withColumn("is_known", F.lit(True)).union(update_records(counted, "is_known"))
+    from_last = Window.partitionBy("customerid").orderBy(*map(F.desc, UPDATE_ORDER))
+    bases = F.array(F.when(F.row_number().over(from_last) == 1, "actual"), F.when(F.col("is_known"), "known"))
+    return (
+        KeyedRows.split(records, "customerid", heavy_rows)
+        .aggregate(lambda rows: deciding_records(rows, "is_known").withColumn("bases", F.array_compact(bases)))
+        .rows()
+        .where(~F.col("is_deleted"))
+        .withColumns({"age_group": age_group(), "update_id": F.expr("if(changed_at IS NULL, NULL, update_id)")})
+        .select(F.explode("bases").alias("basis"), "customerid", *ATTRIBUTES, "age_group", "update_id", "changed_at")
+    )
+
+
 def before_and_after(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """Each updated customer's attributes in the extract and now, as structs that are null if absent."""
-    attributes = F.when(~F.col("is_deleted"), F.struct(*ATTRIBUTES))
     originals = thin_out(extract_records(extract), pin(updates.select("customerid").distinct()), "customerid")
-    before = deciding_records(originals).select("customerid", attributes.alias("before"))
-    after = deciding_records(update_records(updates)).select("customerid", attributes.alias("after"))
+    before = deciding_records(originals).select("customerid", state().alias("before"))
+    after = deciding_records(update_records(updates)).select("customerid", state().alias("after"))
     return after.join(before, "customerid", "left")
 
 
@@ -56,14 +90,13 @@ def customer_change_report(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """Who was added, removed or changed since the extract, in which columns, and by what balance."""
     before, after = F.col("before"), F.col("after")
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(ATTRIBUTES)]
     return (
         before_and_after(extract, updates)
         .where(~before.eqNullSafe(after))
         .select(
             "customerid",
             change_type.alias("change_type"),
-            F.when(change_type == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.when(change_type == "changed", differing_attributes(before, after)).alias("changed_columns"),
             difference(after["balance"], before["balance"]).alias("balance_change"),
         )
     )
@@ -77,14 +110,13 @@ def customer_history(extract: DataFrame, updates: DataFrame, heavy_rows: int = H
     and a deletion leaves a gap.
     """
     present = ~F.col("is_deleted")
-    state = F.struct(F.when(present, F.struct(*ATTRIBUTES)).alias("attributes"))
     records = extract_records(extract).unionByName(update_records(updates))
     return (
         KeyedRows.split(records, "customerid", heavy_rows)
         .aggregate(lambda rows: deciding_records(rows, "changed_at"))
         .ordered_by("changed_at")
-        .with_windows(earlier=Previous(state))
-        .where(~state["attributes"].eqNullSafe(F.col("earlier.attributes")))
+        .with_windows(earlier=Previous(F.struct(state().alias("attributes"))))
+        .where(~state().eqNullSafe(F.col("earlier.attributes")))
         .with_windows(version=RunningCount(present), valid_to=Next("changed_at"))
         .rows()
         .where(present)

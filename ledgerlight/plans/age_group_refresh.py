@@ -1,21 +1,20 @@
 """Age-group figures that are refreshed after each load of updates and kept as they were published."""
 
-import logging
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlight.functions.dates import utc_month
 from ledgerlight.functions.money import Tally
+from ledgerlight.operators.changes import UPDATE_ORDER
 from ledgerlight.operators.reports import head_counts
 from ledgerlight.plans.customer_table import CustomerTable
-from ledgerlight.sources.increments import AppendTable
+from ledgerlight.sources.increments import STEP, AppendTable
 from ledgerlight.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 COUNTS = ("customers", "card_holders", "active_members")
 INPUTS = ("age_group", "hascrcard", "isactivemember", "balance")
 PUBLISHED = ("load_month", "age_group", *COUNTS, "average_balance")
@@ -44,36 +43,63 @@ class AgeGroupRefresh:
             self._last_month = self._figures.table.read().agg(F.max("load_month")).first()[0]
 
     def refresh(self, load_month: date, updates: DataFrame) -> None:
-        """Take in a load and publish its figures. A month up to the last published one is left as it is.
+        """Take in a load and publish its figures.
 
-        The figures cover every change since the previous publication, so a run that stopped between
-        taking in a load and publishing it is made good by the next call.
+        Published figures never change. Updates for a month that has them are taken in all the same,
+        and count from the next publication on. A run that stopped between taking in a load and
+        publishing it is made good by the next call.
         """
-        if self._last_month is not None and load_month <= self._last_month:
-            log.info("skipped the load of %s: figures are published up to %s", load_month, self._last_month)
+        self._customers.append(updates, F.lit(load_month))
+        self._publish()
+
+    def catch_up(self, updates: DataFrame) -> None:
+        """Like :meth:`refresh` for each UTC month of ``received_at``, but looking up the customers only once."""
+        self._customers.append(updates, utc_month("received_at"))
+        self._publish()
+
+    def _publish(self) -> None:
+        records, published = self._customers.records, self._figures.last_step or 0
+        pending = records.changes.table.read().where(F.col(STEP) > published)
+        months = sorted(month for (month,) in pending.select("load_month").distinct().collect())
+        months = [month for month in months if self._last_month is None or month > self._last_month]
+        if not months:
             return
-        self._customers.append(updates)
-        figures = self._contributions().groupBy("age_group").agg(*self._signed_sums)
-        self._figures.append(self._customers.last_step, figures.withColumn("load_month", F.lit(load_month)))
-        self._last_month = load_month
-        self._customers.fold_if_due()
-
-    def _contributions(self) -> DataFrame:
-        """Partial figures whose sum, each taken with its ``sign``, is the current state."""
-        published = self._figures.last_step
-        if published is None:
-            return self._figures_per_sign(self._customers.read().selectExpr("1 AS sign", *INPUTS))
-        moved = (
-            self._customers.moves_since(published, INPUTS)
-            .selectExpr("stack(2, -1, before, 1, after) AS (sign, state)")
-            .where("state IS NOT NULL")
-            .selectExpr("sign", "state.*")
+        opening = self._opening_figures(published).withColumn("since", F.lit(months[0]))
+        moves = self._moves(records.stored_records(pending.select("customerid")), published, months[0])
+        figures = (
+            moves.groupBy("age_group", "sign", "since")
+            .agg(*self._partial_figures)
+            .unionByName(opening)
+            .withColumn("load_month", F.explode(F.lit(months)))
+            .where("load_month >= since")
+            .groupBy("load_month", "age_group")
+            .agg(*self._signed_sums)
         )
-        previous = self._figures.read_step(published).selectExpr("age_group", "1 AS sign", *COUNTS, "balances")
-        return self._figures_per_sign(moved).unionByName(previous)
+        self._figures.append(records.last_step, figures)
+        self._last_month = months[-1]
+        records.fold_if_due()
 
-    def _figures_per_sign(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("age_group", "sign").agg(*self._partial_figures)
+    def _opening_figures(self, published: int) -> DataFrame:
+        if published:
+            figures = self._figures.read_step(published).where(F.col("load_month") == self._last_month)
+        else:
+            figures = self._customers.records.base.table.read().groupBy("age_group").agg(*self._partial_figures)
+        return figures.selectExpr("age_group", "1 AS sign", *COUNTS, "balances")
+
+    @staticmethod
+    def _moves(records: DataFrame, published: int, first_month: date) -> DataFrame:
+        """For each customer and month with an update: the state before with ``sign`` -1, and the one after with 1."""
+        since = F.when(F.col(STEP) > published, F.greatest("load_month", F.lit(first_month))).alias("since")
+        record = F.struct(*UPDATE_ORDER, F.when(~F.col("is_deleted"), F.struct(*INPUTS)).alias("state"))
+        by_month = Window.partitionBy("customerid").orderBy("since")
+        before, after = (F.max(record).over(by_month.rowsBetween(Window.unboundedPreceding, end)) for end in (-1, 0))
+        return (
+            records.select("*", since)
+            .select("since", before.alias("before"), after.alias("after"))
+            .selectExpr("since", "stack(2, -1, before.state, 1, after.state) AS (sign, state)")
+            .where("since IS NOT NULL AND state IS NOT NULL")
+            .select("since", "sign", "state.*")
+        )
 
     @cached_property
     def _partial_figures(self) -> list[Column]:

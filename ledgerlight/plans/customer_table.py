@@ -1,28 +1,23 @@
 """A stored silver table with one row per customer, kept current by loads of updates."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ledgerlight import schema
 from ledgerlight.functions.customers import age_group
 from ledgerlight.functions.dates import in_utc_month, utc_month
 from ledgerlight.operators import changes
 from ledgerlight.operators.skew import KeyedRows
-from ledgerlight.sources import folders
+from ledgerlight.plans.latest_records import FOLD_SHARE, LatestRecords
 from ledgerlight.sources.file_sizes import lasting_partitions
-from ledgerlight.sources.increments import STEP, AppendTable, SnapshotTable
 from ledgerlight.sources.tables import Table
 
 SILVER_COLUMNS = (*schema.ATTRIBUTES, "age_group")
-BOOKKEEPING = ("customerid", *changes.UPDATE_ORDER, "is_deleted")
-
-# Pending changes are folded into the base once they reach this share of its size.
-FOLD_SHARE = 0.3
-BASE_PREFIX = "base_"
+BOOKKEEPING = ("customerid", *changes.UPDATE_ORDER, "is_deleted", "load_month")
 
 
 def monthly_loads(updates: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -32,31 +27,22 @@ def monthly_loads(updates: DataFrame) -> Iterator[tuple[date, DataFrame]]:
 
 
 class CustomerTable:
-    """Current customers under one catalog name, where a load costs about as much as its own size.
-
-    A base holds one record per customer, in buckets by ``customerid``. Each load adds its deciding
-    records to a second table, and the name shows the later of the two for every customer; the
-    buckets spare that join from shuffling the base. When the pending changes have grown large
-    they are folded into a new base.
-
-    Both parts keep deletions and each record's ``changed_at`` and ``update_id``. So loads may be
-    repeated or come in any order, and a late update brings no deleted customer back.
-    """
+    """Current customers under one catalog name. ``records`` holds them, deleted ones included."""
 
-    def __init__(self, table: Table, columns: Sequence[str] = SILVER_COLUMNS, fold_share: float = FOLD_SHARE) -> None:
+    def __init__(
+        self,
+        table: Table,
+        columns: Sequence[str] = SILVER_COLUMNS,
+        fold_share: float = FOLD_SHARE,
+        buckets: int | None = None,
+        first_records: Callable[[int], DataFrame] | None = None,
+    ) -> None:
         """Open a table that :meth:`start` has stored with these columns."""
-        self.table = table
-        self._fold_share = fold_share
-        self._buckets = _stored_bucket_count(table)
-        self._base = None if self._buckets is None else _open_base(table, columns, self._buckets)
-        if self._base is None or self._base.last_step is None:
-            raise FileNotFoundError(f"{table.folder} holds no customer table")
-        self._changes = AppendTable(table.part("changes"), self._base.columns, first_step=self._base.last_step + 1)
-        self._base_bytes = self._base.bytes_of(self._base.last_step)
-        self._pending_bytes = sum(map(self._changes.bytes_of, self._changes.steps))
-        table.register_view(
-            f"SELECT customerid, {', '.join(columns)}, changed_at FROM ({self._records_sql()}) WHERE NOT is_deleted"
-        )
+        known = StructType([*schema.UPDATES]).add("age_group", "string").add("load_month", "date")
+        stored = StructType([known[name] for name in (*BOOKKEEPING, *columns)])
+        self.table, self.records = table, LatestRecords(table, stored, fold_share, buckets, first_records)
+        shown = ", ".join(["customerid", *columns, "changed_at"])
+        table.register_view(f"SELECT {shown} FROM ({self.records.latest_sql()}) WHERE NOT is_deleted")
 
     @classmethod
     def start(
@@ -72,18 +58,13 @@ class CustomerTable:
         The one shuffle that forms the buckets also brings each customer's rows together. Their number
         follows from the extract's size, and needs stating only if the extract is not read from files.
         """
-        buckets = _stored_bucket_count(table) or buckets or lasting_partitions(extract)
-        base = _open_base(table, columns, buckets)
-        if base.last_step is None:
+
+        def last_rows(count: int) -> DataFrame:
             rows = KeyedRows.split(changes.extract_records(extract), "customerid")
-            bucketed = rows.thin_heavy(changes.deciding_records).repartition(buckets, "customerid")
-            base.publish(0, changes.deciding_records(bucketed).withColumn("age_group", age_group()))
-        return cls(table, columns, fold_share)
+            bucketed = rows.thin_heavy(changes.deciding_records).repartition(count, "customerid")
+            return changes.deciding_records(bucketed).withColumn("age_group", age_group())
 
-    @property
-    def last_step(self) -> int:
-        """The number of loads taken in so far."""
-        return self._changes.last_step or self._base.last_step
+        return cls(table, columns, fold_share, buckets or lasting_partitions(extract), last_rows)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -91,64 +72,10 @@ class CustomerTable:
     def merge(self, updates: DataFrame) -> None:
         """Apply a load's inserts, changes and deletions."""
         self.append(updates)
-        self.fold_if_due()
-
-    def append(self, updates: DataFrame) -> None:
-        """Apply a load without folding, so that :meth:`moves_since` can still look back before it."""
-        records = changes.deciding_records(changes.update_records(updates))
-        step = self.last_step + 1
-        self._changes.append(step, records.withColumn("age_group", age_group()))
-        self._pending_bytes += self._changes.bytes_of(step)
-
-    def fold_if_due(self) -> None:
-        if self._pending_bytes <= self._fold_share * self._base_bytes:
-            return
-        step = self.last_step
-        self._base.publish(step, self.table.spark.sql(self._records_sql()))
-        self._changes.retire_before(step + 1)
-        self._base_bytes, self._pending_bytes = self._base.bytes_of(step), 0
-
-    def moves_since(self, step: int, columns: Sequence[str]) -> DataFrame:
-        """For each customer in a later load, the columns ``before`` and ``after``; null while absent."""
-        if step < self._base.last_step:
-            raise ValueError(f"the state after load {step} has been folded away")
-        pending = self._changes.table.read().where(f"{STEP} <= {self.last_step}")
-        touched = pending.where(f"{STEP} > {step}").select("customerid")
-        base = self._base.table.read().withColumn(STEP, F.lit(self._base.last_step))
-        records = base.join(touched, "customerid", "semi").unionByName(pending.join(touched, "customerid", "semi"))
-        state, order = f"if(is_deleted, NULL, struct({', '.join(columns)}))", "struct(changed_at, update_id)"
-        return records.groupBy("customerid").agg(
-            F.expr(f"max_by({state}, {order}) FILTER (WHERE {STEP} <= {step}) AS before"),
-            F.expr(f"max_by({state}, {order}) AS after"),
-        )
-
-    def _records_sql(self) -> str:
-        change_wins = "b.changed_at IS NULL OR (c.changed_at, c.update_id) > (b.changed_at, b.update_id)"
-        merged = (
-            f"if(c.customerid IS NOT NULL AND ({change_wins}), c.{name}, b.{name}) AS {name}"
-            for name in self._base.columns.names
-        )
-        return f"""
-            SELECT {", ".join(merged)}
-            FROM {self._base.table.sql_name} b
-            FULL JOIN (
-                SELECT * FROM (
-                    SELECT *, row_number() OVER (
-                        PARTITION BY customerid ORDER BY changed_at DESC, update_id DESC
-                    ) AS place
-                    FROM (SELECT /*+ REPARTITION({self._buckets}, customerid) */ * FROM {self._changes.table.sql_name})
-                ) WHERE place = 1
-            ) c ON b.customerid = c.customerid
-        """
-
-
-def _open_base(table: Table, columns: Sequence[str], buckets: int) -> SnapshotTable:
-    """The base's folder is named after its bucket count, which the files alone do not tell."""
-    known = StructType([*schema.UPDATES, StructField("age_group", StringType())])
-    stored = StructType([known[name] for name in (*BOOKKEEPING, *columns)])
-    return SnapshotTable(table.part(f"{BASE_PREFIX}{buckets}"), stored, (buckets, "customerid"))
-
+        self.records.fold_if_due()
 
-def _stored_bucket_count(table: Table) -> int | None:
-    names = folders.children(table.spark, table.folder)
-    return next((int(name.removeprefix(BASE_PREFIX)) for name in names if name.startswith(BASE_PREFIX)), None)
+    def append(self, updates: DataFrame, load_month: Column | None = None) -> None:
+        """Apply updates without folding. Each customer's deciding record of every ``load_month`` is kept till then."""
+        dated = updates.withColumn("load_month", F.lit(load_month).cast("date"))
+        records = changes.deciding_records(changes.update_records(dated, "load_month"), "load_month")
+        self.records.append(records.withColumn("age_group", age_group()))

@@ -1,6 +1,7 @@
 """Tables that loads of updates keep current, through repeats, late updates and stops."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlight.operators.changes import customer_history
 from ledgerlight.plans.age_group_refresh import AgeGroupRefresh
 from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
+from ledgerlight.plans.latest_records import LatestRecords
 from ledgerlight.queries.changes import MERGED_SILVER_SQL, REFRESHED_AGE_GROUPS_SQL
 from ledgerlight.sources import increments
 from ledgerlight.sources.datasets import CUSTOMERS, UPDATES
@@ -77,6 +79,23 @@ def test_each_month_is_published_once_despite_stops_and_repeats(spark, awkward_d
     assert_matches_sql(later.table.read(), REFRESHED_AGE_GROUPS_SQL, awkward_dir)
 
 
+def test_the_rest_of_a_published_month_counts_from_the_next_on(spark, reopen):
+    extract = extract_frame(spark, customers({}))
+    feed = [update(1, 2, "2024-01-05"), update(2, 3, "2024-01-25"), update(3, 4, "2024-02-05")]
+    for received in (1, 2, 3):
+        job = AgeGroupRefresh(extract, reopen().table("age_groups"))
+        job.catch_up(updates_frame(spark, feed[received - 1 : received]))
+    assert tuples(job.table.read().select("load_month", "customers")) == [(date(2024, 1, 1), 2), (date(2024, 2, 1), 4)]
+
+
+def test_catching_up_several_months_looks_up_the_customers_once(spark, awkward_dir, warehouse):
+    job = AgeGroupRefresh(CUSTOMERS.read(spark, awkward_dir), warehouse.table("age_groups"))
+    look_up = LatestRecords.stored_records
+    with patch.object(LatestRecords, "stored_records", autospec=True, side_effect=look_up) as lookup:
+        job.catch_up(UPDATES.read(spark, awkward_dir))
+    assert (lookup.call_count, job.table.read().select("load_month").distinct().count()) == (1, 3)
+
+
 def test_history_skips_empty_changes_and_leaves_a_gap_after_a_deletion(spark):
     updates = [
         update(1, 1, "2024-01-01", surname="As?h"),

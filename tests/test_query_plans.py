@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerlight.operators.changes import deciding_records, update_records
 from ledgerlight.operators.deliveries import delivery_summary, infer_column_types, judge_lines, to_bronze
 from ledgerlight.operators.kpis import KPI_NUMBERS, kpi
+from ledgerlight.operators.surnames import blanked_names
 from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
 from ledgerlight.queries import reports
 from ledgerlight.queries.inputs import read_silver
@@ -91,8 +92,21 @@ def test_rows_are_thinned_out_only_by_a_small_set_of_keys(spark):
     assert thin_out(rows, keys, "id", limit_bytes=1) is rows
 
 
-def test_reading_current_customers_shuffles_only_the_pending_changes(spark, sample_dir, warehouse, plan_of):
+def test_the_base_of_current_customers_is_filtered_and_never_shuffled(spark, sample_dir, warehouse, plan_of, capsys):
     table = CustomerTable.start(CUSTOMERS.read(spark, sample_dir), warehouse.table("current"), buckets=3)
     table.append(UPDATES.read(spark, sample_dir))
-    _, shuffled = plan_of(table.read()).split("Exchange")
-    assert "current_changes" in shuffled and "current_base" not in shuffled
+    plan = plan_of(table.read())
+    assert plan.count("Bucketed: true") == 2
+    assert all("current_changes" in below.split("FileScan")[1] for below in plan.split("Exchange")[1:])
+
+    table.read().where("customerid = 15 AND geography = 'France'").explain("formatted")
+    base_scan = re.search(r"\(1\) Scan.*current_base(.+\n)+", capsys.readouterr().out)[0]
+    assert "EqualTo(customerid,15)" in base_scan and "EqualTo(geography,France)" in base_scan
+
+
+def test_few_names_are_tried_in_vain_for_a_damaged_one(spark):
+    names = spark.range(10_000).selectExpr("concat('Name', lpad(id, 4, '0')) AS surname", "1L AS row_count")
+    damaged = names.where("hash(surname) % 50 = 0")
+    damaged = damaged.selectExpr("overlay(surname, '?', 1 + pmod(hash(surname, 1), 8)) AS surname").distinct()
+    tried = blanked_names(names, damaged)
+    assert tried.count() < 8 * tried.join(damaged, "surname", "semi").count()
