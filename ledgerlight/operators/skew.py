@@ -11,18 +11,15 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.windows import SlicedWindow
-from ledgerlight.sources.scratch import pin
+from ledgerlight.sources.scratch import broadcast_if_small, pin
 
 HEAVY_ROWS = 200_000
 SAMPLED_ROWS_PER_HEAVY_KEY = 100
-# These two bound what is broadcast. A key beyond the heaviest 10,000 holds less than a
-# ten-thousandth of the rows, and takes the ordinary path.
-MAX_HEAVY_KEYS = 10_000
-MAX_SLICES = 50_000
+SLICES_PER_HEAVY_ROWS = 4
 
 SLICE = "_slice"
 
@@ -44,35 +41,26 @@ class KeyedRows:
     key: str
     light: DataFrame
     heavy: DataFrame | None = None
-    is_heavy: Column | None = None
     slices: int = 0
     order: tuple[str, ...] = ()
 
     @classmethod
     def split(cls, rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> KeyedRows:
-        """Set apart the keys with more than about ``heavy_rows`` rows. Scans the key column once."""
+        """Set apart all keys with more than about ``heavy_rows`` rows, going by a sample of the key column."""
         fraction = min(1.0, SAMPLED_ROWS_PER_HEAVY_KEY / heavy_rows)
-        heaviest = (
+        heavy_keys = (
             rows.select(key)
             .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(key).alias("key_hash"))
+            .groupBy(F.xxhash64(key).alias("_key_hash"))
             .agg((F.count("*") / fraction).alias("rows"))
             .where(F.col("rows") > heavy_rows)
-            .orderBy(F.desc("rows"))
-            .take(MAX_HEAVY_KEYS)
         )
-        if not heaviest:
+        all_heavy_rows = heavy_keys.agg(F.sum("rows")).first()[0]
+        if all_heavy_rows is None:
             return cls(key, rows)
-        is_heavy = F.xxhash64(key).isin([found.key_hash for found in heaviest])
-        slices = math.ceil(4 * sum(found.rows for found in heaviest) / heavy_rows)
-        return cls(key, rows.where(~is_heavy), rows.where(is_heavy), is_heavy, min(slices, MAX_SLICES))
-
-    def join(self, per_key: DataFrame) -> KeyedRows:
-        """Inner join with a frame of one row per key. The rows of heavy keys are not shuffled."""
-        return self._map(
-            lambda light: light.join(per_key, self.key),
-            lambda heavy: heavy.join(F.broadcast(per_key.where(self.is_heavy)), self.key),
-        )
+        marks, is_marked = broadcast_if_small(heavy_keys.select("_key_hash")), F.xxhash64(key) == F.col("_key_hash")
+        light, heavy = (rows.join(marks, is_marked, kind) for kind in ("anti", "semi"))
+        return cls(key, light, heavy, math.ceil(SLICES_PER_HEAVY_ROWS * all_heavy_rows / heavy_rows))
 
     def aggregate(self, step: Callable[[DataFrame], DataFrame]) -> KeyedRows:
         """Apply a step that groups by the key and further columns.
@@ -139,4 +127,4 @@ class KeyedRows:
         carried = (each.carry(F.col(name), slices).alias(name) for name, each in functions.items())
         carries = summaries.select(*keys, F.struct(*carried).alias("_carry"))
         whole = {name: each.combine(F.col(name), F.col("_carry")[name]) for name, each in functions.items()}
-        return local.join(F.broadcast(carries), keys).withColumns(whole).drop("_carry")
+        return local.join(broadcast_if_small(carries), keys).withColumns(whole).drop("_carry")

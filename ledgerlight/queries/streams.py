@@ -91,7 +91,8 @@ def attrition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a customer exits, turns inactive, gives up the card or empties the account."""
     table = Warehouse.scratch(spark).table("attrition_alerts")
     updates = feeds.replay(spark, UPDATES, data_dir, alerts.INPUTS)
-    alerts.start_attrition_alerts(updates, table).awaitTermination()
+    buckets = lasting_partitions(UPDATES.read(spark, data_dir))
+    alerts.start_attrition_alerts(updates, table, buckets=buckets).awaitTermination()
     return table.read()
 
 

@@ -3,22 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ledgerlight import schema
-from ledgerlight.operators.changes import UPDATE_ORDER
+from ledgerlight.operators.changes import UPDATE_ORDER, deciding_records
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows
 from ledgerlight.operators.windows import Previous
+from ledgerlight.plans.latest_records import LatestRecords
+from ledgerlight.sources.figures import figures_frame
 from ledgerlight.sources.increments import STEP, AppendTable
-from ledgerlight.sources.scratch import short_lived_scratch
+from ledgerlight.sources.scratch import hint_if_small, pin, short_lived_scratch
 from ledgerlight.sources.tables import Table
 from ledgerlight.streaming import running
 
 IDENTITY = ("update_id", "customerid", "changed_at")
 WATCHED = ("is_deleted", "exited", "isactivemember", "hascrcard", "balance")
 INPUTS = IDENTITY + WATCHED
-SEEN = StructType([schema.UPDATES[name] for name in INPUTS])
-FINDINGS = StructType([*(schema.UPDATES[name] for name in IDENTITY), StructField("alerts", ArrayType(StringType()))])
+UPDATE = StructType([schema.UPDATES[name] for name in INPUTS])
+HISTORY = StructType([*UPDATE]).add("previous", UPDATE).add("alerts", ArrayType(StringType()))
+# Lookups read the pending records as well as the base, so folding can wait until they are this much larger.
+FOLD_SHARE = 2.0
 
 
 def alerts_between(before: Column, after: Column) -> Column:
@@ -34,64 +38,91 @@ def alerts_between(before: Column, after: Column) -> Column:
 
 
 def start_attrition_alerts(
-    updates: DataFrame, table: Table, interval: str | None = None, heavy_rows: int = HEAVY_ROWS
+    updates: DataFrame,
+    table: Table,
+    interval: str | None = None,
+    heavy_rows: int = HEAVY_ROWS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Keep one row per update and alert under the table's name."""
-    return running.start(updates.writeStream.foreachBatch(AttritionAlerts(table, heavy_rows).take_in), table, interval)
+    """Keep one row per update and alert under the table's name.
+
+    The first start fixes in how many ``buckets`` the customers are kept; by default, as many as a shuffle has tasks.
+    """
+    alerts = AttritionAlerts(table, heavy_rows, buckets)
+    return running.start(updates.writeStream.foreachBatch(alerts.take_in), table, interval)
 
 
 class AttritionAlerts:
     """The stored alerts behind :func:`start_attrition_alerts`.
 
-    An update may arrive between any two earlier ones, so all must be remembered. They are kept in a
-    narrow table rather than as per-customer state, which a pooled account would outgrow. A batch
-    stores findings only for its new updates and for those that now have a new predecessor. The
-    table's name shows each update's latest finding, so an empty one withdraws earlier alerts.
+    Each customer's latest update settles the updates that arrive in order. But one may arrive between
+    any two earlier ones, so all are also kept in a narrow history, each with its predecessor. A batch
+    reads that only if it has late updates, and only as far back as they reach.
+
+    A batch adds its new updates to the history, and again those that now have a new predecessor. The
+    table's name shows each update's latest ``alerts``, so an empty list withdraws earlier ones.
     """
 
-    def __init__(self, table: Table, heavy_rows: int = HEAVY_ROWS) -> None:
-        self._heavy_rows = heavy_rows
-        self._seen = AppendTable(table.part("seen"), SEEN)
-        self._findings = AppendTable(table.part("findings"), FINDINGS)
+    def __init__(self, table: Table, heavy_rows: int = HEAVY_ROWS, buckets: int | None = None) -> None:
+        spark, self._heavy_rows = table.spark, heavy_rows
+        buckets = buckets or int(spark.conf.get(running.STATE_PARTITIONS))
+        nobody = figures_frame(spark, [], UPDATE.toDDL())
+        self._latest = LatestRecords(table.part("latest"), UPDATE, FOLD_SHARE, buckets, lambda _: nobody)
+        self._history = AppendTable(table.part("history"), HISTORY)
+        # For each stored batch its last change, in microseconds.
+        self._reach = self._last_changes(self._history.table.read()) if self._history.steps else {}
         table.register_view(f"""
             SELECT update_id, explode(alerts) AS alert, customerid, changed_at
             FROM (
                 SELECT update_id, customerid, changed_at, max_by(alerts, {STEP}) AS alerts
-                FROM {self._findings.table.sql_name}
+                FROM {self._history.table.sql_name} WHERE alerts IS NOT NULL
                 GROUP BY update_id, customerid, changed_at
             )
         """)
 
     def take_in(self, updates: DataFrame, batch_id: int) -> None:
-        self._seen.append(batch_id, updates)
-        with short_lived_scratch(updates.sparkSession):
-            self._findings.append(batch_id, self._new_findings(batch_id))
-
-    def _new_findings(self, batch_id: int) -> DataFrame:
-        current, previous = F.struct(*WATCHED, "is_new"), F.col("previous")
-        compared = (
-            self._recent_updates(batch_id)
+        if batch_id not in self._history.steps:
+            with short_lived_scratch(updates.sparkSession):
+                self._history.append(batch_id, self._compared(updates.select(*INPUTS)))
+        stored = self._history.read_step(batch_id)
+        self._reach |= self._last_changes(stored)
+        self._latest.append(deciding_records(stored))
+        self._latest.fold_if_due()
+
+    def _compared(self, updates: DataFrame) -> DataFrame:
+        """The new updates and their successors, each with its predecessor and any alerts worth storing."""
+
+        def without_repeats(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*INPUTS).agg(F.bool_and("is_new").alias("is_new"))
+
+        known = self._neighbours(updates).withColumn("is_new", F.lit(False))
+        together = pin(known.unionByName(updates.withColumn("is_new", F.lit(True))))
+        current, previous = F.struct(*INPUTS, "is_new"), F.col("previous")
+        alerts = alerts_between(previous, current)
+        return (
+            KeyedRows.split(together, "customerid", self._heavy_rows)
+            .aggregate(without_repeats)
             .ordered_by(*UPDATE_ORDER)
             .with_windows(previous=Previous(current))
             .rows()
-            .withColumn("alerts", alerts_between(previous, current))
+            .where("is_new OR previous.is_new")
+            .withColumn("alerts", F.when(~F.col("is_new") | (F.size(alerts) > 0), alerts))
         )
-        is_news = F.when(F.col("is_new"), F.size("alerts") > 0).otherwise(previous["is_new"])
-        return compared.where(is_news)
-
-    def _recent_updates(self, batch_id: int) -> KeyedRows:
-        """For each customer in the batch, their updates from its earliest on and the last one before.
-
-        One aggregation merges repeats and shrinks all older history to that last update.
-        """
-        since = self._seen.read_step(batch_id).groupBy("customerid").agg(F.min("changed_at").alias("since"))
-        own_row = F.when(F.col("changed_at") >= F.col("since"), F.col("update_id"))
-
-        def condense(rows: DataFrame) -> DataFrame:
-            merged = rows.groupBy("customerid", own_row).agg(
-                F.max(F.struct(*UPDATE_ORDER, *WATCHED)).alias("update"), (F.min(STEP) == batch_id).alias("is_new")
-            )
-            return merged.select("customerid", "update.*", "is_new")
 
-        seen = self._seen.table.read().where(F.col(STEP) <= batch_id)
-        return KeyedRows.split(seen, "customerid", self._heavy_rows).join(since).aggregate(condense)
+    def _neighbours(self, updates: DataFrame) -> DataFrame:
+        """For each customer in the batch, their stored updates from its earliest on and the last one before."""
+        since = updates.groupBy("customerid").agg(F.min("changed_at").alias("since"))
+        latest = pin(deciding_records(self._latest.stored_records(since)).join(since, "customerid"))
+        late = latest.where("since <= changed_at").select("customerid", "since")
+        earliest = late.agg(F.unix_micros(F.min("since"))).first()[0]
+        if earliest is None:
+            return latest.select(*INPUTS)
+        steps = [step for step, last_change in self._reach.items() if last_change >= earliest]
+        is_recent = F.col(STEP).isin(steps) & (F.col("changed_at") >= F.timestamp_micros(F.lit(earliest)))
+        reached = self._history.table.read().where(is_recent).join(hint_if_small(late), "customerid")
+        both = F.inline(F.array_compact(F.array(F.struct(*INPUTS), "previous")))
+        return latest.select(*INPUTS).union(reached.where("changed_at >= since").select(both))
+
+    @staticmethod
+    def _last_changes(history: DataFrame) -> dict[int, int]:
+        return dict(history.groupBy(STEP).agg(F.unix_micros(F.max("changed_at"))).collect())

@@ -25,30 +25,24 @@ def start_daily_counts(
     on which it took effect. That rules out a watermark, so the updates seen are kept on disk. The
     first start fixes in how many partitions; by default, in as many as a shuffle has.
     """
-    marked = _marked(updates)
+    marked = _marked(running.with_state(updates, state_partitions, on_disk=True))
     stored = SnapshotTable(table, _counted(marked).schema)
 
     def add_batch(fresh: DataFrame, batch_id: int) -> None:
         totals = table.read().unionByName(_counted(fresh)).groupBy(*KEYS).agg(*sums(*COUNTS))
         running.publish_stateful_batch(stored, batch_id, totals)
 
-    writer = first_deliveries(marked).writeStream.outputMode("update").foreachBatch(add_batch)
-    return running.start(writer, table, interval, state_partitions, state_on_disk=True)
+    return running.start(first_deliveries(marked, "update_id").writeStream.foreachBatch(add_batch), table, interval)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. For the ``update`` output mode.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges the copies
-    before the shuffle, and a row is new as long as all of its copies bear the same batch time.
+    Copies are first thinned out by the task that read them, so that a row with very many copies does
+    not send them all to one task.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    salted = stream.withColumn("_reader", F.spark_partition_id()).dropDuplicates([key, "_reader"])
+    return salted.dropDuplicates([key]).drop("_reader")
 
 
 def _marked(updates: DataFrame) -> DataFrame:

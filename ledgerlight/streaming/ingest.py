@@ -1,35 +1,35 @@
-"""Appending arriving CSV lines to bronze, and new bronze rows to silver.
-
-Both jobs use Spark's file sink, whose log of committed files makes every line count exactly once.
-"""
+"""Appending arriving CSV lines to the bronze and silver tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlight import schema
 from ledgerlight.operators.deliveries import to_bronze
 from ledgerlight.operators.silver import to_silver
+from ledgerlight.sources.scratch import pin, short_lived_scratch
 from ledgerlight.sources.tables import Table
 from ledgerlight.streaming import running
 
 
-def start_bronze(lines: DataFrame, bronze: Table, interval: str | None = None) -> StreamingQuery:
-    """Type a stream of CSV lines and append the rows to the bronze table."""
-    return _start_appending(to_bronze(lines), bronze, interval)
+def start_ingest(lines: DataFrame, bronze: Table, silver: Table, interval: str | None = None) -> StreamingQuery:
+    """Append a stream of CSV lines to bronze, typed, and to silver, cleaned. Rows that the tables hold stay.
+
+    Each batch is a named load, which a table takes only once. Bronze takes it last, so that silver
+    is right even if it is rebuilt from bronze while the stream is stopped.
+    """
+    rows = to_bronze(lines)
+    bronze.attach_or_create(rows.schema)
+    silver.attach_or_create(to_silver(rows).schema)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not bronze.has_load(load := f"batch_{batch_id}"):
+            with short_lived_scratch(bronze.spark):
+                typed = pin(batch)
+                silver.append(load, to_silver(typed))
+                bronze.append(load, typed)
 
-def start_silver(bronze: Table, silver: Table, interval: str | None = None) -> StreamingQuery:
-    """Follow the table that :func:`start_bronze` feeds, and append its rows, cleaned, to silver."""
-    committed = bronze.spark.readStream.schema(schema.EXTRACT).format(bronze.file_format).load(bronze.folder)
-    return _start_appending(to_silver(committed), silver, interval)
+    return running.start(rows.writeStream.foreachBatch(append), bronze, interval)
 
 
 def catch_up(lines: DataFrame, bronze: Table, silver: Table) -> None:
     """Bring both tables up to date with the lines that have arrived, and return."""
-    start_bronze(lines, bronze).awaitTermination()
-    start_silver(bronze, silver).awaitTermination()
-
-
-def _start_appending(rows: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
-    table.register(rows.schema)
-    return running.start(rows.writeStream.format(table.file_format).option("path", table.folder), table, interval)
+    start_ingest(lines, bronze, silver).awaitTermination()

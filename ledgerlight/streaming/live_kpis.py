@@ -20,13 +20,13 @@ EXTREME_COLUMNS = "side string, rownumber bigint, customerid bigint, surname str
 
 def start_age_group_report(bronze: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Refresh the stored age-group report after each batch."""
-    report = age_group_report(bronze.withColumn("age_group", age_group()))
+    # Rows are combined where they are read, and the state is one row for each of eleven groups.
+    report = age_group_report(running.with_state(bronze, partitions=1).withColumn("age_group", age_group()))
     stored = SnapshotTable(table, report.schema)
     writer = report.writeStream.outputMode("complete").foreachBatch(
         lambda figures, batch_id: running.publish_stateful_batch(stored, batch_id, figures)
     )
-    # Rows are combined where they are read, and the state is one row for each of eleven groups.
-    return running.start(writer, table, interval, state_partitions=1)
+    return running.start(writer, table, interval)
 
 
 def start_score_extremes(bronze: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:

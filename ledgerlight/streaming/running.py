@@ -1,12 +1,9 @@
 """Starting a streaming job, and what its state needs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerlight.session import session_with
 from ledgerlight.sources import folders
 from ledgerlight.sources.increments import SnapshotTable
 from ledgerlight.sources.tables import Table
@@ -21,31 +18,28 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A stream copies its session's settings as it starts, so two must not start at once.
-_starting = Lock()
+
+def with_state(stream: DataFrame, partitions: int | None = None, on_disk: bool = False) -> DataFrame:
+    """The stream in a session of its own with these choices about state, so that no other job inherits them."""
+    spark, view = stream.sparkSession, folders.unique_name("stream")
+    settings = (STATE_ON_DISK if on_disk else {}) | ({STATE_PARTITIONS: str(partitions)} if partitions else {})
+    stream.createGlobalTempView(view)
+    try:
+        return session_with(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
-def start(
-    writer: DataStreamWriter,
-    table: Table,
-    interval: str | None,
-    state_partitions: int | None = None,
-    state_on_disk: bool = False,
-) -> StreamingQuery:
+def start(writer: DataStreamWriter, table: Table, interval: str | None) -> StreamingQuery:
     """Start the job that feeds a table, or resume it where it stopped.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without one it takes in what
     has arrived and ends. The checkpoint lies in the table's folder, because batch numbers mean
-    something only together with the rows that were stored under them. The choices about state
-    apply to this job alone.
+    something only together with the rows that were stored under them.
     """
-    settings = dict(STATE_ON_DISK) if state_on_disk else {}
-    if state_partitions:
-        settings[STATE_PARTITIONS] = str(state_partitions)
     writer = writer.option("checkpointLocation", folders.join(table.folder, "_checkpoint"))
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    with _starting, _set_for_now(table.spark, settings):
-        return writer.start()
+    return writer.start()
 
 
 def publish_stateful_batch(table: SnapshotTable, batch_id: int, rows: DataFrame) -> None:
@@ -58,18 +52,3 @@ def publish_stateful_batch(table: SnapshotTable, batch_id: int, rows: DataFrame)
         rows.write.format("noop").mode("append").save()
     else:
         table.publish(batch_id, rows)
-
-
-@contextmanager
-def _set_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -30,6 +30,11 @@ def test_a_heavy_key_is_cut_into_small_slices(lopsided):
     assert keyed.rows().count() == 3000
 
 
+def test_any_number_of_keys_can_be_heavy(spark):
+    keyed = KeyedRows.split(spark.range(45_001).selectExpr("id DIV 3 AS key"), "key", heavy_rows=2)
+    assert (keyed.light.count(), keyed.heavy.count(), keyed.slices) == (1, 45_000, 90_000)
+
+
 def test_sliced_windows_equal_plain_windows(lopsided):
     sliced = (
         KeyedRows.split(lopsided, "key", heavy_rows=400)

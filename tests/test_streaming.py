@@ -1,18 +1,23 @@
 """Streaming jobs that are stopped between storing a batch and committing it, then resumed."""
 
 import os
+import re
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from ledgerlight import schema
+from ledgerlight.plans import layers
 from ledgerlight.plans.customer_table import CustomerTable
 from ledgerlight.queries import streams
+from ledgerlight.sources import folders
 from ledgerlight.sources.compaction import compact_table
 from ledgerlight.sources.datasets import CUSTOMERS, UPDATES
 from ledgerlight.sources.increments import AppendTable, SnapshotTable
-from ledgerlight.streaming import feeds, ingest
+from ledgerlight.sources.scratch import pin
+from ledgerlight.streaming import alerts as alert_jobs
+from ledgerlight.streaming import feeds, ingest, running
 from ledgerlight.streaming.alerts import AttritionAlerts, start_attrition_alerts
 from ledgerlight.streaming.daily_counts import start_daily_counts
 from ledgerlight.streaming.live_kpis import EXTREME_INPUTS, ScoreExtremes, start_age_group_report, start_score_extremes
@@ -60,9 +65,27 @@ def test_each_csv_line_reaches_bronze_and_silver_once(spark, awkward_dir, wareho
         made_up.write_csv(inbox / f"{part}.csv", lines[part::2])
         ingest.catch_up(feeds.arriving_lines(spark, str(inbox)), warehouse.bronze, warehouse.silver)
         assert warehouse.bronze.read().count() == warehouse.silver.read().count() > 0
+        assert compact_table(spark, warehouse.silver.sql_name).files_after == 1
     assert_matches_sql(warehouse.silver.read(), streams.CSV_TO_SILVER_SQL, awkward_dir)
-    with pytest.raises(ValueError, match="fed by a stream"):
-        compact_table(spark, warehouse.silver.sql_name)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 3, 5])
+def test_streamed_lines_join_the_rows_of_a_batch_load_despite_a_stop(spark, warehouse, reopen, tmp_path, renames):
+    layers.ingest_bronze(made_up.write_csv(tmp_path / "batch.csv", [made_up.csv_line()] * 9), warehouse)
+    layers.build_silver(warehouse)
+    made_up.write_csv(tmp_path / "inbox" / "next.csv", [made_up.csv_line()])
+    lines, later = feeds.arriving_lines(spark, str(tmp_path / "inbox")), reopen()
+    with stopped_at(folders, "move", passing=renames):
+        ingest.catch_up(lines, warehouse.bronze, warehouse.silver)
+    ingest.catch_up(lines, later.bronze, later.silver)
+    for table in (later.bronze, later.silver):
+        assert table.read().count() == spark.read.parquet(table.folder).count() == 10
+
+
+def test_choices_about_state_never_touch_the_shared_session(spark, tmp_path):
+    with patch.object(spark.conf, "set", side_effect=AssertionError("the shared session was changed")):
+        stream = running.with_state(feeds.arriving_lines(spark, str(tmp_path)), partitions=7)
+    assert stream.isStreaming and stream.sparkSession.conf.get(running.STATE_PARTITIONS) == "7"
 
 
 def test_a_file_that_arrives_with_an_old_date_is_not_ignored(spark, warehouse, tmp_path):
@@ -129,6 +152,25 @@ def test_a_late_update_moves_or_withdraws_an_alert(spark, warehouse):
         assert tuples(table.read().select("update_id", "alert")) == raised
 
 
+def test_history_is_read_only_as_far_back_as_late_updates_reach(spark, warehouse, capsys):
+    def explained(frame):
+        frame.explain("formatted")
+        return pin(frame)
+
+    def plans_for(batch_id, *rows):
+        with patch.object(alert_jobs, "pin", explained):
+            alerts.take_in(updates_frame(spark, rows), batch_id)
+        return capsys.readouterr().out
+
+    table = warehouse.table("alerts")
+    alerts = AttritionAlerts(table)
+    for month in (1, 2, 3):
+        in_order = update(month, 1, f"2024-0{month}-01", hascrcard=int(month == 2))
+        assert "alerts_history" not in plans_for(month, in_order)
+    assert re.search(r"PartitionFilters: .*step#\d+L = 3\)", plans_for(4, update(4, 1, "2024-02-15", hascrcard=0)))
+    assert tuples(table.read().select("update_id", "alert")) == [(4, "card_dropped")]
+
+
 def test_alerts_of_a_pooled_account_are_found_across_tasks(spark, awkward_dir, warehouse):
     table = warehouse.table("alerts")
     job = start_attrition_alerts(feeds.replay(spark, UPDATES, awkward_dir), table, heavy_rows=50)
