@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight import schema
 from ledgerlight.models import scoring
+from ledgerlight.operators.changes import deciding_records
 from ledgerlight.operators.kpis import KPI_NUMBERS, kpi
 from ledgerlight.plans.age_group_refresh import AgeGroupRefresh
-from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
+from ledgerlight.plans.customer_table import CustomerTable
+from ledgerlight.plans.erasure import erase_customers
+from ledgerlight.plans.gold_changes import JumpLimits
 from ledgerlight.plans.layers import CsvMode
 from ledgerlight.plans.medallion import run_medallion
+from ledgerlight.plans.reconciliation import reconcile
+from ledgerlight.plans.update_archive import UpdateArchive
+from ledgerlight.sources import commits
 from ledgerlight.sources.compaction import compact_table
 from ledgerlight.sources.tables import FILE_FORMATS, Warehouse
 from ledgerlight.streaming import alerts, daily_counts, feeds, ingest, live_kpis, upserts
@@ -41,7 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Rebuild bronze, silver and the 34 gold tables from CSV files, and export gold."""
-    print(run_medallion(options.csv, _warehouse(spark, options), options.export, options.mode))
+    earlier = options.earlier and Warehouse(spark, options.earlier, f"{options.database}_earlier", options.format)
+    warehouse, limits = _warehouse(spark, options), JumpLimits(options.jump_share, options.jump_count)
+    print(run_medallion(options.csv, warehouse, options.export, options.mode, options.set_aside, earlier, limits))
 
 
 def show_kpi(spark: SparkSession, options: Namespace) -> None:
@@ -61,11 +69,31 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Publish the age-group figures for each month of updates that has none yet."""
     job = AgeGroupRefresh(spark.read.parquet(options.extract), _warehouse(spark, options).table("age_groups"))
-    for month, load in monthly_loads(spark.read.schema(schema.UPDATES).parquet(options.updates)):
-        job.refresh(month, load)
+    job.catch_up(spark.read.schema(schema.UPDATES).parquet(options.updates))
     _deliver(job.table.read(), options)
 
 
+def reconcile_extract(spark: SparkSession, options: Namespace) -> None:
+    """Store the customers on whom the updated extract and the next one disagree."""
+    breaks = _warehouse(spark, options).table("reconciliation_breaks")
+    updates = spark.read.schema(schema.UPDATES).parquet(options.updates)
+    print(reconcile(spark.read.parquet(options.extract), updates, spark.read.parquet(options.next_extract), breaks))
+    _deliver(breaks.read(), options)
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Add a load of updates to the archive, once, and compact its partitions."""
+    stored = UpdateArchive(_warehouse(spark, options).table("update_archive"))
+    stored.append(options.load, spark.read.schema(schema.UPDATES).parquet(options.updates))
+    print(stored.compact())
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase the customers whose last update deletes them from bronze, silver, gold and the export."""
+    deleted = deciding_records(spark.read.schema(schema.UPDATES).parquet(options.updates)).where("is_deleted")
+    print(erase_customers(deleted, _warehouse(spark, options), options.export, options.set_aside))
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from Parquet files that land in a folder."""
     start, columns = LIVE_TABLES[options.table]
@@ -77,12 +105,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def stream_csv(spark: SparkSession, options: Namespace) -> None:
     """Append CSV files to bronze and silver as they land in a folder."""
     warehouse, lines = _warehouse(spark, options), feeds.arriving_lines(spark, options.source)
-    ingest.catch_up(lines, warehouse.bronze, warehouse.silver)
-    if options.interval:
-        ingest.start_bronze(lines, warehouse.bronze, options.interval)
-        ingest.start_silver(warehouse.bronze, warehouse.silver, options.interval)
-        spark.streams.resetTerminated()
-        spark.streams.awaitAnyTermination()
+    ingest.start_ingest(lines, warehouse.bronze, warehouse.silver, options.interval).awaitTermination()
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
@@ -102,6 +125,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     print(compact_table(spark, options.table, options.target_file_bytes))
 
 
+def list_leftovers(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of superseded and unfinished files that earlier runs left, so that you can delete them."""
+    for table in _warehouse(spark, options).layers():
+        for folder in commits.leftovers(spark, table.folder):
+            print(folder)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, such as reports.country_report."""
     _deliver(resolve_name(f"ledgerlight.queries.{options.name}")(spark, options.data), options)
@@ -128,6 +158,11 @@ def _parser() -> ArgumentParser:
     arriving = ArgumentParser(add_help=False)
     arriving.add_argument("--source", required=True, help="folder in which files land")
     arriving.add_argument("--interval", help='keep running, with a batch every "1 minute" or the like')
+    exported = ArgumentParser(add_help=False)
+    exported.add_argument("--export", required=True, help="folder that is to hold a copy of gold")
+    exported.add_argument("--set-aside", help="folder for whatever else the export folder holds")
+    updated = ArgumentParser(add_help=False)
+    updated.add_argument("--updates", required=True, help="Parquet files of updates")
     model = ArgumentParser(add_help=False)
     model.add_argument("target", choices=TARGETS)
     model.add_argument("--extract", required=True, help="Parquet files of customer rows")
@@ -140,10 +175,12 @@ def _parser() -> ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    own = add("run", run, stored)
+    own = add("run", run, stored, exported)
     own.add_argument("--csv", required=True, help="path or glob pattern of the CSV files")
-    own.add_argument("--export", required=True, help="folder that is to hold a copy of gold")
     own.add_argument("--mode", type=CsvMode, default=CsvMode.LENIENT, choices=list(CsvMode))
+    own.add_argument("--earlier", help="warehouse of an earlier run; gold is exported only if no figure has jumped")
+    own.add_argument("--jump-share", type=float, default=JumpLimits.share, help="a jump exceeds this share")
+    own.add_argument("--jump-count", type=int, default=JumpLimits.count, help="and, for a count, this number")
 
     add("kpi", show_kpi, stored, result).add_argument("number", type=int, choices=KPI_NUMBERS, metavar="1..34")
 
@@ -151,9 +188,15 @@ def _parser() -> ArgumentParser:
     own.add_argument("--extract", help="Parquet files of customer rows to start from; needed the first time")
     own.add_argument("--updates", help="Parquet files of updates")
 
-    own = add("refresh", refresh, stored, result)
+    own = add("refresh", refresh, stored, updated, result)
     own.add_argument("--extract", required=True, help="Parquet files of customer rows to start from")
-    own.add_argument("--updates", required=True, help="Parquet files of updates, in whole months")
+
+    own = add("reconcile", reconcile_extract, stored, updated, result)
+    own.add_argument("--extract", required=True, help="Parquet files of customer rows before the updates")
+    own.add_argument("--next-extract", required=True, help="Parquet files of customer rows after them")
+
+    add("archive", archive, stored, updated).add_argument("load", help="a name for this load, such as its date")
+    add("erase", erase, stored, updated, exported)
 
     add("stream", stream, stored, arriving, result).add_argument("table", choices=LIVE_TABLES)
     add("stream-csv", stream_csv, stored, arriving)
@@ -164,7 +207,9 @@ def _parser() -> ArgumentParser:
     own.add_argument("table", help="name in the catalog")
     own.add_argument("--target-file-bytes", type=int, help="by default, a size that suits the table")
 
+    add("leftovers", list_leftovers, stored)
+
     own = add("query", query, result)
     own.add_argument("name", help="module and function in ledgerlight.queries")
-    own.add_argument("--data", required=True, help="folder of the three input tables")
+    own.add_argument("--data", required=True, help="folder of the input tables")
     return parser

@@ -21,7 +21,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     if not tables:
         raise ValueError("there are no tables to measure")
-    amounts = _union_all(
+    amounts = union_all(
         [rows.selectExpr(f"{sql_text(label)} AS label", _amount_sql(rows)) for label, rows in tables.items()]
     )
     labels = figures_frame(amounts.sparkSession, [[label] for label in tables], "label string")
@@ -46,15 +46,22 @@ def folder_totals(spark: SparkSession, parent: str, file_format: str = "parquet"
     return control_totals(dict(zip(names, tables))).withColumnRenamed("label", "folder")
 
 
-def layer_totals(warehouse: Warehouse, export_folder: str) -> DataFrame:
-    """Every table of a full run, by ``layer`` and ``kpi``; bronze and silver have ``kpi`` 0."""
+def layer_tables(warehouse: Warehouse, export_folder: str) -> dict[str, DataFrame]:
+    """Every table of a full run, labelled by its layer and KPI; bronze and silver have KPI 0."""
     tables = {"bronze 0": warehouse.bronze.read(), "silver 0": warehouse.silver.read()}
+    exported = folders.children(warehouse.spark, export_folder)
     for number in KPI_NUMBERS:
         gold = tables[f"gold {number}"] = warehouse.gold(number).read()
-        copy = folders.join(export_folder, kpi_folder_name(number))
-        tables[f"export {number}"] = warehouse.spark.read.load(copy, warehouse.file_format, gold.schema)
+        if kpi_folder_name(number) in exported:
+            copy = folders.join(export_folder, kpi_folder_name(number))
+            tables[f"export {number}"] = warehouse.spark.read.load(copy, warehouse.file_format, gold.schema)
+    return tables
+
+
+def layer_totals(warehouse: Warehouse, export_folder: str) -> DataFrame:
+    """The totals of :func:`layer_tables`, by ``layer`` and ``kpi``."""
     label = F.split("label", " ")
-    return control_totals(tables).select(
+    return control_totals(layer_tables(warehouse, export_folder)).select(
         label[0].alias("layer"), label[1].cast("int").alias("kpi"), "row_count", "control_total"
     )
 
@@ -67,9 +74,9 @@ def _amount_sql(rows: DataFrame) -> str:
     return " + ".join(["0D", *(f"coalesce({sql_identifier(name)}, 0D)" for name in added)]) + " AS amount"
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Unite by halves; a chain of unions would be analysed again at every link."""
     if len(frames) == 1:
         return frames[0]
     middle = len(frames) // 2
-    return _union_all(frames[:middle]).union(_union_all(frames[middle:]))
+    return union_all(frames[:middle]).union(union_all(frames[middle:]))

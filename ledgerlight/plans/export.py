@@ -2,12 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import SparkSession
 
 from ledgerlight.operators.kpis import KPI_NUMBERS
 from ledgerlight.session import run_concurrently
-from ledgerlight.sources import folders
+from ledgerlight.sources import commits, folders
 from ledgerlight.sources.file_sizes import sized_for_writing
 from ledgerlight.sources.scans import scanned_bytes
 from ledgerlight.sources.tables import kpi_folder_name
@@ -29,20 +30,27 @@ def export_gold(
     export_folder: str,
     file_format: str = "parquet",
     target_file_bytes: int | None = None,
+    set_aside_folder: str | None = None,
 ) -> Export:
     """Make the export folder hold exactly one copy of each gold table, and nothing else.
 
     Earlier copies of the tables are overwritten. Anything else in the folder belongs to somebody
-    else and is never deleted: it is moved to ``<export_folder>.set_aside`` and kept there. Nothing
-    is touched unless every gold table is complete. The executors do the copying.
+    else and is never deleted: it is moved to ``set_aside_folder``, on the same file system, and the
+    export is refused if none is given. Nothing is touched unless every gold table is complete. The
+    executors do the copying.
     """
-    folders.require_apart(spark, gold_folder, export_folder)
+    for first, second in combinations(filter(None, (gold_folder, export_folder, set_aside_folder)), 2):
+        folders.require_apart(spark, first, second)
     names = [kpi_folder_name(number) for number in KPI_NUMBERS]
+    for name in names:
+        commits.finish(spark, folders.join(gold_folder, name))
     unfinished = [name for name in names if not folders.is_finished(spark, folders.join(gold_folder, name))]
     if unfinished:
         raise FileNotFoundError(f"{gold_folder} lacks complete tables: {', '.join(unfinished)}")
     foreign = [name for name in folders.children(spark, export_folder) if name not in names]
-    set_aside = _set_aside(spark, export_folder, foreign) if foreign else None
+    if foreign and set_aside_folder is None:
+        raise FileExistsError(f"{export_folder} also holds {', '.join(foreign)}; name a folder to set that aside in")
+    set_aside = _set_aside(spark, export_folder, foreign, set_aside_folder) if foreign else None
 
     def copy(name: str) -> str:
         rows = spark.read.format(file_format).load(folders.join(gold_folder, name))
@@ -55,8 +63,8 @@ def export_gold(
     return Export(dict(zip(KPI_NUMBERS, run_concurrently(spark, copy, names))), set_aside)
 
 
-def _set_aside(spark: SparkSession, folder: str, names: list[str]) -> str:
-    shelf = folders.join(folders.qualified(spark, folder) + ".set_aside", folders.unique_name("export"))
+def _set_aside(spark: SparkSession, folder: str, names: list[str], set_aside_folder: str) -> str:
+    shelf = folders.join(set_aside_folder, folders.unique_name("export"))
     folders.make(spark, shelf)
     for name in names:
         folders.move(spark, folders.join(folder, name), folders.join(shelf, name))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from ledgerlight.plans import gold, layers
 from ledgerlight.plans.export import Export, export_gold
+from ledgerlight.plans.gold_changes import JumpLimits, gold_changes
 from ledgerlight.sources import folders
 from ledgerlight.sources.compaction import Compaction
 from ledgerlight.sources.tables import Warehouse
@@ -24,12 +25,20 @@ class RunReport:
 
 
 def run_medallion(
-    csv_path: str, warehouse: Warehouse, export_folder: str, mode: layers.CsvMode = layers.CsvMode.LENIENT
+    csv_path: str,
+    warehouse: Warehouse,
+    export_folder: str,
+    mode: layers.CsvMode = layers.CsvMode.LENIENT,
+    set_aside_folder: str | None = None,
+    earlier: Warehouse | None = None,
+    limits: JumpLimits = JumpLimits(),
 ) -> RunReport:
     """Rebuild every layer from the CSV files, then export gold.
 
     Every table is replaced whole, so after a stop at any point the job is simply started again.
-    The export begins only when all of gold is complete.
+    The export begins only when all of gold is complete. Foreign content of the export folder is moved
+    to ``set_aside_folder``. Given the warehouse of an ``earlier`` run, the two golds are first compared
+    in the table ``gold_changes``, and nothing is exported if a figure jumps.
     """
     spark = warehouse.spark
     folders.require_apart(spark, csv_path, export_folder)
@@ -42,9 +51,17 @@ def run_medallion(
         layers.build_silver(warehouse),
         *gold.publish_gold(warehouse),
     ]
-    export = export_gold(
-        spark, warehouse.gold_folder, export_folder, warehouse.file_format, warehouse.target_file_bytes
-    )
+    if earlier is not None:
+        _require_no_jump(earlier, warehouse, limits)
+    files = warehouse.file_format, warehouse.target_file_bytes
+    export = export_gold(spark, warehouse.gold_folder, export_folder, *files, set_aside_folder)
     report = RunReport(tables, export)
     log.info("%s", report)
     return report
+
+
+def _require_no_jump(earlier: Warehouse, warehouse: Warehouse, limits: JumpLimits) -> None:
+    changes = warehouse.table("gold_changes")
+    changes.overwrite(gold_changes(earlier.attach(), warehouse, limits))
+    if jumps := changes.read().where("jump").count():
+        raise RuntimeError(f"gold was not exported: {jumps} figures jumped, as {changes.folder} shows")

@@ -1,15 +1,25 @@
 """The customer extract together with its change feed."""
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators import changes
 from ledgerlight.plans.age_group_refresh import AgeGroupRefresh
 from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
-from ledgerlight.queries.inputs import ATTRIBUTE_LIST, RECORDS_SQL, cents_sql, rounded_mean_sql
+from ledgerlight.plans.reconciliation import reconcile
+from ledgerlight.plans.update_archive import UpdateArchive
+from ledgerlight.queries.inputs import ATTRIBUTE_LIST, RECORDS_SQL, cents_sql, rounded_mean_sql, silver_sql
 from ledgerlight.schema import ATTRIBUTES
-from ledgerlight.sources.datasets import CUSTOMERS, UPDATES
+from ledgerlight.sources.compaction import files_per_partition
+from ledgerlight.sources.datasets import CUSTOMERS, NEXT_CUSTOMERS, UPDATES
 from ledgerlight.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
+END_OF_FIRST_QUARTER = datetime(2024, 4, 1, tzinfo=UTC)
+
 _LAST_FIRST = "ORDER BY changed_at DESC, update_id DESC"
 _STATES_SQL = f"SELECT *, CASE WHEN NOT is_deleted THEN struct_pack({ATTRIBUTE_LIST}) END AS state FROM ({RECORDS_SQL})"
 
@@ -49,8 +59,7 @@ MERGED_SILVER_SQL = f"""
 def refreshed_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age-group figures as they were published after each monthly load of updates."""
     job = AgeGroupRefresh(CUSTOMERS.read(spark, data_dir), Warehouse.scratch(spark).table("age_groups"))
-    for month, load in monthly_loads(UPDATES.read(spark, data_dir)):
-        job.refresh(month, load)
+    job.catch_up(UPDATES.read(spark, data_dir))
     return job.table.read()
 
 
@@ -141,3 +150,81 @@ MONTHLY_BALANCE_BRIDGE_SQL = f"""
            coalesce(sum(after), 0) / 100 AS closing_balance
     FROM moves GROUP BY month_start
 """
+
+
+def customers_at_quarter_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table as it truly stood at the end of the first quarter, and as it was known then."""
+    return changes.customers_as_of(CUSTOMERS.read(spark, data_dir), UPDATES.read(spark, data_dir), END_OF_FIRST_QUARTER)
+
+
+CUSTOMERS_AT_QUARTER_END_SQL = f"""
+    SELECT basis, customerid, {ATTRIBUTE_LIST}, age_group,
+           CASE WHEN isfinite(changed_at) THEN update_id END AS update_id,
+           CASE WHEN isfinite(changed_at) THEN changed_at END AS changed_at
+    FROM (
+        FROM (SELECT unnest(['actual', 'known']) AS basis, * FROM ({RECORDS_SQL}))
+        WHERE changed_at <= TIMESTAMP '2024-04-01' AND (basis = 'actual' OR received_at <= TIMESTAMP '2024-04-01')
+        QUALIFY row_number() OVER (PARTITION BY basis, customerid {_LAST_FIRST}) = 1
+    ) WHERE NOT is_deleted
+"""
+
+
+def reconciliation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers on whom the merged table and the next extract disagree, and how far the extract lags."""
+    breaks = Warehouse.scratch(spark).table("reconciliation_breaks")
+    reconcile(*(dataset.read(spark, data_dir) for dataset in (CUSTOMERS, UPDATES, NEXT_CUSTOMERS)), breaks)
+    return breaks.read()
+
+
+RECONCILIATION_BREAKS_SQL = f"""
+    WITH extracted AS (
+        SELECT customerid, struct_pack({ATTRIBUTE_LIST}) AS after FROM ({silver_sql("bank_customers_next")})
+        WHERE customerid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY rownumber DESC) = 1
+    ), states AS (
+        SELECT customerid, state, changed_at, row_number() OVER (PARTITION BY customerid {_LAST_FIRST}) - 1 AS later
+        FROM ({_STATES_SQL})
+    ), compared AS (
+        SELECT customerid, first(state ORDER BY later) AS before, first(after) AS after,
+               coalesce(min(later) FILTER (state IS NOT DISTINCT FROM after),
+                        CASE WHEN count(after) = 0 AND bool_and(isfinite(changed_at)) THEN count(*) END) AS behind
+        FROM states FULL JOIN extracted USING (customerid) GROUP BY customerid
+    )
+    SELECT customerid,
+           CASE WHEN before IS NULL THEN 'only_extract' WHEN after IS NULL THEN 'only_merged' ELSE 'differs' END
+               AS break_type,
+           CASE WHEN break_type = 'differs' THEN concat_ws(',', {_DIFFERING}) END AS differing_columns,
+           round(coalesce(after.balance, 0) - coalesce(before.balance, 0), 2) AS balance_gap, behind AS updates_behind
+    FROM compared WHERE before IS DISTINCT FROM after
+"""
+
+
+def archived_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after monthly loads and a compaction before the last, reopened from its folder before and after."""
+    table = Warehouse.scratch(spark).table("update_archive")
+    loads = list(monthly_loads(UPDATES.read(spark, data_dir)))
+
+    def reopened() -> UpdateArchive:
+        table.unregister()
+        return UpdateArchive(table)
+
+    archive = reopened()
+    for month, load in loads[:-1]:
+        archive.append(f"received_{month}", load)
+    compaction = archive.compact()
+    for month, load in loads[-1:]:
+        reopened().append(f"received_{month}", load)
+    rows = reopened().table.read()
+    for partition, files in sorted(files_per_partition(table).items()):
+        before, _ = compaction.partitions.get(partition, (0, 0))
+        log.info("%s: %d files before compaction, %d after reopening", partition, before, files)
+    return rows
+
+
+ARCHIVED_UPDATES_SQL = """
+    SELECT *, CAST(date_trunc('month', changed_at) AS DATE) AS change_month
+    FROM (
+        SELECT * REPLACE (
+            make_timestamp(epoch_us(changed_at)) AS changed_at, make_timestamp(epoch_us(received_at)) AS received_at
+        ) FROM customer_updates
+    )
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators.silver import to_silver
 from ledgerlight.schema import ATTRIBUTES
-from ledgerlight.sources.datasets import CUSTOMERS
+from ledgerlight.sources.datasets import CUSTOMERS, Dataset
 from ledgerlight.sources.tables import Warehouse
 
 
@@ -13,9 +13,9 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(CUSTOMERS.read(spark, data_dir))
 
 
-def warehouse_on_extract(spark: SparkSession, data_dir: str) -> Warehouse:
+def warehouse_on_extract(spark: SparkSession, data_dir: str, extract: Dataset = CUSTOMERS) -> Warehouse:
     """A scratch warehouse whose bronze table is the stored extract, with all its columns, where it lies."""
-    warehouse, path = Warehouse.scratch(spark), CUSTOMERS.path(data_dir)
+    warehouse, path = Warehouse.scratch(spark), extract.path(data_dir)
     warehouse.bronze.register(spark.read.parquet(path).schema, path)
     return warehouse
 

@@ -1,16 +1,22 @@
 """The stored layers, built and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlight.operators.changes import deciding_records
 from ledgerlight.operators.kpis import SUMMARIES
 from ledgerlight.plans import control_totals, gold, layers
+from ledgerlight.plans.erasure import erase_customers
+from ledgerlight.plans.export import export_gold
+from ledgerlight.plans.gold_changes import gold_changes
 from ledgerlight.plans.medallion import run_medallion
 from ledgerlight.queries.deliveries import BRONZE_FROM_CSV_SQL
 from ledgerlight.queries.inputs import silver_sql, warehouse_on_extract
 from ledgerlight.queries.kpis import SQL_BY_NUMBER
+from ledgerlight.session import run_concurrently
 from ledgerlight.sources import folders
 from ledgerlight.sources.csv_files import restore_files
-from ledgerlight.sources.datasets import CSV_LINES
+from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS, NEXT_CUSTOMERS, UPDATES, Dataset
 from ledgerlight.sources.tables import Warehouse
 
 
@@ -24,12 +30,17 @@ def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_SILVER_SQL = silver_sql("bank_customers")
 
 
-def published_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and control total of each of the 34 gold tables, after publishing them."""
-    warehouse = warehouse_on_extract(spark, data_dir)
+def warehouse_with_gold(spark: SparkSession, data_dir: str, extract: Dataset = CUSTOMERS) -> Warehouse:
+    """A scratch warehouse in which silver and gold have been built from an extract."""
+    warehouse = warehouse_on_extract(spark, data_dir, extract)
     layers.build_silver(warehouse)
     gold.publish_gold(warehouse)
-    return control_totals.gold_totals(warehouse)
+    return warehouse
+
+
+def published_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and control total of each of the 34 gold tables, after publishing them."""
+    return control_totals.gold_totals(warehouse_with_gold(spark, data_dir))
 
 
 _NUMERIC_CELLS = """
@@ -53,11 +64,83 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals.layer_totals(warehouse, export_folder)
 
 
-FULL_RUN_SQL = f"""
-    WITH bank_customers AS MATERIALIZED ({BRONZE_FROM_CSV_SQL})
+_LAYER_TOTALS_SQL = f"""
     SELECT unnest(['bronze', 'silver']) AS layer, 0 AS kpi, count(*) AS row_count,
            coalesce(fsum(balance), 0) AS control_total
     FROM bank_customers
     UNION ALL
     SELECT unnest(['gold', 'export']), * FROM ({PUBLISHED_GOLD_SQL})
 """
+FULL_RUN_SQL = f"WITH bank_customers AS MATERIALIZED ({BRONZE_FROM_CSV_SQL}) {_LAYER_TOTALS_SQL}"
+
+
+def gold_changes_to_next_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the gold tables of two successive extracts, and whether it jumped."""
+    extracts = CUSTOMERS, NEXT_CUSTOMERS
+    return gold_changes(*run_concurrently(spark, lambda each: warehouse_with_gold(spark, data_dir, each), extracts))
+
+
+_NUMBERS = "COLUMNS(lambda name: name NOT IN ('gender', 'surname', 'geography', 'age_group', 'no_text'))"
+_TEXT = "COLUMNS(lambda name: name IN ('gender', 'surname', 'geography', 'age_group', 'no_text'))"
+_LIST_FIGURES = "count(*) AS row_count, coalesce(fsum(balance), 0) AS total_balance"
+_FIGURES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS kpi, measure, group_value, cell.is_count, cell.value
+    FROM (
+        UNPIVOT (
+            SELECT coalesce(*{_TEXT}) AS group_value,
+                   struct_pack(is_count := typeof({_NUMBERS}) = 'BIGINT', value := {_NUMBERS}::DOUBLE)
+            FROM (SELECT {"*" if number in SUMMARIES else _LIST_FIGURES}, NULL::VARCHAR AS no_text FROM ({sql}))
+        ) ON COLUMNS(* EXCLUDE group_value) INTO NAME measure VALUE cell
+    )
+    """
+    for number, sql in SQL_BY_NUMBER.items()
+)
+GOLD_CHANGES_TO_NEXT_EXTRACT_SQL = f"""
+    SELECT kpi, measure, group_value, value_before, value_after,
+           coalesce(round(abs(value_after - value_before) - 0.1 * abs(value_before), 9) > 0
+                    AND (NOT counts OR abs(value_after - value_before) > 20),
+                    (value_before IS NULL) <> (value_after IS NULL)) AS jump
+    FROM (
+        SELECT kpi, measure, group_value, bool_or(is_count) AS counts,
+               coalesce(max(value) FILTER (NOT is_after), CASE WHEN counts THEN 0 END) AS value_before,
+               coalesce(max(value) FILTER (is_after), CASE WHEN counts THEN 0 END) AS value_after
+        FROM (
+            SELECT false AS is_after, * FROM ({_FIGURES_SQL})
+            UNION ALL
+            SELECT true, * FROM ({_FIGURES_SQL.replace("bank_customers", "bank_customers_next")})
+        ) GROUP BY kpi, measure, group_value
+    )
+"""
+
+
+def erased_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored table after erasing the customers whose last update deletes them, with the rows it lost."""
+    warehouse = Warehouse.scratch(spark)
+    export_folder = folders.join(warehouse.folder, "export")
+    warehouse.bronze.overwrite(CUSTOMERS.read(spark, data_dir))
+    layers.build_silver(warehouse)
+    gold.publish_gold(warehouse)
+    export_gold(spark, warehouse.gold_folder, export_folder)
+
+    deleted = deciding_records(UPDATES.read(spark, data_dir)).where("is_deleted")
+    held = erase_customers(deleted, warehouse, export_folder)
+    by_label = F.create_map(*(F.lit(part) for entry in held.items() for part in entry)).cast("map<string, long>")
+    rows_erased = F.zeroifnull(by_label[F.concat_ws(" ", "layer", "kpi")]).alias("rows_erased")
+    totals = control_totals.layer_totals(warehouse, export_folder)
+    return totals.select("layer", "kpi", rows_erased, "row_count", "control_total")
+
+
+_ERASED_PER_LIST_SQL = " UNION ALL ".join(
+    f"SELECT {number} AS kpi, count(*) AS rows_erased FROM ({sql}) SEMI JOIN deleted USING (customerid)"
+    for number, sql in {0: "FROM bank_customers", **SQL_BY_NUMBER}.items()
+    if number not in SUMMARIES
+)
+ERASED_LAYERS_SQL = f"""
+    WITH deleted AS (
+        SELECT customerid FROM customer_updates
+        QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY changed_at DESC, update_id DESC) = 1 AND is_deleted
+    ), remaining AS MATERIALIZED (FROM bank_customers ANTI JOIN deleted USING (customerid))
+    SELECT layer, kpi, coalesce(rows_erased, 0) AS rows_erased, row_count, control_total
+    FROM ({_LAYER_TOTALS_SQL.replace("bank_customers", "remaining")}) LEFT JOIN ({_ERASED_PER_LIST_SQL}) USING (kpi)
+"""

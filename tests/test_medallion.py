@@ -7,7 +7,8 @@ import pytest
 from ledgerlight.plans import control_totals, gold, layers
 from ledgerlight.plans.export import export_gold
 from ledgerlight.plans.medallion import run_medallion
-from ledgerlight.queries.layers import FULL_RUN_SQL
+from ledgerlight.queries.kpis import SQL_BY_NUMBER
+from ledgerlight.queries.layers import FULL_RUN_SQL, warehouse_with_gold
 from tests.comparing import assert_matches_sql, assert_same_rows, column
 from tests.made_up import HEADER, awkward_lines, csv_line, write_csv, write_tables
 from tests.stopping import stopped_at
@@ -22,13 +23,40 @@ def test_a_restart_leaves_nothing_of_a_stopped_run_or_an_earlier_export(spark, w
     assert warehouse.gold(1).read().count() == 18
     assert sorted(path.name for path in export.iterdir()) == ["archive", "kpi1"]
 
-    report = run_medallion(write_csv(tmp_path / "second.csv", awkward_lines()), warehouse, str(export))
+    second, shelf = write_csv(tmp_path / "second.csv", awkward_lines()), tmp_path / "shelf"
+    report = run_medallion(second, warehouse, str(export), set_aside_folder=str(shelf))
     assert str(report) == "run succeeded: 36 tables stored, 34 exported"
     totals = control_totals.layer_totals(warehouse, str(export))
     assert_matches_sql(totals, FULL_RUN_SQL, write_tables(tmp_path / "second", lines=awkward_lines()))
     assert_same_rows(spark.read.parquet(report.export.folders[1]), warehouse.gold(1).read())
     assert {path.name for path in export.iterdir()} == {f"kpi{number}" for number in range(1, 35)}
-    assert (Path(report.export.set_aside.removeprefix("file:")) / "archive/last_year/old.csv").exists()
+    assert list(tmp_path.rglob("old.csv")) == [Path(report.export.set_aside, "archive/last_year/old.csv")]
+    assert Path(report.export.set_aside).parent == shelf
+
+
+@pytest.fixture(scope="module")
+def published(spark, awkward_dir):
+    return warehouse_with_gold(spark, awkward_dir)
+
+
+def test_every_stored_gold_table_has_the_columns_and_rows_of_its_kpi(published, awkward_dir):
+    for number, sql in SQL_BY_NUMBER.items():
+        assert_matches_sql(published.gold(number).read(), sql, awkward_dir)
+
+
+def test_foreign_content_is_not_moved_anywhere_unasked(spark, published, tmp_path):
+    foreign = write_csv(tmp_path / "export" / "notes.csv", [])
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        export_gold(spark, published.gold_folder, str(tmp_path / "export"))
+    assert [str(path) for path in tmp_path.rglob("*.*")] == [foreign]
+
+
+def test_nothing_is_exported_after_a_jump(spark, published, warehouse, tmp_path):
+    path = write_csv(tmp_path / "tiny.csv", [csv_line()])
+    with pytest.raises(RuntimeError, match="figures jumped"):
+        run_medallion(path, warehouse, str(tmp_path / "export"), earlier=published)
+    assert not (tmp_path / "export").exists()
+    assert column(warehouse.table("gold_changes").read().where("kpi = 2 AND measure = 'row_count'"), "jump") == [True]
 
 
 @pytest.mark.parametrize(("mode", "surnames"), [("lenient", ["Ah", "Birch"]), ("strict", ["Ah"])])
