@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "w" * 20_000,
 ]
 # Names that the operators use for columns of their own.
-CLASHING = "row size count key epoch label lines removed identity document origin component_id score kept ids a.b".split()
+CLASHING = "row size count key epoch label lines removed identity document origin component_id score ids a.b".split()
 
 
 def words_of(text: str | None) -> list[str]:

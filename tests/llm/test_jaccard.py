@@ -46,7 +46,7 @@ def expected_groups(texts: dict, rule=Similarity()):
 
 @pytest.fixture(scope="module")
 def hard_texts():
-    """Pairs on both sides of the threshold, a loose crowd, a drifting chain, and a passage with tails of all lengths."""
+    """Pairs on both sides of the threshold, a loose crowd, a drifting chain, and a passage with various tails."""
     texts = [edited(prose(words, words), seed * words // 60, seed) for words in range(4, 140, 5) for seed in range(4)]
     texts += [edited(prose(500, 66), 1 + seed % 4, seed) for seed in range(80)]
     texts += [" ".join(prose(501, 400).split()[start : start + 70]) for start in range(0, 300, 8)]

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlight.llm.multi_index import Codebooks, IndexSettings, MultiIndex
 from ledgerlight.sources.figures import figures_frame
@@ -23,6 +22,13 @@ def true_neighbours(vectors: dict, query_ids, k):
         yield from ((query_id, rank, ids[at], scores[at]) for rank, at in enumerate(order, 1))
 
 
+def recall(result, neighbours):
+    """The share of the true neighbours that a result of the same size has, with their exact scores."""
+    found, true = ({(query_id, *hit) for query_id, _, *hit in rows} for rows in (tuples(result), neighbours))
+    assert len(found) == len(true)
+    return len(found & true) / len(true)
+
+
 def test_the_walk_gives_every_cell_once_by_summed_distance():
     random = np.random.default_rng(0)
     codebooks, query = Codebooks(random.normal(size=(7, 3)), random.normal(size=(5, 3))), random.normal(size=6)
@@ -36,9 +42,7 @@ def test_clusters_of_uneven_length_need_a_small_share_of_the_entries(spark):
     vectors = dict(enumerate((matrix * random.uniform(0.5, 2, (4000, 1))).tolist()))
     frame = vectors_frame(spark, vectors.items())
     index, queries = MultiIndex.build(frame, SMALL_BLOCKS), frame.where("vec_id % 20 = 0")
-    found = {(query_id, vec_id, score) for query_id, _, vec_id, score in tuples(index.search(queries, 10))}
-    true = {(query_id, vec_id, score) for query_id, _, vec_id, score in true_neighbours(vectors, range(0, 4000, 20), 10)}
-    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+    assert recall(index.search(queries, 10), true_neighbours(vectors, range(0, 4000, 20), 10)) >= 0.9
     assert index.candidates_for_recall(queries, 10) < 600
 
 
@@ -54,7 +58,7 @@ def test_ties_in_a_cell_that_spans_many_blocks_go_to_the_smaller_id(large_scale)
 def test_unusable_vectors_take_no_part_and_all_others_come_when_there_are_few(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, [-1.0, 0.0, 5.0]), (None, [9.0, 9.0])]
-    frame = vectors_frame(spark, rows + list(enumerate(unusable, 10))).withColumns({"cell": F.lit(1), "block": F.lit("")})
+    frame = vectors_frame(spark, rows + list(enumerate(unusable, 10))).selectExpr("*", "1 AS cell", "2 AS block")
     assert tuples(MultiIndex.build(frame).search(frame, 20)) == [
         (0, 1, 1, 3.0),
         (0, 2, 2, -1.0),

@@ -51,7 +51,7 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
     text, patterns = text * 2, [*patterns, text[:50], text[-30:]]
     rows = np.array([code_points([pattern.ljust(50, "\0")])[0] for pattern in patterns])
     found = SuffixArray(code_points([text])[0], 50).occurrences(rows, np.array([len(each) for each in patterns]))
-    expected = [(at, n) for at in range(len(text)) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [(at, n) for at in range(len(text)) for n, each in enumerate(patterns) if text.startswith(each, at)]
     assert sorted(zip(*found)) == expected
 
 
@@ -65,8 +65,8 @@ def test_the_borders_of_slabs_change_nothing(model, texts):
 
 
 def test_decoding_any_ids_equals_the_librarys(model, library):
-    chance = random.Random(1)
-    ids = [[chance.choice([chance.randrange(3, 300), chance.randrange(3, 32_000), 0]) for _ in range(n % 7)] for n in range(3000)]
+    chance, kinds = random.Random(1), [range(3, 300), range(3, 32_000), [0]]
+    ids = [[chance.choice(chance.choice(kinds)) for _ in range(n % 7)] for n in range(3000)]
     ids += [[1, *library.encode("begin and end"), 2]]
     assert model.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [library.decode(each) for each in ids]
 

@@ -23,7 +23,7 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 def test_isotonic_calibration_equals_its_minimax_definition(spark):
     chance = random.Random(0)
     labels = [int(chance.random() < step / 32) for step in range(32)]
-    scored = figures_frame(spark, [(step / 32, label) for step, label in enumerate(labels)] * 2, "raw double, label int")
+    scored = figures_frame(spark, [(at / 32, label) for at, label in enumerate(labels)] * 2, "raw double, label int")
     expected = [max(min(np.mean(labels[a : b + 1]) for b in range(at, 32)) for a in range(at + 1)) for at in range(32)]
     assert fit_isotonic(scored).apply(np.arange(32) / 32) == pytest.approx(expected)
 
@@ -35,11 +35,13 @@ def test_summed_equations_give_the_ridge_fit_and_learn_that_only_middle_lengths_
     classifier = QualityClassifier.fit(statistics, labels_frame(spark, enumerate(labels[:200].tolist())), ridge=0.1)
 
     features = classifier.features.of(statistics.orderBy("doc_id").toArrow()["statistics"].combine_chunks())[:200]
-    direct = np.linalg.solve(features.T @ features + 0.1 * np.eye(256), features.T @ (labels[:200] - labels[:200].mean()))
+    centred = labels[:200] - labels[:200].mean()
+    direct = np.linalg.solve(features.T @ features + 0.1 * np.eye(256), features.T @ centred)
     assert classifier.weights == pytest.approx(direct, abs=1e-8)
     assert [round(score) for _, score in tuples(classifier.score(statistics))][200:] == labels[200:].tolist()
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(100, 1), (0, 1), (1, None), (None, 0), (2, 7)], 1.0)])
 def test_odd_rows_with_nothing_to_learn(spark, labels, score):
-    assert column(score_quality(odd_documents(spark), labels_frame(spark, labels)), "score") == [score] * len(odd_rows())
+    scores = score_quality(odd_documents(spark), labels_frame(spark, labels))
+    assert column(scores, "score") == [score] * len(odd_rows())

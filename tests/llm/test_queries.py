@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlight.llm import queries
 from ledgerlight.llm.production import COUNTING_TOKENIZER, PIECE_MODEL, read_table, tokenizer_file
 from tests.comparing import assert_same_table, tuples
-from tests.llm.test_multi_index import true_neighbours
+from tests.llm.test_multi_index import recall, true_neighbours
 from tests.llm.test_token_counts import library_count
 
 SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
@@ -63,8 +63,7 @@ def test_held_out_languages_are_recognised(spark, sample_dir, labelled_sample):
 def test_nine_in_ten_true_neighbours_are_found(spark, sample_dir):
     vectors = dict(read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect())
     true = true_neighbours(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
-    true, found = ({(row[0], *row[2:]) for row in rows} for rows in (true, tuples(queries.nearest_neighbours(spark, sample_dir))))
-    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+    assert recall(queries.nearest_neighbours(spark, sample_dir), true) >= 0.9
 
 
 def test_tokens_equal_those_of_the_libraries(spark, sample_dir, labelled_sample):

@@ -41,7 +41,8 @@ def test_counts_equal_the_librarys(spark, monkeypatch, name):
     rows = odd_rows() + [(200 + at, text, None, None) for at, text in enumerate(tricky_texts())]
     count = library_count(tokenizer_file(name))
     found = count_tokens(with_clashing_columns(rows_frame(spark, rows)), tokenizer_file(name))
-    assert Counter(tuples(found)) == Counter((row[0], len((row[1] or "").encode()), count(row[1] or "")) for row in rows)
+    expected = [(doc_id, len((text or "").encode()), count(text or "")) for doc_id, text, *_ in rows]
+    assert Counter(tuples(found)) == Counter(expected)
 
 
 @pytest.mark.parametrize("option", [{"add_prefix_space": True}, {"use_regex": False}])
