@@ -4,95 +4,105 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.arrays import rows_of
 from ledgerlight.llm.documents import Arrays, map_batches
 from ledgerlight.llm.jaccard.segments import allocated_probes, index_entries, possible_lookups
 from ledgerlight.llm.jaccard.shingles import Similarity
-from ledgerlight.sources.scratch import broadcast_if_small, hint_if_small, pin
+from ledgerlight.sources.scratch import broadcast_if_small, hint_if_small, pin, thin_out
 
 SHORT_LIST = 8
+# A text that probes long lists is first tried against this many of their most central entries.
+FIRST_TRIES = 3
 
 
 class Candidates:
     """The index over stored texts (doc_id, text, size, shared), and the probes that each text chose.
 
-    A probe of a short list is paired with all its entries. A long list stands for a group of near
-    copies or a common passage, and is worked off in two steps: ``first_pairs`` tries only its most
-    central entry, and ``remaining_pairs`` gives the rest between texts that are still apart by then.
+    A long list stands for a crowd of near copies or a common passage. ``central_pairs`` tries only its
+    most central entry, which joins most of a crowd. ``remaining_pairs`` then gives all other candidates
+    between texts that are still apart.
     """
 
     def __init__(self, texts: DataFrame, rule: Similarity, short_list: int = SHORT_LIST):
         self.texts, self.rule = texts, rule
-        entries = index_entries(texts, rule)
-        lengths = entries.groupBy("signature").agg(F.count("*").alias("length"))
+        self.entries = index_entries(texts, rule)
+        lengths = self.entries.groupBy("signature").agg(F.count("*").alias("length"))
         long_lists = broadcast_if_small(lengths.where(F.col("length") > short_list))
 
         met = possible_lookups(texts, rule).join(long_lists, "signature")
         costs = met.groupBy("doc_id").agg(F.collect_list(F.struct("step", "length")).alias("costs"))
-        probes = pin(allocated_probes(texts.join(costs, "doc_id", "left"), rule, short_list))
-
-        postings = entries.withColumn("probes", F.lit(False)).union(probes.withColumn("probes", F.lit(True)))
-        self.short = postings.join(long_lists, "signature", "anti")
-        self.long = pin(postings.join(long_lists, "signature", "semi"))
-
-    def first_pairs(self) -> DataFrame:
-        short = self.short.where("probes").join(_as_other(self.short.where("NOT probes")), "signature")
-        rank = F.struct(self._slack().alias("slack"), F.bitwise_not("doc_id"), "doc_id", "size", "shared")
-        central = self.long.where("NOT probes").groupBy("signature").agg(F.max(rank).alias("best"))
-        central = broadcast_if_small(_as_other(central.select("signature", "best.*")))
-        long = self.long.where("probes").join(central, "signature")
-        return self._possible(short.where(_is_larger()).union(long.where("doc_id != other_id")))
-
-    def remaining_pairs(self, components: DataFrame | None = None) -> DataFrame | None:
-        """All candidates in long lists, but none within one of the ``components``. None if no list is left.
-
-        Texts in different components can share only shingles that occur in several components. Counted
-        that way, the bounds rule out whole groups, such as texts that have just a passage in common.
-        """
+        probes = allocated_probes(texts.join(costs, "doc_id", "left"), rule, short_list)
+
+        probes = pin(probes.join(long_lists, "signature", "left")).withColumn("probes", F.lit(True))
+        long_entries = pin(self.entries.join(long_lists, "signature")).withColumn("probes", F.lit(False))
+        self.short_probes = probes.where("length IS NULL")
+        self.long = long_entries.union(probes.where("length IS NOT NULL"))
+
+    def central_pairs(self) -> DataFrame:
+        """A text is the more central, the longer the lists of its one-deletion neighbourhood are on average."""
+        entries = self.long.where("NOT probes")
+        mean_length = F.sum(F.expr("if(signature < 0, length, 0)")) / F.max("size")
+        centralities = broadcast_if_small(entries.groupBy("doc_id").agg(mean_length.alias("centrality")))
+        most_central = F.max(F.struct("centrality", "doc_id", "size", "shared")).alias("best")
+        central = entries.join(centralities, "doc_id").groupBy("signature").agg(most_central)
+        central = broadcast_if_small(_as_other(central.select("signature", "best.*"), F.col("centrality")))
+        offered = self._possible(self.long.where("probes").join(central, "signature").where("doc_id != other_id"))
+        turn = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("centrality"), "other_id"))
+        ranked = offered.select("doc_id", "other_id", "centrality").distinct().withColumn("turn", turn)
+        return ranked.where(F.col("turn") <= FIRST_TRIES).select("doc_id", "other_id")
+
+    def remaining_pairs(self, components: DataFrame | None = None) -> DataFrame:
+        """Every pair that can link and is not within one of the ``components``."""
         known = None if components is None else hint_if_small(components)
 
-        def placed(rows: DataFrame) -> DataFrame:
+        def placed(rows: DataFrame, member: str = "doc_id", name: str = "component_id") -> DataFrame:
             if known is None:
-                return rows.withColumn("component_id", F.col("doc_id"))
-            return rows.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-        postings = placed(self.long)
-        lists = postings.groupBy("signature").agg((_varies("component_id") & _varies("probes")).alias("is_open"))
-        open_lists = broadcast_if_small(lists.where("is_open").select("signature"))
-        if open_lists.isEmpty():
-            return None
-        postings = pin(postings.join(open_lists, "signature", "semi").drop("shared"))
-        texts = placed(self.texts.join(postings.select("doc_id").distinct(), "doc_id", "semi"))
-        postings = postings.join(broadcast_if_small(self._shared_with_other_components(pin(texts))), "doc_id")
-
-        entries = postings.where("NOT probes")
-        groups = entries.groupBy("signature", F.col("component_id").alias("other_component"))
-        groups = pin(groups.agg(F.max(self._slack()).alias("other_slack"), F.min("size").alias("least_size")))
-        best = groups.groupBy("signature").agg(F.max("other_slack").alias("other_slack"))
-        has_room = self._slack() + F.col("other_slack") >= 0
-        probes = postings.where("probes").join(broadcast_if_small(best), "signature").where(has_room)
-        reached = (
-            pin(probes.drop("other_slack"))
-            .join(hint_if_small(groups), "signature")
-            .where(has_room & (F.col("component_id") != F.col("other_component")))
-            .where(self.rule.is_reached(F.col("shared"), F.col("size"), F.col("least_size")))
+                return rows.withColumn(name, F.col(member))
+            return rows.join(known.toDF(member, name), member, "left").withColumn(name, F.coalesce(name, member))
+
+        short = placed(placed(self._in_short_lists()), "other_id", "other_component")
+        pairs = short.where("component_id != other_component").select("doc_id", "other_id")
+
+        is_open = (_varies("component_id") & _varies("probes")).alias("is_open")
+        lists = broadcast_if_small(placed(self.long).groupBy("signature").agg(is_open).where("is_open"))
+        if lists.isEmpty():
+            return pairs
+        unsettled = broadcast_if_small(self.long.join(lists, "signature", "semi").select("doc_id").distinct())
+        return pairs.union(self._in_crowds(placed(self.texts.join(unsettled, "doc_id", "semi")))).distinct()
+
+    def _in_short_lists(self) -> DataFrame:
+        # Few probes go to level 2, so most of the deletion neighbourhood need not be shuffled.
+        deletion = F.least("signature", F.lit(0)).alias("deletion")
+        asked = pin(self.short_probes.select(deletion).distinct())
+        entries = thin_out(self.entries.select("*", deletion), asked, "deletion")
+        pairs = self._possible(self.short_probes.join(_as_other(entries), "signature").where(_is_larger()))
+        return pairs.select("doc_id", "other_id").distinct()
+
+    def _in_crowds(self, texts: DataFrame) -> DataFrame:
+        """Pairs across the components of the texts that long lists still hold together.
+
+        Such texts agree on the crowd's common shingles, so their segments cannot tell which of them
+        come close enough. Their rarer shingles can: two texts have at most those in common that are no
+        rarer than the rarest they share. Under a common shingle this leaves only the crowd's core,
+        which is one component by now, and a component is passed over in one step.
+        """
+        probes = self._rarest_shingles(texts)
+        shared, size = F.col("shared"), F.col("size")
+        other_component = F.col("component_id").alias("other_component")
+        entries = _as_other(probes.where(self.rule.is_reached(shared, size, size)), other_component)
+        groups = entries.groupBy("signature", "other_component").agg(F.min("other_size").alias("least_size"))
+        reached = probes.join(broadcast_if_small(groups), "signature").where(
+            F.expr("component_id != other_component AND size >= least_size")
+            & self.rule.is_reached(shared, size, F.col("least_size"))
         )
-        members = _as_other(entries, F.col("component_id").alias("other_component"))
-        return self._possible(reached.join(members, ["signature", "other_component"]).where(_is_larger()))
+        pairs = self._possible(reached.join(entries, ["signature", "other_component"]).where(_is_larger()))
+        return pairs.select("doc_id", "other_id")
 
-    def _slack(self) -> Column:
-        """A text's share of the differences that a link allows, less its own shingles. Two must add up to 0 or more."""
-        percent = self.rule.percent
-        return (100 - percent) * F.col("size") - (100 + percent) * (F.col("size") - F.col("shared"))
-
-    def _possible(self, pairs: DataFrame) -> DataFrame:
-        within_reach = self.rule.is_reached(F.least("shared", "other_shared"), F.col("size"), F.col("other_size"))
-        return pairs.where(within_reach).select("doc_id", "other_id").distinct()
-
-    def _shared_with_other_components(self, texts: DataFrame) -> DataFrame:
+    def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
+        """Postings by shingle, where ``shared`` counts those of the text that are no rarer and leave its component."""
         rule = self.rule
 
         def listed(batch: pa.RecordBatch) -> Iterator[Arrays]:
@@ -100,11 +110,14 @@ class Candidates:
             rows = rows_of(offsets)
             yield hashes.view(np.int64), *(batch[name].take(rows) for name in ("doc_id", "component_id", "size"))
 
-        shingles = map_batches(texts, listed, "shingle long, doc_id long, component_id long, size long", ["text"])
-        crossing = shingles.groupBy("shingle").agg(_varies("component_id").alias("crosses")).where("crosses")
-        shared = shingles.join(broadcast_if_small(crossing.select("shingle")), "shingle", "semi")
-        counts = shared.groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
-        return counts.where(could_link(rule)).drop("size")
+        shingles = map_batches(texts, listed, "signature long, doc_id long, component_id long, size long", ["text"])
+        counts = shingles.groupBy("signature").agg(F.count("*").alias("texts"), _varies("component_id").alias("leaves"))
+        leaving = shingles.join(broadcast_if_small(counts.where("leaves").drop("leaves")), "signature")
+        no_rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("texts"), "signature"))
+        return pin(leaving.withColumn("shared", no_rarer.cast("long")).where(could_link(rule)).drop("texts"))
+
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        return pairs.where(self.rule.is_reached(F.least("shared", "other_shared"), F.col("size"), F.col("other_size")))
 
 
 def could_link(rule: Similarity) -> Column:

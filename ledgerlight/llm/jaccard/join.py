@@ -7,7 +7,7 @@
 5. ``components`` follows the links.
 
 Nothing is capped or sampled, and no link that would join two groups is lost. A group of near copies
-costs about one verification per member. Only many texts that all come close to the threshold without
+costs a few verifications per member. Only many texts that all come close to the threshold without
 reaching it have to be verified pair by pair.
 
 A document is its id. Rows without an id take no part, and rows that repeat an id are one document,
@@ -62,10 +62,8 @@ class _Join:
         self.rule, self.candidates = rule, Candidates(self.texts, rule)
 
     def groups(self) -> DataFrame:
-        components = connected_components(self._linked(self.candidates.first_pairs()))
-        remaining = self.candidates.remaining_pairs(components)
-        if remaining is not None and not (further := self._linked(remaining)).isEmpty():
-            components = connected_components(components.union(further))
+        cores = connected_components(self._linked(self.candidates.central_pairs()))
+        components = connected_components(cores.union(self._linked(self.candidates.remaining_pairs(cores))))
         per_text = self.sizes.join(hint_if_small(components), "doc_id", "left").select(
             F.col("doc_id").alias("text_id"),
             F.col("size").alias("n_shingles"),
@@ -76,10 +74,8 @@ class _Join:
         )
 
     def links(self) -> DataFrame:
-        pairs, remaining = self.candidates.first_pairs(), self.candidates.remaining_pairs()
         ends = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
-        pairs = pairs if remaining is None else pairs.union(remaining)
-        return verified(pairs.select(*ends).distinct(), self.texts, self.rule)
+        return verified(self.candidates.remaining_pairs().select(*ends), self.texts, self.rule)
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         return pin(verified(pairs, self.texts, self.rule).drop("similarity"))
