@@ -18,6 +18,8 @@ from ledgerlight.sources.scans import file_count, scanned_bytes
 from ledgerlight.sources.scratch import broadcast_if_small
 
 BATCH_BYTES = 2**20
+# Unless the session says otherwise, Spark hands tasks this much at a time, not 64 MB in several buffers.
+TRANSPORT_SETTING, TRANSPORT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 # A scan is spread if each further task gets the first amount at least, and no core the second.
 SPREAD_BYTES = 2**19, 2**24
 
@@ -46,6 +48,8 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain arrays. Batches are balanced by the bytes of ``texts``."""
     schema = StructType.fromDDL(declared) if isinstance(declared, str) else declared
     arrow_schema = to_arrow_schema(schema)
+    if rows.sparkSession.conf.get(TRANSPORT_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSPORT_SETTING, TRANSPORT_BYTES)
 
     def parts(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
         if not texts:
