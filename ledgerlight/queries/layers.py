@@ -80,16 +80,19 @@ def gold_changes_to_next_extract(spark: SparkSession, data_dir: str) -> DataFram
     return gold_changes(*run_concurrently(spark, lambda each: warehouse_with_gold(spark, data_dir, each), extracts))
 
 
-_NUMBERS = "COLUMNS(lambda name: name NOT IN ('gender', 'surname', 'geography', 'age_group', 'no_text'))"
-_TEXT = "COLUMNS(lambda name: name IN ('gender', 'surname', 'geography', 'age_group', 'no_text'))"
+_TEXTS = "('gender', 'surname', 'geography', 'age_group', 'no_text')"
+_COUNTS = """(
+    'row_count', 'count', 'number_of_fm_cust', 'no_of_cust_same_surname', 'number_of_customers',
+    'count_having_bal_gt_2k', 'number_of_custs_with_bal_0'
+)"""
 _LIST_FIGURES = "count(*) AS row_count, coalesce(fsum(balance), 0) AS total_balance"
 _FIGURES_SQL = " UNION ALL ".join(
     f"""
-    SELECT {number} AS kpi, measure, group_value, cell.is_count, cell.value
+    SELECT {number} AS kpi, measure, group_value, cell[1] AS value
     FROM (
         UNPIVOT (
-            SELECT coalesce(*{_TEXT}) AS group_value,
-                   struct_pack(is_count := typeof({_NUMBERS}) = 'BIGINT', value := {_NUMBERS}::DOUBLE)
+            SELECT coalesce(*COLUMNS(lambda name: name IN {_TEXTS})) AS group_value,
+                   [COLUMNS(lambda name: name NOT IN {_TEXTS})::DOUBLE]
             FROM (SELECT {"*" if number in SUMMARIES else _LIST_FIGURES}, NULL::VARCHAR AS no_text FROM ({sql}))
         ) ON COLUMNS(* EXCLUDE group_value) INTO NAME measure VALUE cell
     )
@@ -102,7 +105,7 @@ GOLD_CHANGES_TO_NEXT_EXTRACT_SQL = f"""
                     AND (NOT counts OR abs(value_after - value_before) > 20),
                     (value_before IS NULL) <> (value_after IS NULL)) AS jump
     FROM (
-        SELECT kpi, measure, group_value, bool_or(is_count) AS counts,
+        SELECT kpi, measure, group_value, measure IN {_COUNTS} AS counts,
                coalesce(max(value) FILTER (NOT is_after), CASE WHEN counts THEN 0 END) AS value_before,
                coalesce(max(value) FILTER (is_after), CASE WHEN counts THEN 0 END) AS value_after
         FROM (
