@@ -1,6 +1,6 @@
 """Dashboard tables that set several KPIs side by side, each from one aggregation of silver."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions import customers
@@ -50,7 +50,7 @@ def country_report(silver: DataFrame) -> DataFrame:
         F.count_if(customers.is_active() & (F.col("gender") == "Male")).alias("active_male"),
         F.count_if(customers.is_active() & (F.col("gender") == "Female")).alias("active_female"),
     )
-    share = F.col("customers") / silver.agg(F.count("*")).scalar()
+    share = F.col("customers") / F.sum("customers").over(Window.partitionBy())
     return per_country.select("geography", "customers", share.alias("customer_share"), *per_country.columns[2:])
 
 
@@ -101,12 +101,13 @@ def exit_rate_by_attribute(silver: DataFrame, attributes: tuple[str, ...] = EXIT
     per_value = known.groupingSets([[name] for name in attributes], *attributes).agg(
         attribute.alias("attribute"), F.count("*").alias("customers"), F.sum("exited").alias("exits")
     )
-    rate = F.col("exits") / F.col("customers")
+    rate, all_values = F.col("exits") / F.col("customers"), Window.partitionBy("attribute")
+    overall_rate = F.sum("exits").over(all_values) / F.sum("customers").over(all_values)
     return per_value.select(
         "attribute",
         F.coalesce(*(F.col(name).cast("string") for name in attributes)).alias("attribute_value"),
         "customers",
         "exits",
         rate.alias("exit_rate"),
-        F.try_divide(rate, known.agg(F.avg("exited")).scalar()).alias("lift"),
+        F.try_divide(rate, overall_rate).alias("lift"),
     )

@@ -4,13 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from ledgerlight import schema
 from ledgerlight.plans import control_totals, gold, layers
 from ledgerlight.queries import changes, quality, reports
 from ledgerlight.queries.layers import PUBLISHED_GOLD_SQL
 from ledgerlight.session import session_with
 from ledgerlight.sources import scratch
-from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS, UPDATES
+from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS, NEXT_CUSTOMERS, UPDATES
 from tests import made_up
 from tests.comparing import assert_matches_sql
 
@@ -26,7 +25,8 @@ LIKE_A_LARGE_TABLE = {
 def split_dir(tmp_path_factory):
     """The awkward tables, with copies and ties spread over several files."""
     folder = str(tmp_path_factory.mktemp("split"))
-    made_up.write_parquet(Path(CSV_LINES.path(folder)), [], schema.CSV_LINES)
+    for unused in (CSV_LINES, NEXT_CUSTOMERS):
+        made_up.write_parquet(Path(unused.path(folder)), [], unused.columns)
     for dataset, rows in ((CUSTOMERS, made_up.awkward_customers()), (UPDATES, made_up.awkward_updates())):
         for part in range(FILES):
             made_up.write_parquet(Path(dataset.path(folder), f"{part}.parquet"), rows[part::FILES], dataset.columns)
