@@ -16,7 +16,7 @@ from ledgerlight.sources.tables import Table, Warehouse
 
 
 class ErasureIncomplete(RuntimeError):
-    """Some tables or folders, named in ``places``, still hold an erased customer."""
+    """Some tables or folders, named in ``places``, hold an erased customer or cannot be checked."""
 
     def __init__(self, places: list[str]) -> None:
         super().__init__(f"erased customers remain in {', '.join(places)}")
@@ -44,10 +44,10 @@ def erase_customers(
         files = warehouse.file_format, warehouse.target_file_bytes
         export_gold(spark, warehouse.gold_folder, export_folder, *files, set_aside_folder)
 
-        stored = layer_tables(warehouse, export_folder)
-        for folder in (folder for table in tables for folder in _unfreed(table)):
-            stored[folder] = spark.read.load(folder, warehouse.file_format, "customerid bigint")
-        if remaining := _rows_of(erased, stored):
+        leftovers = [folder for table in tables for folder in _unfreed(table)]
+        stored = {folder: spark.read.load(folder, warehouse.file_format, "customerid bigint") for folder in leftovers}
+        torn = {folder for folder in leftovers if commits.is_torn(spark, folder)}
+        if remaining := torn | _rows_of(erased, stored | layer_tables(warehouse, export_folder)).keys():
             raise ErasureIncomplete(sorted(remaining))
     return held
 

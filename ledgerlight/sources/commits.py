@@ -67,11 +67,16 @@ def leftovers(spark: SparkSession, folder: str) -> list[str]:
         home = homes.pop()
         for state in (STAGED, SUPERSEDED):
             inside = [folders.join(home, state, name) for name in folders.children(spark, folders.join(home, state))]
-            found += [each for each in inside if folders.data_files(spark, each)]
+            found += [each for each in inside if folders.data_files(spark, each) or is_torn(spark, each)]
             homes += [folders.join(each, CHANGES) for each in inside]
     return found
 
 
+def is_torn(spark: SparkSession, leftover: str) -> bool:
+    """Whether the folder holds the output of tasks that never committed, which cannot be read."""
+    return folders.exists(spark, folders.join(leftover, "_temporary"))
+
+
 def _versions_of(spark: SparkSession, folder: str) -> str:
     parent, _, name = folders.qualified(spark, folder).rpartition("/")
     return folders.join(parent, VERSIONS, name)
