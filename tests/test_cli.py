@@ -25,12 +25,16 @@ def extract(tmp_path):
     return write_parquet(tmp_path / "extract.parquet", customers_with(age=[25, 45], exited=[0, 1]), schema.EXTRACT)
 
 
-def test_a_full_run_and_a_kpi_over_its_silver(command, tmp_path, capsys):
+def test_a_kpi_after_a_full_run_and_after_an_erasure(command, tmp_path, capsys):
     path = write_csv(tmp_path / "extract.csv", [csv_line(), csv_line(), "end of file"])
     command("run", "--csv", path, "--export", tmp_path / "export", "--mode", "strict")
     assert "run succeeded" in capsys.readouterr().out
     assert tuples(command("kpi", 5, output=True)) == [("France", 2)]
 
+    load = write_parquet(tmp_path / "load.parquet", [update(1, 1, "2024-01-01", is_deleted=True)], schema.UPDATES)
+    command("erase", "--updates", load, "--export", tmp_path / "export")
+    assert tuples(command("kpi", 5, output=True)) == []
+
 
 def test_a_merged_table_is_carried_on_by_a_stream(command, extract, tmp_path):
     load = write_parquet(tmp_path / "load.parquet", [update(1, 1, "2024-01-01", is_deleted=True)], schema.UPDATES)
@@ -46,6 +50,27 @@ def test_refreshing_the_age_groups(command, extract, tmp_path):
     assert tuples(figures.select("age_group", "customers")) == [("40s", 2)]
 
 
+def test_reconciling_with_an_extract_that_missed_an_update(command, extract, tmp_path):
+    load = write_parquet(tmp_path / "load.parquet", [update(1, 1, "2024-01-01", age=26)], schema.UPDATES)
+    breaks = command("reconcile", "--extract", extract, "--updates", load, "--next-extract", extract, output=True)
+    assert tuples(breaks) == [(1, "differs", "age", 0.0, 1)]
+
+
+def test_archiving_loads_by_name(spark, command, tmp_path):
+    load = write_parquet(tmp_path / "load.parquet", [update(1, 1, "2024-01-01")], schema.UPDATES)
+    for name in ("monday", "tuesday", "monday"):
+        command("archive", name, "--updates", load)
+    archived = spark.read.parquet(str(tmp_path / "store" / "update_archive"))
+    assert (archived.count(), len(archived.inputFiles())) == (2, 1)
+
+
+def test_superseded_files_of_another_writer_are_listed(spark, command, warehouse, capsys):
+    spark.range(7).write.parquet(warehouse.silver.folder)
+    warehouse.silver.overwrite(spark.range(1))
+    command("leftovers")
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 7
+
+
 def test_a_kpi_over_streamed_csv_files(command, tmp_path):
     write_csv(tmp_path / "inbox" / "first.csv", [csv_line(surname="A?h")])
     command("stream-csv", "--source", tmp_path / "inbox")
