@@ -48,7 +48,7 @@ def dedup_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     no part and stay as they are. Rows equal in id and text are one document and get the same result;
     different texts under one id follow each other in a fixed, arbitrary order.
     """
-    numbers = F.flatten(F.collect_list(F.sequence("position.first", "last")))
+    numbers = F.flatten(F.collect_set(F.sequence("position.first", "last")))
     deletions = repeated_runs(docs, length).groupBy("position.document")
     deletions = deletions.agg(F.sort_array(F.array_distinct(numbers)).alias("deleted"))
     nested = docs.select(F.struct("*").alias("row"), _document().alias("document"))
