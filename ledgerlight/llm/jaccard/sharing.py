@@ -17,29 +17,29 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerlight.llm.arrays import first_of_run, mix
+from ledgerlight.llm.arrays import first_of_run, list_array, mix
 from ledgerlight.llm.documents import Arrays, map_batches
 from ledgerlight.llm.jaccard.shingles import Similarity
 from ledgerlight.sources.scratch import pin, scratch_folder, short_lived_scratch
 
-# A row is either a parcel on its way or counts for one text.
+TALLY = ("doc_id", "size", "shared")
+# A row is either a parcel on its way, or tallies for the texts of one bucket.
 ROWS = pa.schema(
     [
         ("prefix", pa.int64()),
         ("lane", pa.int64()),
         ("entries", pa.int64()),
         ("parcel", pa.binary()),
-        ("doc_id", pa.int64()),
-        ("size", pa.int64()),
-        ("shared", pa.int64()),
+        ("bucket", pa.int64()),
+        *((name, pa.list_(pa.int64())) for name in TALLY),
     ]
 )
 # Hash bits kept beyond those that name a group. Collisions only ever raise a count.
 SPARE_BITS = 29
 BATCH_BYTES = 2**22
+GROUPS_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,7 @@ def shared_shingles(texts: DataFrame, text_bytes: int, rule: Similarity, parcels
     group_bits = (text_bytes // parcels.group_bytes).bit_length()
     key_bits = min(group_bits + SPARE_BITS, 62)
     prefixes = [*range(parcels.fan_out_bits, group_bits, parcels.fan_out_bits), group_bits]
+    buckets = max(2**group_bits // GROUPS_PER_BUCKET, 1)
 
     def sifted(keys: np.ndarray, owners: np.ndarray, prefix_bits: int | None) -> Iterator[pa.RecordBatch]:
         """The lowest bit of a key says that its owner has been credited."""
@@ -63,7 +64,7 @@ def shared_shingles(texts: DataFrame, text_bytes: int, rule: Similarity, parcels
         is_first = first_of_run(keys >> 1)
         is_repeated = ~(is_first & np.roll(is_first, -1))
         doc_id, shared = np.unique(owners[is_repeated & (keys & 1 == 0)], return_counts=True)
-        yield _rows(doc_id=doc_id, shared=shared)
+        yield _tallies(buckets, doc_id, np.zeros_like(shared), shared)
         if prefix_bits is not None and len(keys):
             lanes = 2 ** (group_bits - prefix_bits)
             yield _packed((keys | is_repeated)[is_first], owners[is_first], key_bits + 1 - prefix_bits, lanes)
@@ -71,7 +72,7 @@ def shared_shingles(texts: DataFrame, text_bytes: int, rule: Similarity, parcels
     def sent(batch: pa.RecordBatch) -> Iterator[Arrays]:
         hashes, offsets = rule.hashed_sets(batch["text"])
         doc_id, size = batch["doc_id"].to_numpy(), np.diff(offsets)
-        yield _rows(doc_id=doc_id, size=size).columns
+        yield _tallies(buckets, doc_id, size, np.zeros_like(size)).columns
         for rows in sifted((hashes >> (64 - key_bits) << 1).view(np.int64), np.repeat(doc_id, size), prefixes[0]):
             yield rows.columns
 
@@ -87,8 +88,8 @@ def shared_shingles(texts: DataFrame, text_bytes: int, rule: Similarity, parcels
         steps = [pin(map_batches(texts, sent, from_arrow_schema(ROWS), ["text"], BATCH_BYTES))]
         for prefix_bits in [*prefixes[1:], None]:
             steps.append(pin(received(steps[-1], prefix_bits)))
-        counts = reduce(DataFrame.union, steps).where("doc_id IS NOT NULL").groupBy("doc_id")
-        return pin(counts.agg(F.sum("size").alias("size"), F.zeroifnull(F.sum("shared")).alias("shared")), result)
+        tallies = reduce(DataFrame.union, steps).where("bucket IS NOT NULL").select("bucket", *TALLY)
+        return pin(tallies.groupBy("bucket").applyInArrow(_summed, "doc_id long, size long, shared long"), result)
 
 
 def _rows(**columns: np.ndarray | list) -> pa.RecordBatch:
@@ -96,6 +97,20 @@ def _rows(**columns: np.ndarray | list) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in ROWS], schema=ROWS)
 
 
+def _tallies(buckets: int, doc_id: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    bucket = (mix(doc_id) % buckets).view(np.int64)
+    order = np.argsort(bucket)
+    offsets = np.append(np.flatnonzero(first_of_run(bucket[order])), len(order))
+    lists = {name: list_array(values[order], offsets) for name, values in zip(TALLY, (doc_id, *counts))}
+    return _rows(bucket=bucket[order[offsets[:-1]]], **lists)
+
+
+def _summed(tallies: pa.Table) -> pa.Table:
+    doc_id, *counts = (tallies[name].combine_chunks().flatten().to_numpy() for name in TALLY)
+    ids, which = np.unique(doc_id, return_inverse=True)
+    return pa.table([ids, *(np.bincount(which, values).astype(np.int64) for values in counts)], names=TALLY)
+
+
 def _packed(keys: np.ndarray, owners: np.ndarray, shift: int, lanes: int) -> pa.RecordBatch:
     """One parcel per prefix of the sorted keys. Lanes spread a prefix that is still too large for one task."""
     starts = np.flatnonzero(first_of_run(keys >> shift))
