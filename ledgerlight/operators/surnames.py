@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.customers import LOST_LETTER, clean_surname
 from ledgerlight.sources.scratch import broadcast_if_small, pin, thin_out
 
-ANCHOR = ["length", "stretches", "anchor"]
+ANCHOR = ["length", "choice", "anchor"]
 # A name is cut into this many parts. An intact name is tried once for each choice of them that occurs.
 PARTS = 8
 
@@ -55,12 +55,12 @@ def surname_repair(bronze: DataFrame) -> DataFrame:
 def blanked_names(intact: DataFrame, damaged: DataFrame) -> DataFrame:
     """Each ``intact`` name with letters blanked, once for every way in which a damaged one might fit it."""
     blanks = broadcast_if_small(_anchored_blanks(damaged))
-    choices = blanks.groupBy("length").agg(F.collect_set("stretches").alias("choices"))
+    choices = blanks.groupBy("length").agg(F.collect_set("choice").alias("choices"))
     blanked = F.aggregate("positions", "surname", lambda name, at: F.overlay(name, F.lit(LOST_LETTER), at))
     return (
-        intact.withColumn("length", F.length("surname"))
+        _in_parts(intact)
         .join(broadcast_if_small(choices), "length")
-        .select("surname", "row_count", "length", F.explode("choices").alias("stretches"))
+        .select("surname", "row_count", "length", "parts", F.explode("choices").alias("choice"))
         .withColumn("anchor", _anchor())
         .join(blanks, ANCHOR)
         .select(blanked.alias("surname"), F.col("surname").alias("intact"), "row_count")
@@ -74,27 +74,28 @@ def _spellings(bronze: DataFrame) -> DataFrame:
 def _anchored_blanks(damaged: DataFrame) -> DataFrame:
     """The distinct combinations of an anchor and the positions of the lost letters.
 
-    A name that has lost a letter in every part is anchored at its first remaining letter. Where the
-    anchor lies depends on the positions alone, so no fit is found twice.
+    The ``choice`` has one bit for each clean part. A name that has lost a letter in every part is
+    anchored at its first remaining letter, and its choice is minus that position. Where the anchor
+    lies depends on the positions alone, so no fit is found twice.
     """
     lost_at = F.transform(F.split("surname", ""), lambda letter, at: F.when(letter == LOST_LETTER, at + 1))
-    cuts = [f"int(length * {part} DIV {PARTS})" for part in range(PARTS + 1)]
-    parts = F.array(*(F.expr(f"struct({low} + 1 AS start, {high} - {low} AS width)") for low, high in pairwise(cuts)))
-    clean = F.filter(parts, lambda part: (part.width > 0) & ~_letters(part).contains(LOST_LETTER))
-    first_letter = F.expr(f"struct(regexp_instr(surname, '[^{LOST_LETTER}]') AS start, 1 AS width)")
+    clean = F.expr(" + ".join(f"if(contains(parts[{at}], '{LOST_LETTER}'), 0, {2**at})" for at in range(PARTS)))
+    first_letter = F.regexp_instr("surname", F.lit(f"[^{LOST_LETTER}]"))
     return (
-        damaged.where(clean_surname() != "")
-        .withColumns({"length": F.length("surname"), "positions": F.array_compact(lost_at)})
-        .withColumn("stretches", F.when(F.size(clean) > 0, clean).otherwise(F.array(first_letter)))
-        .withColumn("anchor", _anchor())
+        _in_parts(damaged.where(clean_surname() != ""))
+        .withColumn("choice", F.when(clean > 0, clean).otherwise(-first_letter))
+        .withColumns({"anchor": _anchor(), "positions": F.array_compact(lost_at)})
         .select(*ANCHOR, "positions")
         .distinct()
     )
 
 
-def _anchor() -> Column:
-    return F.array_join(F.transform("stretches", _letters), "")
+def _in_parts(names: DataFrame) -> DataFrame:
+    cuts = [f"int(length * {at} DIV {PARTS})" for at in range(PARTS + 1)]
+    parts = ", ".join(f"substr(surname, {low} + 1, {high} - {low})" for low, high in pairwise(cuts))
+    return names.withColumn("length", F.length("surname")).withColumn("parts", F.expr(f"array({parts})"))
 
 
-def _letters(stretch: Column) -> Column:
-    return F.col("surname").substr(stretch.start, stretch.width)
+def _anchor() -> Column:
+    chosen = ", ".join(f"if(bit_get(choice, {at}) = 1, parts[{at}], '')" for at in range(PARTS))
+    return F.expr(f"if(choice < 0, substr(surname, -choice, 1), concat({chosen}))")

@@ -111,3 +111,8 @@ def test_drift_singles_out_the_attribute_that_moved(spark):
     baseline = to_silver(frame_with(spark, age=[25, 45] * 50, balance=[1000.0] * 100))
     in_cents = to_silver(frame_with(spark, age=[45, 25] * 30, balance=[100000.0] * 60))
     assert column(attribute_drift(baseline, in_cents).where("verdict <> 'stable'"), "attribute") == ["balance"]
+
+
+def test_a_name_that_lost_a_letter_in_every_part_is_repaired(spark):
+    names = frame_with(spark, surname=["?b" * 8, "ab" * 8, "ab" * 7 + "ac"])
+    assert tuples(surname_repair(names)) == [("?b" * 8, 1, 1, "ab" * 8)]
