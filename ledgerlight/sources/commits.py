@@ -1,8 +1,8 @@
 """Changing a table's folder so that a stop loses nothing, and the folder stays a plain table for any reader.
 
-New files are written out of sight, and one rename marks them as complete. Until then readers see the
-old table, whatever fails. They are then moved into place, which takes only renames. If a job stops
-among those, the next job that opens the table finishes them. A table takes one writer at a time.
+New files are written out of sight, so until they are complete readers see the old table, whatever fails.
+Putting them in place takes only renames. If a job stops among those, the next job that opens the table
+puts a replaced folder back, or moves in the rest of the added files. A table takes one writer at a time.
 """
 
 import re
@@ -14,7 +14,7 @@ from ledgerlight.sources import folders, retention
 
 # Readers skip names that begin with an underscore.
 VERSIONS, CHANGES, REPLACED_LIST = "_versions", "_changes", "_replaces"
-STAGED, READY, DONE, SUPERSEDED = "staged", "ready", "done", "superseded"
+STAGED, READY, DONE, OUTGOING, SUPERSEDED = "staged", "ready", "done", "outgoing", "superseded"
 
 Write = Callable[[str], None]
 
@@ -23,8 +23,13 @@ def replace_folder(spark: SparkSession, folder: str, write: Write, retention_sec
     """Exchange the folder for the one that ``write`` fills. No reader can meet rows of both."""
     finish(spark, folder, retention_seconds)
     versions = _versions_of(spark, folder)
-    retention.move(spark, _staged(spark, versions, write), folders.join(versions, READY))
-    finish(spark, folder, retention_seconds)
+    staged = _staged(spark, versions, write)
+    try:
+        if folders.exists(spark, folder):
+            retention.move(spark, folder, folders.join(versions, OUTGOING))
+        retention.move(spark, staged, folder)
+    finally:
+        finish(spark, folder, retention_seconds)
 
 
 def add_files(
@@ -46,14 +51,15 @@ def has_change(spark: SparkSession, folder: str, change: str) -> bool:
 
 
 def finish(spark: SparkSession, folder: str, retention_seconds: float = 0) -> None:
-    """Move into place whatever is complete."""
+    """Settle whatever renames were begun."""
     versions = _versions_of(spark, folder)
-    if folders.exists(spark, ready := folders.join(versions, READY)):
-        superseded = folders.join(versions, SUPERSEDED, folders.unique_name("table"))
+    if folders.exists(spark, outgoing := folders.join(versions, OUTGOING)):
         if folders.exists(spark, folder):
-            retention.move(spark, folder, superseded)
-        retention.move(spark, ready, folder)
-        retention.retire(spark, superseded, retention_seconds)
+            superseded = folders.join(versions, SUPERSEDED, folders.unique_name("table"))
+            retention.move(spark, outgoing, superseded)
+            retention.retire(spark, superseded, retention_seconds)
+        else:
+            retention.move(spark, outgoing, folder)
     for change in folders.children(spark, folders.join(folder, CHANGES, READY)):
         _apply(spark, folder, change, retention_seconds)
     retention.free_expired(spark)

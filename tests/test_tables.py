@@ -68,7 +68,7 @@ def test_an_overwrite_that_stops_between_its_renames_leaves_one_whole_table(spar
     reopen().silver.overwrite(spark.range(2))
     with stopped_at(folders, "move", passing=renames):
         reopen().silver.overwrite(spark.range(5, 6))
-    assert tuples(reopen().silver.attach().read()) == ([(5,)] if renames else [(0,), (1,)])
+    assert tuples(reopen().silver.attach().read()) == ([(5,)] if renames == 2 else [(0,), (1,)])
 
 
 def test_only_the_applications_own_files_are_freed_and_only_after_their_retention(spark, reopen, monkeypatch):
