@@ -1,14 +1,9 @@
 """Candidate pairs from the lists of the segment index, without pairing off a long list."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.arrays import rows_of
-from ledgerlight.llm.documents import Arrays, map_batches
+from ledgerlight.llm.jaccard.crowds import rarest_shingles
 from ledgerlight.llm.jaccard.segments import allocated_probes, index_entries, possible_lookups
 from ledgerlight.llm.jaccard.shingles import Similarity
 from ledgerlight.sources.scratch import broadcast_if_small, hint_if_small, pin, thin_out
@@ -66,12 +61,14 @@ class Candidates:
         short = placed(placed(self._in_short_lists()), "other_id", "other_component")
         pairs = short.where("component_id != other_component").select("doc_id", "other_id")
 
+        present = pin(placed(self.long).select("signature", "component_id", "probes").distinct())
         is_open = (_varies("component_id") & _varies("probes")).alias("is_open")
-        lists = broadcast_if_small(placed(self.long).groupBy("signature").agg(is_open).where("is_open"))
-        if lists.isEmpty():
+        open_lists = present.groupBy("signature").agg(is_open).where("is_open")
+        unsettled = present.join(broadcast_if_small(open_lists), "signature", "semi").select("component_id")
+        if unsettled.isEmpty():
             return pairs
-        unsettled = broadcast_if_small(self.long.join(lists, "signature", "semi").select("doc_id").distinct())
-        return pairs.union(self._in_crowds(placed(self.texts.join(unsettled, "doc_id", "semi")))).distinct()
+        texts = pin(placed(self.texts).join(broadcast_if_small(unsettled.distinct()), "component_id", "semi"))
+        return pairs.union(self._in_crowds(texts)).distinct()
 
     def _in_short_lists(self) -> DataFrame:
         # Few probes go to level 2, so most of the deletion neighbourhood need not be shuffled.
@@ -85,11 +82,10 @@ class Candidates:
         """Pairs across the components of the texts that long lists still hold together.
 
         Such texts agree on the crowd's common shingles, so their segments cannot tell which of them
-        come close enough. Their rarer shingles can: two texts have at most those in common that are no
-        rarer than the rarest they share. Under a common shingle this leaves only the crowd's core,
-        which is one component by now, and a component is passed over in one step.
+        come close enough, but their rarest shingles can. Under a common shingle only the crowd's core
+        is left, which is one component by now, and a component is passed over in one step.
         """
-        probes = self._rarest_shingles(texts)
+        probes = rarest_shingles(texts, self.rule)
         shared, size = F.col("shared"), F.col("size")
         other_component = F.col("component_id").alias("other_component")
         entries = _as_other(probes.where(self.rule.is_reached(shared, size, size)), other_component)
@@ -101,30 +97,10 @@ class Candidates:
         pairs = self._possible(reached.join(entries, ["signature", "other_component"]).where(_is_larger()))
         return pairs.select("doc_id", "other_id")
 
-    def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
-        """Postings by shingle, where ``shared`` counts those of the text that are no rarer and leave its component."""
-        rule = self.rule
-
-        def listed(batch: pa.RecordBatch) -> Iterator[Arrays]:
-            hashes, offsets = rule.hashed_sets(batch["text"])
-            rows = rows_of(offsets)
-            yield hashes.view(np.int64), *(batch[name].take(rows) for name in ("doc_id", "component_id", "size"))
-
-        shingles = map_batches(texts, listed, "signature long, doc_id long, component_id long, size long", ["text"])
-        counts = shingles.groupBy("signature").agg(F.count("*").alias("texts"), _varies("component_id").alias("leaves"))
-        leaving = shingles.join(broadcast_if_small(counts.where("leaves").drop("leaves")), "signature")
-        no_rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("texts"), "signature"))
-        return pin(leaving.withColumn("shared", no_rarer.cast("long")).where(could_link(rule)).drop("texts"))
-
     def _possible(self, pairs: DataFrame) -> DataFrame:
         return pairs.where(self.rule.is_reached(F.least("shared", "other_shared"), F.col("size"), F.col("other_size")))
 
 
-def could_link(rule: Similarity) -> Column:
-    """Whether a text would link with the set of just its ``shared`` shingles, the best partner it can have."""
-    return (F.col("size") > 0) & rule.is_reached(F.col("shared"), F.col("size"), F.col("shared"))
-
-
 def _as_other(postings: DataFrame, *further: Column) -> DataFrame:
     names = {"doc_id": "other_id", "size": "other_size", "shared": "other_shared"}
     return postings.select("signature", *(F.col(name).alias(other) for name, other in names.items()), *further)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import one_row_per_id, spread, whole_text
-from ledgerlight.llm.jaccard.candidates import Candidates, could_link
+from ledgerlight.llm.jaccard.candidates import Candidates
 from ledgerlight.llm.jaccard.components import connected_components
 from ledgerlight.llm.jaccard.sharing import shared_shingles
 from ledgerlight.llm.jaccard.shingles import Similarity, verified
@@ -58,7 +58,7 @@ class _Join:
 
         texts = docs.join(hint_if_small(self.members.where("doc_id != text_id").select("doc_id")), "doc_id", "anti")
         self.sizes = shared_shingles(texts, distinct.agg(F.zeroifnull(F.sum("bytes"))).first()[0], rule)
-        self.texts = pin(docs.join(hint_if_small(self.sizes.where(could_link(rule))), "doc_id"))
+        self.texts = pin(docs.join(hint_if_small(self.sizes.where(rule.could_link())), "doc_id"))
         self.rule, self.candidates = rule, Candidates(self.texts, rule)
 
     def groups(self) -> DataFrame:

@@ -52,6 +52,10 @@ class Similarity:
     def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
         return 100 * common >= self.percent * (size + other_size - common)
 
+    def could_link(self) -> Column:
+        """Whether a text would link with the set of just its ``shared`` shingles, the best partner it can have."""
+        return (F.col("size") > 0) & self.is_reached(F.col("shared"), F.col("size"), F.col("shared"))
+
 
 def verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (doc_id, other_id) that link, with their ``similarity``, by the words themselves."""

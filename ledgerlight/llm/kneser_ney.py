@@ -10,15 +10,16 @@ An n-gram is its bytes read as one number, the predicted byte last.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.arrays import GOLDEN, count_in_rows, list_array, offsets_of, row_sums, spans
+from ledgerlight.llm.arrays import count_in_rows, list_array, row_sums, spans
 from ledgerlight.llm.documents import Arrays, TextColumns, map_batches, map_texts, spread, whole_text
+from ledgerlight.llm.sorted_hashes import SortedHashes
 from ledgerlight.llm.texts import byte_windows, concatenated
 from ledgerlight.sources.scratch import broadcast_if_small, pin
 
@@ -34,40 +35,6 @@ RESIDENT_ENTRIES = 2**21
 COUNTING_BATCH_BYTES = 2**22
 
 
-class SortedHashes:
-    """Values by integer key, stored in the order of the keys' hashes.
-
-    A directory over the leading bits says where each stretch of hashes begins, so that most lookups
-    read one entry instead of bisecting.
-    """
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        hashes = keys.view(np.uint64) * GOLDEN
-        order = np.argsort(hashes)
-        self.hashes = np.append(hashes[order], ~np.uint64(0))
-        self.values = np.append(values[order], values.dtype.type(0))
-        self.bits = len(self.hashes).bit_length() + 1
-
-    @cached_property
-    def _directory(self) -> np.ndarray:
-        return offsets_of(np.bincount(self._slots(self.hashes), minlength=2**self.bits), np.int32)
-
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - self.bits)).view(np.int64)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys' values, 0 for absent keys, and the positions of the absent keys."""
-        wanted = keys.view(np.uint64) * GOLDEN
-        at = self._directory.take(self._slots(wanted)).astype(np.intp)
-        behind = unsure = np.flatnonzero(self.hashes.take(at) != wanted)
-        while len(behind := behind[self.hashes[at[behind]] < wanted[behind]]):
-            at[behind] += 1
-        absent = unsure[self.hashes[at[unsure]] != wanted[unsure]]
-        values = self.values.take(at)
-        values[absent] = 0
-        return values, absent
-
-
 @dataclass(frozen=True)
 class KneserNey:
     """``weights`` (key, weight, count) holds each n-gram's discounted share and each context's back-off weight."""

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgerlight.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, SortedHashes
+from ledgerlight.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey
 from ledgerlight.llm.quality_rules import COUNTS, QualityRules, drop_rejected, judge
+from ledgerlight.llm.sorted_hashes import SortedHashes
 from tests.comparing import tuples
 from tests.llm.made_up import ODD_TEXTS, documents, edited, odd_documents, odd_rows, prose, rows_frame, words_of
 
