@@ -25,8 +25,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from ledgerlight.llm.arrays import balanced_slices, first_of_run, list_array, offsets_of
 from ledgerlight.llm.documents import Arrays, TextColumns, map_batches, map_texts
 from ledgerlight.llm.pieces.gains import MergeGains, UnigramGains
-from ledgerlight.llm.pieces.lattice import Lattice
-from ledgerlight.llm.texts import as_string, code_points, concatenated, distinct_stretches, packed, unpacked
+from ledgerlight.llm.pieces.lattice import SLAB_CHARACTERS, Lattice
+from ledgerlight.llm.texts import as_string, code_points, distinct_stretches, packed, unpacked
 
 SPACE_MARK = "▁"
 # Follows each word in the indexed text. It is a surrogate, which neither a text nor a piece can hold.
@@ -114,14 +114,11 @@ class PieceModel:
         self.adds_space, self.normalizing = adds_space, normalizing
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = self._normalized(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words, which = distinct_stretches(data, cuts)
-        per_word = self._encode_words(words).take(which)
-        return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(cuts, offsets)), per_word.values)
+        words, which, word_offsets = self._words(texts)
+        parts = balanced_slices(pc.utf8_length(words).to_numpy(), SLAB_CHARACTERS)
+        encoded = pa.chunked_array([self._encode_words(words[part]) for part in parts], pa.list_(pa.int32()))
+        per_word = encoded.combine_chunks().take(which)
+        return pa.ListArray.from_arrays(per_word.offsets.take(word_offsets), per_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         parts = balanced_slices(ids.value_lengths().fill_null(0).to_numpy(), DECODE_BATCH_IDS)
@@ -131,12 +128,23 @@ class PieceModel:
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.normalizing)
 
-    def _normalized(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _words(self, texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
+        """The different words with the spaces before them, which one each word is, and the texts' offsets."""
+        data, offsets = unpacked(self._normalized(texts))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = data[1:] == ord(" ")
+        is_cut[1:] &= data != ord(" ")
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return *distinct_stretches(data, cuts), np.searchsorted(cuts, offsets)
+
+    def _normalized(self, texts: pa.Array) -> pa.LargeStringArray:
+        strings = (text.as_py() for text in texts)
         if self.normalizing:
-            strings = map(self._processor.normalize, texts.to_pylist())
-        else:
-            strings = (" " + text if text and self.adds_space else text for text in texts.to_pylist())
-        return concatenated(pa.array([string.replace(SPACE_MARK, " ") for string in strings], pa.large_string()))
+            strings = map(self._processor.normalize, strings)
+        elif self.adds_space:
+            strings = (string and " " + string for string in strings)
+        return pa.array([string.replace(SPACE_MARK, " ") for string in strings], pa.large_string())
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
         word_ends = offsets_of(pc.utf8_length(words).to_numpy())[1:]

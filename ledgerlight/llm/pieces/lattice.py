@@ -10,7 +10,7 @@ from ledgerlight.llm.pieces.suffix_array import SuffixArray
 from ledgerlight.llm.texts import code_points
 
 # So many characters are indexed at a time, which bounds the memory that edges take.
-SLAB_CHARACTERS = 2**18
+SLAB_CHARACTERS = 2**17
 # Beyond this many characters without a break, too few stretches go on for array operations to pay.
 PARALLEL_DEPTH = 64
 PIECE_BITS, LENGTH_BITS = 24, 10
