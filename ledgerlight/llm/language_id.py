@@ -30,6 +30,8 @@ MAX_LANGUAGES = 2000
 POINT_BITS = 21
 # So many vectors are unpacked at a time; they fit the processor's cache.
 VECTORS_AT_ONCE = 128
+# Weights are whole numbers of so many steps to one, which makes their sums independent of order.
+WEIGHT_STEPS = 16
 COUNTING_BATCH_BYTES = 2**21
 
 
@@ -57,14 +59,14 @@ class Hyperspace:
         letters = translated(np.array([trigrams >> place * POINT_BITS for place in range(3)]) % 2**POINT_BITS, numbered)
         vectors = self.letter_vectors(np.array(alphabet, np.int64))
         last, middle, first = (np.roll(vectors, place, axis=1) for place in range(3))
-        weights = np.sqrt(counts, dtype=np.float32)
+        weights = (np.rint(np.sqrt(counts) * WEIGHT_STEPS) / WEIGHT_STEPS).astype(np.float32)
         for start, end in pairwise(offsets.tolist()):
-            negative = np.zeros(self.dimensions, np.float32)
+            negative = np.zeros(self.dimensions)
             for at in range(start, end, VECTORS_AT_ONCE):
                 some = slice(at, min(at + VECTORS_AT_ONCE, end))
                 bound = last[letters[0, some]] ^ middle[letters[1, some]] ^ first[letters[2, some]]
                 negative += weights[some] @ np.unpackbits(bound.view(np.uint8), axis=1).astype(np.float32)
-            yield weights[start:end].sum() - 2 * negative
+            yield weights[start:end].sum(dtype=float) - 2 * negative
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ class LanguageProfiles:
         def bundled(batch: pa.RecordBatch) -> Iterator[Arrays]:
             for lang, own in _by_language(batch):
                 [profile] = space.profiles(own["trigram"].to_numpy(), own["count"].to_numpy(), np.array([0, len(own)]))
-                yield [lang], matrix_rows(profile[None].astype(float))
+                yield [lang], matrix_rows(profile[None])
 
         labelled = spread(docs).where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
         parts = map_batches(labelled, counted, "lang string, trigram long, count long", ["text"], COUNTING_BATCH_BYTES)
@@ -96,7 +98,7 @@ class LanguageProfiles:
         found = dict(bundles.orderBy("lang").take(MAX_LANGUAGES + 1))
         if len(found) > MAX_LANGUAGES:
             raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-        prototypes = np.array([vector.toArray() / vector.norm(2) for vector in found.values()], np.float32)
+        prototypes = np.array([vector.toArray() / vector.norm(2) for vector in found.values()])
         return cls(space, list(found), prototypes)
 
     def predict(self, docs: DataFrame, keep: Sequence[str | Column] = ("doc_id",)) -> DataFrame:

@@ -77,7 +77,8 @@ class QualityClassifier:
         scored like an average one. Without labels every score is 0.5, and with one class only it is
         that class.
         """
-        fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold")
+        # By content, so that a text and its copies are left out together.
+        fold = F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).alias("fold")
         training = pin(with_label(statistics, labels).select("statistics", "label", fold))
         each = [F.col("statistics")[at] for at in range(N_STATISTICS)]
         mean, centre, spread = training.agg(

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerlight.llm.language_id import Hyperspace, LanguageProfiles
+from ledgerlight.llm.language_id import WEIGHT_STEPS, Hyperspace, LanguageProfiles
 from tests.comparing import tuples
 from tests.llm.made_up import SYLLABLES, documents, odd_documents, odd_rows, prose, rows_frame
 
@@ -25,14 +25,15 @@ def plain_profile(*texts):
 
     spaced = (" " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " " for text in texts)
     counts = Counter(trigram for text in spaced for trigram in zip(text, text[1:], text[2:]))
-    profile = sum(count**0.5 * vector(a, 2) * vector(b, 1) * vector(c, 0) for (a, b, c), count in counts.items())
+    weights = {trigram: round(count**0.5 * WEIGHT_STEPS) for trigram, count in counts.items()}
+    profile = sum(weight * vector(a, 2) * vector(b, 1) * vector(c, 0) for (a, b, c), weight in weights.items())
     return profile / np.linalg.norm(profile)
 
 
 def test_the_score_is_the_cosine_of_bound_and_bundled_letter_vectors(spark, profiles):
     texts = {lang: f"  {prose(77, 300, lang).title()}, 12 -- x!" for lang in SYLLABLES}
     prototypes = {lang: plain_profile(*(row[1] for row in LEARNT if row[2] == lang)) for lang in texts}
-    expected = [(lang, pytest.approx(prototypes[lang] @ plain_profile(text), rel=1e-4)) for lang, text in texts.items()]
+    expected = [(lang, pytest.approx(prototypes[lang] @ plain_profile(text), rel=1e-9)) for lang, text in texts.items()]
     assert tuples(profiles.predict(documents(spark, texts.values())).drop("doc_id")) == expected
     assert profiles.languages == list(SYLLABLES)
 

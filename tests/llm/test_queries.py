@@ -52,7 +52,7 @@ def test_held_out_labels_influence_nothing(spark, sample_dir, tmp_path, query):
     for name, columns in changed.items():
         read_table(spark, sample_dir, name).selectExpr(*columns).write.parquet(str(tmp_path / f"{name}.parquet"))
     original, other = (tuples(query(spark, folder)) for folder in (sample_dir, str(tmp_path)))
-    assert original == [pytest.approx(row, abs=1e-4) for row in other]
+    assert original == [pytest.approx(row, abs=1e-9) for row in other]
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir, labelled_sample):
