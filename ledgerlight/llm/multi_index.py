@@ -17,6 +17,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ class IndexSettings:
     """Codebooks are learnt from at most ``training_rows`` rows, chosen by a hash of their id; all rows are indexed.
 
     The number of entries that a query reranks is the smallest at which ``tuning_queries`` of the
-    queries find the share ``recall`` of their true neighbours among all rows. A task reranks about
-    ``block_rows`` entries for about ``block_queries`` queries.
+    queries find the share ``recall`` of their true neighbours among all rows. A task reranks up to
+    about ``block_rows`` entries for about ``block_queries`` queries.
     """
 
     recall: float = 0.96
@@ -150,16 +151,22 @@ class MultiIndex:
                 wanted, passed = [other for other in wanted if other != cell], passed + sizes[cell]
         return int(np.quantile(depths or [1], self.settings.recall, method="higher"))
 
+    @cached_property
+    def _block_rows(self) -> int:
+        """Blocks are equal, and there is one for every core at least."""
+        rows, cores = max(int(self.cell_sizes.sum()), 1), self.entries.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(rows / max(math.ceil(rows / self.settings.block_rows), cores))
+
     def _blocks(self) -> DataFrame:
         starts = offsets_of(self.cell_sizes)[:-1]
         layout = pa.table({"cell": np.arange(len(starts)), "start": starts, "entries": self.cell_sizes})
-        block = F.expr(f"(start + pmod(xxhash64(vec_id), entries)) DIV {self.settings.block_rows}")
+        block = F.expr(f"(start + pmod(xxhash64(vec_id), entries)) DIV {self._block_rows}")
         placed = self.entries.join(F.broadcast(self.entries.sparkSession.createDataFrame(layout)), "cell")
         return placed.select("vec_id", "embedding", "cell", block.alias("block"))
 
     def _visits(self, queries: DataFrame, candidates: int) -> DataFrame:
         """One row per query and block that it visits, with the ``cells`` to rerank there."""
-        codebooks, sizes, block_rows = self.codebooks, self.cell_sizes, self.settings.block_rows
+        codebooks, sizes, block_rows = self.codebooks, self.cell_sizes, self._block_rows
 
         def walked(batch: pa.RecordBatch) -> Iterator[Arrays]:
             starts, size_of = offsets_of(sizes), sizes.tolist()
