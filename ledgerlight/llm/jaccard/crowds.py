@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.arrays import first_of_run, row_sums, rows_of, spans
+from ledgerlight.llm.arrays import first_of_run, list_array, row_sums, rows_of, spans
 from ledgerlight.llm.documents import Arrays, map_batches
 from ledgerlight.llm.jaccard.shingles import Similarity
 from ledgerlight.llm.sorted_hashes import SortedHashes
@@ -20,6 +20,8 @@ from ledgerlight.sources.scratch import pin
 
 # Tasks hold the order of at most this many frequent shingles. Only rarer ones are shuffled to find their place.
 RESIDENT_SHINGLES = 2**21
+SHINGLES_PER_BUCKET = 2**18
+COUNTS = ("signature", "texts", "lowest", "highest")
 POSTINGS = "signature long, doc_id long, component_id long, size long, shared long"
 
 
@@ -56,16 +58,36 @@ def rarest_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _crossing_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The shingles that several components hold, with their number of ``texts``."""
+    """The shingles that several components hold, with their number of ``texts``.
+
+    Most shingles are a single text's own. So counts travel as one list per batch and bucket, and only
+    those that cross components become rows.
+    """
+    buckets = texts.agg(F.zeroifnull(F.sum("size"))).first()[0] // SHINGLES_PER_BUCKET + 1
 
     def counted(batch: pa.RecordBatch) -> Iterator[Arrays]:
         hashes, offsets = rule.hashed_sets(batch["text"])
-        order = np.argsort(hashes)
-        hashes, components = hashes[order], batch["component_id"].to_numpy()[rows_of(offsets)[order]]
-        starts = np.flatnonzero(first_of_run(hashes))
-        ends = (end.reduceat(components, starts) for end in (np.minimum, np.maximum))
-        yield hashes[starts].view(np.int64), np.diff(starts, append=len(hashes)), *ends
-
-    parts = map_batches(texts, counted, "signature long, texts long, lowest long, highest long", ["text"])
-    crosses = (F.min("lowest") != F.max("highest")).alias("crosses")
-    return parts.groupBy("signature").agg(F.sum("texts").alias("texts"), crosses).where("crosses").drop("crosses")
+        components = batch["component_id"].to_numpy()[rows_of(offsets)]
+        counts = _merged(hashes.view(np.int64), np.ones_like(components), components, components)
+        bucket = (counts[0] >> 32) * buckets >> 32
+        starts = np.flatnonzero(first_of_run(bucket))
+        yield bucket[starts], *(list_array(column, np.append(starts, len(bucket))) for column in counts)
+
+    def crossing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros(0, np.int64)] * len(COUNTS)
+        for batch in batches:
+            counts = _merged(*(np.append(so_far, batch[name].flatten()) for so_far, name in zip(counts, COUNTS)))
+        signatures, holders, lowest, highest = counts
+        yield pa.record_batch({"signature": signatures[lowest != highest], "texts": holders[lowest != highest]})
+
+    declared = ", ".join(["bucket long", *(f"{name} array<long>" for name in COUNTS)])
+    parts = map_batches(texts, counted, declared, ["text"])
+    return parts.groupBy("bucket").applyInArrow(crossing, "signature long, texts long")
+
+
+def _merged(signatures: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """One entry per shingle: its texts added up, and its lowest and highest component."""
+    order = np.argsort(signatures)
+    starts = np.flatnonzero(first_of_run(signatures[order]))
+    merges = zip((np.add, np.minimum, np.maximum), counts)
+    return [signatures[order[starts]], *(merge.reduceat(values[order], starts) for merge, values in merges)]

@@ -59,6 +59,7 @@ def hard_texts():
 @pytest.mark.parametrize(("session", "resident"), [("spark", 10**6), ("large_scale", 300)])
 def test_groups_equal_those_of_all_pairs(request, monkeypatch, session, resident, hard_texts):
     monkeypatch.setattr("ledgerlight.llm.jaccard.crowds.RESIDENT_SHINGLES", resident)
+    monkeypatch.setattr("ledgerlight.llm.jaccard.crowds.SHINGLES_PER_BUCKET", resident)
     found = near_duplicate_groups(documents(request.getfixturevalue(session), hard_texts))
     assert tuples(found) == expected_groups(dict(enumerate(hard_texts)))
 
