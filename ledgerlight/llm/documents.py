@@ -58,10 +58,13 @@ def map_batches(
         return (batch[part] for part in balanced_slices(sizes, batch_bytes))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers outlive their tasks. On one heap, Arrow and NumPy reuse and give back each other's memory.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             for part in filter(len, parts(batch)):
                 for arrays in function(part):
                     yield pa.record_batch(list(arrays), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(mapped, schema)
 

@@ -38,7 +38,7 @@ ROWS = pa.schema(
 )
 # Hash bits kept beyond those that name a group. Collisions only ever raise a count.
 SPARE_BITS = 29
-BATCH_BYTES = 2**22
+BATCH_BYTES = 3 * 2**20
 GROUPS_PER_BUCKET = 4
 
 
