@@ -33,7 +33,7 @@ SPACE_MARK = "▁"
 WORD_END = 0xD800
 # By how much SentencePiece makes an unknown character less likely than the rarest piece.
 UNKNOWN_PENALTY = 10.0
-ENCODE_BATCH_BYTES = 2**23
+ENCODE_BATCH_BYTES = 2**22
 DECODE_BATCH_IDS = 2**19
 
 
