@@ -62,8 +62,13 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
 
 
 def hint_if_small(pinned: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``broadcast_if_small`` for rows that are stored already."""
-    return F.broadcast(pinned) if fits_in_memory(pinned, limit_bytes) else pinned
+    """``broadcast_if_small`` for rows that are stored already.
+
+    Left to itself Spark goes by the size of the files, so small files of large rows are marked for a merge join.
+    """
+    if scanned_bytes(pinned) > limit_bytes:
+        return pinned
+    return F.broadcast(pinned) if fits_in_memory(pinned, limit_bytes) else pinned.hint("merge")
 
 
 def thin_out(rows: DataFrame, pinned: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
