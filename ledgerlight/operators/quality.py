@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from ledgerlight import schema
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows
+from ledgerlight.sources.scratch import pin, thin_out
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -42,9 +43,13 @@ def duplicate_customers(silver: DataFrame, heavy_rows: int = HEAVY_ROWS) -> Data
 
     More rows than records means rows were delivered again. More than one record means the customer
     is listed under several row numbers, and more than one version means these records disagree.
+
+    The repeated ids are found from that column alone, so that usually only their rows are shuffled whole.
     """
-    identified = KeyedRows.split(silver.where(F.col("customerid").isNotNull()), "customerid", heavy_rows)
-    return identified.without_single_rows().aggregate(_count_rows_records_and_versions).rows()
+    identified = silver.where(F.col("customerid").isNotNull())
+    repeated = pin(identified.groupBy("customerid").count().where("count > 1").drop("count"))
+    suspects = KeyedRows.split(thin_out(identified, repeated, "customerid"), "customerid", heavy_rows)
+    return suspects.without_single_rows().aggregate(_count_rows_records_and_versions).rows()
 
 
 def _count_rows_records_and_versions(rows: DataFrame) -> DataFrame:

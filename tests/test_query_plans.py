@@ -10,7 +10,7 @@ from ledgerlight.operators.deliveries import delivery_summary, infer_column_type
 from ledgerlight.operators.kpis import KPI_NUMBERS, kpi
 from ledgerlight.operators.surnames import blanked_names
 from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
-from ledgerlight.queries import reports
+from ledgerlight.queries import quality, reports
 from ledgerlight.queries.inputs import read_silver
 from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS, UPDATES
 from ledgerlight.sources.scratch import broadcast_if_small, pin, thin_out
@@ -86,6 +86,17 @@ def test_a_side_is_measured_decoded_and_not_by_its_files(spark, plan_of, wide):
     assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(side, limit_bytes=3 * 10**6), "id"))
 
 
+def test_spark_does_not_broadcast_small_files_of_large_rows_by_itself(spark, capsys):
+    side = spark.range(200).selectExpr("id", "repeat('x', 10000) AS wide")
+    spark.range(10**9).join(broadcast_if_small(side, limit_bytes=10**6), "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_only_the_rows_of_repeated_customers_are_shuffled_whole(spark, sample_dir, plan_of):
+    _, before_shuffle = plan_of(quality.duplicate_customers(spark, sample_dir)).split("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_shuffle)
+
+
 def test_rows_are_thinned_out_only_by_a_small_set_of_keys(spark):
     rows, keys = spark.range(100), pin(spark.range(10))
     assert thin_out(rows, keys, "id").count() == 10
