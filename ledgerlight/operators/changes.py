@@ -14,9 +14,10 @@ from ledgerlight.functions.dates import utc_month
 from ledgerlight.functions.money import Tally, difference
 from ledgerlight.operators.reports import head_counts, sums
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows, last_per_key
+from ledgerlight.operators.sparse_joins import thin_out
 from ledgerlight.operators.windows import Next, Previous, RunningCount
 from ledgerlight.schema import ATTRIBUTES
-from ledgerlight.sources.scratch import pin, thin_out
+from ledgerlight.sources.scratch import pin
 
 UPDATE_ORDER = ("changed_at", "update_id")
 RECORD_COLUMNS = ("customerid", *UPDATE_ORDER, "is_deleted", *ATTRIBUTES)

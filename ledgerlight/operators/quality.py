@@ -9,7 +9,8 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from ledgerlight import schema
 from ledgerlight.operators.skew import HEAVY_ROWS, KeyedRows
-from ledgerlight.sources.scratch import pin, thin_out
+from ledgerlight.operators.sparse_joins import thin_out
+from ledgerlight.sources.scratch import pin
 
 
 def column_profile(table: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.customers import LOST_LETTER, clean_surname
-from ledgerlight.sources.scratch import broadcast_if_small, pin, thin_out
+from ledgerlight.operators.sparse_joins import thin_out
+from ledgerlight.sources.scratch import broadcast_if_small, pin
 
 ANCHOR = ["length", "choice", "anchor"]
 # A name is cut into this many parts. An intact name is tried once for each choice of them that occurs.

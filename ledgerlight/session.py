@@ -32,7 +32,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     session = spark.newSession()
     initial = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value and (not key.startswith("spark.") or session.conf.isModifiable(key)):
+        is_custom = not key.startswith("spark.") or key.startswith("spark.ledgerlight.")
+        if initial.get(key) != value and (is_custom or session.conf.isModifiable(key)):
             session.conf.set(key, value)
     session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
     return session

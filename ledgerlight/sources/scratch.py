@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from ledgerlight.sources import folders
 from ledgerlight.sources.scans import scanned_bytes
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
+# The most decoded bytes of a broadcast join side, unless the session says otherwise.
+BROADCAST_SETTING, BROADCAST_BYTES = "spark.ledgerlight.broadcastBytes", 16 * 2**20
 FIELD_BYTES = 8
 
 _made_in_block: ContextVar[list[str]] = ContextVar("scratch_folders_made_in_block")
@@ -51,36 +52,41 @@ def pin(frame: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Pin one side of a join, and broadcast it only if its measured size allows.
 
     Spark cannot foresee the size of an aggregate, and would shuffle the large side before finding
     out. Beyond the limit, both sides are shuffled straight from their files, which is the form of
     join whose hot keys adaptive execution splits.
     """
-    return hint_if_small(pin(frame), limit_bytes)
+    return hint_if_small(pin(frame))
 
 
-def hint_if_small(pinned: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def hint_if_small(pinned: DataFrame) -> DataFrame:
     """``broadcast_if_small`` for rows that are stored already.
 
     Left to itself Spark goes by the size of the files, so small files of large rows are marked for a merge join.
     """
-    if scanned_bytes(pinned) > limit_bytes:
+    if scanned_bytes(pinned) > broadcast_limit(pinned.sparkSession):
         return pinned
-    return F.broadcast(pinned) if fits_in_memory(pinned, limit_bytes) else pinned.hint("merge")
+    return F.broadcast(pinned) if fits_in_memory(pinned) else pinned.hint("merge")
 
 
-def thin_out(rows: DataFrame, pinned: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def thin_out(rows: DataFrame, pinned: DataFrame, key: str) -> DataFrame:
     """Spare a later shuffle the rows whose key is not in a pinned frame, if that is small enough to broadcast.
 
     Beyond the limit all rows stay, so the caller's result must not depend on the others being gone.
     """
-    return rows.join(F.broadcast(pinned), key, "semi") if fits_in_memory(pinned, limit_bytes) else rows
+    return rows.join(F.broadcast(pinned), key, "semi") if fits_in_memory(pinned) else rows
 
 
-def fits_in_memory(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether stored rows take at most so many bytes once decoded. Their files can be a hundred times smaller."""
+def fits_in_memory(stored: DataFrame) -> bool:
+    """Whether stored rows are within the broadcast limit once decoded. Their files can be a hundred times smaller."""
+    limit_bytes = broadcast_limit(stored.sparkSession)
     if scanned_bytes(stored) > limit_bytes:
         return False
     decoded = stored.agg(F.sum(_decoded_bytes(F.struct("*"), stored.schema))).first()[0]

@@ -39,6 +39,7 @@ def split_dir(tmp_path_factory):
         pytest.param(reports.above_peer_average, reports.ABOVE_PEER_AVERAGE_SQL, id="above peers"),
         pytest.param(reports.peer_group_score_extremes, reports.PEER_GROUP_SCORE_EXTREMES_SQL, id="peer extremes"),
         pytest.param(reports.largest_balances_per_country, reports.LARGEST_BALANCES_PER_COUNTRY_SQL, id="largest"),
+        pytest.param(quality.duplicate_customers, quality.DUPLICATE_CUSTOMERS_SQL, id="duplicates"),
         pytest.param(quality.surname_repair, quality.SURNAME_REPAIR_SQL, id="repair"),
         pytest.param(changes.customer_change_report, changes.CUSTOMER_CHANGE_REPORT_SQL, id="change report"),
         pytest.param(changes.refreshed_age_groups, changes.REFRESHED_AGE_GROUPS_SQL, id="refresh"),

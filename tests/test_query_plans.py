@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame
 from ledgerlight.operators.changes import deciding_records, update_records
 from ledgerlight.operators.deliveries import delivery_summary, infer_column_types, judge_lines, to_bronze
 from ledgerlight.operators.kpis import KPI_NUMBERS, kpi
+from ledgerlight.operators.sparse_joins import thin_out
 from ledgerlight.operators.surnames import blanked_names
 from ledgerlight.plans.customer_table import CustomerTable, monthly_loads
 from ledgerlight.queries import quality, reports
 from ledgerlight.queries.inputs import read_silver
 from ledgerlight.sources.datasets import CSV_LINES, CUSTOMERS, UPDATES
-from ledgerlight.sources.scratch import broadcast_if_small, pin, thin_out
+from ledgerlight.sources.scratch import BROADCAST_SETTING, broadcast_if_small, pin
+
+
+@pytest.fixture
+def limited(spark):
+    """Sets the session's broadcast limit until the test ends."""
+    yield lambda limit_bytes: spark.conf.set(BROADCAST_SETTING, limit_bytes)
+    spark.conf.unset(BROADCAST_SETTING)
 
 
 @pytest.fixture
@@ -73,22 +81,26 @@ def test_customers_are_compared_with_their_peers_where_they_lie(spark, sample_di
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_a_side_beyond_the_limit_is_not_broadcast(spark, plan_of):
-    joined = spark.range(100).join(broadcast_if_small(spark.range(5000), limit_bytes=1000), "id")
+def test_a_side_beyond_the_limit_is_not_broadcast(spark, limited, plan_of):
+    limited(1000)
+    joined = spark.range(100).join(broadcast_if_small(spark.range(5000)), "id")
     assert "Broadcast" not in plan_of(joined)
     assert joined.count() == 100
 
 
 @pytest.mark.parametrize("wide", ["{}", "array(struct({}))", "map(1, {})"])
-def test_a_side_is_measured_decoded_and_not_by_its_files(spark, plan_of, wide):
+def test_a_side_is_measured_decoded_and_not_by_its_files(spark, limited, plan_of, wide):
     side = spark.range(200).selectExpr("id", wide.format("repeat('x', 10000)") + " AS wide")
-    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(side, limit_bytes=10**6), "id"))
-    assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(side, limit_bytes=3 * 10**6), "id"))
+    limited(10**6)
+    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(side), "id"))
+    limited(3 * 10**6)
+    assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(side), "id"))
 
 
-def test_spark_does_not_broadcast_small_files_of_large_rows_by_itself(spark, capsys):
+def test_spark_does_not_broadcast_small_files_of_large_rows_by_itself(spark, limited, capsys):
     side = spark.range(200).selectExpr("id", "repeat('x', 10000) AS wide")
-    spark.range(10**9).join(broadcast_if_small(side, limit_bytes=10**6), "id").explain()
+    limited(10**6)
+    spark.range(10**9).join(broadcast_if_small(side), "id").explain()
     assert "Broadcast" not in capsys.readouterr().out
 
 
@@ -97,10 +109,11 @@ def test_only_the_rows_of_repeated_customers_are_shuffled_whole(spark, sample_di
     assert re.search("BroadcastHashJoin.*LeftSemi", before_shuffle)
 
 
-def test_rows_are_thinned_out_only_by_a_small_set_of_keys(spark):
+def test_rows_are_thinned_out_only_by_a_small_set_of_keys(spark, limited):
     rows, keys = spark.range(100), pin(spark.range(10))
     assert thin_out(rows, keys, "id").count() == 10
-    assert thin_out(rows, keys, "id", limit_bytes=1) is rows
+    limited(1)
+    assert thin_out(rows, keys, "id") is rows
 
 
 def test_the_base_of_current_customers_is_filtered_and_never_shuffled(spark, sample_dir, warehouse, plan_of, capsys):
