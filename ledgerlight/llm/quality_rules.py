@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.documents import Arrays, TextColumns
 from ledgerlight.llm.kneser_ney import KneserNey
 from ledgerlight.llm.text_statistics import SYMBOLS, TextStatistics
+from ledgerlight.operators.sparse_joins import sparse_join
 from ledgerlight.sources.scratch import broadcast_if_small, pin
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -70,9 +71,9 @@ def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     """The rows that ``judge`` keeps, with all their columns."""
     identity = F.struct("doc_id", "lang", F.xxhash64("text").alias("content"))
     verdicts = judge(docs.select(identity.alias("doc_id"), "text", "lang"), rules, model)
-    rejected = broadcast_if_small(verdicts.where("NOT kept").select(F.col("doc_id").alias("identity")))
+    rejected = pin(verdicts.where("NOT kept").select(F.col("doc_id").alias("identity")))
     nested = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-    return nested.join(rejected, "identity", "anti").select("row.*")
+    return sparse_join(nested, rejected, "identity", "anti").select("row.*")
 
 
 def _counts(texts: pa.Array) -> Arrays:
