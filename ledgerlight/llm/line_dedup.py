@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import spread
 from ledgerlight.llm.texts import WHITE_SPACE
+from ledgerlight.operators.sparse_joins import sparse_join
 from ledgerlight.sources.scratch import broadcast_if_small, pin
 
 
@@ -53,7 +54,7 @@ def dedup_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     deletions = deletions.agg(F.sort_array(F.array_distinct(numbers)).alias("deleted"))
     nested = docs.select(F.struct("*").alias("row"), _document().alias("document"))
     lines, deleted = F.col("lines"), F.col("deleted")
-    marked = nested.join(broadcast_if_small(deletions), "document", "left")
+    marked = sparse_join(nested, pin(deletions), "document", "left")
     marked = marked.withColumn("lines", F.when(deleted.isNotNull(), F.split("row.text", "\n")))
     kept = F.transform(F.array_except(F.transform(lines, lambda _, at: at), deleted), lambda at: lines[at])
     firsts = F.filter(deleted, lambda number, at: ~F.get(deleted, at - 1).eqNullSafe(number - 1))
@@ -84,7 +85,7 @@ def repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame
         return F.struct(lines[at].hash.alias("fingerprint"), around.alias("around"))
 
     positions = winnowed.select("document", F.inline(F.transform("chosen", surrounded)))
-    extensions = pin(_extended(positions.join(broadcast_if_small(shared), "fingerprint", "semi"), length))
+    extensions = pin(_extended(sparse_join(positions, pin(shared), "fingerprint", "semi"), length))
 
     same_run = ["fingerprint", "content"]
     origins = extensions.groupBy(*same_run).agg(F.min("position").alias("earliest"), F.count("*").alias("count"))
