@@ -14,8 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlight.llm.arrays import balanced_slices
+from ledgerlight.operators.sparse_joins import sparse_join
 from ledgerlight.sources.scans import file_count, scanned_bytes
-from ledgerlight.sources.scratch import broadcast_if_small
+from ledgerlight.sources.scratch import pin
 
 BATCH_BYTES = 2**20
 # Unless the session says otherwise, Spark hands tasks this much at a time, not 64 MB in several buffers.
@@ -107,7 +108,7 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", deciding: str = "
 def with_label(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` (doc_id, label) marks 0 or 1. Of labels that disagree, 1 counts."""
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
-    return docs.join(broadcast_if_small(known.groupBy("doc_id").agg(F.max("label").alias("label"))), "doc_id")
+    return sparse_join(docs, pin(known.groupBy("doc_id").agg(F.max("label").alias("label"))), "doc_id")
 
 
 def summed_vectors(parts: DataFrame, *keys: str) -> DataFrame:
