@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.jaccard.crowds import rarest_shingles
 from ledgerlight.llm.jaccard.segments import allocated_probes, index_entries, possible_lookups
 from ledgerlight.llm.jaccard.shingles import Similarity
-from ledgerlight.sources.scratch import broadcast_if_small, hint_if_small, pin, thin_out
+from ledgerlight.operators.sparse_joins import sparse_join, thin_out
+from ledgerlight.sources.scratch import broadcast_if_small, hint_if_small, pin
 
 SHORT_LIST = 8
 # A text that probes long lists is first tried against this many of their most central entries.
@@ -25,14 +26,14 @@ class Candidates:
         self.texts, self.rule = texts, rule
         self.entries = index_entries(texts, rule)
         lengths = self.entries.groupBy("signature").agg(F.count("*").alias("length"))
-        long_lists = broadcast_if_small(lengths.where(F.col("length") > short_list))
+        long_lists = pin(lengths.where(F.col("length") > short_list))
 
-        met = possible_lookups(texts, rule).join(long_lists, "signature")
+        met = sparse_join(possible_lookups(texts, rule), long_lists, "signature")
         costs = met.groupBy("doc_id").agg(F.collect_list(F.struct("step", "length")).alias("costs"))
         probes = allocated_probes(texts.join(costs, "doc_id", "left"), rule, short_list)
 
-        probes = pin(probes.join(long_lists, "signature", "left")).withColumn("probes", F.lit(True))
-        long_entries = pin(self.entries.join(long_lists, "signature")).withColumn("probes", F.lit(False))
+        probes = pin(probes.join(hint_if_small(long_lists), "signature", "left")).withColumn("probes", F.lit(True))
+        long_entries = pin(sparse_join(self.entries, long_lists, "signature")).withColumn("probes", F.lit(False))
         self.short_probes = probes.where("length IS NULL")
         self.long = long_entries.union(probes.where("length IS NOT NULL"))
 

@@ -22,7 +22,8 @@ from ledgerlight.llm.jaccard.candidates import Candidates
 from ledgerlight.llm.jaccard.components import connected_components
 from ledgerlight.llm.jaccard.sharing import shared_shingles
 from ledgerlight.llm.jaccard.shingles import Similarity, verified
-from ledgerlight.sources.scratch import broadcast_if_small, hint_if_small, pin
+from ledgerlight.operators.sparse_joins import sparse_join
+from ledgerlight.sources.scratch import hint_if_small, pin
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     docs = one_row_per_id(docs)
     later = _Join(docs, rule).groups().where("doc_id != component_id").select("doc_id")
     nested = docs.select(F.struct("*").alias("row"), "doc_id")
-    return nested.join(broadcast_if_small(later), "doc_id", "anti").select("row.*")
+    return sparse_join(nested, pin(later), "doc_id", "anti").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -56,9 +57,9 @@ class _Join:
         distinct = pin(digests.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.max("bytes").alias("bytes")))
         self.members = pin(digests.join(distinct, "digest").select("doc_id", "text_id"))
 
-        texts = docs.join(hint_if_small(self.members.where("doc_id != text_id").select("doc_id")), "doc_id", "anti")
+        texts = sparse_join(docs, pin(self.members.where("doc_id != text_id").select("doc_id")), "doc_id", "anti")
         self.sizes = shared_shingles(texts, distinct.agg(F.zeroifnull(F.sum("bytes"))).first()[0], rule)
-        self.texts = pin(docs.join(hint_if_small(self.sizes.where(rule.could_link())), "doc_id"))
+        self.texts = pin(sparse_join(docs, pin(self.sizes.where(rule.could_link())), "doc_id"))
         self.rule, self.candidates = rule, Candidates(self.texts, rule)
 
     def groups(self) -> DataFrame:

@@ -11,8 +11,9 @@ from ledgerlight.sources.scratch import pin
 from tests.llm.made_up import documents, edited, odd_rows, prose, rows_frame, with_clashing_columns, words_of
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    passage = prose(1, 70)
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_each_stage_acts_on_what_the_one_before_kept(request, session):
+    spark, passage = request.getfixturevalue(session), prose(1, 70)
     planted = {
         200: f"{prose(2)}\n{passage}",
         201: f"{passage}\n{prose(3)}",
