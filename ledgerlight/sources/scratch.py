@@ -76,14 +76,6 @@ def hint_if_small(pinned: DataFrame) -> DataFrame:
     return F.broadcast(pinned) if fits_in_memory(pinned) else pinned.hint("merge")
 
 
-def thin_out(rows: DataFrame, pinned: DataFrame, key: str) -> DataFrame:
-    """Spare a later shuffle the rows whose key is not in a pinned frame, if that is small enough to broadcast.
-
-    Beyond the limit all rows stay, so the caller's result must not depend on the others being gone.
-    """
-    return rows.join(F.broadcast(pinned), key, "semi") if fits_in_memory(pinned) else rows
-
-
 def fits_in_memory(stored: DataFrame) -> bool:
     """Whether stored rows are within the broadcast limit once decoded. Their files can be a hundred times smaller."""
     limit_bytes = broadcast_limit(stored.sparkSession)
