@@ -5,7 +5,7 @@ again as the next stage's documents. All stages but the last return the columns
 ``sf_dir`` is the folder of the input tables. The operators' docstrings say what becomes of null, empty
 and repeated rows.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 """
 
 from argparse import ArgumentParser
@@ -19,6 +19,8 @@ from ledgerlight.llm.mixing import mix_sources
 from ledgerlight.llm.pieces.codec import encode_pieces
 from ledgerlight.llm.production import PIECE_MODEL, RECIPE, read_table, tokenizer_file
 from ledgerlight.llm.quality_rules import drop_rejected
+from ledgerlight.sources import folders
+from ledgerlight.sources.scans import file_count, scanned_bytes
 from ledgerlight.sources.scratch import pin, scratch_folder, short_lived_scratch
 
 
@@ -67,6 +69,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run``, keeping each stage's result in ``work_dir``. Started again, it goes on after the last finished stage.
+
+    A work folder belongs to one input, which is told by its path and the number and size of its files.
+    Each attempt at a stage writes a folder of its own, and none is ever removed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    given = f"{folders.qualified(spark, sf_dir)}, {file_count(docs)} files, {scanned_bytes(docs)} bytes"
+    _reserve(spark, work_dir, given)
+    for name, stage in STAGES:
+        home = folders.join(work_dir, name)
+        attempts = (folders.join(home, attempt) for attempt in folders.children(spark, home))
+        result = next((attempt for attempt in attempts if folders.is_finished(spark, attempt)), None)
+        if result is None:
+            result = folders.join(home, folders.unique_name("attempt"))
+            with short_lived_scratch(spark):
+                stage(spark, docs, sf_dir).write.options(**folders.MARK_WHEN_FINISHED).parquet(result)
+        docs = spark.read.parquet(folders.literal_pattern(result))
+    return docs
+
+
+def _reserve(spark: SparkSession, work_dir: str, given: str) -> None:
+    note = folders.join(work_dir, "input.txt")
+    if not folders.exists(spark, note):
+        folders.write_text(spark, note, given)
+    if (earlier := folders.read_text(spark, note)) != given:
+        raise ValueError(f"{work_dir} holds work on another input ({earlier}) than this one ({given})")
+
+
 def _with_new_text(edited: DataFrame) -> DataFrame:
     """Each ``row`` with the ``text`` beside it, and with ``n_chars`` counted anew where that differs."""
     row, fields = F.col("row"), edited.schema["row"].dataType
@@ -81,9 +112,12 @@ def main() -> None:
     parser = ArgumentParser(description="Turn DATA_DIR/documents.parquet into the token ids of a training mix.")
     parser.add_argument("data_dir")
     parser.add_argument("output_dir", help="a folder that does not exist yet")
+    parser.add_argument("--work-dir", help="keep the result of each stage here, so that a stopped run can go on")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+    data_dir, work_dir = arguments.data_dir, arguments.work_dir
+    encoded = run_resumably(spark, data_dir, work_dir) if work_dir else run(spark, data_dir)
+    encoded.write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":

@@ -49,3 +49,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(request, session):
 def test_a_whole_run(spark, tmp_path, texts, uses):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "round_trip").collect() == [(0, True)] * uses
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run_with(first_addition, second_addition):
+        def adding(addition):
+            return lambda _spark, docs, _folder: docs.selectExpr("doc_id", f"concat(text, {addition}) AS text")
+
+        stages = [("first", adding(first_addition)), ("second", adding(second_addition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "work"))
+
+    table, stop = str(tmp_path / "documents.parquet"), "raise_error('stopped')"
+    documents(spark, ["a", "b"]).write.parquet(table)
+    with pytest.raises(Exception, match="stopped"):
+        run_with("'1'", stop)
+    assert sorted(run_with(stop, "'2'").collect()) == [(0, "a12"), (1, "b12")]
+
+    documents(spark, ["c"]).write.mode("append").parquet(table)
+    with pytest.raises(ValueError, match="another input"):
+        run_with("'1'", "'2'")
