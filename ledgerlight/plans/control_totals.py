@@ -14,23 +14,22 @@ from ledgerlight.sources.figures import figures_frame
 from ledgerlight.sources.tables import Warehouse, kpi_folder_name, sql_identifier, sql_text
 
 
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+def control_totals(tables: Mapping[str, DataFrame], sought: DataFrame | None = None) -> DataFrame:
     """One row per table, empty ones too: its ``label``, ``row_count`` and ``control_total``.
 
     The total adds up the balances of a table of customer rows, and all numbers of any other table.
+    Given distinct ``sought`` values of ``customerid``, the same scan counts their rows as ``sought_rows``.
     """
     if not tables:
         raise ValueError("there are no tables to measure")
-    amounts = union_all(
-        [rows.selectExpr(f"{sql_text(label)} AS label", _amount_sql(rows)) for label, rows in tables.items()]
-    )
+    amounts = union_all([_amounts(label, rows, with_customer=sought is not None) for label, rows in tables.items()])
     labels = figures_frame(amounts.sparkSession, [[label] for label in tables], "label string")
     tally = Tally.of("amount")
-    return (
-        amounts.unionByName(labels, allowMissingColumns=True)
-        .groupBy("label")
-        .agg(tally.count.alias("row_count"), tally.total().alias("control_total"))
-    )
+    figures = [tally.count.alias("row_count"), tally.total().alias("control_total")]
+    if sought is not None:
+        amounts = amounts.join(sought.select("customerid", F.lit(True).alias("is_sought")), "customerid", "left")
+        figures.append(F.count("is_sought").alias("sought_rows"))
+    return amounts.unionByName(labels, allowMissingColumns=True).groupBy("label").agg(*figures)
 
 
 def gold_totals(warehouse: Warehouse) -> DataFrame:
@@ -58,12 +57,16 @@ def layer_tables(warehouse: Warehouse, export_folder: str) -> dict[str, DataFram
     return tables
 
 
-def layer_totals(warehouse: Warehouse, export_folder: str) -> DataFrame:
+def layer_totals(warehouse: Warehouse, export_folder: str, sought: DataFrame | None = None) -> DataFrame:
     """The totals of :func:`layer_tables`, by ``layer`` and ``kpi``."""
     label = F.split("label", " ")
-    return control_totals(layer_tables(warehouse, export_folder)).select(
-        label[0].alias("layer"), label[1].cast("int").alias("kpi"), "row_count", "control_total"
-    )
+    totals = control_totals(layer_tables(warehouse, export_folder), sought)
+    return totals.select(label[0].alias("layer"), label[1].cast("int").alias("kpi"), "*").drop("label")
+
+
+def _amounts(label: str, rows: DataFrame, with_customer: bool) -> DataFrame:
+    customer = "customerid" if with_customer and "customerid" in rows.columns else "NULL AS customerid"
+    return rows.selectExpr(f"{sql_text(label)} AS label", customer, _amount_sql(rows))
 
 
 def _amount_sql(rows: DataFrame) -> str:

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.plans.control_totals import layer_tables, union_all
+from ledgerlight.plans.control_totals import layer_tables, layer_totals, union_all
 from ledgerlight.plans.export import export_gold
 from ledgerlight.plans.gold import publish_gold
 from ledgerlight.session import run_concurrently
 from ledgerlight.sources import commits, retention
 from ledgerlight.sources.compaction import store
-from ledgerlight.sources.scratch import broadcast_if_small, short_lived_scratch
+from ledgerlight.sources.scratch import broadcast_if_small, fits_in_memory, pin, short_lived_scratch
 from ledgerlight.sources.tables import Table, Warehouse
 
 
@@ -24,7 +24,11 @@ class ErasureIncomplete(RuntimeError):
 
 
 def erase_customers(
-    customers: DataFrame, warehouse: Warehouse, export_folder: str, set_aside_folder: str | None = None
+    customers: DataFrame,
+    warehouse: Warehouse,
+    export_folder: str,
+    set_aside_folder: str | None = None,
+    totals: Table | None = None,
 ) -> dict[str, int]:
     """Take all rows of these ``customerid`` values out of bronze and silver, and rebuild gold and its export.
 
@@ -32,6 +36,8 @@ def erase_customers(
     simply run again. Superseded files that this application wrote are freed at once, whatever the
     retention. Those of earlier applications are not deleted here: if any holds an erased customer,
     ``ErasureIncomplete`` names the folders, and a further run confirms the erasure once they are gone.
+
+    A table given as ``totals`` receives the ``layer_totals`` after the erasure, from the scan that verifies it.
     """
     spark, tables = warehouse.spark, warehouse.attach().layers()
     with short_lived_scratch(spark):
@@ -47,7 +53,9 @@ def erase_customers(
         leftovers = [folder for table in tables for folder in _unfreed(table)]
         stored = {folder: spark.read.load(folder, warehouse.file_format, "customerid bigint") for folder in leftovers}
         torn = {folder for folder in leftovers if commits.is_torn(spark, folder)}
-        if remaining := torn | _rows_of(erased, stored | layer_tables(warehouse, export_folder)).keys():
+        clean = set() if totals is None else _store_totals(erased, warehouse, export_folder, totals)
+        stored |= {label: rows for label, rows in layer_tables(warehouse, export_folder).items() if label not in clean}
+        if remaining := torn | _rows_of(erased, stored).keys():
             raise ErasureIncomplete(sorted(remaining))
     return held
 
@@ -59,10 +67,25 @@ def _without(erased: DataFrame, rows: DataFrame) -> DataFrame:
 def _rows_of(erased: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """For each table with rows of erased customers, their number. Reads one column."""
     ids = [rows.select("customerid", F.lit(label)) for label, rows in tables.items() if "customerid" in rows.columns]
+    if not ids:
+        return {}
     found = union_all(ids).toDF("customerid", "label").join(erased, "customerid", "semi")
     return dict(found.groupBy("label").count().collect())
 
 
+def _store_totals(erased: DataFrame, warehouse: Warehouse, export_folder: str, totals: Table) -> set[str]:
+    """Store the layer totals, and return the labels of the tables in which that scan met no erased customer.
+
+    Customers too many to broadcast are not looked for here, since every balance would be shuffled along.
+    """
+    if not fits_in_memory(erased):
+        totals.overwrite(layer_totals(warehouse, export_folder))
+        return set()
+    measured = pin(layer_totals(warehouse, export_folder, sought=erased))
+    totals.overwrite(measured.drop("sought_rows"))
+    return {f"{row.layer} {row.kpi}" for row in measured.where("sought_rows = 0").collect()}
+
+
 def _unfreed(table: Table) -> list[str]:
     for folder in commits.leftovers(table.spark, table.folder):
         retention.retire(table.spark, folder, 0)

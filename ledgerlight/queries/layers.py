@@ -127,11 +127,11 @@ def erased_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     export_gold(spark, warehouse.gold_folder, export_folder)
 
     deleted = deciding_records(UPDATES.read(spark, data_dir)).where("is_deleted")
-    held = erase_customers(deleted, warehouse, export_folder)
+    totals = warehouse.table("erasure_totals")
+    held = erase_customers(deleted, warehouse, export_folder, totals=totals)
     by_label = F.create_map(*(F.lit(part) for entry in held.items() for part in entry)).cast("map<string, long>")
     rows_erased = F.zeroifnull(by_label[F.concat_ws(" ", "layer", "kpi")]).alias("rows_erased")
-    totals = control_totals.layer_totals(warehouse, export_folder)
-    return totals.select("layer", "kpi", rows_erased, "row_count", "control_total")
+    return totals.read().select("layer", "kpi", rows_erased, "row_count", "control_total")
 
 
 _ERASED_PER_LIST_SQL = " UNION ALL ".join(

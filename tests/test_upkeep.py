@@ -1,23 +1,28 @@
 """Comparing, reconciling, archiving and erasing what is stored."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlight.operators.changes import customers_as_of
 from ledgerlight.plans import erasure, gold, layers
+from ledgerlight.plans.control_totals import layer_totals
 from ledgerlight.plans.customer_table import monthly_loads
 from ledgerlight.plans.erasure import ErasureIncomplete, erase_customers
 from ledgerlight.plans.gold_changes import JumpLimits, gold_changes
 from ledgerlight.plans.reconciliation import reconcile
 from ledgerlight.plans.update_archive import UpdateArchive
 from ledgerlight.queries.changes import ARCHIVED_UPDATES_SQL, MERGED_SILVER_SQL
+from ledgerlight.session import session_with
 from ledgerlight.sources import folders, retention
 from ledgerlight.sources.datasets import CUSTOMERS, UPDATES
+from ledgerlight.sources.scratch import BROADCAST_SETTING
 from ledgerlight.sources.tables import Warehouse
-from tests.comparing import assert_matches_sql, column, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, column, tuples
 from tests.made_up import customers_with, extract_frame, update, updates_frame
 from tests.stopping import stopped_at
 
@@ -105,3 +110,26 @@ def test_an_erasure_resumes_and_names_the_files_that_are_not_its_own(spark, ware
     assert sorted(column(spark.read.parquet(f"{export}/kpi1"), "creditscore")) == [500, 700]
     others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != folders.name_of(earlier_bronze)]
     assert not [path for path in others if 1 in pq.read_table(path).to_pydict().get("customerid", [])]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "read_again"), [(10**6, 1), (1, 19)])
+def test_one_scan_measures_and_verifies_an_erasure_that_fits_a_broadcast(
+    spark, warehouse, tmp_path, broadcast_bytes, read_again
+):
+    spark, export = session_with(spark, {BROADCAST_SETTING: str(broadcast_bytes)}), str(tmp_path / "export")
+    warehouse = replace(warehouse, spark=spark)
+    extract = customers_with(customerid=[1, 1, 2, None, 3], balance=[1.0, 2.0, 4.0, 8.0, None]) * 2
+    warehouse.bronze.overwrite(extract_frame(spark, extract))
+    layers.build_silver(warehouse)
+    gold.publish_gold(warehouse)
+    warehouse.gold(2).read().write.parquet(f"{export}/kpi2")
+
+    erased, totals = spark.sql("SELECT explode(array(1L, 1L, 99L, NULL)) AS customerid"), warehouse.table("totals")
+    # Without a new export, the old copy keeps its erased rows and has to be found.
+    with patch.object(erasure, "export_gold"), patch.object(erasure, "_rows_of", wraps=erasure._rows_of) as searches:
+        with pytest.raises(ErasureIncomplete) as incomplete:
+            erase_customers(erased, warehouse, export, totals=totals)
+    assert incomplete.value.places == ["export 2"]
+    assert sum("customerid" in rows.columns for rows in searches.call_args.args[1].values()) == read_again
+    assert tuples(totals.read().where("kpi = 2")) == [("export", 2, 10, 30.0), ("gold", 2, 6, 24.0)]
+    assert_same_rows(totals.read(), layer_totals(warehouse, export))
