Share the aggregation scans when publishing gold

Symptom: gold_change_between_runs scanned each extract's silver table 19 times, 8 of them only to aggregate a few columns.
Evidence: on the large input the two publications made 38 scans of silver, 1.6 million rows each, in a job that read 77,454,676 rows.
Fix: table-wide summaries are measured with the averages and extremes, and the counts by gender, country and empty account share one grouping-sets aggregation with the list lengths; surnames and age groups keep their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1675 -> 1470 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 15.72 -> 13.83 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5835 -> 4472 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 94.17 -> 82.88 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1380 -> 1617 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 15.40 -> 13.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,10 +1,10 @@
 """The 34 KPIs by the numbers under which they are published."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators import customer_lists as lists
@@ -66,14 +66,18 @@ def kpi(silver: DataFrame, number: int) -> DataFrame:
     return numbered_lists(Yardsticks(silver))[number].rows(silver)
 
 
+def list_tags(rules: Mapping[int, lists.CustomerList]) -> tuple[dict[int, int], Column]:
+    """The bit that stands for each list, and the lists that a row is on as one integer."""
+    bits = {number: 1 << place for place, number in enumerate(rules)}
+    return bits, reduce(operator.add, (F.when(rules[n].holds(), bit).otherwise(0) for n, bit in bits.items()))
+
+
 def kpi_membership(silver: DataFrame) -> DataFrame:
     """Tag each record with the lists it is on: one narrow table in place of sixteen wide ones.
 
     Repeated rows are merged while the tags are still one integer, which keeps the shuffle small.
     """
-    rules = numbered_lists(Yardsticks.measured(silver))
-    bits = {number: 1 << place for place, number in enumerate(rules)}
-    on_lists = reduce(operator.add, (F.when(rules[n].holds(), bit).otherwise(0) for n, bit in bits.items()))
+    bits, on_lists = list_tags(numbered_lists(Yardsticks.measured(silver)))
     records = silver.select("rownumber", "customerid", on_lists.alias("on_lists")).distinct()
     numbers = [F.when(F.col("on_lists").bitwiseAND(bit) != 0, str(number)) for number, bit in bits.items()]
     return records.select(

@@ -36,9 +36,12 @@ class Yardsticks:
     values: Row | None = None
 
     @classmethod
-    def measured(cls, silver: DataFrame) -> Yardsticks:
-        """Compute all yardsticks now, in one scan; they then enter plans as literals."""
-        return cls(silver, silver.agg(*(build().alias(name) for name, build in AGGREGATES.items())).first())
+    def measured(cls, silver: DataFrame, *further: Column) -> Yardsticks:
+        """Compute all yardsticks now, in one scan; they then enter plans as literals.
+
+        ``further`` table-wide aggregates share the scan, and are found in ``values`` by their names.
+        """
+        return cls(silver, silver.agg(*(build().alias(name) for name, build in AGGREGATES.items()), *further).first())
 
     def __getitem__(self, name: str) -> Column:
         if self.values is not None:

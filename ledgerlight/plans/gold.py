@@ -2,17 +2,19 @@
 
 import operator
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators import kpis
-from ledgerlight.operators.summaries import Summary
+from ledgerlight.operators.customer_lists import CustomerList
+from ledgerlight.operators.summaries import HeadCount, Summary
 from ledgerlight.operators.yardsticks import Yardsticks
 from ledgerlight.session import run_concurrently
 from ledgerlight.sources.compaction import Compaction, store
+from ledgerlight.sources.figures import figures_frame
 from ledgerlight.sources.file_sizes import sized_for_writing
 from ledgerlight.sources.scans import scanned_bytes
 from ledgerlight.sources.scratch import pin
@@ -20,6 +22,9 @@ from ledgerlight.sources.tables import Warehouse
 
 # Lists with less than this share of the customers are not worth a scan of all columns each.
 SHORT_LIST_SHARE = 0.05
+# These keys have few groups and only counts. Sharing their aggregation would widen the many groups of
+# surnames, and add up the money of the age groups once per key.
+HEAD_COUNT_KEYS = ("gender", "geography", "balance")
 
 
 def publish_gold(warehouse: Warehouse, numbers: Collection[int] = kpis.KPI_NUMBERS) -> list[Compaction]:
@@ -29,41 +34,97 @@ def publish_gold(warehouse: Warehouse, numbers: Collection[int] = kpis.KPI_NUMBE
     for number in kpis.SUMMARIES.keys() & numbers:
         summary = kpis.SUMMARIES[number]()
         by_keys[summary.keys][number] = summary
+    lists = sorted(set(numbers) - kpis.SUMMARIES.keys())
+    # The lists need two narrow scans, for their yardsticks and their lengths. These summaries come from the same two.
+    overall = by_keys.pop((), {})
+    head_counts = {key: by_keys.pop((key,)) for key in HEAD_COUNT_KEYS if (key,) in by_keys}
+
+    yardsticks = Yardsticks.measured(silver, *_figures(overall)) if overall or lists else Yardsticks(silver)
+    all_rules = kpis.numbered_lists(yardsticks)
+    rules = {number: all_rules[number] for number in lists}
+    counted, shares = _counts(silver, head_counts, rules)
     families = [
-        partial(_lists, silver, set(numbers) - kpis.SUMMARIES.keys(), warehouse.target_file_bytes),
+        partial(_lists, silver, rules, shares, warehouse.target_file_bytes),
+        partial(_overall, yardsticks, overall),
         *(partial(_summaries, silver, keys, summaries) for keys, summaries in by_keys.items()),
     ]
-    results = reduce(operator.or_, run_concurrently(spark, lambda prepare: prepare(), families))
+    results = reduce(operator.or_, run_concurrently(spark, lambda prepare: prepare(), families), counted)
     return run_concurrently(spark, lambda number: store(results[number], warehouse.gold(number)), numbers)
 
 
+def _figures(summaries: Mapping[int, Summary]) -> list[Column]:
+    return [F.struct(*summary.aggregates()).alias(f"kpi{number}") for number, summary in summaries.items()]
+
+
+def _among(groups: DataFrame, summaries: Mapping[int, Summary]) -> dict[int, DataFrame]:
+    return {number: summary.rows_among(groups, f"kpi{number}") for number, summary in summaries.items()}
+
+
 def _summaries(silver: DataFrame, keys: tuple[str, ...], summaries: Mapping[int, Summary]) -> dict[int, DataFrame]:
     """Summaries of the same keys, from one aggregation."""
     if len(summaries) == 1:
         return {number: summary.rows(silver) for number, summary in summaries.items()}
-    figures = (F.struct(*summary.aggregates()).alias(f"kpi{number}") for number, summary in summaries.items())
-    groups = pin(silver.groupBy(*keys).agg(*figures))
-    return {number: summary.rows_among(groups, f"kpi{number}") for number, summary in summaries.items()}
+    return _among(pin(silver.groupBy(*keys).agg(*_figures(summaries))), summaries)
+
+
+def _overall(yardsticks: Yardsticks, summaries: Mapping[int, Summary]) -> dict[int, DataFrame]:
+    """Summaries of one row each, which were measured with the yardsticks."""
+    silver, values = yardsticks.silver, yardsticks.values
+    return {
+        number: figures_frame(silver.sparkSession, [values[f"kpi{number}"]], summary.rows(silver).schema.toDDL())
+        for number, summary in summaries.items()
+    }
+
+
+def _counts(
+    silver: DataFrame, head_counts: Mapping[str, Mapping[int, Summary]], rules: Mapping[int, CustomerList]
+) -> tuple[dict[int, DataFrame], dict[int, float]]:
+    """The head counts of several keys and each list's share of the rows, from one aggregation."""
+    keys = {key: _where_counted(key, summaries.values()) for key, summaries in head_counts.items()}
+    if rules:
+        bits, keys["on_lists"] = kpis.list_tags(rules)
+    if not keys:
+        return {}, {}
+    figures = [figure for summaries in head_counts.values() for figure in _figures(summaries)]
+    groups = _grouped_by_each(silver, keys, F.count("*").alias("row_count"), *figures)
+    counted = reduce(operator.or_, (_among(groups[key], summaries) for key, summaries in head_counts.items()), {})
+    if not rules:
+        return counted, {}
+    # One row per combination of lists, however many customers there are.
+    tagged = dict(groups["on_lists"].select("on_lists", "row_count").collect())
+    all_rows = max(sum(tagged.values()), 1)
+    return counted, {n: sum(rows for tag, rows in tagged.items() if tag & bit) / all_rows for n, bit in bits.items()}
+
+
+def _where_counted(key: str, summaries: Iterable[Summary]) -> Column:
+    """The key, but null in the rows that none of the summaries counts, so that their values add no groups."""
+    conditions = (summary.condition if isinstance(summary, HeadCount) else F.lit(True) for summary in summaries)
+    return F.when(reduce(operator.or_, conditions), F.col(key))
+
+
+def _grouped_by_each(rows: DataFrame, keys: Mapping[str, Column], *figures: Column) -> dict[str, DataFrame]:
+    """For each key, the figures of its groups. One scan serves all, with a grouping set per key."""
+    columns = {f"by_{name}": key for name, key in keys.items()}
+    grouped_by = F.coalesce(*(F.when(F.grouping(f"by_{name}") == 0, name) for name in keys)).alias("grouped_by")
+    sets = rows.withColumns(columns).groupingSets([[column] for column in columns], *columns)
+    groups = pin(sets.agg(grouped_by, *figures))
+    return {name: groups.where(F.col("grouped_by") == name).withColumnRenamed(f"by_{name}", name) for name in keys}
 
 
-def _lists(silver: DataFrame, numbers: Collection[int], target_file_bytes: int | None) -> dict[int, DataFrame]:
+def _lists(
+    silver: DataFrame, rules: Mapping[int, CustomerList], shares: Mapping[int, float], target_file_bytes: int | None
+) -> dict[int, DataFrame]:
     """Customer lists, unsorted since a stored table has no row order.
 
-    Two narrow scans serve them all: one measures the averages and extremes, and one counts the lists
-    so that each is written straight into files of the right size.
+    Their shares of silver are known, so each is written straight into files of the right size.
     """
-    if not numbers:
-        return {}
-    rules = kpis.numbered_lists(Yardsticks.measured(silver))
-    all_rows, *counts = silver.agg(F.count("*"), *(F.count_if(rules[number].holds()) for number in numbers)).first()
-    shares = {number: count / max(all_rows, 1) for number, count in zip(numbers, counts)}
     silver_bytes = scanned_bytes(silver)
 
     def sized(rows: DataFrame, source: DataFrame, share: float) -> DataFrame:
         return sized_for_writing(rows, scanned_bytes(source), share * silver_bytes, target_file_bytes)
 
-    sources = dict.fromkeys(numbers, silver)
-    short = [number for number in numbers if shares[number] < SHORT_LIST_SHARE]
+    sources = dict.fromkeys(rules, silver)
+    short = [number for number in rules if shares[number] < SHORT_LIST_SHARE]
     if len(short) > 1:
         on_any = silver.where(reduce(operator.or_, (rules[number].holds() for number in short)))
         sources |= dict.fromkeys(short, pin(sized(on_any, silver, sum(shares[number] for number in short))))
