@@ -30,6 +30,9 @@ class CustomerList:
     def holds(self) -> Column:
         return reduce(operator.or_, self._conditions)
 
+    def may_list_twice(self) -> bool:
+        return len(self._conditions) > 1
+
     def unordered_rows(self, silver: DataFrame) -> DataFrame:
         listed = silver.where(self.holds())
         if len(self._conditions) == 1:

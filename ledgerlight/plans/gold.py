@@ -3,6 +3,7 @@
 import operator
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,19 @@ SHORT_LIST_SHARE = 0.05
 HEAD_COUNT_KEYS = ("gender", "geography", "balance")
 
 
+@dataclass(frozen=True)
+class ListSizes:
+    """How many silver rows are on each combination of customer lists."""
+
+    rows: Mapping[frozenset[int], int]
+
+    def share(self, number: int) -> float:
+        return sum(count for lists, count in self.rows.items() if number in lists) / max(sum(self.rows.values()), 1)
+
+    def is_within(self, inner: int, outer: int) -> bool:
+        return all(outer in lists for lists in self.rows if inner in lists)
+
+
 def publish_gold(warehouse: Warehouse, numbers: Collection[int] = kpis.KPI_NUMBERS) -> list[Compaction]:
     """Store each KPI over the silver table as a gold table, even if it has no rows."""
     spark, silver = warehouse.spark, warehouse.silver.attach().read()
@@ -42,14 +56,28 @@ def publish_gold(warehouse: Warehouse, numbers: Collection[int] = kpis.KPI_NUMBE
     yardsticks = Yardsticks.measured(silver, *_figures(overall)) if overall or lists else Yardsticks(silver)
     all_rules = kpis.numbered_lists(yardsticks)
     rules = {number: all_rules[number] for number in lists}
-    counted, shares = _counts(silver, head_counts, rules)
+    counted, sizes = _counts(silver, head_counts, rules)
+    enclosing = _enclosing_lists(rules, sizes)
+    from_silver = {number: rule for number, rule in rules.items() if number not in enclosing}
     families = [
-        partial(_lists, silver, rules, shares, warehouse.target_file_bytes),
+        partial(_lists, silver, from_silver, sizes, warehouse.target_file_bytes),
         partial(_overall, yardsticks, overall),
         *(partial(_summaries, silver, keys, summaries) for keys, summaries in by_keys.items()),
     ]
     results = reduce(operator.or_, run_concurrently(spark, lambda prepare: prepare(), families), counted)
-    return run_concurrently(spark, lambda number: store(results[number], warehouse.gold(number)), numbers)
+
+    def rows_of(number: int) -> DataFrame:
+        if number not in enclosing:
+            return results[number]
+        outer, size = warehouse.gold(enclosing[number]).read(), sizes.share(number) * scanned_bytes(silver)
+        rows = rules[number].unordered_rows(outer)
+        return sized_for_writing(rows, scanned_bytes(outer), size, warehouse.target_file_bytes)
+
+    stored = {}
+    # An enclosed list waits until the one that it is read from has been replaced.
+    for batch in ([number for number in numbers if number not in enclosing], enclosing):
+        stored.update(zip(batch, run_concurrently(spark, lambda n: store(rows_of(n), warehouse.gold(n)), batch)))
+    return [stored[number] for number in numbers]
 
 
 def _figures(summaries: Mapping[int, Summary]) -> list[Column]:
@@ -78,22 +106,21 @@ def _overall(yardsticks: Yardsticks, summaries: Mapping[int, Summary]) -> dict[i
 
 def _counts(
     silver: DataFrame, head_counts: Mapping[str, Mapping[int, Summary]], rules: Mapping[int, CustomerList]
-) -> tuple[dict[int, DataFrame], dict[int, float]]:
-    """The head counts of several keys and each list's share of the rows, from one aggregation."""
+) -> tuple[dict[int, DataFrame], ListSizes]:
+    """The head counts of several keys and the sizes of the lists, from one aggregation."""
     keys = {key: _where_counted(key, summaries.values()) for key, summaries in head_counts.items()}
     if rules:
         bits, keys["on_lists"] = kpis.list_tags(rules)
     if not keys:
-        return {}, {}
+        return {}, ListSizes({})
     figures = [figure for summaries in head_counts.values() for figure in _figures(summaries)]
     groups = _grouped_by_each(silver, keys, F.count("*").alias("row_count"), *figures)
     counted = reduce(operator.or_, (_among(groups[key], summaries) for key, summaries in head_counts.items()), {})
     if not rules:
-        return counted, {}
+        return counted, ListSizes({})
     # One row per combination of lists, however many customers there are.
-    tagged = dict(groups["on_lists"].select("on_lists", "row_count").collect())
-    all_rows = max(sum(tagged.values()), 1)
-    return counted, {n: sum(rows for tag, rows in tagged.items() if tag & bit) / all_rows for n, bit in bits.items()}
+    tagged = groups["on_lists"].select("on_lists", "row_count").collect()
+    return counted, ListSizes({frozenset(n for n, bit in bits.items() if tag & bit): count for tag, count in tagged})
 
 
 def _where_counted(key: str, summaries: Iterable[Summary]) -> Column:
@@ -111,13 +138,29 @@ def _grouped_by_each(rows: DataFrame, keys: Mapping[str, Column], *figures: Colu
     return {name: groups.where(F.col("grouped_by") == name).withColumnRenamed(f"by_{name}", name) for name in keys}
 
 
+def _enclosing_lists(rules: Mapping[int, CustomerList], sizes: ListSizes) -> dict[int, int]:
+    """For each long list whose rows are all on another, the list to read it from in place of silver.
+
+    That is the shortest one which is read from silver itself, is shorter than silver and lists no row twice.
+    """
+    long_lists = (number for number in rules if SHORT_LIST_SHARE <= sizes.share(number) < 1)
+    enclosing, sources = {}, []
+    for number in sorted(long_lists, key=sizes.share, reverse=True):
+        if around := [outer for outer in sources if sizes.is_within(number, outer)]:
+            enclosing[number] = min(around, key=sizes.share)
+        elif not rules[number].may_list_twice():
+            sources.append(number)
+    return enclosing
+
+
 def _lists(
-    silver: DataFrame, rules: Mapping[int, CustomerList], shares: Mapping[int, float], target_file_bytes: int | None
+    silver: DataFrame, rules: Mapping[int, CustomerList], sizes: ListSizes, target_file_bytes: int | None
 ) -> dict[int, DataFrame]:
     """Customer lists, unsorted since a stored table has no row order.
 
     Their shares of silver are known, so each is written straight into files of the right size.
     """
+    shares = {number: sizes.share(number) for number in rules}
     silver_bytes = scanned_bytes(silver)
 
     def sized(rows: DataFrame, source: DataFrame, share: float) -> DataFrame:

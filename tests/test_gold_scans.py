@@ -74,3 +74,28 @@ def test_sharing_a_scan_changes_no_summary(warehouse, rows):
     store_silver(warehouse, rows)
     gold.publish_gold(warehouse, numbers)
     assert_as_if_computed_alone(warehouse, numbers)
+
+
+@pytest.mark.parametrize("largest", [3000.0, 90000.0], ids=["mean below 2000", "mean above 2000"])
+def test_a_list_within_another_is_read_from_its_new_table_and_not_from_silver(warehouse, largest):
+    numbers = [8, 10, 14, 19]
+    store_silver(warehouse, customers({"balance": 10.0**6, "exited": 1}))
+    gold.publish_gold(warehouse, [8, 19])
+
+    rows = customers_with(
+        customerid=[1, 1, None, 2, 3],
+        balance=[0.0, 1900.0, 2100.0, largest, None],
+        exited=[1, 1, 1, 0, None],
+        hascrcard=[0, None, 1, 1, 1],
+        isactivemember=[None, 1, 0, 1, 1],
+    )
+    store_silver(warehouse, rows * 2)
+    assert silver_scans_to_publish(warehouse, numbers) == 4
+    assert_as_if_computed_alone(warehouse, numbers)
+
+
+def test_no_list_is_read_from_one_that_holds_its_rows_twice(warehouse):
+    store_silver(warehouse, customers_with(creditscore=[600, 600, None], exited=[1, 0, 0]))
+    reports = gold.publish_gold(warehouse, [19, 14, 1])
+    assert [report.table for report in reports] == [warehouse.gold(number).sql_name for number in (19, 14, 1)]
+    assert [warehouse.gold(number).read().count() for number in (19, 14, 1)] == [1, 1, 4]
